@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from registry_mart.operators.groups import most_frequent
 from registry_mart.operators.relational import fraction_of_total, group_count, require_not_null
+from registry_mart.operators.sequences import Walk, walk_in_order
 from registry_mart.plans.cleaning import usable_registrations
 from registry_mart.plans.states import greatest_estimates
 from registry_mart.workspace import checkpoint
@@ -27,15 +28,30 @@ def adoption_per_capita(registrations: DataFrame, states: DataFrame) -> DataFram
 
 
 def geography_rollup(registrations: DataFrame) -> DataFrame:
-    """Registrations and exact vehicle counts per city, county, state and in all, with the parent's share."""
+    """Registrations and exact vehicle counts per city, county, state and in all, with the parent's share.
+
+    A distinct count per level would shuffle every row four times. Instead each vehicle's places are
+    put in order once, and a row counts as a vehicle at the levels it does not share with the one before.
+    """
+
+    def first_at_depth(rows: DataFrame, walk: Walk) -> DataFrame:
+        new_from = F.when(F.isnull("before"), 0)
+        for number, level in enumerate(LEVELS, start=1):
+            new_from = new_from.when(~F.equal_null(level, f"before.{level}"), number)
+        return walk.previous(rows, "before", F.struct(*LEVELS)).withColumn("new_from", new_from)
+
+    placed = usable_registrations(registrations).select("vehicle_id", *LEVELS)
+    firsts = group_count(walk_in_order(placed, "vehicle_id", LEVELS, first_at_depth), [*LEVELS, "new_from"], "firsts")
+    vehicles = (F.sum(F.when(F.col("new_from") <= number, F.col("firsts"))) for number in range(len(LEVELS) + 1))
     groups = checkpoint(
-        usable_registrations(registrations)
+        firsts.unionByName(group_count(placed, LEVELS), allowMissingColumns=True)
         .rollup(*LEVELS)
         .agg(
             (len(LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("registrations"),
-            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.sum("count").alias("registrations"),
+            F.array(*vehicles).alias("vehicles"),
         )
+        .withColumn("vehicles", F.get("vehicles", "depth"))
     )
     place, depth = F.array(*LEVELS), F.col("depth")
     parents = groups.where(depth < len(LEVELS)).select(

@@ -7,7 +7,8 @@ WITH monthly AS (
                                          INTERVAL 1 MONTH))::DATE AS month_start
     FROM monthly GROUP BY state
 ), series AS (
-    SELECT state, month_start, coalesce(n, 0) AS registrations FROM calendar LEFT JOIN monthly USING (state, month_start)
+    SELECT state, month_start, coalesce(n, 0) AS registrations
+    FROM calendar LEFT JOIN monthly USING (state, month_start)
 )
 SELECT *, sum(registrations) OVER in_time::BIGINT AS cumulative,
        avg(registrations) OVER (in_time ROWS 2 PRECEDING) AS mean_3_months,

@@ -12,22 +12,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
+# Plain decimals from -180 to 180 and from -90 to 90. With the range in the pattern, a filter on it
+# need not parse the numbers, which Spark would do a second time for the columns.
+LONGITUDE = r"-?0*(?:(?:1[0-7][0-9]|[0-9]{1,2})(?:\.[0-9]+)?|180(?:\.0+)?)"
+LATITUDE = r"-?0*(?:[0-8]?[0-9](?:\.[0-9]+)?|90(?:\.0+)?)"
 
-def on_globe(lon: Column, lat: Column) -> Column:
-    return (F.abs(lon) <= 180) & (F.abs(lat) <= 90)
 
+def grid_index(degrees: str, text: str, decimals: int) -> Column:
+    """``floor(degrees * 10 ** decimals)``, exact for the decimal ``text`` that ``degrees`` was read from.
 
-def grid_index(decimal_text: str, decimals: int) -> Column:
-    """``floor(value * 10 ** decimals)`` for a column of plain decimals.
-
-    It is taken from the digits, because in floating point 0.29 * 100 falls into cell 28.
+    At the edge of a cell the digits decide, because in floating point 0.29 * 100 falls into cell 28.
     """
-    fraction = F.split_part(decimal_text, F.lit("."), F.lit(2))
-    truncated = F.concat(F.substring_index(decimal_text, ".", 1), F.rpad(fraction, decimals, "0"))
+    fraction = F.split_part(text, F.lit("."), F.lit(2))
+    truncated = F.concat(F.substring_index(text, ".", 1), F.rpad(fraction, decimals, "0")).try_cast("int")
     has_remainder = F.length(F.rtrim(fraction, F.lit("0"))) > decimals
-    return truncated.try_cast("int") - (F.startswith(decimal_text, F.lit("-")) & has_remainder).cast("int")
+    by_digits = truncated - (F.startswith(text, F.lit("-")) & has_remainder).cast("int")
+    scaled = F.col(degrees) * 10**decimals
+    return F.when(F.abs(scaled - F.rint(scaled)) > 1e-9, F.floor(scaled).cast("int")).otherwise(by_digits)
 
 
 def unit_vector(lon: Column | str, lat: Column | str) -> tuple[Column, Column, Column]:

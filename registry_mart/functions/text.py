@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever spaces, dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_if_empty(text: Column | str) -> Column:
     """Empty text becomes null, as it does in a CSV file. White space stays a value."""
     return F.nullif(text, F.lit(""))

@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_mart.functions.coordinates import PLAIN_DECIMAL, grid_index, on_globe
+from registry_mart.functions.coordinates import LATITUDE, LONGITUDE, grid_index
 from registry_mart.functions.text import matches_fully
 from registry_mart.operators.relational import empty_as_null
 
-POINT = rf"POINT \({PLAIN_DECIMAL} {PLAIN_DECIMAL}\)"
+POINT = rf"POINT \({LONGITUDE} {LATITUDE}\)"
 CELL = ["cell_x", "cell_y"]
 
 
 def located(registrations: DataFrame) -> DataFrame:
     """The registrations with a well-formed point on the globe, with ``lon`` and ``lat`` added."""
-    pair = F.substring_index(F.substring_index("vehicle_location", "(", -1), ")", 1)
-    texts = {"lon_text": F.substring_index(pair, " ", 1), "lat_text": F.substring_index(pair, " ", -1)}
+    texts = {
+        "lon_text": F.substring_index(F.substring_index("vehicle_location", " ", 2), "(", -1),
+        "lat_text": F.substring_index(F.substring_index("vehicle_location", " ", -1), ")", 1),
+    }
     return (
         empty_as_null(registrations.where(matches_fully("vehicle_location", POINT)))
         .withColumns(texts)
         .withColumns({axis: F.col(f"{axis}_text").try_cast("double") for axis in ("lon", "lat")})
-        .where(on_globe(F.col("lon"), F.col("lat")))
     )
 
 
 def in_cells(registrations: DataFrame, decimals: int) -> DataFrame:
     """The located registrations with their cell on a grid of ``10 ** -decimals`` degrees."""
-    cell = {"cell_x": grid_index("lon_text", decimals), "cell_y": grid_index("lat_text", decimals)}
+    cell = {"cell_x": grid_index("lon", "lon_text", decimals), "cell_y": grid_index("lat", "lat_text", decimals)}
     return located(registrations).withColumns(cell)

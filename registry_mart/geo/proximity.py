@@ -4,12 +4,13 @@ Both jobs file the places under the grid cells they can matter to and join on th
 registration meets only the few places around it.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_mart.functions.coordinates import PLAIN_DECIMAL, chord_of, km_of, on_globe, squared_distance, unit_vector
+from registry_mart.functions.coordinates import LATITUDE, LONGITUDE, chord_of, km_of, squared_distance, unit_vector
 from registry_mart.functions.text import matches_fully
 from registry_mart.geo.points import CELL, located
 from registry_mart.operators.groups import with_group_totals
@@ -23,8 +24,7 @@ CUBE = [f"cube_{axis}" for axis in AXES]
 MEDIAN_BUCKET_DEGREES = 0.01
 
 # The map of nearest state points starts as the whole globe and is refined to cells of these sizes.
-MAP_CELL_DEGREES = (20, 4)
-DIAGONAL_KM_PER_DEGREE = 158
+MAP_CELL_DEGREES = (12, 2)
 
 
 def city_centres(points: DataFrame) -> DataFrame:
@@ -89,17 +89,17 @@ def nearest_state_points(registrations: DataFrame, population: DataFrame) -> Dat
 
 def _state_points(population: DataFrame) -> DataFrame:
     """Each distinct well-formed point as a site, under the smallest state ``name`` that has it."""
-    lon, lat = (F.when(matches_fully(axis, PLAIN_DECIMAL), F.col(axis).try_cast("double")) for axis in ("lon", "lat"))
-    position = _position("site", lon, lat)
-    sites = require_not_null(population, ["state_name"]).where(on_globe(lon, lat)).withColumns(position)
+    on_globe = matches_fully("lon", LONGITUDE) & matches_fully("lat", LATITUDE)
+    position = _position("site", F.col("lon").try_cast("double"), F.col("lat").try_cast("double"))
+    sites = require_not_null(population, ["state_name"]).where(on_globe).withColumns(position)
     return sites.groupBy(*position).agg(F.min("state_name").alias("name"))
 
 
 def _candidate_map(sites: DataFrame) -> DataFrame:
     """For every cell of the globe, the ``candidates`` that can be nearest to some point in it.
 
-    Each refinement splits the cells. By the triangle inequality, it can drop the sites that are
-    further from a cell's middle than the nearest one by more than the cell's diagonal.
+    Each refinement splits the cells and finds the site nearest to each one's middle. Another site is
+    dropped there if the plane halfway between the two misses the cell.
     """
     cells = sites.withColumns({axis: F.lit(0) for axis in CELL})
     extents = 360, 180
@@ -109,9 +109,11 @@ def _candidate_map(sites: DataFrame) -> DataFrame:
             cells = cells.withColumn(axis, F.explode(F.sequence(first, first + extent // size - 1)))
         extents = size, size
         middle = unit_vector((F.col("cell_x") + 0.5) * size - 180, (F.col("cell_y") + 0.5) * size - 90)
-        cells = cells.select(*sites.columns, *CELL, km_of(squared_distance(_axes("site"), middle)).alias("km"))
-        cells = with_group_totals(cells, CELL, F.min("km").alias("least_km"))
-        cells = cells.where(F.col("km") - F.col("least_km") <= size * DIAGONAL_KM_PER_DEGREE)
+        cells = cells.select(*sites.columns, *CELL, squared_distance(_axes("site"), middle).alias("gap"))
+        cells = with_group_totals(cells, CELL, F.min(F.struct("gap", *sites.columns)).alias("best"))
+        apart = F.sqrt(squared_distance(_axes("site"), _axes("best.site")))
+        diagonal = math.radians(size) * math.sqrt(2)
+        cells = cells.where(F.col("gap") - F.col("best.gap") <= diagonal * apart + 1e-12)
     return cells.groupBy(*CELL).agg(F.collect_list(F.struct(*sites.columns)).alias("candidates"))
 
 

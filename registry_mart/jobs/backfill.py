@@ -1,5 +1,7 @@
 """Bringing a stored county-level table up to date with catalog entries that arrived after it was built."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,43 +9,65 @@ from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.relational import group_count
 from registry_mart.plans.cleaning import vehicle_catalog
 from registry_mart.schemas import CATALOG_KEY, SPECIFICATION
-from registry_mart.sources.datasets import scan_states
-from registry_mart.sources.rewrites import RewritableDataset, states_of
+from registry_mart.session import run_together
+from registry_mart.sources.datasets import overwrite_partitions, parquet_scan, scan_states, states_of
+from registry_mart.sources.journal import RewriteJournal
 from registry_mart.workspace import checkpoint
 
 KEY = list(CATALOG_KEY)
+STATE_KEY = ["state", *KEY]
 
 
 def backfill_catalog(spark: SparkSession, path: str, vehicle_specs: DataFrame) -> DataFrame:
     """Add the specifications that the stored table lacks, and report on each model that gained one.
 
-    ``vehicle_specs`` may be the late rows or the whole catalog. What is new is judged against the
-    stored table itself, so a second run finds nothing to do, and no raw registration is read.
-    Only the states that have an affected model are rewritten.
+    ``vehicle_specs`` may be the late rows or the whole catalog. What is new is judged state by state
+    against the stored rows themselves, so a run that was stopped is completed by the next, a further
+    one finds nothing to do, and no raw registration is read. Only states with an affected model are
+    rewritten, and their rows are not shuffled.
     """
-    dataset = RewritableDataset(spark, path)
-    stored = dataset.open()
+    stored = parquet_scan(spark, path)
     spec = F.struct(*SPECIFICATION)
-    census = group_count(stored, ["state", *KEY, *SPECIFICATION, "catalog_matched"])
+    census = group_count(stored, [*STATE_KEY, *SPECIFICATION, "catalog_matched"])
     census = checkpoint(census.withColumn("spec", spec).drop(*SPECIFICATION))
 
-    models = census.groupBy(*KEY).agg(
-        F.min("spec").alias("template"),
-        F.count_distinct(F.when(F.col("catalog_matched"), F.col("spec"))).alias("variants_before"),
-        F.sum("count").alias("rows_before"),
+    templates = census.groupBy(*STATE_KEY).agg(F.min("spec").alias("template"), F.max("catalog_matched").alias("stays"))
+    offered = templates.join(vehicle_catalog(vehicle_specs).select(*KEY, spec.alias("spec")), KEY)
+    gains, state_rows = run_together(
+        spark,
+        lambda: checkpoint(offered.join(census.where("catalog_matched"), [*STATE_KEY, "spec"], "left_anti")),
+        lambda: dict(census.groupBy("state").sum("count").collect()),
     )
-    listed = vehicle_catalog(vehicle_specs).select(*KEY, spec.alias("spec"))
-    unknown = listed.join(census.where("catalog_matched"), [*KEY, "spec"], "left_anti")
-    gains = checkpoint(unknown.join(models, KEY))
 
-    states = states_of(census.join(gains, KEY, "left_semi"))
+    journal = RewriteJournal(spark, path)
+    _check_interrupted(journal, state_rows)
+    states = sorted(states_of(gains))
     if states:
-        dataset.replace_states(states, _with_gains(stored.where(F.col("state").isin(states)), gains))
+        with journal.rewriting({state: state_rows[state] for state in states}):
+            overwrite_partitions(_with_gains(stored.where(F.col("state").isin(states)), gains), path, "state")
+
+    before = _per_model(census.where(F.col("state").isin(states)), "before")
+    rewritten = group_count(scan_states(spark, path, states), [*KEY, *SPECIFICATION, "catalog_matched"])
+    after = _per_model(rewritten.withColumn("spec", spec), "after")
+    report = before.join(after, KEY).join(gains, KEY, "left_semi")
+    return checkpoint(report.select(*KEY, "variants_before", "variants_after", "rows_before", "rows_after"))
+
+
+def _per_model(census: DataFrame, suffix: str) -> DataFrame:
+    return census.groupBy(*KEY).agg(
+        F.count_distinct(F.when(F.col("catalog_matched"), F.col("spec"))).alias(f"variants_{suffix}"),
+        F.sum("count").alias(f"rows_{suffix}"),
+    )
+
 
-    rows_after = group_count(scan_states(spark, path, states), KEY, "rows_after")
-    variants_after = (F.col("variants_before") + F.col("gained")).alias("variants_after")
-    report = group_count(gains, [*KEY, "variants_before", "rows_before"], "gained").join(rows_after, KEY)
-    return checkpoint(report.select(*KEY, "variants_before", variants_after, "rows_before", "rows_after"))
+def _check_interrupted(journal: RewriteJournal, state_rows: Mapping[str, int]) -> None:
+    """A backfill never takes rows away, so a state that has fewer than before lost them to the stop."""
+    earlier_rows = journal.interrupted()
+    if earlier_rows is not None:
+        damaged = [state for state, rows in earlier_rows.items() if state_rows.get(state, 0) < rows]
+        if damaged:
+            raise RuntimeError(f"A stopped backfill left {damaged} incomplete; rebuild {journal.dataset}")
+        journal.close()
 
 
 def _with_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
@@ -52,9 +76,9 @@ def _with_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
     A model's rows under any one ``template`` specification hold each registration exactly once, so
     these are the rows to copy. The template row itself stays unless it was the unmatched one.
     """
-    kept = gains.where(F.col("variants_before") > 0).withColumn("spec", F.col("template"))
-    copies = as_lookup(gains.unionByName(kept).select(*KEY, "template", "spec").distinct())
-    joined = stored.withColumn("template", F.struct(*SPECIFICATION)).join(copies, [*KEY, "template"], "left")
+    kept = gains.where("stays").withColumn("spec", F.col("template"))
+    copies = as_lookup(gains.unionByName(kept).select(*STATE_KEY, "template", "spec").distinct())
+    joined = stored.withColumn("template", F.struct(*SPECIFICATION)).join(copies, [*STATE_KEY, "template"], "left")
     values = {name: F.coalesce("spec", "template")[name] for name in SPECIFICATION}
     matched = F.col("catalog_matched") | F.isnotnull("spec")
     return joined.withColumns({**values, "catalog_matched": matched}).select(*stored.columns)

@@ -13,13 +13,17 @@ from registry_mart.sources.datasets import clustered, parquet_scan, parquet_sink
 from registry_mart.sources.tables import CsvInputs, RawInputs
 
 
-def write_county_table(inputs: RawInputs, path: str) -> None:
-    """Write the county-level wide table, partitioned by state.
+def county_rows_by_state(registrations: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The county-level wide rows of raw registrations, already clustered for writing.
 
-    The job's one shuffle comes before the joins, which make the rows wider and more numerous.
+    The one shuffle comes before the joins, which make the rows wider and more numerous.
     """
-    registrations = clustered(registrations_all(inputs.registrations))
-    parquet_sink(demographics_all(registrations, Dimensions.from_raw(inputs)), path, cluster=False)
+    return demographics_all(clustered(registrations_all(registrations)), dimensions)
+
+
+def write_county_table(inputs: RawInputs, path: str) -> None:
+    """Write the county-level wide table, partitioned by state."""
+    parquet_sink(county_rows_by_state(inputs.registrations, Dimensions.from_raw(inputs)), path, cluster=False)
 
 
 def write_city_table(registrations: DataFrame, dimensions: Dimensions, path: str) -> None:

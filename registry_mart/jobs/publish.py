@@ -21,9 +21,9 @@ def gated_publish(snapshot: DataFrame, staging_path: str, target: Warehouse) ->
     """Stage a snapshot, check what was stored, and make it the content of the warehouse table.
 
     A snapshot that fails raises :class:`QualityError` before the table is touched, and stays in
-    staging to be examined.
+    staging to be examined. It is written without a shuffle, so pass rows that are clustered by state.
     """
-    parquet_sink(snapshot, staging_path)
+    parquet_sink(snapshot, staging_path, cluster=False)
     staged = parquet_scan(snapshot.sparkSession, staging_path)
     report = enforce(staged)
     warehouse_load(staged, target, "overwrite")

@@ -12,7 +12,7 @@ from registry_mart.jobs.branches import BranchedBuild
 from registry_mart.jobs.monthly_load import MonthlyLoad
 from registry_mart.jobs.refresh import refresh_warehouse
 from registry_mart.plans import reports
-from registry_mart.plans.demographics import Dimensions, city_table, county_table
+from registry_mart.plans.demographics import Dimensions, city_table
 from registry_mart.plans.states import most_populous, state_dimension
 from registry_mart.session import run_together
 from registry_mart.sources.datasets import scan_states
@@ -75,8 +75,9 @@ def state_county_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after the county-level rows were staged, checked and published."""
-    target = scratch_warehouse(spark)
-    publish.gated_publish(county_table(read_inputs(spark, data_dir)), _output(spark, "staged"), target)
+    inputs, target = read_inputs(spark, data_dir), scratch_warehouse(spark)
+    snapshot = build.county_rows_by_state(inputs.registrations, Dimensions.from_raw(inputs))
+    publish.gated_publish(snapshot, _output(spark, "staged"), target)
     return target.read(spark)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from registry_mart.functions.text import quoted
 from registry_mart.limits import BROADCAST_BYTES
 from registry_mart.workspace import checkpoint
 
@@ -21,18 +22,24 @@ def as_lookup(df: DataFrame) -> DataFrame:
     an aggregate over the join keys.
     """
     stored = checkpoint(df)
-    size = stored.agg(F.sum(_row_bytes(stored.schema))).first()[0] or 0
-    return stored.hint("broadcast" if size <= BROADCAST_BYTES.of(df.sparkSession) else "merge")
+    return stored.hint("broadcast" if _fits(stored, BROADCAST_BYTES.of(df.sparkSession)) else "merge")
+
+
+def _fits(stored: DataFrame, limit: int) -> bool:
+    """Whether the rows take under ``limit`` bytes. Measuring ends at the first row that cannot fit."""
+    too_many = limit // (BYTES_PER_FIELD * len(stored.columns)) + 1
+    size = stored.coalesce(1).limit(too_many).agg(F.sum(_row_bytes(stored.schema))).first()[0]
+    return (size or 0) < limit
 
 
 def _row_bytes(schema: StructType) -> Column:
-    size = F.lit(BYTES_PER_FIELD * len(schema)).cast("bigint")
+    terms = [f"{BYTES_PER_FIELD * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+            terms.append(f"zeroifnull(octet_length({quoted(field.name)}))")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return size
+            terms.append(f"zeroifnull(octet_length(to_json({quoted(field.name)})))")
+    return F.expr(" + ".join(terms))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

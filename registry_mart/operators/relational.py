@@ -1,14 +1,12 @@
 """The projections, filters, aggregations and sorts that the wide tables are built from."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_mart.functions.numbers import round_exact, whole_number
-from registry_mart.functions.text import null_if_empty
+from registry_mart.functions.text import quoted
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -17,7 +15,7 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def empty_as_null(df: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column."""
-    return df.withColumns({name: null_if_empty(name) for name in text_columns(df)})
+    return df.replace("", None)
 
 
 def has_values(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -26,9 +24,9 @@ def has_values(df: DataFrame, columns: Sequence[str]) -> Column:
     The condition compares the stored columns directly, so Spark pushes it into the scan.
     """
     text = text_columns(df)
-    conditions = [F.isnotnull(name) for name in columns]
-    conditions += [F.col(name) != "" for name in columns if name in text]
-    return reduce(operator.and_, conditions, F.lit(True))
+    conditions = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    conditions += [f"{quoted(name)} != ''" for name in columns if name in text]
+    return F.expr(" AND ".join(conditions) or "true")
 
 
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -47,7 +45,7 @@ def select_rename(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFra
 
 
 def _source(source: Column | str) -> Column:
-    return F.col("`" + source.replace("`", "``") + "`") if isinstance(source, str) else source
+    return F.col(quoted(source)) if isinstance(source, str) else source
 
 
 def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ updates, then by id. When they were received plays no part, so late and repeated
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registry_mart.operators.groups import top_per_group
 from registry_mart.operators.relational import empty_as_null
 from registry_mart.schemas import DESCRIPTION, DESCRIPTION_SCHEMA
 
@@ -46,4 +47,5 @@ def last_event(among: Column | None = None) -> Column:
 
 def last_events(events: DataFrame) -> DataFrame:
     """Each vehicle's last event, removals included."""
-    return events.groupBy("vehicle_id").agg(last_event().alias("last")).select("vehicle_id", "last.*")
+    latest_first = [F.desc_nulls_last(name) for name in EVENT_ORDER]
+    return top_per_group(events.select("vehicle_id", *EVENT_FIELDS), ["vehicle_id"], latest_first, 1).drop("rank_no")

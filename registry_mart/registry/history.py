@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from registry_mart.functions.calendar import months_from, utc_month
 from registry_mart.functions.text import names_where
+from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.sequences import Walk, walk_in_order
 from registry_mart.registry.events import EVENT_ORDER, last_event
 from registry_mart.schemas import DESCRIPTION
@@ -39,11 +40,14 @@ def place_history(events: DataFrame) -> DataFrame:
 def snapshot_changes(events: DataFrame, old_cut: datetime, new_cut: datetime) -> DataFrame:
     """The vehicles added, removed or changed between what had been received by two instants.
 
-    Both snapshots come from one aggregation, so they need not be joined.
+    Only a vehicle with an event received between them can differ, so the others are never shuffled
+    while those are few. Both snapshots come from one aggregation and need not be joined.
     """
     cuts = {"old": old_cut, "new": new_cut}
+    known = events.where(received_before(max(cuts.values())))
+    touched = as_lookup(known.where(~received_before(min(cuts.values()))).select("vehicle_id").distinct())
     snapshots = (
-        events.where(received_before(max(old_cut, new_cut)))
+        known.join(touched, "vehicle_id", "left_semi")
         .groupBy("vehicle_id")
         .agg(*(last_event(received_before(cut)).alias(side) for side, cut in cuts.items()))
         .withColumns({side: F.when(~F.col(f"{side}.removed"), F.col(side)) for side in cuts})

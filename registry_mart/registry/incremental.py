@@ -1,5 +1,7 @@
 """A county-level wide table of the current register, kept up to date from the update feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from registry_mart.plans.demographics import Dimensions, demographics_all
 from registry_mart.registry.current import RegistryTable, registered
 from registry_mart.schemas import COUNTY_TABLE_SCHEMA
 from registry_mart.session import run_together
-from registry_mart.sources.datasets import clustered, parquet_scan, parquet_sink
-from registry_mart.sources.rewrites import RewritableDataset, states_of
+from registry_mart.sources import filesystem
+from registry_mart.sources.datasets import clustered, overwrite_partitions, parquet_scan, parquet_sink, states_of
+from registry_mart.sources.journal import RewriteJournal
 
 # A change to nothing but other fields, such as a renewal, leaves a vehicle's wide rows as they are.
 VISIBLE_FIELDS = ("removed", "county", "state", "model_year", "make", "model", "electric_vehicle_type")
@@ -20,39 +23,64 @@ class LiveDemographics:
     """The wide table under ``folder``, with the register that tells which update is the latest."""
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
+        self.path = f"{folder}/wide"
+        self.registry = RegistryTable(spark, f"{folder}/registry")
         self._spark = spark
         self._dimensions = dimensions
-        self.registry = RegistryTable(spark, f"{folder}/registry")
-        self.dataset = RewritableDataset(spark, f"{folder}/wide")
+        self._journal = RewriteJournal(spark, self.path)
 
     def create(self, registrations: DataFrame) -> None:
-        """Write the starting table from each vehicle's last purchase."""
-        self.registry.create(registrations)
-        vehicles = clustered(_usable(self.registry.current()))
-        parquet_sink(demographics_all(vehicles, self._dimensions), self.dataset.path, cluster=False)
+        """Write the starting table from each vehicle's last purchase, unless that has been done before."""
+        if not filesystem.exists(self._spark, f"{self.path}/_created"):
+            self.registry.create(registrations)
+            parquet_sink(self._wide(_usable(self.registry.current())), self.path, cluster=False)
+            filesystem.write_marker(self._spark, self.path, "_created")
 
     def apply(self, updates: DataFrame) -> list[str]:
         """Replace the rows of the vehicles that a batch changes, and return the states rewritten.
 
-        The register is updated last. After a stop, apply the same batch again before any other:
-        it finds the same changes, and replacing a vehicle's rows twice does no harm.
+        The other rows of those states are copied without a shuffle, and other states are not read.
+        A batch that has been applied before changes nothing.
         """
-        stored, changes = run_together(self._spark, self.dataset.open, lambda: self.registry.changes(updates))
+        self._recover()
+        stored, changes = run_together(self._spark, self.read, lambda: self.registry.changes(updates))
         before, after = (F.struct(*(f"{side}.{name}" for name in VISIBLE_FIELDS)) for side in ("before", "after"))
         visible = changes.where(~F.equal_null(before, after))
         leaving, entering = _usable(registered(visible, "before")), _usable(registered(visible, "after"))
+        left, entered, outdated = run_together(
+            self._spark,
+            lambda: states_of(leaving),
+            lambda: states_of(entering),
+            lambda: as_lookup(visible.select("vehicle_id")),
+        )
 
-        states = states_of(leaving.unionByName(entering))
-        if states:
-            outdated = as_lookup(visible.select("vehicle_id"))
-            kept = stored.where(F.col("state").isin(states)).join(outdated, "vehicle_id", "left_anti")
-            self.dataset.replace_states(states, kept.unionByName(demographics_all(entering, self._dimensions)))
-        self.registry.apply(changes)
+        states = sorted(left | entered)
+        with self._journal.rewriting(states):
+            if states:
+                kept = _in_states(stored, states).join(outdated, "vehicle_id", "left_anti")
+                emptied = left - entered - states_of(_in_states(kept, sorted(left - entered)))
+                overwrite_partitions(kept.unionByName(self._wide(entering)), self.path, "state", emptied)
+            self.registry.apply(changes)
         return states
 
     def read(self) -> DataFrame:
-        return parquet_scan(self._spark, self.dataset.path, f"vehicle_id bigint, {COUNTY_TABLE_SCHEMA}")
+        return parquet_scan(self._spark, self.path, f"vehicle_id bigint, {COUNTY_TABLE_SCHEMA}")
+
+    def _recover(self) -> None:
+        """Rebuild the states of an interrupted batch from the register, which a stop cannot damage."""
+        states = self._journal.interrupted()
+        if states is not None:
+            vehicles = _in_states(_usable(self.registry.current()), states)
+            overwrite_partitions(self._wide(vehicles), self.path, "state", set(states) - states_of(vehicles))
+            self._journal.close()
+
+    def _wide(self, vehicles: DataFrame) -> DataFrame:
+        return demographics_all(clustered(vehicles), self._dimensions)
 
 
 def _usable(vehicles: DataFrame) -> DataFrame:
     return registrations_all(vehicles, keep=["vehicle_id"])
+
+
+def _in_states(rows: DataFrame, states: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("state").isin(states))

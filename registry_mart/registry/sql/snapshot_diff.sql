@@ -7,7 +7,8 @@ WITH earlier AS (
     QUALIFY event_no = max(event_no) OVER (PARTITION BY vehicle_id) AND NOT removed
 )
 SELECT vehicle_id,
-       CASE WHEN o.event_no IS NULL THEN 'added' WHEN n.event_no IS NULL THEN 'removed' ELSE 'changed' END AS difference,
+       CASE WHEN o.event_no IS NULL THEN 'added' WHEN n.event_no IS NULL THEN 'removed'
+            ELSE 'changed' END AS difference,
        CASE WHEN difference = 'changed' THEN concat_ws(',',
            if(o.vin_prefix IS DISTINCT FROM n.vin_prefix, 'vin_prefix', NULL),
            if(o.county IS DISTINCT FROM n.county, 'county', NULL),

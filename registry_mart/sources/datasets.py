@@ -71,6 +71,11 @@ def scan_states(spark: SparkSession, path: str, states: Sequence[str]) -> DataFr
     return parquet_scan(spark, path).where(F.col("state").isin(list(states)))
 
 
+def states_of(rows: DataFrame) -> set[str]:
+    """The partitions that ``rows`` belong to: one name per folder, no more than a listing returns."""
+    return {row.state for row in rows.select("state").distinct().collect()}
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned Parquet table and return it as stored."""
     df.write.parquet(path, mode="overwrite")

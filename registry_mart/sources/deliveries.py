@@ -16,6 +16,7 @@ DELIVERED_ROW_SCHEMA = f"file_id bigint, {DESCRIPTION_SCHEMA}"
 
 # A quoted or bare field and its comma. The quantifiers never backtrack, so long fields are safe.
 FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+FIRST_LINE = r"\A(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +34,8 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 def split_lines(deliveries: DataFrame) -> DataFrame:
     """Add ``headers`` (lower-cased names, null without a header line) and the data ``lines``."""
     all_lines = F.array_remove(F.split(F.coalesce("content", F.lit("")), "\r?\n"), "")
-    header_line = F.get("lines", 0)
+    # The header is found on its own, so that judging a file by it does not split the whole content.
+    header_line = F.get(F.regexp_extract_all("content", F.lit(FIRST_LINE)), 0)
     return deliveries.withColumn("lines", all_lines).withColumns(
         {
             "headers": F.transform(split_fields(header_line), lambda name: F.lower(_unquoted(name))),
@@ -70,11 +72,13 @@ def delivered_rows(split: DataFrame) -> DataFrame:
         (F.array_position("headers", header.lower()) - 1).cast("int").alias(name)
         for name, header in HEADERS.items()
     ]
+    # Exploding the single list of fields stops Spark from pushing a caller's filter below it, which
+    # would split the line again for every field that the filter mentions.
     lines = (
         split.select("file_id", "lines", *positions)
         .select("file_id", *HEADERS, F.explode_outer("lines").alias("line"))
         .where(F.isnotnull("line"))
-        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
     )
     values = (null_if_empty(_unquoted(F.get("fields", name))).alias(name) for name in HEADERS)
     return lines.select("file_id", *values)

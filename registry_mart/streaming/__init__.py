@@ -2,5 +2,5 @@
 
 Each job keeps its outputs and its checkpoint in one folder, and resumes from there without losing
 or doubling a row. None sets a watermark: registries receive records months late, and a watermark
-would silently drop them. State is kept in RocksDB, so it is bounded by disk rather than memory.
+would silently drop them. What must be remembered is kept in RocksDB or Parquet, never on the heap.
 """

@@ -19,6 +19,8 @@ from registry_mart.streaming.runtime import CATCH_UP, StreamOptions, read_append
 class WideTableStream:
     """Appends the wide rows of arriving registrations to Parquet partitioned by state."""
 
+    FEEDS = ("registrations",)
+
     spark: SparkSession
     folder: str
     dimensions: Dimensions
@@ -36,6 +38,8 @@ class WideTableStream:
 class StateReportStream:
     """Counts city-level wide rows per state, taking equal registrations once however far apart they come."""
 
+    FEEDS = ("registrations",)
+
     spark: SparkSession
     folder: str
     dimensions: Dimensions

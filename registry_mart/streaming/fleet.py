@@ -1,25 +1,16 @@
-"""Following vehicles through the update feed."""
+"""Live vehicle counts from the update feed."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between
-from registry_mart.functions.text import null_if_empty
-from registry_mart.operators.relational import distinct_rows
-from registry_mart.plans.cleaning import dated_purchases
 from registry_mart.registry.current import RegistryTable, registered
-from registry_mart.schemas import BATTERY, column_names
+from registry_mart.schemas import BATTERY
 from registry_mart.sources.versioned import VersionedTable
-from registry_mart.streaming.runtime import CATCH_UP, StreamOptions, add_to_totals, read_appended
+from registry_mart.streaming.runtime import CATCH_UP, StreamOptions, add_to_totals
 
 CITY = ("state", "city")
 FLEET_SCHEMA = "state string, city string, vehicles bigint, battery_vehicles bigint"
-DEPARTURE_SCHEMA = """
-    record_id bigint, update_id bigint, vehicle_id bigint, state string, new_state string,
-    change_kind string, registered_at timestamp, changed_at timestamp"""
 
 
 class LiveFleetStream:
@@ -29,6 +20,8 @@ class LiveFleetStream:
     one, so the fleet is counted in full only once.
     """
 
+    FEEDS = ("registration_updates",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -44,9 +37,9 @@ class LiveFleetStream:
     def start(self, updates: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         if self._counts.version() == 0:
             raise RuntimeError(f"{self.folder} has not been created from the registrations yet")
-        return options.start(self.spark, updates.writeStream.foreachBatch(self.take_in), self.folder)
+        return options.start(self.spark, updates.writeStream.foreachBatch(self._take_in), self.folder)
 
-    def take_in(self, updates: DataFrame, batch_id: int) -> None:
+    def _take_in(self, updates: DataFrame, batch_id: int) -> None:
         """Apply one batch. The counts come first: once the register has changed, the old cities are gone."""
         changes = self.registry.changes(updates)
         leaving, entering = registered(changes, "before"), registered(changes, "after")
@@ -60,43 +53,3 @@ class LiveFleetStream:
 def _counted(vehicles: DataFrame, sign: int) -> DataFrame:
     battery = F.when(F.col("electric_vehicle_type") == BATTERY, sign).otherwise(0)
     return vehicles.select(*CITY, F.lit(sign).alias("vehicles"), battery.alias("battery_vehicles"))
-
-
-def early_departures(registrations: DataFrame, updates: DataFrame, within_hours: int = 720) -> DataFrame:
-    """Purchases paired with the updates that removed the vehicle or moved it out of state soon after.
-
-    Either side may be a stream. The join key holds the period as well as the vehicle, so that a
-    vehicle with very many events is spread over tasks and its distant events never meet.
-    """
-
-    def period(instant: str) -> Column:
-        return F.floor(F.unix_seconds(instant) / (within_hours * 3600))
-
-    purchases = distinct_rows(dated_purchases(registrations), ["record_id", "vehicle_id", "state", "registered_at"])
-    is_removal = F.col("change_kind") == "remove"
-    changes = updates.withColumn("new_state", F.when(~is_removal, null_if_empty("state")))
-    changes = distinct_rows(
-        changes.where(is_removal | F.isnotnull("new_state")),
-        ["update_id", "vehicle_id", "new_state", "change_kind", "changed_at"],
-    )
-    pairs = purchases.withColumn("period", period("registered_at")).join(
-        changes.withColumn("period", F.explode(F.array(period("changed_at") - 1, period("changed_at")))),
-        ["vehicle_id", "period"],
-    )
-    is_soon = micros_between("registered_at", "changed_at").between(0, within_hours * MICROS_PER_HOUR)
-    return pairs.where(is_soon & ~F.equal_null("state", "new_state")).select(*column_names(DEPARTURE_SCHEMA))
-
-
-@dataclass(frozen=True)
-class EarlyDepartureStream:
-    """Appends each of the :func:`early_departures` when its second half arrives."""
-
-    spark: SparkSession
-    folder: str
-
-    def start(self, registrations: DataFrame, updates: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        writer = early_departures(registrations, updates).writeStream.format("parquet")
-        return options.start(self.spark, writer.option("path", f"{self.folder}/departures"), self.folder)
-
-    def result(self) -> DataFrame:
-        return read_appended(self.spark, f"{self.folder}/departures", DEPARTURE_SCHEMA)

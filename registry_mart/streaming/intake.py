@@ -9,7 +9,7 @@ from registry_mart.quality.quarantine import rejected_rows
 from registry_mart.schemas import REGISTRATION_REQUIRED, TABLE_SCHEMAS
 from registry_mart.session import run_together
 from registry_mart.sources.deliveries import DELIVERED_ROW_SCHEMA, delivered_rows, missing_headers, split_lines
-from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions
+from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, cached
 
 INCOMPLETE_SCHEMA = f"{DELIVERED_ROW_SCHEMA}, missing_columns string"
 REFUSED_SCHEMA = f"{TABLE_SCHEMAS['registration_files']}, status string, missing_headers string"
@@ -19,6 +19,8 @@ LOG_SCHEMA = "file_id bigint, status string, published_rows bigint, quarantined_
 class DeliveryGateStream:
     """Refuses files without the required headers, quarantines incomplete rows and publishes the rest."""
 
+    FEEDS = ("registration_files",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -28,9 +30,9 @@ class DeliveryGateStream:
         self.log = BatchFolders(spark, f"{folder}/intake_log", LOG_SCHEMA)
 
     def start(self, deliveries: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        return options.start(self.spark, deliveries.writeStream.foreachBatch(self.take_in), self.folder)
+        return options.start(self.spark, deliveries.writeStream.foreachBatch(self._take_in), self.folder)
 
-    def take_in(self, deliveries: DataFrame, batch_id: int) -> None:
+    def _take_in(self, deliveries: DataFrame, batch_id: int) -> None:
         """Sort one batch into the outputs. The log comes last and counts what was really stored."""
         status = F.when(F.isnull("headers"), "empty").when(F.isnotnull("missing_headers"), "bad_header")
         files = (
@@ -39,15 +41,15 @@ class DeliveryGateStream:
             .withColumn("status", status.otherwise("accepted"))
         )
         is_accepted = F.col("status") == "accepted"
-        rows = delivered_rows(files.where(is_accepted))
         turned_away = files.where(~is_accepted).select(*deliveries.columns, "status", "missing_headers")
 
-        published, incomplete, refused = run_together(
-            self.spark,
-            lambda: self.published.write(batch_id, require_not_null(rows, REGISTRATION_REQUIRED)),
-            lambda: self.incomplete_rows.write(batch_id, rejected_rows(rows, REGISTRATION_REQUIRED)),
-            lambda: self.refused_files.write(batch_id, turned_away),
-        )
+        with cached(delivered_rows(files.where(is_accepted))) as rows:
+            published, incomplete, refused = run_together(
+                self.spark,
+                lambda: self.published.write(batch_id, require_not_null(rows, REGISTRATION_REQUIRED)),
+                lambda: self.incomplete_rows.write(batch_id, rejected_rows(rows, REGISTRATION_REQUIRED)),
+                lambda: self.refused_files.write(batch_id, turned_away),
+            )
         entries = (
             deliveries.select("file_id")
             .join(refused.select("file_id", "status"), "file_id", "left")

@@ -6,55 +6,67 @@ from pyspark.sql.streaming import StreamingQuery
 
 from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between, utc_date, utc_week
 from registry_mart.operators.groups import leaders_with_share
+from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.relational import group_count, require_not_null
 from registry_mart.plans.cleaning import dated_purchases
 from registry_mart.schemas import MODEL, REGISTRATION_REQUIRED, TABLE_SCHEMAS
 from registry_mart.session import run_together
 from registry_mart.sources.versioned import VersionedTable
-from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, add_to_totals
-from registry_mart.workspace import checkpoint
+from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, add_to_totals, cached
 
 DAY = ("state", "registered_on")
+COUNTED_SCHEMA = "record_id bigint, received_micros bigint, state string, registered_on date, is_late boolean"
 DAILY_SCHEMA = "state string, registered_on date, on_time_records bigint, late_records bigint"
 TRENDING_SCHEMA = """
     period_start date, rank_no int, manufacturer string, model_name string, registrations bigint, share double"""
 
 
 class DailyCountStream:
-    """Counts each record once per state and day of purchase, and sets aside those that came late."""
+    """Counts each record once per state and day of purchase, and sets aside those that came late.
+
+    The copies of a record share their time of receipt, so a batch is checked against only the
+    counted records of its own span of time, and no state grows with the history.
+    """
+
+    FEEDS = ("registrations",)
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 168):
         self.spark = spark
         self.folder = folder
         self.late_after_hours = late_after_hours
         self.late_records = BatchFolders(spark, f"{folder}/late", TABLE_SCHEMAS["registrations"])
+        self._counted = BatchFolders(spark, f"{folder}/counted", COUNTED_SCHEMA)
         self._counts = VersionedTable(spark, f"{folder}/counts", DAILY_SCHEMA)
 
     def start(self, registrations: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+        dated = require_not_null(registrations, [*REGISTRATION_REQUIRED, "registered_at"])
+        return options.start(self.spark, dated.writeStream.foreachBatch(self._take_in), self.folder)
+
+    def result(self) -> DataFrame:
+        return self._counts.read()
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         is_late = micros_between("registered_at", "received_at") > self.late_after_hours * MICROS_PER_HOUR
-        # Only a late record takes all its columns through the shuffle, and the state holds only ids.
-        records = require_not_null(registrations, [*REGISTRATION_REQUIRED, "registered_at"]).select(
+        records = batch.select(
             "record_id",
+            F.unix_micros("received_at").alias("received_micros"),
             "state",
             utc_date("registered_at").alias("registered_on"),
-            F.when(is_late, F.struct(*registrations.columns)).alias("late"),
+            is_late.alias("is_late"),
         )
-        writer = records.dropDuplicates(["record_id"]).writeStream.foreachBatch(self._store)
-        return options.start(self.spark, writer, self.folder)
+        seen = self._counted.earlier(batch_id, like=records, column="received_micros")
+        seen = as_lookup(seen.select("record_id"))
 
-    def _store(self, new_records: DataFrame, batch_id: int) -> None:
-        records = checkpoint(new_records)
-        counts = records.groupBy(*DAY).agg(
-            F.count_if(F.isnull("late")).alias("on_time_records"), F.count("late").alias("late_records")
-        )
-        run_together(
+        def unseen(rows: DataFrame) -> DataFrame:
+            return rows.distinct().join(seen, "record_id", "left_anti")
+
+        new, _ = run_together(
             self.spark,
-            lambda: self.late_records.write(batch_id, records.where(F.isnotnull("late")).select("late.*")),
-            lambda: add_to_totals(self._counts, batch_id, counts, DAY),
+            lambda: self._counted.write(batch_id, unseen(records)),
+            lambda: self.late_records.write(batch_id, unseen(batch.where(is_late))),
         )
-
-    def result(self) -> DataFrame:
-        return self._counts.read()
+        counts = new.selectExpr(*DAY, "bigint(NOT is_late) AS on_time_records", "bigint(is_late) AS late_records")
+        add_to_totals(self._counts, batch_id, counts, DAY)
 
 
 def weekly_sales(registrations: DataFrame) -> DataFrame:
@@ -73,15 +85,20 @@ def trending_models(weekly: DataFrame, weeks: int = 4, limit: int = 5) -> DataFr
 class TrendingModelStream:
     """Keeps :func:`trending_models` current. The state counts weeks, so a purchase updates one row of it."""
 
+    FEEDS = ("registrations",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._leaders = VersionedTable(spark, f"{folder}/leaders", TRENDING_SCHEMA)
 
     def start(self, registrations: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        writer = weekly_sales(registrations).writeStream.outputMode("complete")
-        writer = writer.foreachBatch(lambda weekly, _: self._leaders.write(trending_models(checkpoint(weekly))))
+        writer = weekly_sales(registrations).writeStream.outputMode("complete").foreachBatch(self._rank)
         return options.start(self.spark, writer, self.folder)
 
     def result(self) -> DataFrame:
         return self._leaders.read()
+
+    def _rank(self, weekly: DataFrame, batch_id: int) -> None:
+        with cached(weekly):
+            self._leaders.write(trending_models(weekly))

@@ -3,60 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from registry_mart.plans.demographics import Dimensions
-from registry_mart.sources.tables import read_inputs, read_registrations, read_table
+from registry_mart.sources.tables import read_inputs, read_registrations
 from registry_mart.streaming.demographics import StateReportStream, WideTableStream
-from registry_mart.streaming.fleet import EarlyDepartureStream, LiveFleetStream
+from registry_mart.streaming.departures import EarlyDepartureStream
+from registry_mart.streaming.fleet import LiveFleetStream
 from registry_mart.streaming.intake import DeliveryGateStream
 from registry_mart.streaming.purchases import DailyCountStream, TrendingModelStream
 from registry_mart.streaming.replay import replay
 from registry_mart.workspace import scratch_folder
 
 
-def _replayed(job, data_dir: str, *tables: str) -> DataFrame:
-    replay(job.spark, {name: read_table(job.spark, data_dir, name) for name in tables}, job.start)
-    return job.result()
-
-
 def stream_demographics_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county-level wide rows, appended exactly once as registrations arrive."""
     dimensions = Dimensions.from_raw(read_inputs(spark, data_dir))
     job = WideTableStream(spark, scratch_folder(spark, "wide-table-stream"), dimensions)
-    return _replayed(job, data_dir, "registrations")
+    return replay(job, data_dir)
 
 
 def stream_state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state report, kept current with duplicates dropped across batches."""
     dimensions = Dimensions.from_raw(read_inputs(spark, data_dir))
     job = StateReportStream(spark, scratch_folder(spark, "state-report-stream"), dimensions)
-    return _replayed(job, data_dir, "registrations")
+    return replay(job, data_dir)
 
 
 def stream_csv_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake log of CSV deliveries: what was refused, quarantined and published."""
     job = DeliveryGateStream(spark, scratch_folder(spark, "delivery-gate-stream"))
-    return _replayed(job, data_dir, "registration_files")
+    return replay(job, data_dir)
 
 
 def stream_live_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles per city, kept current from the update feed."""
     job = LiveFleetStream(spark, scratch_folder(spark, "live-fleet-stream"))
     job.create(read_registrations(spark, data_dir))
-    return _replayed(job, data_dir, "registration_updates")
+    return replay(job, data_dir)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per state and day, with those over a week late counted apart."""
     job = DailyCountStream(spark, scratch_folder(spark, "daily-count-stream"))
-    return _replayed(job, data_dir, "registrations")
+    return replay(job, data_dir)
 
 
 def stream_trending_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling models of every sliding four-week period."""
     job = TrendingModelStream(spark, scratch_folder(spark, "trending-model-stream"))
-    return _replayed(job, data_dir, "registrations")
+    return replay(job, data_dir)
 
 
 def stream_early_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles removed or moved out of state within thirty days of purchase."""
     job = EarlyDepartureStream(spark, scratch_folder(spark, "early-departure-stream"))
-    return _replayed(job, data_dir, "registrations", "registration_updates")
+    return replay(job, data_dir)

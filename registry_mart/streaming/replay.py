@@ -1,30 +1,29 @@
 """Playing a stored table into a streaming job, to rehearse the job or to compare it with a batch run."""
 
 import math
-from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from registry_mart.session import run_together
 from registry_mart.sources import filesystem
-from registry_mart.streaming.runtime import StreamOptions, arriving
+from registry_mart.sources.tables import read_table
+from registry_mart.streaming.runtime import StreamJob, StreamOptions, arriving
 from registry_mart.workspace import scratch_folder
 
 INPUT_BYTES_PER_STATE_PARTITION = 1024**3
 
 
-def replay(
-    spark: SparkSession, tables: Mapping[str, DataFrame], start: Callable[..., StreamingQuery], deliveries: int = 3
-) -> None:
-    """Deliver every row of the raw ``tables`` to a job, in the order of receipt and unchanged.
+def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Deliver every row of the job's raw tables to it, unchanged and in order of receipt; return its result.
 
-    ``start`` is called with one stream per table and the ``options``. The job stops after each
-    delivery and is started again from its checkpoint for the next, as a scheduled job would be.
+    The job stops after each delivery and is started again from its checkpoint for the next, as a
+    scheduled job would be.
     """
+    spark = job.spark
     folder = scratch_folder(spark, "replay")
+    tables = {name: read_table(spark, data_dir, name) for name in job.FEEDS}
     run_together(spark, *(partial(_hold, tables[name], deliveries, f"{folder}/held/{name}") for name in tables))
     needed = math.ceil(filesystem.size_in_bytes(spark, folder) / INPUT_BYTES_PER_STATE_PARTITION)
     options = StreamOptions(state_partitions=max(needed, spark.sparkContext.defaultParallelism))
@@ -37,7 +36,8 @@ def replay(
             held = f"{folder}/held/{name}/delivery={number}"
             if filesystem.exists(spark, held):
                 filesystem.move(spark, held, f"{folder}/inbox/{name}/delivery-{number}")
-        start(*streams, options=options).awaitTermination()
+        job.start(*streams, options=options).awaitTermination()
+    return job.result()
 
 
 def _hold(table: DataFrame, deliveries: int, path: str) -> None:

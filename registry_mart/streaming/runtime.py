@@ -1,7 +1,9 @@
 """Reading an inbox, starting a query, and storing each batch's results exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,21 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+class StreamJob(Protocol):
+    """What every streaming job offers. ``start`` takes one stream per raw table in ``FEEDS``, and ``options``."""
+
+    FEEDS: ClassVar[tuple[str, ...]]
+    spark: SparkSession
+    start: Callable[..., StreamingQuery]
+
+    def result(self) -> DataFrame: ...
+
+
 def arriving(spark: SparkSession, inbox: str, table: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
     """The Parquet files of a raw ``table`` that appear anywhere under ``inbox``, in bounded batches."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
@@ -66,12 +80,30 @@ class BatchFolders:
     def read(self) -> DataFrame:
         return read_appended(self.spark, self.path, self.schema)
 
+    def earlier(self, batch_id: int, like: DataFrame, column: str) -> DataFrame:
+        """The rows of earlier batches whose integer ``column`` lies in the range it has in ``like``.
+
+        Feeds arrive roughly in time order, so for a column of time the scan skips nearly all files.
+        """
+        stored = read_appended(self.spark, self.path, f"{self.schema}, batch_id bigint")
+        low, high = like.agg(F.min(column), F.max(column)).first()
+        return stored.where((F.col("batch_id") < batch_id) & F.col(column).between(low, high)).drop("batch_id")
+
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a job has appended to a dataset so far; no rows before its first batch."""
     return parquet_scan(spark, path, schema) if filesystem.exists(spark, path) else local_frame(spark, [], schema)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for all its uses in a block. A lost part is computed again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def add_to_totals(totals: VersionedTable, step: int, deltas: DataFrame, keys: Sequence[str]) -> None:
     """Add signed counts to stored totals, dropping the keys that come to nothing.
 
