@@ -34,7 +34,7 @@ from registry_mart.streaming.departures import EarlyDepartureStream
 from registry_mart.streaming.fleet import LiveFleetStream
 from registry_mart.streaming.intake import DeliveryGateStream
 from registry_mart.streaming.purchases import DailyCountStream, TrendingModelStream
-from registry_mart.streaming.runtime import StreamOptions, arriving
+from registry_mart.streaming.runtime import StreamOptions, open_feeds
 
 logger = logging.getLogger("registry_mart")
 
@@ -130,8 +130,8 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in INBOX/<table name>."""
     job = STREAM_JOBS[args.job](spark, args)
-    feeds = (arriving(spark, f"{args.inbox}/{table}", table) for table in job.FEEDS)
-    job.start(*feeds, options=StreamOptions(args.interval, args.state_partitions)).awaitTermination()
+    options = StreamOptions(args.interval, args.state_partitions)
+    job.start(*open_feeds(job, args.inbox), options=options).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -20,8 +20,11 @@ class Limit:
 # A lookup measured at more bytes than this is joined by shuffle instead of broadcast.
 BROADCAST_BYTES = Limit("spark.registry_mart.broadcastBytes", 64 * 1024 * 1024)
 
+# An input of more bytes per core than this is clustered for writing without sampling it first.
+SAMPLED_BYTES_PER_CORE = Limit("spark.registry_mart.sampledBytesPerCore", 512 * 1024 * 1024)
+
 # A key with more rows than this is spread over several tasks when rows are scanned in order.
 HOT_KEY_ROWS = Limit("spark.registry_mart.hotKeyRows", 200_000)
 
-# A graph with more edges than this is solved by repeated joins instead of inside a task.
+# A part of a graph with more edges than this is contracted by joins before a task labels it.
 TASK_GRAPH_EDGES = Limit("spark.registry_mart.taskGraphEdges", 1_000_000)

@@ -6,23 +6,71 @@ values falls back on a more general one. A model is a table with one row per con
 64-bit hash. It can be stored like any table, and the same records always give the same model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_mart.functions.numbers import known_amount
 from registry_mart.operators.joins import as_lookup
-from registry_mart.operators.relational import distinct_rows, group_count
+from registry_mart.operators.relational import distinct_rows
 from registry_mart.schemas import BATTERY, PLUG_IN
+from registry_mart.workspace import checkpoint
 
 # One vehicle in this many is held out, with all its records, to measure the models on.
 HOLDOUT_ONE_IN = 5
 
+# Training records are counted by sketch, to this relative error, so that copies count once without a shuffle.
+COUNTING_ERROR = 0.1
+
 Context = tuple[str, ...]
+Estimate = Callable[[Mapping[Context, Column]], Column]
+
+
+class Examples:
+    """Registrations prepared for learning and predicting ``label``.
+
+    Records that agree in every feature of the ``contexts`` form one *case*. There are far fewer
+    cases than records, so a model learns from and predicts cases, and each record looks up its own.
+    """
+
+    def __init__(self, registrations: DataFrame, label: str, contexts: Sequence[Context]):
+        features = tuple(sorted({name for context in contexts for name in context}))
+        self._label = label
+        self._contexts = contexts
+        self._records = _described(registrations, label).withColumn("case", _key(features))
+        training_label = F.when(F.col("data_split") == "train", F.col(label)).alias(label)
+        records = F.approx_count_distinct("record_id", COUNTING_ERROR).alias("count")
+        counts = self._records.groupBy(*features, training_label).agg(records)
+        self._cases = checkpoint(counts.withColumn("case", _key(features)))
+
+    def training_counts(self) -> DataFrame:
+        """The ``count`` of training records per case and label, repeated under the key of each ``context``."""
+        keys = F.array(*map(_key, self._contexts))
+        return self._cases.where(F.isnotnull(self._label)).withColumn("context", F.explode(keys))
+
+    def scored(self, model: DataFrame, estimate: Estimate, out: str, keep: Sequence[str] = ()) -> DataFrame:
+        """Each record once, with its ``data_split``, the columns to ``keep`` and its estimate as ``out``.
+
+        ``estimate`` is given the model's row for each context as a struct, which is null if unseen.
+        """
+        lookup = as_lookup(model.select("context", F.struct(*model.drop("context").columns)))
+        cases, learned = self._cases, {}
+        for number, context in enumerate(self._contexts):
+            name = f"learned_{number}"
+            cases = cases.join(lookup.toDF(f"{name}_key", name), _key(context) == F.col(f"{name}_key"), "left")
+            learned[context] = F.col(name)
+        estimates = as_lookup(cases.groupBy("case").agg(F.max(estimate(learned)).alias(out)))
+        records = distinct_rows(self._records, ["case", "record_id", "data_split", *keep])
+        return records.join(estimates, "case").drop("case")
 
 
-def described_records(registrations: DataFrame, label: str) -> DataFrame:
+def band(amount: Column | str, per_doubling: int) -> Column:
+    """The number of an amount's band, on a scale where all bands have the same ratio."""
+    return F.floor(F.log2(amount) * per_doubling)
+
+
+def _described(registrations: DataFrame, label: str) -> DataFrame:
     """The registrations' features, with null for "not known", and their ``data_split`` for ``label``."""
     kind = F.col("electric_vehicle_type")
     held_out = F.col("vehicle_id") % HOLDOUT_ONE_IN == 0
@@ -35,32 +83,13 @@ def described_records(registrations: DataFrame, label: str) -> DataFrame:
         F.when(kind.isin(BATTERY, PLUG_IN), kind == BATTERY).alias("is_battery"),
         known_amount("electric_range").alias("known_miles"),
         band(known_amount("base_price"), per_doubling=8).alias("price_band"),
-    ).withColumn("data_split", F.when(F.isnull(label), "unlabelled").when(held_out, "test").otherwise("train"))
-
-
-def band(amount: Column | str, per_doubling: int) -> Column:
-    """The number of an amount's band, on a scale where all bands have the same ratio."""
-    return F.floor(F.log2(amount) * per_doubling)
-
-
-def training_counts(records: DataFrame, contexts: Sequence[Context], label: str) -> DataFrame:
-    """The ``count`` of distinct training records per case, repeated under the key of each ``context``."""
-    case = sorted({label, *(name for context in contexts for name in context)})
-    training = distinct_rows(records.where(F.col("data_split") == "train"), ["record_id", *case])
-    return group_count(training, case).withColumn("context", F.explode(F.array(*map(_key, contexts))))
-
-
-def look_up(
-    records: DataFrame, model: DataFrame, contexts: Sequence[Context]
-) -> tuple[DataFrame, dict[Context, Column]]:
-    """Join the model once per context. Also returns each context's row as a struct, null if unseen."""
-    lookup = as_lookup(model.select("context", F.struct(*model.drop("context").columns).alias("learned")))
-    found = {}
-    for number, context in enumerate(contexts):
-        name = f"learned_{number}"
-        records = records.join(lookup.toDF(f"{name}_key", name), _key(context) == F.col(f"{name}_key"), "left")
-        found[context] = F.col(name)
-    return records, found
+    ).withColumns(
+        {
+            "range_octave": band("known_miles", per_doubling=1),
+            "range_band": band("known_miles", per_doubling=2),
+            "data_split": F.when(F.isnull(label), "unlabelled").when(held_out, "test").otherwise("train"),
+        }
+    )
 
 
 def _key(context: Context) -> Column:

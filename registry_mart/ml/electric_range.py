@@ -3,11 +3,12 @@
 The median gives the least absolute error, and ranges typed ten times too high do not move it.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_mart.ml.contexts import band, described_records, look_up, training_counts
-from registry_mart.operators.relational import distinct_rows
+from registry_mart.ml.contexts import Context, Examples, band
 
 # From the most specific to the most general.
 CONTEXTS = (
@@ -24,10 +25,15 @@ MIN_RECORDS = 2
 BINS_PER_DOUBLING = 256
 
 
-def fit(registrations: DataFrame) -> DataFrame:
+def examples(registrations: DataFrame) -> Examples:
+    """The registrations as input to :func:`fit` and :func:`predict`."""
+    return Examples(registrations, "known_miles", CONTEXTS)
+
+
+def fit(data: Examples) -> DataFrame:
     """The median range of the training records per context."""
     bins = (
-        training_counts(described_records(registrations, "known_miles"), CONTEXTS, "known_miles")
+        data.training_counts()
         .groupBy("context", band("known_miles", BINS_PER_DOUBLING))
         .agg(F.min("known_miles").alias("miles"), F.sum("count").alias("records"))
     )
@@ -40,9 +46,10 @@ def fit(registrations: DataFrame) -> DataFrame:
     )
 
 
-def predict(registrations: DataFrame, model: DataFrame) -> DataFrame:
+def predict(data: Examples, model: DataFrame) -> DataFrame:
     """Each record's ``data_split``, ``known_miles`` and ``predicted_miles``, which is 0 for an empty model."""
-    records, learned = look_up(described_records(registrations, "known_miles"), model, CONTEXTS)
-    estimate = F.coalesce(*(learned[context]["median_miles"] for context in CONTEXTS), F.lit(0))
-    estimated = records.withColumn("predicted_miles", estimate.cast("double"))
-    return distinct_rows(estimated, ["record_id", "data_split", "known_miles", "predicted_miles"])
+    return data.scored(model, _most_specific_median, out="predicted_miles", keep=["known_miles"])
+
+
+def _most_specific_median(learned: Mapping[Context, Column]) -> Column:
+    return F.coalesce(*(learned[context]["median_miles"] for context in CONTEXTS), F.lit(0)).cast("double")

@@ -15,14 +15,14 @@ from registry_mart.sources.tables import read_registrations, read_table
 
 def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every record, how likely it is a battery vehicle rather than a plug-in hybrid."""
-    registrations = read_registrations(spark, data_dir)
-    return vehicle_type.predict(registrations, vehicle_type.fit(registrations))
+    examples = vehicle_type.examples(read_registrations(spark, data_dir))
+    return vehicle_type.predict(examples, vehicle_type.fit(examples))
 
 
 def electric_range_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every record, the range that its description suggests."""
-    registrations = read_registrations(spark, data_dir)
-    return electric_range.predict(registrations, electric_range.fit(registrations))
+    examples = electric_range.examples(read_registrations(spark, data_dir))
+    return electric_range.predict(examples, electric_range.fit(examples))
 
 
 def adoption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

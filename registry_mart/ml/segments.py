@@ -1,24 +1,21 @@
 """Market segments: k-means over the counties' shares of manufacturers.
 
-A first grouping is found in one task, on a matrix of bounded size. Passes of joins over all counties
-and all manufacturers then correct it until it is settled.
+Misspellings make the number of manufacturers unbounded, so Spark's k-means runs on vectors hashed
+to a fixed length. Passes of joins over the exact shares then correct its grouping until it is settled.
 """
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_mart.ml.counties import COUNTY, county_vectors
 from registry_mart.operators.groups import with_group_totals
 from registry_mart.operators.joins import as_lookup
-from registry_mart.operators.kernels import squared_gaps, weighted_kmeans
-from registry_mart.operators.relational import largest_first
 from registry_mart.workspace import checkpoint
 
-# The first grouping sees the largest counties, with manufacturers hashed into a fixed number of columns.
-SEED_COUNTIES = 4096
-SEED_COLUMNS = 4096
+HASHED_LENGTH = 4096
 
 # A squared distance below this is floating-point noise around zero.
 NOISE = 1e-15
@@ -36,7 +33,7 @@ def market_segments(
     vectors = county_vectors(registrations, ["manufacturer"], min_registrations)
     vectors = vectors.withColumn("share", F.col("count") / F.col("registrations"))
     members = _first_grouping(vectors, k)
-    misplaced = F.coalesce(F.col("distance") - F.col("least_distance") >= tolerance, F.lit(True))
+    misplaced = F.col("distance") - F.col("least_distance") >= tolerance
 
     for _ in range(MAX_PASSES):
         scored = checkpoint(_distances(vectors, checkpoint(members), k))
@@ -57,33 +54,19 @@ def market_segments(
 
 
 def _first_grouping(vectors: DataFrame, k: int) -> DataFrame:
-    def group(counties: pd.DataFrame) -> pd.DataFrame:
-        counties = counties.sort_values(COUNTY)
-        slots = np.unique(np.concatenate(list(counties["slots"])))
-        matrix = np.zeros((len(counties), len(slots)))
-        for row, county in zip(matrix, counties.itertuples()):
-            row[np.searchsorted(slots, county.slots)] = county.counts / county.registrations
-        centres = weighted_kmeans(matrix, np.ones(len(matrix)), k)
-        return counties[COUNTY].assign(segment=squared_gaps(matrix, centres).argmin(axis=1) + 1)
-
-    slot = F.pmod(F.xxhash64("manufacturer"), F.lit(SEED_COLUMNS)).alias("slot")
-    return (
-        vectors.groupBy(*COUNTY, "registrations", slot)
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*COUNTY, "registrations")
-        .agg(F.collect_list(F.struct("slot", "count")).alias("entries"))
-        .selectExpr(*COUNTY, "registrations", "entries.slot AS slots", "entries.count AS counts")
-        .orderBy(*largest_first(COUNTY, "registrations"))
-        .limit(SEED_COUNTIES)
-        .groupBy()
-        .applyInPandas(group, "state string, county string, segment int")
-    )
+    hashed = FeatureHasher(numFeatures=HASHED_LENGTH, inputCols=["manufacturer"], outputCol="slot").transform(vectors)
+    shares = Summarizer.mean(F.col("slot"), weightCol=F.col("count"))
+    counties = checkpoint(hashed.groupBy(*COUNTY).agg(shares.alias("features")))
+    if k == 1 or counties.isEmpty():
+        return counties.select(*COUNTY, F.lit(1).alias("segment"))
+    model = KMeans(k=k, seed=0, maxIter=MAX_PASSES).fit(counties)
+    return model.transform(counties).select(*COUNTY, (F.col("prediction") + 1).alias("segment"))
 
 
 def _distances(vectors: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Every county's distance from its own segment's mean, if it has a segment, and from the nearest."""
+    """Every county's distance from its own segment's mean and from the nearest."""
     segments = range(1, k + 1)
-    entries = vectors.join(with_group_totals(members, ["segment"], F.count("*").alias("size")), COUNTY, "left")
+    entries = vectors.join(with_group_totals(members, ["segment"], F.count("*").alias("size")), COUNTY)
     part = F.col("share") / F.col("size")
     means = as_lookup(
         entries.groupBy("manufacturer").agg(

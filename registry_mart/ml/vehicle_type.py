@@ -4,13 +4,12 @@ The model is naive Bayes over two kinds of evidence, the range and the priced mo
 the share of battery vehicles in a context is shrunk towards that of the more general one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_mart.ml.contexts import Context, band, described_records, look_up, training_counts
-from registry_mart.operators.relational import distinct_rows
+from registry_mart.ml.contexts import Context, Examples
 from registry_mart.schemas import BATTERY, PLUG_IN
 
 OVERALL = ()
@@ -22,17 +21,26 @@ CONTEXTS = (OVERALL, *BY_RANGE, *BY_MODEL)
 PRIOR_RECORDS = 8
 
 
-def fit(registrations: DataFrame) -> DataFrame:
+def examples(registrations: DataFrame) -> Examples:
+    """The registrations as input to :func:`fit` and :func:`predict`."""
+    return Examples(registrations, "is_battery", CONTEXTS)
+
+
+def fit(data: Examples) -> DataFrame:
     """Count the training records and the battery vehicles among them per context."""
-    counts = training_counts(_records(registrations), CONTEXTS, "is_battery")
     batteries = F.sum(F.col("count") * F.col("is_battery").cast("int"))
-    return counts.groupBy("context").agg(F.sum("count").alias("records"), batteries.alias("batteries"))
+    return data.training_counts().groupBy("context").agg(F.sum("count").alias("records"), batteries.alias("batteries"))
 
 
-def predict(registrations: DataFrame, model: DataFrame) -> DataFrame:
+def predict(data: Examples, model: DataFrame) -> DataFrame:
     """Each record's ``data_split``, ``predicted_type`` and ``battery_probability``."""
-    records, learned = look_up(_records(registrations), model, CONTEXTS)
+    predicted = F.when(F.col("battery_probability") >= 0.5, BATTERY).otherwise(PLUG_IN)
+    return data.scored(model, _battery_probability, out="battery_probability").select(
+        "record_id", "data_split", predicted.alias("predicted_type"), "battery_probability"
+    )
+
 
+def _battery_probability(learned: Mapping[Context, Column]) -> Column:
     def log_odds(contexts: Iterable[Context]) -> Column:
         share = F.lit(0.5)
         for counts in (learned[context] for context in (OVERALL, *contexts)):
@@ -42,13 +50,4 @@ def predict(registrations: DataFrame, model: DataFrame) -> DataFrame:
         return -F.log(1 / share - 1)
 
     evidence = log_odds(BY_RANGE) + log_odds(BY_MODEL) - log_odds(())
-    scored = records.withColumn("battery_probability", 1 / (1 + F.exp(-evidence)))
-    predicted = F.when(F.col("battery_probability") >= 0.5, BATTERY).otherwise(PLUG_IN)
-    return distinct_rows(scored, ["record_id", "data_split", "battery_probability"]).select(
-        "record_id", "data_split", predicted.alias("predicted_type"), "battery_probability"
-    )
-
-
-def _records(registrations: DataFrame) -> DataFrame:
-    bands = {"range_octave": band("known_miles", per_doubling=1), "range_band": band("known_miles", per_doubling=2)}
-    return described_records(registrations, "is_battery").withColumns(bands)
+    return 1 / (1 + F.exp(-evidence))

@@ -23,18 +23,6 @@ def component_roots(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
-def stationary_scores(
-    src: np.ndarray, dst: np.ndarray, flow: np.ndarray, nodes: int, tolerance: float
-) -> np.ndarray:
-    """Power iteration: each edge passes on ``flow`` of its source's score; the rest is spread evenly."""
-    score, change = np.full(nodes, 1 / nodes), np.inf
-    while change > tolerance:
-        inflow = np.bincount(dst, weights=score[src] * flow, minlength=nodes)
-        updated = inflow + (1 - inflow.sum()) / nodes
-        score, change = updated, np.abs(updated - score).sum()
-    return score
-
-
 def squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance of every point (row) from every centre (column)."""
     return np.column_stack([np.einsum("ij,ij->i", gap, gap) for gap in (points - centre for centre in centres)])

@@ -1,58 +1,87 @@
-"""Weighted PageRank."""
+"""Weighted PageRank, with a join and an aggregation per step.
 
-import pandas as pd
-from pyspark.sql import DataFrame
+In a step, every node gets 1 plus what its incoming edges carry. Scaled to add up to 1, the fixed
+point of that is the PageRank in which a node without outgoing edges passes its score to all nodes
+alike (Del Corso, Gullí and Romani, "Fast PageRank computation via a sparse linear system").
+"""
+
+from itertools import combinations_with_replacement, pairwise
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from registry_mart.limits import TASK_GRAPH_EDGES
 from registry_mart.operators.groups import with_group_totals
-from registry_mart.operators.joins import as_lookup
-from registry_mart.operators.kernels import stationary_scores
+from registry_mart.session import overridden
 from registry_mart.workspace import checkpoint
 
+EDGES_PER_TASK = 1_000_000
+STEPS_PER_PASS = 8
+
+# The columns of a node's score at the start of a pass and after each of its steps.
+TRAIL = [f"score_{step}" for step in range(STEPS_PER_PASS + 1)]
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """``(node, score)`` for the directed edges ``(src, dst, weight)``. Scores add up to 1.
+    """``(node, score)`` for stored, distinct edges ``(src, dst, weight)``.
 
-    A node without outgoing edges passes its score to all nodes alike. Iteration ends when the scores
-    change by less than ``tolerance`` in total. That takes dozens of steps, so a graph counted to fit
-    in a task is iterated there; a larger one takes a join per step.
+    Iteration ends when a step changes the scores by less than ``tolerance`` in total.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"The damping is at least 0 and below 1, not {damping}")
+    # Adaptive execution forgets how a checkpoint is partitioned. Without it the edges are shuffled once,
+    # and a step shuffles only one partial sum per task and node.
+    fixed_plans = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(2 + edges.count() // EDGES_PER_TASK),
+    }
+    with overridden(edges.sparkSession, fixed_plans):
+        flows = checkpoint(_flows(edges, damping).repartition("src").sortWithinPartitions("src"))
+        return _iterate(flows.hint("merge"), damping, tolerance)
+
+
+def _iterate(flows: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Run passes of steps. Each is extrapolated, as long as that does better than the steps alone are sure to."""
+    trail = flows.select(F.col("src").alias("node"), F.lit(1.0).alias(TRAIL[0])).distinct()
+    assured_change = np.inf
+    while True:
+        for step in range(1, len(TRAIL)):
+            trail = _step(trail, flows, step)
+        trail = checkpoint(trail)
+        total, change, *products = _progress(trail)
+        if total is None or change <= tolerance * total:
+            return trail.select("node", (F.col(TRAIL[-1]) / F.lit(total)).alias("score"))
+
+        weights = _extrapolation(products) if change <= assured_change else {TRAIL[-1]: 1.0}
+        trail = trail.select("node", sum(F.col(name) * weight for name, weight in weights.items()).alias(TRAIL[0]))
+        assured_change = min(assured_change, change) * damping**STEPS_PER_PASS
+
+
+def _flows(edges: DataFrame, damping: float) -> DataFrame:
+    """The part of its source's score that each edge carries. An empty loop takes each node to the next step."""
     flow = (damping * F.col("weight") / F.col("outgoing")).alias("flow")
-    totals = with_group_totals(edges, ["src"], F.sum("weight").alias("outgoing"))
-    flows = checkpoint(totals.select("src", "dst", flow))
-    if flows.count() <= TASK_GRAPH_EDGES.of(edges.sparkSession):
-        return _iterate_in_task(flows, tolerance)
-    return _iterate_by_joins(flows, tolerance)
-
-
-def _iterate_in_task(flows: DataFrame, tolerance: float) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        numbers, nodes = pd.factorize(pd.concat([graph["src"], graph["dst"]]), sort=True)
-        src, dst = numbers[: len(graph)], numbers[len(graph) :]
-        scores = stationary_scores(src, dst, graph["flow"].to_numpy(), len(nodes), tolerance)
-        return pd.DataFrame({"node": nodes, "score": scores})
-
-    return flows.groupBy().applyInPandas(solve, f"node {dict(flows.dtypes)['src']}, score double")
-
-
-def _iterate_by_joins(flows: DataFrame, tolerance: float) -> DataFrame:
-    nodes = flows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    inflows = as_lookup(nodes.withColumn("inflow", F.lit(0.0)))
-    node_count = inflows.count()
-    spread, change = 1 / node_count, float("inf")
-
-    # A score is the node's inflow plus the part that is spread over all nodes.
-    while change > tolerance:
-        passed = flows.join(inflows.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), ((F.col("inflow") + spread) * F.col("flow")).alias("inflow")
-        )
-        earlier = inflows.select("node", F.lit(0.0).alias("inflow"), F.col("inflow").alias("before"))
-        inflows = as_lookup(
-            earlier.unionByName(passed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
-        )
-        total, change = inflows.agg(F.sum("inflow"), F.sum(F.abs(F.col("inflow") - F.col("before")))).first()
-        spread = (1 - total) / node_count
-    return inflows.select("node", (F.col("inflow") + spread).alias("score"))
+    carrying = with_group_totals(edges, ["src"], F.sum("weight").alias("outgoing")).select("src", "dst", flow)
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    return carrying.unionByName(nodes.withColumns({"dst": F.col("src"), "flow": F.lit(0.0)}))
+
+
+def _step(trail: DataFrame, flows: DataFrame, step: int) -> DataFrame:
+    kept = (F.expr(f"max({name}) FILTER (WHERE src = dst) AS {name}") for name in TRAIL[:step])
+    score = F.expr(f"1 + sum({TRAIL[step - 1]} * flow) AS {TRAIL[step]}")
+    return trail.join(flows, F.expr("node = src")).groupBy(F.expr("dst AS node")).agg(*kept, score)
+
+
+def _progress(trail: DataFrame) -> Row:
+    """The total score, the size of the last step's change, and the dot products of the steps' changes."""
+    changes = {f"change_{after}": F.col(after) - F.col(before) for before, after in pairwise(TRAIL)}
+    products = (f"sum({first} * {second})" for first, second in combinations_with_replacement(changes, 2))
+    return trail.withColumns(changes).selectExpr(f"sum({TRAIL[-1]})", f"sum(abs(change_{TRAIL[-1]}))", *products).first()
+
+
+def _extrapolation(products: list[float]) -> dict[str, float]:
+    """The weighted mean of a pass's scores whose changes cancel best (reduced rank extrapolation)."""
+    gram = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS))
+    upper = np.triu_indices(STEPS_PER_PASS)
+    gram[upper] = gram.T[upper] = products
+    weights = np.linalg.solve(gram / gram.trace() + 1e-15 * np.eye(STEPS_PER_PASS), np.ones(STEPS_PER_PASS))
+    return dict(zip(TRAIL[1:], (weights / weights.sum()).tolist()))

@@ -82,3 +82,7 @@ WAREHOUSE_SCHEMA = """
 def column_names(schema: str) -> list[str]:
     """The names in a flat schema such as those above, in order."""
     return [field.split()[0] for field in schema.split(",")]
+
+
+def table_columns(table: str) -> list[str]:
+    return column_names(TABLE_SCHEMAS[table])

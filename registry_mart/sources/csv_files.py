@@ -39,9 +39,10 @@ def csv_scan(
 def csv_sink(df: DataFrame, path: str, header: bool = False) -> None:
     """Replace ``path`` with a folder of CSV files. Sorted rows stay sorted, in order of file name."""
     writer = df.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, header=header)
+    writer.csv(path, header=header, lineSep="\n")
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a headerless folder written by :func:`csv_sink`."""
-    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST")
+    # Left to guess the line end, Spark would take a carriage return inside the first value for it.
+    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, lineSep="\n", mode="FAILFAST")

@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from registry_mart.session import local_frame
+from registry_mart.limits import SAMPLED_BYTES_PER_CORE
+from registry_mart.session import estimated_bytes, local_frame
 from registry_mart.sources import filesystem
 
 
 def clustered(df: DataFrame, partition_by: str = "state") -> DataFrame:
     """Bring each partition's rows together, so that writing them gives few, large files.
 
-    Unlike ``repartition``, rebalancing splits a hot value over as many tasks as its size calls for.
+    A hot value is split over as many tasks as its size calls for. Rebalancing does that by shuffled
+    bytes, and these rows compress so well that only a large input is split at all. A smaller one is
+    cut into ranges of equally many rows instead, which is worth the sampling pass.
     """
-    return df.hint("rebalance", partition_by)
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not df.isStreaming and estimated_bytes(df) > cores * SAMPLED_BYTES_PER_CORE.of(spark):
+        together = df.hint("rebalance", partition_by)
+    else:
+        together = df.repartitionByRange(cores, partition_by, F.spark_partition_id())
+    # Sorted now, the rows need not be sorted by the writer after joins have made them wider.
+    return together if df.isStreaming else together.sortWithinPartitions(partition_by)
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: str = "state", cluster: bool = True) -> None:

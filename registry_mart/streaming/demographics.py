@@ -3,23 +3,25 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_mart.operators.relational import group_count
-from registry_mart.plans.cleaning import registrations_all, registrations_distinct
+from registry_mart.plans.cleaning import CITY_GRAIN, registrations_all, usable_registrations
 from registry_mart.plans.demographics import Dimensions, demographics_all, demographics_distinct
 from registry_mart.plans.reports import STATE_KEYS
-from registry_mart.schemas import COUNTY_TABLE_SCHEMA
+from registry_mart.schemas import COUNTY_TABLE_SCHEMA, DESCRIPTION, REGISTRATION_REQUIRED
 from registry_mart.sources.datasets import clustered
 from registry_mart.sources.versioned import VersionedTable
-from registry_mart.streaming.runtime import CATCH_UP, StreamOptions, read_appended
+from registry_mart.streaming.runtime import CATCH_UP, StreamOptions, add_to_totals, read_appended
+from registry_mart.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class WideTableStream:
     """Appends the wide rows of arriving registrations to Parquet partitioned by state."""
 
-    FEEDS = ("registrations",)
+    FEEDS = {"registrations": ("record_id", "county", *REGISTRATION_REQUIRED, "electric_vehicle_type")}
 
     spark: SparkSession
     folder: str
@@ -36,20 +38,30 @@ class WideTableStream:
 
 @dataclass(frozen=True)
 class StateReportStream:
-    """Counts city-level wide rows per state, taking equal registrations once however far apart they come."""
+    """Counts city-level wide rows per state, taking equal registrations once however far apart they come.
 
-    FEEDS = ("registrations",)
+    ``dropDuplicates`` on a stream would send all copies of a row to one task. An aggregation combines
+    them before the shuffle, and a row is new if the first batch that had it is also the latest.
+    """
+
+    FEEDS = {"registrations": DESCRIPTION}
 
     spark: SparkSession
     folder: str
     dimensions: Dimensions
 
     def start(self, registrations: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        wide = demographics_distinct(registrations_distinct(registrations), self.dimensions)
-        writer = group_count(wide, STATE_KEYS).writeStream.outputMode("complete")
-        writer = writer.foreachBatch(lambda report, _: self._report.write(report))
+        # In a stream this is the time logged for the batch, which stays the same if the batch is run again.
+        stamped = usable_registrations(registrations).withColumn("batch_time", F.current_timestamp())
+        sightings = stamped.groupBy(*CITY_GRAIN).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        writer = sightings.writeStream.outputMode("update").foreachBatch(self._take_in)
         return options.start(self.spark, writer, self.folder)
 
+    def _take_in(self, sightings: DataFrame, batch_id: int) -> None:
+        wide = demographics_distinct(sightings.where("is_new"), self.dimensions)
+        # Reading the batch is what saves its state, so it is read even if the report has its counts already.
+        add_to_totals(self._report, batch_id, checkpoint(group_count(wide, STATE_KEYS)), STATE_KEYS)
+
     def result(self) -> DataFrame:
         return self._report.read()
 

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between
 from registry_mart.operators.relational import distinct_rows, empty_as_null
 from registry_mart.plans.cleaning import dated_purchases
-from registry_mart.schemas import column_names
+from registry_mart.schemas import REGISTRATION_REQUIRED, column_names
 from registry_mart.session import run_together
-from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions
+from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, spanned_by
 
 PURCHASE_SCHEMA = "record_id bigint, vehicle_id bigint, period bigint, state string, registered_at timestamp"
 CHANGE_SCHEMA = """
@@ -27,7 +27,10 @@ DEPARTURE_SCHEMA = """
 class EarlyDepartureStream:
     """Appends a row for each purchase and each removal or move out of state ``within_hours`` after it."""
 
-    FEEDS = ("registrations", "registration_updates")
+    FEEDS = {
+        "registrations": ("record_id", "vehicle_id", *REGISTRATION_REQUIRED, "registered_at"),
+        "registration_updates": ("update_id", "vehicle_id", "change_kind", "state", "changed_at"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = 720):
         self.spark = spark
@@ -57,18 +60,18 @@ class EarlyDepartureStream:
         return self._departures.read().drop("period")
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        def store(own: BatchFolders, other: BatchFolders) -> tuple[DataFrame, DataFrame]:
-            """Store one side's new rows; return them and the other side's earlier rows of their periods."""
-            row_id, *details = column_names(own.schema)
-            new = own.write(batch_id, distinct_rows(batch.where(F.isnotnull(row_id)), [row_id, *details]))
-            return new, other.earlier(batch_id, like=new, column="period")
+        def store(side: BatchFolders) -> DataFrame:
+            row_id, *details = column_names(side.schema)
+            return side.write(batch_id, distinct_rows(batch.where(F.isnotnull(row_id)), [row_id, *details]))
 
-        (purchases, old_changes), (changes, old_purchases) = run_together(
-            self.spark, lambda: store(self._purchases, self._changes), lambda: store(self._changes, self._purchases)
+        purchases, changes, in_periods = run_together(
+            self.spark, lambda: store(self._purchases), lambda: store(self._changes), lambda: spanned_by(batch, "period")
+        )
+        old_purchases, old_changes, known = (
+            dataset.earlier(batch_id, in_periods) for dataset in (self._purchases, self._changes, self._departures)
         )
         found = self._pairs(purchases, changes.unionByName(old_changes)).union(self._pairs(old_purchases, changes))
         # A row that is sent again finds its pairs again.
-        known = self._departures.earlier(batch_id, like=batch, column="period")
         self._departures.write(batch_id, found.distinct().join(known, ["record_id", "update_id"], "left_anti"))
 
     def _pairs(self, purchases: DataFrame, changes: DataFrame) -> DataFrame:

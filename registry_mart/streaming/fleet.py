@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_mart.registry.current import RegistryTable, registered
-from registry_mart.schemas import BATTERY
+from registry_mart.schemas import BATTERY, table_columns
 from registry_mart.sources.versioned import VersionedTable
 from registry_mart.streaming.runtime import CATCH_UP, StreamOptions, add_to_totals
 
@@ -20,7 +20,7 @@ class LiveFleetStream:
     one, so the fleet is counted in full only once.
     """
 
-    FEEDS = ("registration_updates",)
+    FEEDS = {"registration_updates": table_columns("registration_updates")}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

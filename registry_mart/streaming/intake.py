@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from registry_mart.operators.relational import group_count, require_not_null
 from registry_mart.quality.quarantine import rejected_rows
-from registry_mart.schemas import REGISTRATION_REQUIRED, TABLE_SCHEMAS
+from registry_mart.schemas import REGISTRATION_REQUIRED, TABLE_SCHEMAS, table_columns
 from registry_mart.session import run_together
 from registry_mart.sources.deliveries import DELIVERED_ROW_SCHEMA, delivered_rows, missing_headers, split_lines
 from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, cached
@@ -19,7 +19,7 @@ LOG_SCHEMA = "file_id bigint, status string, published_rows bigint, quarantined_
 class DeliveryGateStream:
     """Refuses files without the required headers, quarantines incomplete rows and publishes the rest."""
 
-    FEEDS = ("registration_files",)
+    FEEDS = {"registration_files": table_columns("registration_files")}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

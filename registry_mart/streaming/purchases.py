@@ -9,10 +9,10 @@ from registry_mart.operators.groups import leaders_with_share
 from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.relational import group_count, require_not_null
 from registry_mart.plans.cleaning import dated_purchases
-from registry_mart.schemas import MODEL, REGISTRATION_REQUIRED, TABLE_SCHEMAS
+from registry_mart.schemas import MODEL, REGISTRATION_REQUIRED, TABLE_SCHEMAS, table_columns
 from registry_mart.session import run_together
 from registry_mart.sources.versioned import VersionedTable
-from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, add_to_totals, cached
+from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, add_to_totals, cached, spanned_by
 
 DAY = ("state", "registered_on")
 COUNTED_SCHEMA = "record_id bigint, received_micros bigint, state string, registered_on date, is_late boolean"
@@ -28,7 +28,7 @@ class DailyCountStream:
     counted records of its own span of time, and no state grows with the history.
     """
 
-    FEEDS = ("registrations",)
+    FEEDS = {"registrations": table_columns("registrations")}
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 168):
         self.spark = spark
@@ -39,32 +39,31 @@ class DailyCountStream:
         self._counts = VersionedTable(spark, f"{folder}/counts", DAILY_SCHEMA)
 
     def start(self, registrations: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        dated = require_not_null(registrations, [*REGISTRATION_REQUIRED, "registered_at"])
-        return options.start(self.spark, dated.writeStream.foreachBatch(self._take_in), self.folder)
-
-    def result(self) -> DataFrame:
-        return self._counts.read()
-
-    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         is_late = micros_between("registered_at", "received_at") > self.late_after_hours * MICROS_PER_HOUR
-        records = batch.select(
+        records = require_not_null(registrations, [*REGISTRATION_REQUIRED, "registered_at"]).select(
             "record_id",
             F.unix_micros("received_at").alias("received_micros"),
             "state",
             utc_date("registered_at").alias("registered_on"),
             is_late.alias("is_late"),
+            F.when(is_late, F.struct(*registrations.columns)).alias("late_record"),
         )
-        seen = self._counted.earlier(batch_id, like=records, column="received_micros")
-        seen = as_lookup(seen.select("record_id"))
+        return options.start(self.spark, records.writeStream.foreachBatch(self._take_in), self.folder)
 
-        def unseen(rows: DataFrame) -> DataFrame:
-            return rows.distinct().join(seen, "record_id", "left_anti")
+    def result(self) -> DataFrame:
+        return self._counts.read()
 
-        new, _ = run_together(
-            self.spark,
-            lambda: self._counted.write(batch_id, unseen(records)),
-            lambda: self.late_records.write(batch_id, unseen(batch.where(is_late))),
-        )
+    def _take_in(self, records: DataFrame, batch_id: int) -> None:
+        def store_unseen(dataset: BatchFolders, rows: DataFrame) -> DataFrame:
+            return dataset.write(batch_id, rows.distinct().join(seen, "record_id", "left_anti"))
+
+        with cached(records):
+            seen = as_lookup(self._counted.earlier(batch_id, spanned_by(records, "received_micros")).select("record_id"))
+            new, _ = run_together(
+                self.spark,
+                lambda: store_unseen(self._counted, records.drop("late_record")),
+                lambda: store_unseen(self.late_records, records.where("is_late").select("late_record.*")),
+            )
         counts = new.selectExpr(*DAY, "bigint(NOT is_late) AS on_time_records", "bigint(is_late) AS late_records")
         add_to_totals(self._counts, batch_id, counts, DAY)
 
@@ -85,7 +84,7 @@ def trending_models(weekly: DataFrame, weeks: int = 4, limit: int = 5) -> DataFr
 class TrendingModelStream:
     """Keeps :func:`trending_models` current. The state counts weeks, so a purchase updates one row of it."""
 
-    FEEDS = ("registrations",)
+    FEEDS = {"registrations": (*REGISTRATION_REQUIRED, "registered_at")}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

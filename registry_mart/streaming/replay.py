@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from registry_mart.session import run_together
 from registry_mart.sources import filesystem
 from registry_mart.sources.tables import read_table
-from registry_mart.streaming.runtime import StreamJob, StreamOptions, arriving
+from registry_mart.streaming.runtime import StreamJob, StreamOptions, open_feeds
 from registry_mart.workspace import scratch_folder
 
 INPUT_BYTES_PER_STATE_PARTITION = 1024**3
@@ -23,16 +23,19 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     """
     spark = job.spark
     folder = scratch_folder(spark, "replay")
-    tables = {name: read_table(spark, data_dir, name) for name in job.FEEDS}
-    run_together(spark, *(partial(_hold, tables[name], deliveries, f"{folder}/held/{name}") for name in tables))
+
+    def hold(name: str) -> None:
+        numbered = _in_deliveries(read_table(spark, data_dir, name), deliveries)
+        numbered.select("delivery", *job.FEEDS[name]).write.partitionBy("delivery").parquet(f"{folder}/held/{name}")
+        filesystem.make_folder(spark, f"{folder}/inbox/{name}")
+
+    run_together(spark, *(partial(hold, name) for name in job.FEEDS))
     needed = math.ceil(filesystem.size_in_bytes(spark, folder) / INPUT_BYTES_PER_STATE_PARTITION)
     options = StreamOptions(state_partitions=max(needed, spark.sparkContext.defaultParallelism))
 
-    for name in tables:
-        filesystem.make_folder(spark, f"{folder}/inbox/{name}")
-    streams = [arriving(spark, f"{folder}/inbox/{name}", name) for name in tables]
+    streams = open_feeds(job, f"{folder}/inbox")
     for number in range(deliveries):
-        for name in tables:
+        for name in job.FEEDS:
             held = f"{folder}/held/{name}/delivery={number}"
             if filesystem.exists(spark, held):
                 filesystem.move(spark, held, f"{folder}/inbox/{name}/delivery-{number}")
@@ -40,9 +43,8 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     return job.result()
 
 
-def _hold(table: DataFrame, deliveries: int, path: str) -> None:
-    """Write a folder per delivery, each with the rows received in one of equally long periods."""
+def _in_deliveries(table: DataFrame, deliveries: int) -> DataFrame:
+    """Add the number of each row's ``delivery``. The deliveries cover equally long periods of receipt."""
     second = F.unix_seconds("received_at")
     first, last = table.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-    numbered = table.withColumn("delivery", F.floor((second - first) * deliveries / (last - first + 1)))
-    numbered.write.partitionBy("delivery").parquet(path)
+    return table.withColumn("delivery", F.floor((second - first) * deliveries / (last - first + 1)))

@@ -1,11 +1,11 @@
 """Reading an inbox, starting a query, and storing each batch's results exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,19 +26,26 @@ STATE_SETTINGS = {
 
 
 class StreamJob(Protocol):
-    """What every streaming job offers. ``start`` takes one stream per raw table in ``FEEDS``, and ``options``."""
+    """What every streaming job offers.
 
-    FEEDS: ClassVar[tuple[str, ...]]
+    ``FEEDS`` names the raw tables it reads, with the columns it needs of each. ``start`` takes one
+    stream per feed, and ``options``.
+    """
+
+    FEEDS: ClassVar[Mapping[str, Sequence[str]]]
     spark: SparkSession
     start: Callable[..., StreamingQuery]
 
     def result(self) -> DataFrame: ...
 
 
-def arriving(spark: SparkSession, inbox: str, table: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
-    """The Parquet files of a raw ``table`` that appear anywhere under ``inbox``, in bounded batches."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
+def open_feeds(job: StreamJob, inbox: str, batch_bytes: int = 64 * 1024**3) -> list[DataFrame]:
+    """For each of the job's feeds, the Parquet files that appear under ``inbox/<table>``, in bounded batches."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    return [
+        job.spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options).parquet(f"{inbox}/{table}").select(*columns)
+        for table, columns in job.FEEDS.items()
+    ]
 
 
 @dataclass(frozen=True)
@@ -80,14 +87,18 @@ class BatchFolders:
     def read(self) -> DataFrame:
         return read_appended(self.spark, self.path, self.schema)
 
-    def earlier(self, batch_id: int, like: DataFrame, column: str) -> DataFrame:
-        """The rows of earlier batches whose integer ``column`` lies in the range it has in ``like``.
-
-        Feeds arrive roughly in time order, so for a column of time the scan skips nearly all files.
-        """
+    def earlier(self, batch_id: int, condition: Column) -> DataFrame:
+        """The rows of earlier batches that meet ``condition``."""
         stored = read_appended(self.spark, self.path, f"{self.schema}, batch_id bigint")
-        low, high = like.agg(F.min(column), F.max(column)).first()
-        return stored.where((F.col("batch_id") < batch_id) & F.col(column).between(low, high)).drop("batch_id")
+        return stored.where((F.col("batch_id") < batch_id) & condition).drop("batch_id")
+
+
+def spanned_by(batch: DataFrame, column: str) -> Column:
+    """Whether an integer ``column`` lies in the range that it has in ``batch``.
+
+    Feeds arrive roughly in time order, so for a column of time this lets a scan skip nearly all files.
+    """
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:

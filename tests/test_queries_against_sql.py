@@ -4,28 +4,49 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from registry_mart import portable_sql
+from registry_mart import limits, portable_sql
 from registry_mart.named_queries import named_queries
+from registry_mart.session import overridden
 from tests.support.results import assert_same_table, run_sql
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & portable_sql.statement_names())
 
-
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected queries' results. On small tables one query leaves most cores idle, so several run at once."""
+# With these, small tables take the paths that are meant for large and skewed ones.
+AS_IF_LARGE = {
+    limits.BROADCAST_BYTES.setting: "0",
+    limits.SAMPLED_BYTES_PER_CORE.setting: "0",
+    limits.HOT_KEY_ROWS.setting: "10",
+    limits.TASK_GRAPH_EDGES.setting: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "odd": ("odd_dir", {}),
+    "empty": ("empty_dir", {}),
+    "as_if_large": ("odd_dir", AS_IF_LARGE),
+}
+
+
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request, spark):
+    """The tables and the selected queries' results. One small query leaves most cores idle, so several run at once."""
+    tables, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(tables)
 
     def run(name: str):
-        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+        session = spark.newSession()
+        with overridden(session, settings):
+            return QUERIES[name](session, data_dir).toArrow()
 
     cases = (item for item in request.session.items if item.module is request.module)
     selected = sorted({case.callspec.params["name"] for case in cases})
     with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(run, name) for name in selected}
+        yield data_dir, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(results, data_dir, name):
+def test_query_matches_its_sql(scenario, name):
+    data_dir, results = scenario
     assert_same_table(results[name].result(), run_sql(portable_sql.statement(name), data_dir))
