@@ -1,5 +1,7 @@
 """Market reports on the tables in ``data_dir``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from registry_mart.analytics import estimates, market, places, trends
@@ -60,6 +62,11 @@ def monthly_adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.adoption_curve(read_registrations(spark, data_dir))
 
 
+def late_arrival_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's purchases in the last months of 2020, as estimated before the late records had come in."""
+    return trends.purchase_nowcast(read_registrations(spark, data_dir), last_month=date(2020, 12, 1))
+
+
 def approx_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vehicles per state and period, estimated from stored monthly sketches."""
     sketches = estimates.monthly_vehicle_sketches(read_registrations(spark, data_dir))

@@ -1,5 +1,7 @@
 """How adoption develops. Every window here runs over one state's months or years."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,3 +61,27 @@ def vehicle_type_mix(registrations: DataFrame) -> DataFrame:
         .where(F.isnotnull("model_year"))
         .withColumn("prior_battery_share", F.max("battery_share").over(year_before))
     )
+
+
+def purchase_nowcast(registrations: DataFrame, last_month: date, open_months: int = 4) -> DataFrame:
+    """Each state's purchases in the ``open_months`` up to ``last_month``, allowing for records still on their way.
+
+    Late records make the newest months look like a slump. What was ``reported`` by the end of
+    ``last_month`` is divided by the ``completeness`` that older months had at the same age. ``actual``
+    also counts what came later, so that an estimate for a past date can be judged.
+    """
+    months = [utc_month("registered_at").alias("month_start"), utc_month("received_at").alias("received_in")]
+    counts = checkpoint(group_count(dated_purchases(registrations), ["state", *months]))
+    age, delay = (F.months_between(end, "month_start").cast("int") for end in (F.lit(last_month), "received_in"))
+    reported = F.zeroifnull(F.sum(F.when(delay <= age, F.col("count"))))
+
+    shares = (F.sum(F.col("count") * (delay <= waited).cast("int")) / F.sum("count") for waited in range(open_months))
+    by_age = counts.where((age >= open_months) & (delay <= age)).agg(F.array(*shares)).scalar()
+    return (
+        counts.where(age.between(0, open_months - 1))
+        .groupBy("state", "month_start")
+        .agg(reported.alias("reported"), F.sum("count").alias("actual"))
+        .withColumn("completeness", F.get(by_age, age))
+        .withColumn("estimated", F.try_divide("reported", "completeness"))
+        .select("state", "month_start", "reported", "completeness", "estimated", "actual")
+    )

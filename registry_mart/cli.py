@@ -13,7 +13,7 @@ from registry_mart.jobs import build
 from registry_mart.jobs.backfill import backfill_catalog
 from registry_mart.jobs.branches import BRANCHES, BranchedBuild
 from registry_mart.jobs.monthly_load import MonthlyLoad
-from registry_mart.jobs.publish import load_dataset
+from registry_mart.jobs.publish import load_dataset, reconcile_load
 from registry_mart.jobs.refresh import STEPS, refresh_warehouse
 from registry_mart.named_queries import named_queries
 from registry_mart.plans.demographics import Dimensions
@@ -67,6 +67,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
     load_dataset(spark, args.dataset, _warehouse(spark, args), args.mode)
 
 
+def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the warehouse with a stored wide table, and show the states that differ first."""
+    return reconcile_load(spark, args.dataset, _warehouse(spark, args)).orderBy("identical", "state")
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Transform, check and load. Give the same output folder again to resume."""
     refresh_warehouse(spark, _csv_inputs(args), args.output, _warehouse(spark, args), args.until)
@@ -208,6 +213,7 @@ def argument_parser() -> ArgumentParser:
     command(analyse, csv, output)
     command(check, dataset)
     command(load, dataset, warehouse).add_argument("--mode", choices=LOAD_MODES, default="append")
+    command(reconcile, dataset, warehouse)
     command(refresh, csv, output, warehouse).add_argument("--until", choices=STEPS, default="load", help="last step")
     command(branches, tables, output).add_argument("--only", choices=BRANCHES)
     command(load_months, tables, output).add_argument(

@@ -8,6 +8,7 @@ from registry_mart.geo.points import CELL, in_cells
 from registry_mart.operators.components import connected_components, label_blocks
 from registry_mart.operators.groups import most_frequent, with_group_totals
 from registry_mart.operators.relational import group_count, require_not_null
+from registry_mart.schemas import POSTAL_CODE
 from registry_mart.workspace import checkpoint
 
 # A pair of grid numbers is packed into one integer. No number on the 0.01 degree grid exceeds 18,001.
@@ -66,7 +67,7 @@ def postal_market_areas(registrations: DataFrame) -> DataFrame:
     Cities are linked to their postal codes rather than to each other, so a code that many cities
     share adds one edge per city, not one per pair.
     """
-    postal = F.when(matches_fully("postal_code", "[0-9]{5}"), F.col("postal_code")).alias("postal")
+    postal = F.when(matches_fully("postal_code", POSTAL_CODE), F.col("postal_code")).alias("postal")
     counts = group_count(require_not_null(registrations, ["state", "city"]), ["state", "city", postal])
     # The label keeps a city apart from a postal code that reads the same.
     counts = checkpoint(counts.withColumn("node", F.concat(F.lit("city "), "city")))

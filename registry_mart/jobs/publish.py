@@ -3,11 +3,12 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registry_mart.quality.gate import GateReport, QualityError, enforce
 from registry_mart.session import local_frame
 from registry_mart.sources.datasets import parquet_scan, parquet_sink
-from registry_mart.sources.warehouse import Warehouse, warehouse_load
+from registry_mart.sources.warehouse import Warehouse, conformed, warehouse_load
 
 ATTEMPT_SCHEMA = "attempt int, staged_rows bigint, outcome string, bad_rows bigint, warehouse_rows bigint"
 
@@ -17,6 +18,27 @@ def load_dataset(spark: SparkSession, path: str, target: Warehouse, mode: str =
     warehouse_load(parquet_scan(spark, path), target, mode)
 
 
+def reconcile_load(spark: SparkSession, path: str, target: Warehouse) -> DataFrame:
+    """Per state, the rows of a stored wide table and of the warehouse, and whether they are ``identical``.
+
+    A load that dies leaves rows out, and a database task that is retried can add its rows twice. Both
+    sides are reduced to sums of row hashes as they are read, so no row is shuffled to find out.
+    """
+    loaded = target.read(spark)
+    # The names keep a null from shifting the other values.
+    digest = F.xxhash64(*(part for name in loaded.columns for part in (F.lit(name), name))).cast("decimal(20, 0)")
+    staged = conformed(parquet_scan(spark, path), target).withColumn("side", F.lit(1))
+    return (
+        staged.unionByName(loaded.withColumn("side", F.lit(-1)))
+        .groupBy("state")
+        .agg(
+            F.count_if(F.col("side") > 0).alias("staged_rows"),
+            F.count_if(F.col("side") < 0).alias("loaded_rows"),
+            (F.sum(F.when(F.col("side") > 0, digest).otherwise(-digest)) == 0).alias("identical"),
+        )
+    )
+
+
 def gated_publish(snapshot: DataFrame, staging_path: str, target: Warehouse) -> GateReport:
     """Stage a snapshot, check what was stored, and make it the content of the warehouse table.
 

@@ -95,6 +95,14 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark)
 
 
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, whether the warehouse holds exactly the rows of the stored table that was loaded into it."""
+    path, target = _output(spark, "county_table"), scratch_warehouse(spark)
+    build.write_county_table(read_inputs(spark, data_dir), path)
+    publish.load_dataset(spark, path, target)
+    return publish.reconcile_load(spark, path, target)
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after two refreshes, the second of them stopped after staging and resumed."""
     inputs, target = read_inputs(spark, data_dir), scratch_warehouse(spark)

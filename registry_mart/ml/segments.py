@@ -59,7 +59,8 @@ def _first_grouping(vectors: DataFrame, k: int) -> DataFrame:
     counties = checkpoint(hashed.groupBy(*COUNTY).agg(shares.alias("features")))
     if k == 1 or counties.isEmpty():
         return counties.select(*COUNTY, F.lit(1).alias("segment"))
-    model = KMeans(k=k, seed=0, maxIter=MAX_PASSES).fit(counties)
+    # The default solver fails if there are fewer than k different vectors.
+    model = KMeans(k=k, seed=0, maxIter=MAX_PASSES, solver="row").fit(counties)
     return model.transform(counties).select(*COUNTY, (F.col("prediction") + 1).alias("segment"))
 
 

@@ -75,7 +75,8 @@ def _progress(trail: DataFrame) -> Row:
     """The total score, the size of the last step's change, and the dot products of the steps' changes."""
     changes = {f"change_{after}": F.col(after) - F.col(before) for before, after in pairwise(TRAIL)}
     products = (f"sum({first} * {second})" for first, second in combinations_with_replacement(changes, 2))
-    return trail.withColumns(changes).selectExpr(f"sum({TRAIL[-1]})", f"sum(abs(change_{TRAIL[-1]}))", *products).first()
+    totals = f"sum({TRAIL[-1]})", f"sum(abs(change_{TRAIL[-1]}))"
+    return trail.withColumns(changes).selectExpr(*totals, *products).first()
 
 
 def _extrapolation(products: list[float]) -> dict[str, float]:

@@ -1,7 +1,7 @@
 """Cleaning registrations and the vehicle catalog.
 
 The two sources disagree on the case of names, so both are put in lower case. Nothing is trimmed
-or corrected here; the ``repair`` package suggests corrections.
+or corrected here; that is the work of the ``repair`` package.
 """
 
 from collections.abc import Sequence

@@ -8,7 +8,9 @@ from registry_mart.plans.demographics import Dimensions
 from registry_mart.registry import history, moves
 from registry_mart.registry.current import RegistryTable
 from registry_mart.registry.events import vehicle_events
+from registry_mart.registry.identity import identity_conflicts
 from registry_mart.registry.incremental import LiveDemographics
+from registry_mart.registry.ownership import retention_curves
 from registry_mart.sources.datasets import write_table
 from registry_mart.sources.tables import read_inputs, read_registrations, read_table, received_before
 from registry_mart.workspace import scratch_folder
@@ -70,3 +72,13 @@ def interstate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_move_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each county draws moving and resold vehicles."""
     return moves.county_attraction(_events(spark, data_dir))
+
+
+def ownership_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manufacturer, the share of buyers who still have their vehicle after each 90 days."""
+    return retention_curves(_events(spark, data_dir))
+
+
+def vehicle_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles whose purchases and updates disagree on VIN prefix, year, make or model."""
+    return identity_conflicts(_events(spark, data_dir))

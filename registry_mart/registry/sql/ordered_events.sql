@@ -11,6 +11,6 @@ WITH events AS (
 SELECT vehicle_id, nullif(vin_prefix, '') AS vin_prefix, nullif(county, '') AS county, nullif(city, '') AS city,
        nullif(state, '') AS state, nullif(model_year, '') AS model_year, nullif(make, '') AS make,
        nullif(model, '') AS model, nullif(electric_vehicle_type, '') AS electric_vehicle_type, effective_at,
-       removed, received_at,
+       feed, removed, received_at,
        row_number() OVER (PARTITION BY vehicle_id ORDER BY effective_at NULLS FIRST, feed, event_id) AS event_no
 FROM events

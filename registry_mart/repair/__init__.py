@@ -1 +1 @@
-"""Proposed corrections for registrations that are incomplete, misspelled or not in the catalog."""
+"""Corrections for registrations that are incomplete, misspelled or not in the catalog."""

@@ -1,6 +1,6 @@
 """Standard spellings for models and cities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_mart.functions.text import squeeze_spaces
@@ -28,12 +28,17 @@ def model_suggestions(registrations: DataFrame, vehicle_specs: DataFrame, max_ed
     return unlisted.join(best, list(MODEL), "left").fillna({"candidates": 0})
 
 
+def plain_city() -> Column:
+    """What all spellings of a ``city`` that differ only in case and spacing have in common."""
+    return squeeze_spaces(F.lower("city")).alias("plain_city")
+
+
 def standard_cities(registrations: DataFrame) -> DataFrame:
     """Map each spelling of a city to the commonest in its state that differs only in case and spacing."""
     spellings = group_count(require_not_null(registrations, ["state", "city"]), ["state", "city"], "registrations")
     return with_group_totals(
-        spellings.withColumn("plain", squeeze_spaces(F.lower("city"))),
-        ["state", "plain"],
+        spellings.select("*", plain_city()),
+        ["state", "plain_city"],
         most_frequent("city", "registrations").alias("standard_city"),
         F.sum("registrations").alias("group_registrations"),
-    ).drop("plain")
+    ).drop("plain_city")

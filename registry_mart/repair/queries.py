@@ -1,11 +1,13 @@
-"""Proposed corrections for the tables in ``data_dir``."""
+"""Proposed and applied corrections for the tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registry_mart.repair.corrections import corrected_registrations
 from registry_mart.repair.names import model_suggestions, standard_cities
 from registry_mart.repair.specifications import nearest_catalog_years, resolved_specifications
+from registry_mart.repair.states import state_suggestions
 from registry_mart.repair.vin import complete_from_vin
-from registry_mart.sources.tables import read_registrations, read_table
+from registry_mart.sources.tables import read_inputs, read_registrations, read_table
 
 
 def vin_prefix_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,13 @@ def catalog_nearest_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_specs_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record once, with what all its specifications agree on."""
     return resolved_specifications(read_registrations(spark, data_dir), read_table(spark, data_dir, "vehicle_specs"))
+
+
+def postal_state_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state that the postal code suggests where a registration's own is missing or unknown."""
+    return state_suggestions(read_registrations(spark, data_dir), read_table(spark, data_dir, "state_codes"))
+
+
+def registrations_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All registrations, with the safe corrections of state, city, make, model and year applied."""
+    return corrected_registrations(read_inputs(spark, data_dir))

@@ -63,6 +63,9 @@ SPECIFICATION = ("transmission_type", "engine_type", "engine_size", "category",
 BATTERY = "Battery Electric"
 PLUG_IN = "Plug-in Hybrid"
 
+# A well-formed postal code. Cut and extended ones say nothing about a place.
+POSTAL_CODE = "[0-9]{5}"
+
 COUNTY_TABLE_SCHEMA = """
     county string, state string, model_year string, manufacturer string, model_name string,
     electric_vehicle_type string, population bigint, ratio double, transmission_type string,

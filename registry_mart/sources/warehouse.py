@@ -71,10 +71,14 @@ def warehouse_load(df: DataFrame, target: Warehouse, mode: str = "append") -> No
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"The load mode is one of {LOAD_MODES}, not {mode!r}")
+    target.write(conformed(df, target), mode)
+
+
+def conformed(df: DataFrame, target: Warehouse) -> DataFrame:
+    """The rows with the table's columns, in its order and of its types."""
     schema = target.read(df.sparkSession).schema
     offered = {name.lower() for name in df.columns}
     missing = [name for name in schema.names if name.lower() not in offered]
     if missing:
         raise ValueError(f"{target.name} needs the columns {missing}, which the data lacks")
-    columns = (F.col(column.name).cast(column.dataType).alias(column.name) for column in schema)
-    target.write(df.select(*columns), mode)
+    return df.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))

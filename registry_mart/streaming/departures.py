@@ -65,7 +65,10 @@ class EarlyDepartureStream:
             return side.write(batch_id, distinct_rows(batch.where(F.isnotnull(row_id)), [row_id, *details]))
 
         purchases, changes, in_periods = run_together(
-            self.spark, lambda: store(self._purchases), lambda: store(self._changes), lambda: spanned_by(batch, "period")
+            self.spark,
+            lambda: store(self._purchases),
+            lambda: store(self._changes),
+            lambda: spanned_by(batch, "period"),
         )
         old_purchases, old_changes, known = (
             dataset.earlier(batch_id, in_periods) for dataset in (self._purchases, self._changes, self._departures)

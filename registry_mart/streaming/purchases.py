@@ -58,7 +58,8 @@ class DailyCountStream:
             return dataset.write(batch_id, rows.distinct().join(seen, "record_id", "left_anti"))
 
         with cached(records):
-            seen = as_lookup(self._counted.earlier(batch_id, spanned_by(records, "received_micros")).select("record_id"))
+            counted = self._counted.earlier(batch_id, spanned_by(records, "received_micros"))
+            seen = as_lookup(counted.select("record_id"))
             new, _ = run_together(
                 self.spark,
                 lambda: store_unseen(self._counted, records.drop("late_record")),

@@ -41,9 +41,9 @@ class StreamJob(Protocol):
 
 def open_feeds(job: StreamJob, inbox: str, batch_bytes: int = 64 * 1024**3) -> list[DataFrame]:
     """For each of the job's feeds, the Parquet files that appear under ``inbox/<table>``, in bounded batches."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    reader = job.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     return [
-        job.spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options).parquet(f"{inbox}/{table}").select(*columns)
+        reader.schema(TABLE_SCHEMAS[table]).parquet(f"{inbox}/{table}").select(*columns)
         for table, columns in job.FEEDS.items()
     ]
 

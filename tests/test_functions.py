@@ -15,7 +15,8 @@ from tests.support.tables import at
 
 def evaluate(spark, expression, values, kind="string") -> list:
     """The expression's result for each of ``values`` in the column ``v``."""
-    return [row[0] for row in local_frame(spark, [(value,) for value in values], f"v {kind}").select(expression).collect()]
+    column = local_frame(spark, [(value,) for value in values], f"v {kind}")
+    return [row[0] for row in column.select(expression).collect()]
 
 
 @pytest.mark.parametrize(

@@ -10,13 +10,13 @@ from registry_mart.jobs import build, refresh
 from registry_mart.jobs.backfill import backfill_catalog
 from registry_mart.jobs.branches import BranchedBuild
 from registry_mart.jobs.monthly_load import MonthlyLoad
-from registry_mart.jobs.publish import offer_snapshots
+from registry_mart.jobs.publish import load_dataset, offer_snapshots, reconcile_load
 from registry_mart.plans.demographics import Dimensions, county_table
 from registry_mart.quality.gate import QualityError
 from registry_mart.schemas import COUNTY_TABLE_SCHEMA
 from registry_mart.sources.datasets import overwrite_partitions, parquet_scan, parquet_sink
 from registry_mart.sources.tables import export_inputs, received_before
-from registry_mart.sources.warehouse import scratch_warehouse
+from registry_mart.sources.warehouse import scratch_warehouse, warehouse_load
 from tests.support.results import bag, rows
 from tests.support.runs import data_files, stopped_at, stored_states
 from tests.support.tables import at, frame, listing, raw_inputs, registration
@@ -85,14 +85,32 @@ def test_only_sound_snapshots_replace_the_warehouse_table(spark, tmp_path):
     ]
 
 
+def test_reconciling_finds_lost_doubled_and_altered_rows(spark, tmp_path):
+    def wide(states: str):
+        return county_table(raw_inputs(spark, [registration(state=state) for state in states.split()]))
+
+    target = scratch_warehouse(spark)
+    parquet_sink(wide("doubled intact intact"), str(tmp_path))
+    load_dataset(spark, str(tmp_path), target)
+    shifted = wide("altered").withColumns({"category": F.col("fuel"), "fuel": F.col("category")})
+    warehouse_load(wide("doubled").unionByName(shifted), target)
+    parquet_sink(wide("altered doubled intact intact lost"), str(tmp_path))
+    assert rows(reconcile_load(spark, str(tmp_path), target)) == [
+        ("altered", 1, 1, False),
+        ("doubled", 1, 2, False),
+        ("intact", 2, 2, True),
+        ("lost", 1, 0, False),
+    ]
+
+
 def test_a_finished_branch_is_not_run_again(spark, tmp_path):
     registrations = [registration(), registration(), registration(make=None)]
     inputs = raw_inputs(spark, registrations, vehicle_specs=[listing(), listing(fuel="Hybrid")])
     assert BranchedBuild(spark, inputs, str(tmp_path)).run_branch("registrations") == ("registrations", 3, 1, 1)
     finished = data_files(tmp_path)
 
-    accounts = BranchedBuild(spark, inputs, str(tmp_path)).run()
-    assert rows(accounts) == [("catalog", 2, 0, 2), ("merged", 1, 0, 2), ("registrations", 3, 1, 1), ("states", 2, 0, 2)]
+    accounts = rows(BranchedBuild(spark, inputs, str(tmp_path)).run())
+    assert accounts == [("catalog", 2, 0, 2), ("merged", 1, 0, 2), ("registrations", 3, 1, 1), ("states", 2, 0, 2)]
     assert data_files(tmp_path / "registrations") == finished
     assert stored_states(tmp_path / "merged") == {"AA"}
 
@@ -110,7 +128,11 @@ def test_each_month_is_loaded_once_across_a_stop(spark, tmp_path):
     assert load.run(inputs.registrations) == [date(2020, 1, 1), date(2020, 3, 1)]
     assert load.run(inputs.registrations) == []
 
-    assert rows(load.report()) == [(date(2019, 12, 1), 1, 0, 1), (date(2020, 1, 1), 2, 0, 2), (date(2020, 3, 1), 1, 1, 0)]
+    assert rows(load.report()) == [
+        (date(2019, 12, 1), 1, 0, 1),
+        (date(2020, 1, 1), 2, 0, 2),
+        (date(2020, 3, 1), 1, 1, 0),
+    ]
     assert december.items() <= data_files(load.table_path).items()
 
 

@@ -66,14 +66,16 @@ def test_ties_are_ordered_by_key_with_nulls_last(spark):
 
 
 def test_null_is_a_group_like_any_other(spark):
-    df = local_frame(spark, [(None, "a", 1), (None, "b", 3), ("g", None, 9), ("g", "c", 1)], "g string, v string, n int")
+    data = [(None, "a", 1), (None, "b", 3), ("g", None, 9), ("g", "c", 1)]
+    df = local_frame(spark, data, "g string, v string, n int")
     totals = with_group_totals(df, ["g"], F.sum("n").alias("total"), most_frequent("v", "n").alias("top"))
     assert set(rows(totals, "g", "total", "top")) == {(None, 4, "b"), ("g", 10, "c")}
     assert rows(leaders_with_share(df, ["g"], ["v"], "n", 1)) == [("g", 1, None, 9, 0.9), (None, 1, "b", 3, 0.75)]
 
 
 @pytest.mark.parametrize(
-    "count, text, join", [(10, "x", "BroadcastHashJoin"), (10, "x" * 1000, "SortMergeJoin"), (1000, "", "SortMergeJoin")]
+    "count, text, join",
+    [(10, "x", "BroadcastHashJoin"), (10, "x" * 1000, "SortMergeJoin"), (1000, "", "SortMergeJoin")],
 )
 def test_a_lookup_is_broadcast_only_if_measured_to_fit(spark, count, text, join):
     with overridden(spark, {limits.BROADCAST_BYTES.setting: "5000"}):

@@ -62,7 +62,9 @@ def test_a_report_keeps_awkward_text(spark, tmp_path, first):
     assert bag(read_report(spark, str(tmp_path), report.schema)) == bag(report)
 
 
-@pytest.mark.parametrize("states", [["01", "2"], ["2020-01-01"], [None], ["1.50", None], [" ", "N/A", "a=b%20", "É"], []])
+@pytest.mark.parametrize(
+    "states", [["01", "2"], ["2020-01-01"], [None], ["1.50", None], [" ", "N/A", "a=b%20", "É"], []]
+)
 @pytest.mark.parametrize("declared", [True, False])
 def test_states_come_back_from_folder_names_as_text(spark, tmp_path, states, declared):
     df = by_state(spark, *((state, 1) for state in states))
