@@ -25,7 +25,7 @@ from registry_mart.registry.current import RegistryTable
 from registry_mart.registry.incremental import LiveDemographics
 from registry_mart.schemas import CSV_HEADERS, TABLE_SCHEMAS
 from registry_mart.session import build_session
-from registry_mart.sources.datasets import scan_states, write_table
+from registry_mart.sources.datasets import parquet_scan, scan_states, write_table
 from registry_mart.sources.deliveries import ingest_deliveries, read_delivery_folder
 from registry_mart.sources.tables import CsvInputs, read_inputs, read_registrations, read_table, received_before
 from registry_mart.sources.warehouse import LOAD_MODES, CatalogTable, JdbcTable, Warehouse
@@ -57,6 +57,11 @@ def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     return build.run_analysis(spark, _csv_inputs(args), args.output)
 
 
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write both reports of a stored city-level table, and show the leading places."""
+    return build.write_reports(parquet_scan(spark, args.dataset), args.output)
+
+
 def check(spark: SparkSession, args: Namespace) -> None:
     """Check a stored wide table, and end with an error if it fails."""
     logger.info("%s: %s", args.dataset, check_dataset(spark, args.dataset))
@@ -211,6 +216,7 @@ def argument_parser() -> ArgumentParser:
     command(build_county, csv, output)
     command(build_city, csv, output)
     command(analyse, csv, output)
+    command(report, dataset, output)
     command(check, dataset)
     command(load, dataset, warehouse).add_argument("--mode", choices=LOAD_MODES, default="append")
     command(reconcile, dataset, warehouse)

@@ -10,7 +10,7 @@ from registry_mart.operators.relational import group_count
 from registry_mart.plans.cleaning import vehicle_catalog
 from registry_mart.schemas import CATALOG_KEY, SPECIFICATION
 from registry_mart.session import run_together
-from registry_mart.sources.datasets import overwrite_partitions, parquet_scan, scan_states, states_of
+from registry_mart.sources.datasets import one_file_per_task, overwrite_partitions, parquet_scan, scan_states, states_of
 from registry_mart.sources.journal import RewriteJournal
 from registry_mart.workspace import checkpoint
 
@@ -43,7 +43,7 @@ def backfill_catalog(spark: SparkSession, path: str, vehicle_specs: DataFrame) -
     _check_interrupted(journal, state_rows)
     states = sorted(states_of(gains))
     if states:
-        with journal.rewriting({state: state_rows[state] for state in states}):
+        with journal.rewriting({state: state_rows[state] for state in states}), one_file_per_task(spark):
             overwrite_partitions(_with_gains(stored.where(F.col("state").isin(states)), gains), path, "state")
 
     before = _per_model(census.where(F.col("state").isin(states)), "before")

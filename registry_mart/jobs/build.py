@@ -52,15 +52,19 @@ def build_city_table(spark: SparkSession, files: CsvInputs, path: str) -> DataFr
     return stored.select(*column_names(CITY_TABLE_SCHEMA))
 
 
-def run_analysis(spark: SparkSession, files: CsvInputs, folder: str, leaders: int = 20) -> DataFrame:
-    """Write the checked city-level table and both reports under ``folder``; return the leading places.
-
-    The reports read the stored table, so the joins run once and all three outputs agree.
-    """
-    wide = build_city_table(spark, files, f"{folder}/city_table")
+def write_reports(wide: DataFrame, folder: str, leaders: int = 20) -> DataFrame:
+    """Write the state and city reports of a stored city-level table under ``folder``; return the leading places."""
     by_state, by_city = run_together(
-        spark,
+        wide.sparkSession,
         lambda: write_report(state_distribution(wide), f"{folder}/state_report"),
         lambda: write_report(city_distribution(wide), f"{folder}/city_report"),
     )
     return leading_places(by_state, by_city, leaders)
+
+
+def run_analysis(spark: SparkSession, files: CsvInputs, folder: str, leaders: int = 20) -> DataFrame:
+    """Write the checked city-level table and both reports under ``folder``; return the leading places.
+
+    The reports read the stored table, so the joins run once and all three outputs agree.
+    """
+    return write_reports(build_city_table(spark, files, f"{folder}/city_table"), folder, leaders)

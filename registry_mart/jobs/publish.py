@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from registry_mart.quality.gate import GateReport, QualityError, enforce
 from registry_mart.session import local_frame
-from registry_mart.sources.datasets import parquet_scan, parquet_sink
+from registry_mart.sources.datasets import one_file_per_task, parquet_scan, parquet_sink
 from registry_mart.sources.warehouse import Warehouse, conformed, warehouse_load
 
 ATTEMPT_SCHEMA = "attempt int, staged_rows bigint, outcome string, bad_rows bigint, warehouse_rows bigint"
@@ -15,7 +15,8 @@ ATTEMPT_SCHEMA = "attempt int, staged_rows bigint, outcome string, bad_rows bigi
 
 def load_dataset(spark: SparkSession, path: str, target: Warehouse, mode: str = "append") -> None:
     """Copy a stored wide table into the warehouse, with the state that its folder names hold."""
-    warehouse_load(parquet_scan(spark, path), target, mode)
+    with one_file_per_task(spark):
+        warehouse_load(parquet_scan(spark, path), target, mode)
 
 
 def reconcile_load(spark: SparkSession, path: str, target: Warehouse) -> DataFrame:
@@ -48,7 +49,8 @@ def gated_publish(snapshot: DataFrame, staging_path: str, target: Warehouse) ->
     parquet_sink(snapshot, staging_path, cluster=False)
     staged = parquet_scan(snapshot.sparkSession, staging_path)
     report = enforce(staged)
-    warehouse_load(staged, target, "overwrite")
+    with one_file_per_task(snapshot.sparkSession):
+        warehouse_load(staged, target, "overwrite")
     return report
 
 

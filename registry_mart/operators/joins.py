@@ -22,14 +22,8 @@ def as_lookup(df: DataFrame) -> DataFrame:
     an aggregate over the join keys.
     """
     stored = checkpoint(df)
-    return stored.hint("broadcast" if _fits(stored, BROADCAST_BYTES.of(df.sparkSession)) else "merge")
-
-
-def _fits(stored: DataFrame, limit: int) -> bool:
-    """Whether the rows take under ``limit`` bytes. Measuring ends at the first row that cannot fit."""
-    too_many = limit // (BYTES_PER_FIELD * len(stored.columns)) + 1
-    size = stored.coalesce(1).limit(too_many).agg(F.sum(_row_bytes(stored.schema))).first()[0]
-    return (size or 0) < limit
+    size = stored.agg(F.zeroifnull(F.sum(_row_bytes(stored.schema)))).first()[0]
+    return stored.hint("broadcast" if size < BROADCAST_BYTES.of(df.sparkSession) else "merge")
 
 
 def _row_bytes(schema: StructType) -> Column:

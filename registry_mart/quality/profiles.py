@@ -11,6 +11,7 @@ from registry_mart.operators.groups import most_frequent
 from registry_mart.operators.joins import join_null_safe
 from registry_mart.operators.relational import empty_as_null, group_count, text_columns
 from registry_mart.session import local_frame
+from registry_mart.workspace import checkpoint
 
 WATCHED_COLUMNS = ("state", "make", "model_year", "electric_vehicle_type")
 
@@ -53,7 +54,8 @@ def intake_drift(registrations: DataFrame, columns: Sequence[str] = WATCHED_COLU
     """
     monthly = empty_as_null(registrations.select(utc_month("received_at").alias("month_start"), *columns))
     keys = ["month_start", "column_name"]
-    counts = group_count(monthly.unpivot("month_start", list(columns), "column_name", "value"), [*keys, "value"])
+    cells = monthly.unpivot("month_start", list(columns), "column_name", "value")
+    counts = checkpoint(group_count(cells, [*keys, "value"]))
 
     def last_month(name: str, *series: str) -> Column:
         months = Window.partitionBy(*series).orderBy("month_start")

@@ -12,7 +12,14 @@ from registry_mart.registry.current import RegistryTable, registered
 from registry_mart.schemas import COUNTY_TABLE_SCHEMA
 from registry_mart.session import run_together
 from registry_mart.sources import filesystem
-from registry_mart.sources.datasets import clustered, overwrite_partitions, parquet_scan, parquet_sink, states_of
+from registry_mart.sources.datasets import (
+    clustered,
+    one_file_per_task,
+    overwrite_partitions,
+    parquet_scan,
+    parquet_sink,
+    states_of,
+)
 from registry_mart.sources.journal import RewriteJournal
 
 # A change to nothing but other fields, such as a renewal, leaves a vehicle's wide rows as they are.
@@ -59,7 +66,8 @@ class LiveDemographics:
             if states:
                 kept = _in_states(stored, states).join(outdated, "vehicle_id", "left_anti")
                 emptied = left - entered - states_of(_in_states(kept, sorted(left - entered)))
-                overwrite_partitions(kept.unionByName(self._wide(entering)), self.path, "state", emptied)
+                with one_file_per_task(self._spark):
+                    overwrite_partitions(kept.unionByName(self._wide(entering)), self.path, "state", emptied)
             self.registry.apply(changes)
         return states
 

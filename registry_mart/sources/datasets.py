@@ -1,13 +1,14 @@
 """Parquet datasets partitioned by one column, which is the state unless a caller names another."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from registry_mart.limits import SAMPLED_BYTES_PER_CORE
-from registry_mart.session import estimated_bytes, local_frame
+from registry_mart.session import estimated_bytes, local_frame, overridden
 from registry_mart.sources import filesystem
 
 
@@ -76,6 +77,14 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | str | None
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def one_file_per_task(spark: SparkSession) -> AbstractContextManager:
+    """For a block that copies a stored dataset, so that its tasks are as even as those that wrote it.
+
+    Spark would pack the largest files into one task. They are small in bytes but hold half of the rows.
+    """
+    return overridden(spark, {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")})
+
+
 def scan_states(spark: SparkSession, path: str, states: Sequence[str]) -> DataFrame:
     """The rows of the given states. The files of all others are pruned from the scan."""
     return parquet_scan(spark, path).where(F.col("state").isin(list(states)))

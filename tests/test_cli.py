@@ -82,11 +82,13 @@ def test_a_refresh_resumes_from_its_output_folder(spark, tmp_path, csv_options):
     assert spark.table("cli_refreshed").count() == 2
 
 
-def test_the_city_table_alone_and_with_its_reports(tmp_path, csv_options, capsys):
-    run(f"build-city {csv_options} --output {tmp_path}/alone")
+def test_the_analysis_in_one_command_or_two(tmp_path, csv_options, capsys):
     run(f"analyse {csv_options} --output {tmp_path}/analysis")
+    shown = capsys.readouterr().out
+    run(f"build-city {csv_options} --output {tmp_path}/alone")
+    run(f"report --dataset {tmp_path}/alone --output {tmp_path}/reports")
     assert stored_states(tmp_path / "alone") == stored_states(tmp_path / "analysis/city_table") == {"AA", "01"}
-    assert "Oakton" in capsys.readouterr().out
+    assert "Oakton" in shown and capsys.readouterr().out == shown
 
 
 def test_backfill_then_extract(spark, tmp_path, csv_options, tables):
