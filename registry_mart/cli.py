@@ -26,7 +26,7 @@ from registry_mart.registry.incremental import LiveDemographics
 from registry_mart.schemas import CSV_HEADERS, TABLE_SCHEMAS
 from registry_mart.session import build_session
 from registry_mart.sources.datasets import parquet_scan, scan_states, write_table
-from registry_mart.sources.deliveries import ingest_deliveries, read_delivery_folder
+from registry_mart.sources.deliveries import ingest_deliveries, read_delivery_folder, watch_delivery_folder
 from registry_mart.sources.tables import CsvInputs, read_inputs, read_registrations, read_table, received_before
 from registry_mart.sources.warehouse import LOAD_MODES, CatalogTable, JdbcTable, Warehouse
 from registry_mart.streaming.demographics import StateReportStream, WideTableStream
@@ -116,6 +116,12 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(names.join(audit_deliveries(deliveries), "file_id"), f"{args.output}/audit")
 
 
+def gate_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Publish, quarantine or refuse the registration CSV files that are new in a folder."""
+    deliveries = watch_delivery_folder(spark, args.deliveries)
+    DeliveryGateStream(spark, args.output).start(deliveries, StreamOptions(args.interval)).awaitTermination()
+
+
 def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the rows that cleaning drops, and count them by reason."""
     inputs = read_inputs(spark, args.tables)
@@ -151,7 +157,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _csv_inputs(args: Namespace) -> CsvInputs:
-    return CsvInputs(**{name: getattr(args, name) for name in CSV_HEADERS}, single_line=args.single_line)
+    return CsvInputs(**{name: getattr(args, name) for name in CSV_HEADERS})
 
 
 def _dimensions(spark: SparkSession, args: Namespace) -> Dimensions:
@@ -191,14 +197,16 @@ def _month(text: str) -> datetime:
 
 
 def argument_parser() -> ArgumentParser:
-    csv, tables, output, dataset, updates, warehouse = (ArgumentParser(add_help=False) for _ in range(6))
+    shared = (ArgumentParser(add_help=False) for _ in range(8))
+    csv, tables, output, dataset, updates, deliveries, interval, warehouse = shared
     for name in CSV_HEADERS:
         csv.add_argument(f"--{name.replace('_', '-')}", required=True, help="CSV file, folder or pattern")
-    csv.add_argument("--single-line", action="store_true", help="no registration spans lines, so files can be split")
     tables.add_argument("--tables", required=True, help="folder of raw tables named <table>.parquet")
     output.add_argument("--output", required=True, help="folder that the job writes to")
     dataset.add_argument("--dataset", required=True, help="stored wide table")
     updates.add_argument("--updates", required=True, help="Parquet files with a batch of registration updates")
+    deliveries.add_argument("--deliveries", required=True, help="folder of CSV files")
+    interval.add_argument("--interval", help='keep running and look for files this often, such as "5 minutes"')
     warehouse.add_argument("--table", required=True, help="name of the warehouse table")
     warehouse.add_argument("--table-location", help="folder for the catalog table if it has to be created")
     warehouse.add_argument("--jdbc-url", help="the table is in this database rather than in Spark's catalog")
@@ -227,15 +235,15 @@ def argument_parser() -> ArgumentParser:
     )
     command(backfill, tables, dataset)
     command(extract, dataset, output).add_argument("--states", nargs="+", required=True)
-    command(ingest, output).add_argument("--deliveries", required=True, help="folder of CSV files")
+    command(ingest, deliveries, output)
+    command(gate_deliveries, deliveries, output, interval)
     command(quarantine, tables, output)
     command(merge_updates, tables, updates, output)
     command(apply_updates, tables, updates, output)
 
-    streaming = command(stream, tables, output)
+    streaming = command(stream, tables, output, interval)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--inbox", required=True)
-    streaming.add_argument("--interval", help='keep running and look for files this often, such as "5 minutes"')
     streaming.add_argument("--state-partitions", type=int)
 
     named = command(query, tables)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from registry_mart.operators.joins import as_lookup
 from registry_mart.registry.events import EVENT_SCHEMA, last_event, last_events, purchase_events, update_events
 from registry_mart.schemas import DESCRIPTION
-from registry_mart.sources.versioned import VersionedTable
+from registry_mart.sources.versioned import BucketedTable, VersionedTable
 from registry_mart.workspace import checkpoint
 
 
@@ -15,11 +15,12 @@ class RegistryTable:
 
     Rewriting every vehicle for each batch would dwarf the batch. Changed vehicles go to a small
     ``recent`` table that overrides the ``base``, and are folded into it once they exceed
-    ``compact_at`` times its size. Every write takes effect in one step, so a stop loses nothing.
+    ``compact_at`` times its size. The base is bucketed, so no batch is large enough to make it be
+    shuffled. Every write takes effect in one step, so a stop loses nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_at: float = 0.25):
-        self._base = VersionedTable(spark, f"{path}/base", EVENT_SCHEMA)
+        self._base = BucketedTable(spark, f"{path}/base", EVENT_SCHEMA, key="vehicle_id")
         self._recent = VersionedTable(spark, f"{path}/recent", EVENT_SCHEMA)
         self._compact_at = compact_at
 
@@ -30,7 +31,8 @@ class RegistryTable:
 
     def current(self) -> DataFrame:
         """The vehicles on the register, as their last event describes them."""
-        return self._events().where(~F.col("removed")).select("vehicle_id", *DESCRIPTION, "effective_at")
+        events = self._overlaid(self._recent.read())
+        return events.where(~F.col("removed")).select("vehicle_id", *DESCRIPTION, "effective_at")
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch. Neither the order of batches nor merging one twice affects the result."""
@@ -42,8 +44,9 @@ class RegistryTable:
         ``before`` is null for a new vehicle. The result is stored, so it still holds once applied.
         """
         touched = as_lookup(updates.select("vehicle_id").distinct())
-        known = self._base.read().unionByName(self._recent.read()).join(touched, "vehicle_id", "left_semi")
-        events = known.withColumn("stored", F.lit(True)).unionByName(update_events(updates), allowMissingColumns=True)
+        base, recent = (part.read().join(touched, "vehicle_id", "left_semi") for part in (self._base, self._recent))
+        known = base.unionByName(recent).withColumn("stored", F.lit(True))
+        events = known.unionByName(update_events(updates), allowMissingColumns=True)
         compared = events.groupBy("vehicle_id").agg(
             last_event(F.col("stored")).alias("before"), last_event().alias("after")
         )
@@ -59,11 +62,12 @@ class RegistryTable:
 
     def compact(self) -> None:
         """Fold the recent changes into the base. A stop half-way leaves them in both, which does no harm."""
-        self._base.write(self._events())
-        self._recent.write(self._recent.read().limit(0))
+        recent = self._recent.read()
+        self._base.write(self._overlaid(recent.repartition(self._base.buckets(), "vehicle_id")))
+        self._recent.write(recent.limit(0))
 
-    def _events(self) -> DataFrame:
-        base, recent = self._base.read(), self._recent.read()
+    def _overlaid(self, recent: DataFrame) -> DataFrame:
+        base = self._base.read()
         if self._recent.version() == 0:
             return base
         return base.join(as_lookup(recent.select("vehicle_id")), "vehicle_id", "left_anti").unionByName(recent)

@@ -46,8 +46,8 @@ class LiveDemographics:
     def apply(self, updates: DataFrame) -> list[str]:
         """Replace the rows of the vehicles that a batch changes, and return the states rewritten.
 
-        The other rows of those states are copied without a shuffle, and other states are not read.
-        A batch that has been applied before changes nothing.
+        Other states are not read, and while the changed vehicles fit in a broadcast, the rows that stay
+        are copied without a shuffle. A batch that has been applied before changes nothing.
         """
         self._recover()
         stored, changes = run_together(self._spark, self.read, lambda: self.registry.changes(updates))

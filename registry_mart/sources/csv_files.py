@@ -1,11 +1,17 @@
 """CSV in the usual dialect: commas, double quotes, inner quotes doubled, an empty field for null."""
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from registry_mart.limits import WHOLE_FILE_BYTES
 from registry_mart.operators.relational import select_rename
+from registry_mart.session import estimated_bytes
+
+logger = logging.getLogger(__name__)
 
 # Spark's defaults would escape quotes with a backslash and trim values when writing.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -14,20 +20,14 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhite
 ROWS_PER_FILE = 1_000_000
 
 
-def csv_scan(
-    spark: SparkSession,
-    path: str,
-    headers: Mapping[str, str],
-    optional: Collection[str] = (),
-    multiline: bool = True,
-) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, headers: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
     """Read headered CSV as text, with one column for each ``{column: header}`` entry.
 
     Headers match in any order and case. A missing one is an error, unless its column is
     ``optional``, which is then left out. All files under ``path`` must share one layout; the read
     fails on one that does not, where Spark would by default put its values under the wrong names.
     """
-    raw = spark.read.options(**DIALECT).csv(path, header=True, multiLine=multiline, enforceSchema=False)
+    raw = _read_headered(spark, path)
     in_file = {header.lower(): header for header in raw.columns}
     found = {column: in_file.get(header.lower()) for column, header in headers.items()}
     missing = [headers[column] for column, header in found.items() if not header and column not in optional]
@@ -36,6 +36,26 @@ def csv_scan(
     return select_rename(raw, {column: header for column, header in found.items() if header})
 
 
+def _read_headered(spark: SparkSession, path: str) -> DataFrame:
+    """A field may hold line breaks, so a task reads a whole file.
+
+    That will not do for files larger than one core's share of the input. They are searched for
+    lines that leave a quote open, and split between tasks if they have none.
+    """
+    reader = spark.read.options(**DIALECT, header=True, enforceSchema=False)
+    whole_files = reader.csv(path, multiLine=True)
+    total, limit = estimated_bytes(whole_files), WHOLE_FILE_BYTES.of(spark)
+    if total <= limit:
+        return whole_files
+
+    is_oversized = F.col("_metadata.file_size") > max(limit, total // spark.sparkContext.defaultParallelism)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    if not spark.read.text(path).where(is_oversized & (quotes % 2 == 1)).isEmpty():
+        logger.warning("%s has line breaks inside fields, so its large files cannot be split", path)
+        return whole_files
+    return whole_files.where(~is_oversized).union(reader.csv(path, multiLine=False).where(is_oversized))
+
+
 def csv_sink(df: DataFrame, path: str, header: bool = False) -> None:
     """Replace ``path`` with a folder of CSV files. Sorted rows stay sorted, in order of file name."""
     writer = df.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)

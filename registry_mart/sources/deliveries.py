@@ -5,13 +5,16 @@ Spark's CSV reader applies one header to all files. Here a delivery is a row
 that holds it and without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from registry_mart.functions.text import names_where, null_if_empty
 from registry_mart.schemas import CSV_HEADERS, DESCRIPTION_SCHEMA, REGISTRATION_REQUIRED
+from registry_mart.sources.tables import arriving_files
 
 HEADERS = CSV_HEADERS["registrations"]
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 DELIVERED_ROW_SCHEMA = f"file_id bigint, {DESCRIPTION_SCHEMA}"
 
 # A quoted or bare field and its comma. The quantifiers never backtrack, so long fields are safe.
@@ -21,7 +24,16 @@ FIRST_LINE = r"\A(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under ``folder`` as deliveries, identified by a hash of their path and time."""
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return _deliveries(spark.read, folder)
+
+
+def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_delivery_folder`, as a stream of the files that appear."""
+    return _deliveries(arriving_files(spark), folder)
+
+
+def _deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.csv")
     without_byte_order_mark = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),

@@ -1,13 +1,14 @@
-"""Listing folders and keeping small marker files, on whichever file system a path names."""
+"""Looking into folders and keeping small marker files, on whichever file system a path names."""
 
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` for a URI. PySpark has no public way to reach them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,12 +23,18 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The last of a folder's files named 1, 2, 3 and so on, or 0. It is found without listing them all."""
+    bound = 1
+    while exists(spark, f"{folder}/{bound}"):
+        bound *= 2
+    return bisect_left(range(1, bound), True, key=lambda number: not exists(spark, f"{folder}/{number}"))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -24,26 +24,26 @@ class RewriteJournal:
 
     def interrupted(self) -> Any:
         """The note of a rewrite that began and did not end, or ``None``."""
-        name = f"{self._finished()}.begun"
-        if not filesystem.exists(self.spark, f"{self._folder}/{name}"):
+        name = self._next_name()
+        if not filesystem.exists(self.spark, f"{self._folder}/begun/{name}"):
             return None
-        return json.loads(filesystem.read_marker(self.spark, self._folder, name))
+        return json.loads(filesystem.read_marker(self.spark, f"{self._folder}/begun", name))
 
     @contextmanager
     def rewriting(self, note: Any) -> Iterator[None]:
         """Keep ``note`` open until the block has ended without an error."""
-        filesystem.write_marker(self.spark, self._folder, f"{self._finished()}.begun", json.dumps(note))
+        filesystem.write_marker(self.spark, f"{self._folder}/begun", self._next_name(), json.dumps(note))
         yield
         self.close()
 
     def close(self) -> None:
         """Close the open note."""
-        filesystem.write_marker(self.spark, self._folder, f"{self._finished()}.ended")
+        filesystem.write_marker(self.spark, f"{self._folder}/ended", self._next_name())
 
     @property
     def _folder(self) -> str:
         # Readers of the dataset skip names that begin with an underscore.
         return f"{self.dataset}/_rewrites"
 
-    def _finished(self) -> int:
-        return sum(name.endswith(".ended") for name in filesystem.child_names(self.spark, self._folder))
+    def _next_name(self) -> str:
+        return str(filesystem.last_number(self.spark, f"{self._folder}/ended") + 1)

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from registry_mart.operators.relational import select_rename
 from registry_mart.schemas import CSV_HEADERS, TABLE_SCHEMAS
@@ -29,6 +30,14 @@ def read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registrations")
 
 
+def arriving_files(spark: SparkSession, batch_bytes: int = 64 * 1024**3) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder, in bounded batches.
+
+    A moved or copied file may keep an old time. By default, Spark would skip it if that is a week back.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def received_before(cut: datetime) -> Column:
     """Whether a row had reached the registry before the time-zone-aware instant ``cut``."""
     return F.col("received_at") < F.lit(cut)
@@ -53,25 +62,19 @@ def read_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
 
 @dataclass(frozen=True)
 class CsvInputs:
-    """Where the four inputs lie as headered CSV: a file, a folder or a glob pattern each.
-
-    Set ``single_line`` when no registration holds a line break inside a field. Spark can then split
-    a large registrations file between tasks; otherwise each file is read by one.
-    """
+    """Where the four inputs lie as headered CSV: a file, a folder or a glob pattern each."""
 
     registrations: str
     vehicle_specs: str
     state_population: str
     state_codes: str
-    single_line: bool = False
 
     @classmethod
     def in_folder(cls, folder: str) -> "CsvInputs":
         return cls(**{name: f"{folder}/{name}.csv" for name in CSV_HEADERS})
 
     def scan(self, spark: SparkSession, name: str) -> DataFrame:
-        multiline = not (self.single_line and name == "registrations")
-        return csv_scan(spark, getattr(self, name), CSV_HEADERS[name], PLACE_DETAILS, multiline)
+        return csv_scan(spark, getattr(self, name), CSV_HEADERS[name], PLACE_DETAILS)
 
     def read(self, spark: SparkSession) -> RawInputs:
         scans = run_together(spark, *(partial(self.scan, spark, name) for name in CSV_HEADERS))

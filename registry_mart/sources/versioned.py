@@ -1,9 +1,11 @@
-"""A Parquet table that can be replaced in one step, even by rows computed from itself."""
+"""Parquet tables that can be replaced in one step, even by rows computed from themselves."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from registry_mart.session import local_frame
 from registry_mart.sources import filesystem
@@ -19,23 +21,20 @@ class VersionedTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: str
 
     def version(self) -> int:
         """The number of finished writes."""
-        names = filesystem.child_names(self.spark, f"{self.path}/versions")
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        return filesystem.last_number(self.spark, f"{self.path}/versions")
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         version = self.version()
-        if version == 0:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(version))
+        return self._scan(self._folder(version)) if version else local_frame(self.spark, [], self.schema)
 
     def write(self, rows: DataFrame) -> None:
         version = self.version() + 1
-        rows.write.parquet(self._folder(version), mode="overwrite")
+        self._store(rows, self._folder(version))
         filesystem.write_marker(self.spark, f"{self.path}/versions", str(version))
 
     def size_in_bytes(self) -> int:
@@ -44,3 +43,47 @@ class VersionedTable:
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{'odd' if version % 2 else 'even'}"
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, mode="overwrite")
+
+
+@dataclass(frozen=True)
+class BucketedTable(VersionedTable):
+    """A :class:`VersionedTable` that can be joined on ``key`` without being shuffled.
+
+    It has as many buckets as the session had shuffle partitions when it was first written. Rows to
+    write should be partitioned likewise, or every task writes a file for every bucket.
+    """
+
+    key: str
+
+    def buckets(self) -> int:
+        if not filesystem.exists(self.spark, f"{self.path}/buckets"):
+            partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+            filesystem.write_marker(self.spark, self.path, "buckets", partitions)
+        return int(filesystem.read_marker(self.spark, self.path, "buckets"))
+
+    def _scan(self, folder: str) -> DataFrame:
+        with self._catalog_entry() as name:
+            layout = f"({self.schema}) USING parquet CLUSTERED BY ({self.key}) INTO {self.buckets()} BUCKETS"
+            location = {"folder": filesystem.qualified(self.spark, folder)}
+            self.spark.sql(f"CREATE TABLE {name} {layout} OPTIONS (path :folder)", location)
+            return self.spark.table(name)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        with self._catalog_entry() as name:
+            writer = rows.write.bucketBy(self.buckets(), self.key)
+            writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(self.spark, folder))
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. The entry is external, so its files outlast it."""
+        name = f"bucketed_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -13,6 +13,7 @@ from registry_mart.schemas import TABLE_SCHEMAS
 from registry_mart.session import local_frame, overridden
 from registry_mart.sources import filesystem
 from registry_mart.sources.datasets import parquet_scan, write_table
+from registry_mart.sources.tables import arriving_files
 from registry_mart.sources.versioned import VersionedTable
 
 STATE_SETTINGS = {
@@ -39,11 +40,10 @@ class StreamJob(Protocol):
     def result(self) -> DataFrame: ...
 
 
-def open_feeds(job: StreamJob, inbox: str, batch_bytes: int = 64 * 1024**3) -> list[DataFrame]:
-    """For each of the job's feeds, the Parquet files that appear under ``inbox/<table>``, in bounded batches."""
-    reader = job.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+def open_feeds(job: StreamJob, inbox: str) -> list[DataFrame]:
+    """For each of the job's feeds, the stream of the Parquet files that appear under ``inbox/<table>``."""
     return [
-        reader.schema(TABLE_SCHEMAS[table]).parquet(f"{inbox}/{table}").select(*columns)
+        arriving_files(job.spark).schema(TABLE_SCHEMAS[table]).parquet(f"{inbox}/{table}").select(*columns)
         for table, columns in job.FEEDS.items()
     ]
 

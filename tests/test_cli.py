@@ -1,5 +1,6 @@
 """Every command, from its arguments to what it stores."""
 
+import os
 import shlex
 
 import pytest
@@ -9,6 +10,7 @@ from registry_mart.registry.current import RegistryTable
 from registry_mart.sources.datasets import parquet_scan, parquet_sink
 from registry_mart.sources.tables import table_path
 from registry_mart.streaming.fleet import LiveFleetStream
+from registry_mart.streaming.intake import DeliveryGateStream
 from tests.support.results import rows
 from tests.support.runs import stored_states
 from tests.support.tables import CODES, POPULATION, listing, registration, update, write_tables
@@ -60,7 +62,7 @@ def tables(tmp_path) -> str:
 
 def test_build_check_load_and_reconcile_as_separate_commands(spark, tmp_path, csv_options, capsys):
     warehouse = f"--table cli_loaded --table-location {tmp_path}/warehouse"
-    assert run(f"build-county {csv_options} --single-line --output {tmp_path}/wide") == 0
+    assert run(f"build-county {csv_options} --output {tmp_path}/wide") == 0
     assert run(f"check --dataset {tmp_path}/wide") == 0
     assert run(f"load --dataset {tmp_path}/wide {warehouse}") == 0
     assert rows(spark.table("cli_loaded"), "state", "ratio", "fuel") == [("01", None, None), ("AA", 75.0, "Electric")]
@@ -105,6 +107,16 @@ def test_ingest_audits_every_file(spark, tmp_path, tmp_path_factory, csv_options
     assert (audit.count(), rows(audit.where("missing_headers IS NULL"), "data_lines")) == (4, [(3,)])
 
 
+def test_each_delivery_passes_the_gate_once_however_old_its_file(spark, tmp_path, tmp_path_factory, csv_options):
+    output = tmp_path_factory.mktemp("gated")
+    run(f"gate-deliveries --deliveries {tmp_path} --output {output}")
+    (tmp_path / "later.csv").write_text(CSV_FILES["registrations"])
+    os.utime(tmp_path / "later.csv", (1e9, 1e9))
+    run(f"gate-deliveries --deliveries {tmp_path} --output {output}")
+    log = DeliveryGateStream(spark, str(output)).result()
+    assert rows(log.drop("file_id")) == [("accepted", 2, 1)] * 2 + [("bad_header", 0, 0)] * 3
+
+
 @pytest.mark.parametrize(
     "command, stored, count",
     [

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from registry_mart import limits
 from registry_mart.schemas import WAREHOUSE_SCHEMA, column_names
 from registry_mart.session import local_frame, overridden
-from registry_mart.sources import datasets
+from registry_mart.sources import datasets, filesystem
 from registry_mart.sources.csv_files import csv_scan, csv_sink, read_report
 from registry_mart.sources.deliveries import ingest_deliveries, read_delivery_folder
-from registry_mart.sources.versioned import VersionedTable
+from registry_mart.sources.versioned import BucketedTable, VersionedTable
 from registry_mart.sources.warehouse import JdbcTable, scratch_warehouse, warehouse_load
 from tests.support.results import bag, rows
 from tests.support.runs import data_files, physical_plan, stopped_at, stored_states
@@ -32,10 +32,21 @@ def by_state(spark, *data):
     ],
     ids=["plain", "crlf", "reordered", "ragged"],
 )
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_columns_are_chosen_by_header(spark, tmp_path, content, multiline):
+@pytest.mark.parametrize("whole_file_bytes", ["0", "1000"])
+def test_csv_columns_are_chosen_by_header(spark, tmp_path, content, whole_file_bytes):
     (tmp_path / "in.csv").write_bytes(content.encode())
-    assert rows(csv_scan(spark, str(tmp_path), HEADERS, multiline=multiline)) == [(" ", None), ("01", 'A, "B"')]
+    with overridden(spark, {limits.WHOLE_FILE_BYTES.setting: whole_file_bytes}):
+        assert rows(csv_scan(spark, str(tmp_path), HEADERS)) == [(" ", None), ("01", 'A, "B"')]
+
+
+@pytest.mark.parametrize("model, is_split", [("on one, quoted line", True), ("on two\nlines", False)])
+def test_an_oversized_file_is_split_only_if_no_row_can_be_cut(spark, tmp_path, model, is_split):
+    (tmp_path / "large.csv").write_text("State,Model\n" + f'AA,"{model}"\n' * 2000)
+    (tmp_path / "small.csv").write_text('State,Model\nBB,"on two\nlines"\n')
+    with overridden(spark, {limits.WHOLE_FILE_BYTES.setting: "4000", "spark.sql.files.maxPartitionBytes": "4000"}):
+        scanned = csv_scan(spark, str(tmp_path), HEADERS)
+        assert bag(scanned) == {("AA", model): 2000, ("BB", "on two\nlines"): 1}
+        assert (max(bag(scanned.select(F.spark_partition_id())).values()) < 2000) == is_split
 
 
 def test_only_an_optional_header_may_be_missing(spark, tmp_path):
@@ -121,6 +132,23 @@ def test_a_stopped_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     assert rows(table.read()) == [("AA", 100)]
 
 
+def test_the_last_numbered_marker_is_found(spark, tmp_path):
+    for written in range(10):
+        assert filesystem.last_number(spark, str(tmp_path / "versions")) == written
+        filesystem.write_marker(spark, str(tmp_path / "versions"), str(written + 1))
+
+
+def test_a_bucketed_table_is_not_shuffled_for_a_join(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "it's 100% odd"), "id bigint", key="id")
+    for size in (300, 200, 100):
+        table.write(spark.range(size))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "20"}):
+        rest = table.read().join(spark.range(98).hint("merge"), "id", "left_anti")
+        assert physical_plan(rest).count(") Exchange") == 1
+        assert rows(rest) == [(98,), (99,)]
+    assert not spark.catalog.listTables(pattern="bucketed*")
+
+
 def warehouse_rows(spark, state):
     """One row with all warehouse columns in reverse order, and one more."""
     values = {name: F.lit(None) for name in reversed(column_names(WAREHOUSE_SCHEMA))}
