@@ -20,7 +20,7 @@ def whole_number(column: str) -> Column:
 
 def known_amount(column: str) -> Column:
     """A range or a price of up to nine digits. Registries write 0 for "not known", which gives null."""
-    return F.nullif(_parsed(column, "[0-9]{1,9}", "int"), F.lit(0))
+    return _parsed(column, "(?=0*[1-9])[0-9]{1,9}", "int")
 
 
 def four_digit_year(column: str) -> Column:

@@ -46,7 +46,7 @@ def city_catchments(registrations: DataFrame, radius_km: float = 10.0) -> DataFr
     filed = centres.withColumns(_position("centre", "centre_lon", "centre_lat"))
     closest = []
     for value, cube in zip(_axes("centre"), CUBE):
-        own = F.floor(value / reach)
+        own = _cube_index(value, reach)
         filed = filed.withColumn(cube, F.explode(F.array(own - 1, own, own + 1)))
         closest.append(F.least(F.greatest(F.col(cube) * reach, value), (F.col(cube) + 1) * reach))
     filed = filed.where(squared_distance(_axes("centre"), closest) <= reach**2)
@@ -55,7 +55,7 @@ def city_catchments(registrations: DataFrame, radius_km: float = 10.0) -> DataFr
     counts = (
         points.withColumnsRenamed({"state": "filed_state", "city": "filed_city"})
         .withColumns(_position("point", "lon", "lat"))
-        .withColumns({cube: F.floor(value / reach) for value, cube in zip(_axes("point"), CUBE)})
+        .withColumns({cube: _cube_index(value, reach) for value, cube in zip(_axes("point"), CUBE)})
         .join(as_lookup(filed.drop("registrations", "centre_lon", "centre_lat")), CUBE)
         .where(squared_distance(_axes("point"), _axes("centre")) <= reach**2)
         .groupBy("centre_id")
@@ -118,7 +118,12 @@ def _candidate_map(sites: DataFrame) -> DataFrame:
 
 
 def _position(name: str, lon: Column | str, lat: Column | str) -> dict[str, Column]:
-    return {f"{name}_{axis}": value for axis, value in zip(AXES, unit_vector(lon, lat))}
+    # Were these nullable, a join would add a null filter that parses every point several more times.
+    return {f"{name}_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in zip(AXES, unit_vector(lon, lat))}
+
+
+def _cube_index(position: Column, width: float) -> Column:
+    return F.floor(position * (1 / width))
 
 
 def _axes(name: str) -> list[Column]:

@@ -10,21 +10,18 @@ from registry_mart.plans.cleaning import registrations_all
 from registry_mart.plans.demographics import Dimensions, demographics_all
 from registry_mart.registry.current import RegistryTable, registered
 from registry_mart.schemas import COUNTY_TABLE_SCHEMA
-from registry_mart.session import run_together
+from registry_mart.session import overridden, run_together
 from registry_mart.sources import filesystem
-from registry_mart.sources.datasets import (
-    clustered,
-    one_file_per_task,
-    overwrite_partitions,
-    parquet_scan,
-    parquet_sink,
-    states_of,
-)
+from registry_mart.sources.datasets import clustered, overwrite_partitions, parquet_scan, parquet_sink, states_of
 from registry_mart.sources.journal import RewriteJournal
 
 # A change to nothing but other fields, such as a renewal, leaves a vehicle's wide rows as they are.
 VISIBLE_FIELDS = ("removed", "county", "state", "model_year", "make", "model", "electric_vehicle_type")
 
+# Files are given to tasks by their real size. That evens out the tasks, and merges the small files
+# that earlier batches added.
+PACK_BY_SIZE = {"spark.sql.files.openCostInBytes": "16k"}
+
 
 class LiveDemographics:
     """The wide table under ``folder``, with the register that tells which update is the latest."""
@@ -66,7 +63,7 @@ class LiveDemographics:
             if states:
                 kept = _in_states(stored, states).join(outdated, "vehicle_id", "left_anti")
                 emptied = left - entered - states_of(_in_states(kept, sorted(left - entered)))
-                with one_file_per_task(self._spark):
+                with overridden(self._spark, PACK_BY_SIZE):
                     overwrite_partitions(kept.unionByName(self._wide(entering)), self.path, "state", emptied)
             self.registry.apply(changes)
         return states
