@@ -12,7 +12,7 @@ from registry_mart.workspace import checkpoint
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per file: the required headers it lacks, its ragged lines, and the earlier file it repeats.
 
-    The content is read once and never shuffled; copies are found by its SHA-256 digest.
+    The content is read once. Copies are found by its SHA-256 digest, so they never meet in one task.
     """
     surplus_fields = F.transform("lines", lambda line: F.size(split_fields(line)) - F.size("headers"))
     findings = {

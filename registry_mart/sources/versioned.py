@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registry_mart.session import local_frame
+from registry_mart.session import local_frame, shuffle_partitions
 from registry_mart.sources import filesystem
 
 
@@ -63,8 +63,7 @@ class BucketedTable(VersionedTable):
 
     def buckets(self) -> int:
         if not filesystem.exists(self.spark, f"{self.path}/buckets"):
-            partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
-            filesystem.write_marker(self.spark, self.path, "buckets", partitions)
+            filesystem.write_marker(self.spark, self.path, "buckets", str(shuffle_partitions(self.spark)))
         return int(filesystem.read_marker(self.spark, self.path, "buckets"))
 
     def _scan(self, folder: str) -> DataFrame:

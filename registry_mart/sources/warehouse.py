@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from registry_mart.schemas import WAREHOUSE_SCHEMA
 from registry_mart.session import overridden
+from registry_mart.sources import filesystem
 from registry_mart.workspace import scratch_folder
 
 LOAD_MODES = ("append", "overwrite")
@@ -24,7 +25,8 @@ class CatalogTable:
     def create(self, spark: SparkSession, location: str | None = None) -> "CatalogTable":
         """Create the table, empty and in Parquet, unless it exists."""
         if not spark.catalog.tableExists(self.name):
-            spark.catalog.createTable(self.name, location, "parquet", StructType.fromDDL(WAREHOUSE_SCHEMA))
+            path = location and filesystem.qualified(spark, location)
+            spark.catalog.createTable(self.name, path, "parquet", StructType.fromDDL(WAREHOUSE_SCHEMA))
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:

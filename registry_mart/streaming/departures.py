@@ -9,27 +9,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between
-from registry_mart.operators.relational import distinct_rows, empty_as_null
+from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between, utc_date
+from registry_mart.operators.relational import empty_as_null
 from registry_mart.plans.cleaning import dated_purchases
 from registry_mart.schemas import REGISTRATION_REQUIRED, column_names
-from registry_mart.session import run_together
-from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, spanned_by
+from registry_mart.session import run_together, shuffle_partitions
+from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, spans
 
-PURCHASE_SCHEMA = "record_id bigint, vehicle_id bigint, period bigint, state string, registered_at timestamp"
+PURCHASE_SCHEMA = """
+    record_id bigint, vehicle_id bigint, period bigint, received_on date, state string, registered_at timestamp"""
 CHANGE_SCHEMA = """
-    update_id bigint, vehicle_id bigint, period bigint, new_state string, change_kind string, changed_at timestamp"""
+    update_id bigint, vehicle_id bigint, period bigint, received_on date, new_state string, change_kind string,
+    changed_at timestamp"""
 DEPARTURE_SCHEMA = """
     record_id bigint, update_id bigint, vehicle_id bigint, state string, new_state string, change_kind string,
-    registered_at timestamp, changed_at timestamp, period bigint"""
+    registered_at timestamp, changed_at timestamp"""
 
 
 class EarlyDepartureStream:
     """Appends a row for each purchase and each removal or move out of state ``within_hours`` after it."""
 
     FEEDS = {
-        "registrations": ("record_id", "vehicle_id", *REGISTRATION_REQUIRED, "registered_at"),
-        "registration_updates": ("update_id", "vehicle_id", "change_kind", "state", "changed_at"),
+        "registrations": ("record_id", "vehicle_id", *REGISTRATION_REQUIRED, "registered_at", "received_at"),
+        "registration_updates": ("update_id", "vehicle_id", "change_kind", "state", "changed_at", "received_at"),
     }
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = 720):
@@ -41,15 +43,12 @@ class EarlyDepartureStream:
         self._departures = BatchFolders(spark, f"{folder}/departures", DEPARTURE_SCHEMA)
 
     def start(self, registrations: DataFrame, updates: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        # A change is filed under its own period and the one before, where its purchases must lie. Joining
-        # on the period spreads a vehicle with very many events over tasks and keeps its distant ones apart.
-        purchases = dated_purchases(registrations).withColumn("period", self._period("registered_at"))
+        purchases = dated_purchases(registrations).withColumns(self._filing("registered_at"))
         is_removal = F.col("change_kind").eqNullSafe("remove")
         changes = (
             empty_as_null(updates)
             .where(is_removal | F.isnotnull("state"))
-            .withColumn("new_state", F.when(~is_removal, F.col("state")))
-            .withColumn("period", F.explode(F.array(self._period("changed_at") - 1, self._period("changed_at"))))
+            .withColumns({**self._filing("changed_at"), "new_state": F.when(~is_removal, F.col("state"))})
         )
         both = purchases.select(*column_names(PURCHASE_SCHEMA)).unionByName(
             changes.select(*column_names(CHANGE_SCHEMA)), allowMissingColumns=True
@@ -57,30 +56,33 @@ class EarlyDepartureStream:
         return options.start(self.spark, both.writeStream.foreachBatch(self._take_in), self.folder)
 
     def result(self) -> DataFrame:
-        return self._departures.read().drop("period")
+        return self._departures.read()
 
-    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        def store(side: BatchFolders) -> DataFrame:
-            row_id, *details = column_names(side.schema)
-            return side.write(batch_id, distinct_rows(batch.where(F.isnotnull(row_id)), [row_id, *details]))
+    def _filing(self, instant: str) -> dict[str, Column]:
+        period = F.floor(F.unix_seconds(instant) / (self.within_hours * 3600))
+        return {"period": period, "received_on": utc_date("received_at")}
 
-        purchases, changes, in_periods = run_together(
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Each row is stored once and meets the other side's rows so far, so every pair is found once."""
+        receipt, (first, last) = spans(batch, "received_on", "period")
+        purchases, changes = run_together(
             self.spark,
-            lambda: store(self._purchases),
-            lambda: store(self._changes),
-            lambda: spanned_by(batch, "period"),
-        )
-        old_purchases, old_changes, known = (
-            dataset.earlier(batch_id, in_periods) for dataset in (self._purchases, self._changes, self._departures)
+            lambda: self._purchases.write_unseen(batch_id, batch.where(F.isnotnull("record_id")), "record_id", receipt),
+            lambda: self._changes.write_unseen(batch_id, batch.where(F.isnotnull("update_id")), "update_id", receipt),
         )
+        near = F.col("period").between(F.lit(first) - 1, F.lit(last) + 1)
+        old_purchases, old_changes = (side.earlier(batch_id).where(near) for side in (self._purchases, self._changes))
+        # Few rows can make many pairs, so the number of tasks is not left to depend on their size.
+        purchases = purchases.repartition(shuffle_partitions(self.spark), "vehicle_id", "period")
         found = self._pairs(purchases, changes.unionByName(old_changes)).union(self._pairs(old_purchases, changes))
-        # A row that is sent again finds its pairs again.
-        self._departures.write(batch_id, found.distinct().join(known, ["record_id", "update_id"], "left_anti"))
+        self._departures.write(batch_id, found)
 
     def _pairs(self, purchases: DataFrame, changes: DataFrame) -> DataFrame:
+        """A change's purchases lie in its own period or the one before.
+
+        Joining on the period spreads a vehicle with very many events over tasks, and keeps its distant ones apart.
+        """
+        offered = changes.withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
         is_soon = micros_between("registered_at", "changed_at").between(0, self.within_hours * MICROS_PER_HOUR)
-        pairs = purchases.join(changes, ["vehicle_id", "period"]).where(is_soon & ~F.equal_null("state", "new_state"))
+        pairs = purchases.join(offered, ["vehicle_id", "period"]).where(is_soon & ~F.equal_null("state", "new_state"))
         return pairs.select(*column_names(DEPARTURE_SCHEMA))
-
-    def _period(self, instant: str) -> Column:
-        return F.floor(F.unix_seconds(instant) / (self.within_hours * 3600))

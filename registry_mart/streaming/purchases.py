@@ -6,27 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between, utc_date, utc_week
 from registry_mart.operators.groups import leaders_with_share
-from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.relational import group_count, require_not_null
 from registry_mart.plans.cleaning import dated_purchases
 from registry_mart.schemas import MODEL, REGISTRATION_REQUIRED, TABLE_SCHEMAS, table_columns
 from registry_mart.session import run_together
 from registry_mart.sources.versioned import VersionedTable
-from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, add_to_totals, cached, spanned_by
+from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, add_to_totals, cached, spans
 
 DAY = ("state", "registered_on")
-COUNTED_SCHEMA = "record_id bigint, received_micros bigint, state string, registered_on date, is_late boolean"
+COUNTED_SCHEMA = "record_id bigint, received_on date, state string, registered_on date, is_late boolean"
+LATE_SCHEMA = f"{TABLE_SCHEMAS['registrations']}, received_on date"
 DAILY_SCHEMA = "state string, registered_on date, on_time_records bigint, late_records bigint"
 TRENDING_SCHEMA = """
     period_start date, rank_no int, manufacturer string, model_name string, registrations bigint, share double"""
 
 
 class DailyCountStream:
-    """Counts each record once per state and day of purchase, and sets aside those that came late.
-
-    The copies of a record share their time of receipt, so a batch is checked against only the
-    counted records of its own span of time, and no state grows with the history.
-    """
+    """Counts each record once per state and day of purchase, and sets aside those that came late."""
 
     FEEDS = {"registrations": table_columns("registrations")}
 
@@ -34,7 +30,7 @@ class DailyCountStream:
         self.spark = spark
         self.folder = folder
         self.late_after_hours = late_after_hours
-        self.late_records = BatchFolders(spark, f"{folder}/late", TABLE_SCHEMAS["registrations"])
+        self.late_records = BatchFolders(spark, f"{folder}/late", LATE_SCHEMA)
         self._counted = BatchFolders(spark, f"{folder}/counted", COUNTED_SCHEMA)
         self._counts = VersionedTable(spark, f"{folder}/counts", DAILY_SCHEMA)
 
@@ -42,7 +38,7 @@ class DailyCountStream:
         is_late = micros_between("registered_at", "received_at") > self.late_after_hours * MICROS_PER_HOUR
         records = require_not_null(registrations, [*REGISTRATION_REQUIRED, "registered_at"]).select(
             "record_id",
-            F.unix_micros("received_at").alias("received_micros"),
+            utc_date("received_at").alias("received_on"),
             "state",
             utc_date("registered_at").alias("registered_on"),
             is_late.alias("is_late"),
@@ -54,16 +50,13 @@ class DailyCountStream:
         return self._counts.read()
 
     def _take_in(self, records: DataFrame, batch_id: int) -> None:
-        def store_unseen(dataset: BatchFolders, rows: DataFrame) -> DataFrame:
-            return dataset.write(batch_id, rows.distinct().join(seen, "record_id", "left_anti"))
-
+        late = records.where("is_late").select("late_record.*", "received_on")
         with cached(records):
-            counted = self._counted.earlier(batch_id, spanned_by(records, "received_micros"))
-            seen = as_lookup(counted.select("record_id"))
+            [receipt] = spans(records, "received_on")
             new, _ = run_together(
                 self.spark,
-                lambda: store_unseen(self._counted, records.drop("late_record")),
-                lambda: store_unseen(self.late_records, records.where("is_late").select("late_record.*")),
+                lambda: self._counted.write_unseen(batch_id, records, "record_id", receipt),
+                lambda: self.late_records.write_unseen(batch_id, late, "record_id", receipt),
             )
         counts = new.selectExpr(*DAY, "bigint(NOT is_late) AS on_time_records", "bigint(is_late) AS late_records")
         add_to_totals(self._counts, batch_id, counts, DAY)
