@@ -3,6 +3,7 @@
 import inspect
 import logging
 import os
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -35,6 +36,7 @@ from registry_mart.streaming.fleet import LiveFleetStream
 from registry_mart.streaming.intake import DeliveryGateStream
 from registry_mart.streaming.purchases import DailyCountStream, TrendingModelStream
 from registry_mart.streaming.runtime import StreamOptions, open_feeds
+from registry_mart.workspace import checkpoint
 
 logger = logging.getLogger("registry_mart")
 
@@ -72,9 +74,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
     load_dataset(spark, args.dataset, _warehouse(spark, args), args.mode)
 
 
-def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Compare the warehouse with a stored wide table, and show the states that differ first."""
-    return reconcile_load(spark, args.dataset, _warehouse(spark, args)).orderBy("identical", "state")
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare the warehouse with a stored wide table, and end with an error if a state differs."""
+    differing = checkpoint(reconcile_load(spark, args.dataset, _warehouse(spark, args)).where("NOT identical"))
+    if not differing.isEmpty():
+        differing.show()
+        sys.exit(f"{args.table} differs from {args.dataset} in {differing.count()} states")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +150,7 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in INBOX/<table name>."""
-    job = STREAM_JOBS[args.job](spark, args)
+    job = args.job(spark, args)
     options = StreamOptions(args.interval, args.state_partitions)
     job.start(*open_feeds(job, args.inbox), options=options).awaitTermination()
 
@@ -182,78 +187,94 @@ def _live_fleet(spark: SparkSession, args: Namespace) -> LiveFleetStream:
 
 
 STREAM_JOBS = {
-    "wide-table": lambda spark, args: WideTableStream(spark, args.output, _dimensions(spark, args)),
-    "state-report": lambda spark, args: StateReportStream(spark, args.output, _dimensions(spark, args)),
     "delivery-gate": lambda spark, args: DeliveryGateStream(spark, args.output),
-    "live-fleet": _live_fleet,
     "daily-counts": lambda spark, args: DailyCountStream(spark, args.output),
     "trending-models": lambda spark, args: TrendingModelStream(spark, args.output),
     "early-departures": lambda spark, args: EarlyDepartureStream(spark, args.output),
 }
+STREAM_JOBS_WITH_TABLES = {
+    "wide-table": lambda spark, args: WideTableStream(spark, args.output, _dimensions(spark, args)),
+    "state-report": lambda spark, args: StateReportStream(spark, args.output, _dimensions(spark, args)),
+    "live-fleet": _live_fleet,
+}
 
 
 def _month(text: str) -> datetime:
     return datetime.strptime(text, "%Y-%m").replace(tzinfo=UTC)
 
 
-def argument_parser() -> ArgumentParser:
-    shared = (ArgumentParser(add_help=False) for _ in range(8))
-    csv, tables, output, dataset, updates, deliveries, interval, warehouse = shared
-    for name in CSV_HEADERS:
-        csv.add_argument(f"--{name.replace('_', '-')}", required=True, help="CSV file, folder or pattern")
-    tables.add_argument("--tables", required=True, help="folder of raw tables named <table>.parquet")
-    output.add_argument("--output", required=True, help="folder that the job writes to")
-    dataset.add_argument("--dataset", required=True, help="stored wide table")
-    updates.add_argument("--updates", required=True, help="Parquet files with a batch of registration updates")
-    deliveries.add_argument("--deliveries", required=True, help="folder of CSV files")
-    interval.add_argument("--interval", help='keep running and look for files this often, such as "5 minutes"')
-    warehouse.add_argument("--table", required=True, help="name of the warehouse table")
-    warehouse.add_argument("--table-location", help="folder for the catalog table if it has to be created")
-    warehouse.add_argument("--jdbc-url", help="the table is in this database rather than in Spark's catalog")
+def _option(flag: str, **details) -> ArgumentParser:
+    """An option that commands can share. It is required unless it has a default."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(flag, required="default" not in details, **details)
+    return holder
+
+
+CSV_FILES = [_option(f"--{name.replace('_', '-')}", help="CSV file, folder or pattern") for name in CSV_HEADERS]
+TABLES = _option("--tables", help="folder of raw tables named <table>.parquet")
+OUTPUT = _option("--output", help="folder that the job writes to")
+DATASET = _option("--dataset", help="stored wide table")
+UPDATES = _option("--updates", help="Parquet files with a batch of registration updates")
+DELIVERIES = _option("--deliveries", help="folder of CSV files")
+INTERVAL = _option("--interval", default=None, help='keep running and look for files this often, such as "5 minutes"')
+WAREHOUSE = [
+    _option("--table", help="name of the warehouse table"),
+    _option("--table-location", default=None, help="folder for the catalog table if it has to be created"),
+    _option("--jdbc-url", default=None, help="the table is in this database rather than in Spark's catalog"),
+]
+STREAMING = [
+    _option("--inbox", help="folder with one folder of arriving Parquet files per raw table"),
+    _option("--state-partitions", type=int, default=None, help="partitions of the state, fixed at the first start"),
+    INTERVAL,
+    OUTPUT,
+]
 
+
+def argument_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="registry-mart", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *parents: ArgumentParser) -> ArgumentParser:
+    def command(run: Callable, *options: ArgumentParser) -> ArgumentParser:
         summary = inspect.getdoc(run)
-        added = commands.add_parser(run.__name__.replace("_", "-"), parents=parents, help=summary, description=summary)
+        added = commands.add_parser(run.__name__.replace("_", "-"), parents=options, help=summary, description=summary)
         added.set_defaults(run=run)
         return added
 
-    command(build_county, csv, output)
-    command(build_city, csv, output)
-    command(analyse, csv, output)
-    command(report, dataset, output)
-    command(check, dataset)
-    command(load, dataset, warehouse).add_argument("--mode", choices=LOAD_MODES, default="append")
-    command(reconcile, dataset, warehouse)
-    command(refresh, csv, output, warehouse).add_argument("--until", choices=STEPS, default="load", help="last step")
-    command(branches, tables, output).add_argument("--only", choices=BRANCHES)
-    command(load_months, tables, output).add_argument(
-        "--before", type=_month, default=f"{datetime.now(UTC):%Y-%m}", help="first month to leave out, as YYYY-MM"
-    )
-    command(backfill, tables, dataset)
-    command(extract, dataset, output).add_argument("--states", nargs="+", required=True)
-    command(ingest, deliveries, output)
-    command(gate_deliveries, deliveries, output, interval)
-    command(quarantine, tables, output)
-    command(merge_updates, tables, updates, output)
-    command(apply_updates, tables, updates, output)
-
-    streaming = command(stream, tables, output, interval)
-    streaming.add_argument("job", choices=STREAM_JOBS)
-    streaming.add_argument("--inbox", required=True)
-    streaming.add_argument("--state-partitions", type=int)
-
-    named = command(query, tables)
+    until = _option("--until", choices=STEPS, default="load", help="last step to run")
+    this_month = f"{datetime.now(UTC):%Y-%m}"
+    before = _option("--before", type=_month, default=this_month, help="first month to leave out, as YYYY-MM")
+
+    command(refresh, *CSV_FILES, OUTPUT, *WAREHOUSE, until)
+    command(build_county, *CSV_FILES, OUTPUT)
+    command(build_city, *CSV_FILES, OUTPUT)
+    command(check, DATASET)
+    command(load, DATASET, *WAREHOUSE, _option("--mode", choices=LOAD_MODES, default="append"))
+    command(reconcile, DATASET, *WAREHOUSE)
+    command(report, DATASET, OUTPUT)
+    command(analyse, *CSV_FILES, OUTPUT)
+    command(extract, DATASET, OUTPUT, _option("--states", nargs="+", help="state codes"))
+    command(branches, TABLES, OUTPUT, _option("--only", choices=BRANCHES, default=None))
+    command(load_months, TABLES, OUTPUT, before)
+    command(backfill, TABLES, DATASET)
+    command(ingest, DELIVERIES, OUTPUT)
+    command(gate_deliveries, DELIVERIES, OUTPUT, INTERVAL)
+    command(quarantine, TABLES, OUTPUT)
+    command(merge_updates, TABLES, UPDATES, OUTPUT)
+    command(apply_updates, TABLES, UPDATES, OUTPUT)
+
+    jobs = command(stream).add_subparsers(required=True)
+    for group, options in ((STREAM_JOBS, STREAMING), (STREAM_JOBS_WITH_TABLES, [TABLES, *STREAMING])):
+        for name, job in group.items():
+            jobs.add_parser(name, parents=options).set_defaults(job=job)
+
+    named = command(query, TABLES, _option("--output", default=None, help="folder for the whole result as Parquet"))
     named.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
-    named.add_argument("--output", help="folder for the whole result as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if data fails the quality gate."""
+    """Run one command. The exit status is 1 if data fails a check."""
     args = argument_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)

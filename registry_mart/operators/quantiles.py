@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_mart.operators.joins import as_lookup, join_null_safe
+from registry_mart.operators.sequences import Walk, walk_in_order
+from registry_mart.workspace import checkpoint
 
 
 def exact_quantiles(
@@ -20,8 +22,8 @@ def exact_quantiles(
     """Per group, the number ``n`` of non-null values and the value at position ``ceil(q * n)``.
 
     No group is sorted. A first pass counts the values per bucket, which shows the bucket that holds
-    each wanted position. A second pass counts the distinct values inside those buckets only. So a
-    task orders one group's buckets or one bucket's values: choose ``bucket_width`` to keep both few.
+    each wanted position. A second pass counts the distinct values inside those buckets only. A task
+    orders one group's buckets, so choose a ``bucket_width`` that keeps them few.
 
     ``weight`` names a column of frequencies, for input that is already counted by value.
     """
@@ -33,27 +35,31 @@ def exact_quantiles(
     )
     total = F.sum("_rows")
     group = Window.partitionBy(*keys)
+    holds_any = F.array_contains(F.array(*map(_holds, quantiles.values())), True)
 
     buckets = (
         rows.groupBy(*keys, "_bucket")
         .agg(total.alias("_rows"))
         .withColumns({"n": total.over(group), "_last": total.over(group.orderBy("_bucket"))})
-        .where(F.array_contains(F.array(*map(_holds, quantiles.values())), True))
+        .where(holds_any)
         .select(*keys, "_bucket", "n", (F.col("_last") - F.col("_rows")).alias("_before"))
+        .withColumn("_bucket_id", F.monotonically_increasing_id())
     )
-    in_bucket = Window.partitionBy(*keys, "_before").orderBy("_value")
-    values = (
-        join_null_safe(rows, as_lookup(buckets), [*keys, "_bucket"])
-        .groupBy(*keys, "n", "_before", "_value")
-        .agg(total.alias("_rows"))
-        .repartition(*keys)
-        .withColumn("_last", F.col("_before") + total.over(in_bucket))
-    )
-    return values.groupBy(*keys, "n").agg(
-        *(F.min(F.when(_holds(q), F.col("_value"))).alias(name) for name, q in quantiles.items())
+    wanted = join_null_safe(rows, as_lookup(buckets), [*keys, "_bucket"])
+    values = checkpoint(wanted.groupBy("_bucket_id", *keys, "n", "_before", "_value").agg(total.alias("_rows")))
+    return (
+        walk_in_order(values, "_bucket_id", ["_value"], _with_last_position)
+        .where(holds_any)
+        .groupBy(*keys, "n")
+        .agg(*(F.min(F.when(_holds(q), F.col("_value"))).alias(name) for name, q in quantiles.items()))
     )
 
 
+def _with_last_position(values: DataFrame, walk: Walk) -> DataFrame:
+    in_bucket = walk.running_sum(values, "_last", F.col("_rows"))
+    return in_bucket.withColumn("_last", F.col("_before") + F.col("_last"))
+
+
 def _holds(quantile: Fraction) -> Column:
     """Whether the ``_rows`` positions ending at ``_last`` include ``ceil(quantile * n)``, in integers."""
     if not 0 < quantile <= 1:

@@ -62,10 +62,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's guess at the size of ``df``, as ``explain("cost")`` prints it. Nothing is run."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

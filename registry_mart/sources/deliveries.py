@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from registry_mart.functions.text import names_where, null_if_empty
+from registry_mart.operators.partitioning import on_all_cores
 from registry_mart.schemas import CSV_HEADERS, DESCRIPTION_SCHEMA, REGISTRATION_REQUIRED
-from registry_mart.session import estimated_bytes
 from registry_mart.sources.tables import arriving_files
 
 HEADERS = CSV_HEADERS["registrations"]
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 DELIVERED_ROW_SCHEMA = f"file_id bigint, {DESCRIPTION_SCHEMA}"
 
-# Parquet's usual row group, which is the least that one task reads.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 # A quoted or bare field and its comma. The quantifiers never backtrack, so long fields are safe.
 FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 FIRST_LINE = r"\A(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
@@ -52,7 +49,7 @@ def split_lines(deliveries: DataFrame) -> DataFrame:
     all_lines = F.array_remove(F.split(F.coalesce("content", F.lit("")), "\r?\n"), "")
     # The header is found on its own, so that judging a file by it does not split the whole content.
     header_line = F.get(F.regexp_extract_all("content", F.lit(FIRST_LINE)), 0)
-    return _on_all_cores(deliveries).withColumn("lines", all_lines).withColumns(
+    return on_all_cores(deliveries, "file_id").withColumn("lines", all_lines).withColumns(
         {
             "headers": F.transform(split_fields(header_line), lambda name: F.lower(_unquoted(name))),
             "lines": F.slice("lines", 2, F.size("lines")),
@@ -60,13 +57,6 @@ def split_lines(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _on_all_cores(deliveries: DataFrame) -> DataFrame:
-    """Deal the files out if they fill too few row groups to keep every core parsing. More are not shuffled."""
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(deliveries) < cores * ROW_GROUP_BYTES
-    return deliveries.repartition(cores, "file_id") if is_small else deliveries
-
-
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registry_mart.session import local_frame, shuffle_partitions
+from registry_mart.session import estimated_bytes, local_frame, overridden
 from registry_mart.sources import filesystem
 
+BYTES_PER_BUCKET = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -55,15 +57,13 @@ class VersionedTable:
 class BucketedTable(VersionedTable):
     """A :class:`VersionedTable` that can be joined on ``key`` without being shuffled.
 
-    It has as many buckets as the session had shuffle partitions when it was first written. Rows to
-    write should be partitioned likewise, or every task writes a file for every bucket.
+    The size of the first write fixes the number of buckets, up to the session's shuffle partitions. The
+    rows to write should come out of a shuffle on ``key``, or every task writes a file for every bucket.
     """
 
     key: str
 
     def buckets(self) -> int:
-        if not filesystem.exists(self.spark, f"{self.path}/buckets"):
-            filesystem.write_marker(self.spark, self.path, "buckets", str(shuffle_partitions(self.spark)))
         return int(filesystem.read_marker(self.spark, self.path, "buckets"))
 
     def _scan(self, folder: str) -> DataFrame:
@@ -74,8 +74,13 @@ class BucketedTable(VersionedTable):
             return self.spark.table(name)
 
     def _store(self, rows: DataFrame, folder: str) -> None:
-        with self._catalog_entry() as name:
-            writer = rows.write.bucketBy(self.buckets(), self.key)
+        if not filesystem.exists(self.spark, f"{self.path}/buckets"):
+            needed = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_BUCKET)
+            allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            filesystem.write_marker(self.spark, self.path, "buckets", str(min(needed, allowed)))
+        buckets = self.buckets()
+        with self._catalog_entry() as name, overridden(self.spark, {"spark.sql.shuffle.partitions": buckets}):
+            writer = rows.write.bucketBy(buckets, self.key)
             writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(self.spark, folder))
 
     @contextmanager

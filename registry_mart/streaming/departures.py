@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between, utc_date
+from registry_mart.operators.partitioning import on_all_cores
 from registry_mart.operators.relational import empty_as_null
 from registry_mart.plans.cleaning import dated_purchases
 from registry_mart.schemas import REGISTRATION_REQUIRED, column_names
-from registry_mart.session import run_together, shuffle_partitions
+from registry_mart.session import run_together
 from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, spans
 
 PURCHASE_SCHEMA = """
@@ -72,8 +73,7 @@ class EarlyDepartureStream:
         )
         near = F.col("period").between(F.lit(first) - 1, F.lit(last) + 1)
         old_purchases, old_changes = (side.earlier(batch_id).where(near) for side in (self._purchases, self._changes))
-        # Few rows can make many pairs, so the number of tasks is not left to depend on their size.
-        purchases = purchases.repartition(shuffle_partitions(self.spark), "vehicle_id", "period")
+        purchases = on_all_cores(purchases, "record_id")
         found = self._pairs(purchases, changes.unionByName(old_changes)).union(self._pairs(old_purchases, changes))
         self._departures.write(batch_id, found)
 

@@ -60,14 +60,17 @@ def tables(tmp_path) -> str:
     )
 
 
-def test_build_check_load_and_reconcile_as_separate_commands(spark, tmp_path, csv_options, capsys):
+def test_build_check_load_and_reconcile_as_separate_commands(spark, tmp_path, csv_options):
     warehouse = f"--table cli_loaded --table-location {tmp_path}/warehouse"
     assert run(f"build-county {csv_options} --output {tmp_path}/wide") == 0
     assert run(f"check --dataset {tmp_path}/wide") == 0
     assert run(f"load --dataset {tmp_path}/wide {warehouse}") == 0
     assert rows(spark.table("cli_loaded"), "state", "ratio", "fuel") == [("01", None, None), ("AA", 75.0, "Electric")]
     assert run(f"reconcile --dataset {tmp_path}/wide {warehouse}") == 0
-    assert capsys.readouterr().out.count("true") == 2
+
+    run(f"load --dataset {tmp_path}/wide {warehouse}")
+    with pytest.raises(SystemExit, match="in 2 states"):
+        run(f"reconcile --dataset {tmp_path}/wide {warehouse}")
 
 
 def test_a_failed_check_ends_with_an_error(spark, tmp_path, caplog):

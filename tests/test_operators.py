@@ -85,13 +85,14 @@ def test_a_lookup_is_broadcast_only_if_measured_to_fit(spark, count, text, join)
     assert joined.count() == count
 
 
-@pytest.mark.parametrize("bucket_width", [1, 7, 10_000])
-def test_quantiles_are_exact_for_any_bucket_width(spark, bucket_width):
+@pytest.mark.parametrize("bucket_width, hot_key_rows", [(1, "1000"), (7, "1000"), (10_000, "1000"), (10_000, "10")])
+def test_quantiles_are_exact_for_any_bucket_width(spark, bucket_width, hot_key_rows):
     random = Random(0)
     groups = {"hot": [5] * 300 + [-40, 90], "single": [3], None: [random.randint(-99, 99) for _ in range(70)]}
     quantiles = {"p10": Fraction(1, 10), "p50": Fraction(1, 2), "top": Fraction(1)}
     data = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    found = exact_quantiles(local_frame(spark, data, "key string, v int"), ["key"], "v", quantiles, bucket_width)
+    with overridden(spark, {limits.HOT_KEY_ROWS.setting: hot_key_rows}):
+        found = exact_quantiles(local_frame(spark, data, "key string, v int"), ["key"], "v", quantiles, bucket_width)
     assert bag(found) == Counter(
         (key, len(values), *(sorted(values)[math.ceil(q * len(values)) - 1] for q in quantiles.values()))
         for key, values in groups.items()
