@@ -54,12 +54,11 @@ class Examples:
 
         ``estimate`` is given the model's row for each context as a struct, which is null if unseen.
         """
-        lookup = as_lookup(model.select("context", F.struct(*model.drop("context").columns)))
+        lookup = as_lookup(model.select("context", F.struct(*model.drop("context").columns).alias("learned")))
         cases, learned = self._cases, {}
         for number, context in enumerate(self._contexts):
-            name = f"learned_{number}"
-            cases = cases.join(lookup.toDF(f"{name}_key", name), _key(context) == F.col(f"{name}_key"), "left")
-            learned[context] = F.col(name)
+            cases = _with_learned(cases, lookup, context).withColumnRenamed("learned", f"learned_{number}")
+            learned[context] = F.col(f"learned_{number}")
         estimates = as_lookup(cases.groupBy("case").agg(F.max(estimate(learned)).alias(out)))
         records = distinct_rows(self._records, ["case", "record_id", "data_split", *keep])
         return records.join(estimates, "case").drop("case")
@@ -92,6 +91,13 @@ def _described(registrations: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _with_learned(cases: DataFrame, lookup: DataFrame, context: Context) -> DataFrame:
+    is_own = F.col("context") == _key(context)
+    if not context:
+        return cases.withColumn("learned", lookup.where(is_own).agg(F.first("learned")).scalar())
+    return cases.join(lookup, is_own, "left").drop("context")
+
+
 def _key(context: Context) -> Column:
     """The hash of a row's values for ``context``. The names keep a null from shifting other values."""
     parts = ["'context'", *(f"'{name}', {name}" for name in context)]

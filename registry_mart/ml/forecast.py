@@ -7,7 +7,7 @@ the national series by Poisson regression. A state's forecast is its recent shar
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_mart.analytics.trends import monthly_purchases
@@ -20,6 +20,10 @@ SHARE_HALF_LIFE_MONTHS = 12
 GROWTH_PRIOR = 0.5
 SEASON_PRIOR = 0.3
 
+# A month with over this many times the rows of those around it, plus a margin for chance, is a burst.
+BURST_FACTOR = 4
+BURST_MARGIN = 50
+
 
 def forecast_purchases(
     registrations: DataFrame, first_month: date, training_months: int, horizon: int = 6
@@ -29,17 +33,16 @@ def forecast_purchases(
     Beside each forecast stand the ``actual`` purchases and, as a ``baseline``, the training mean.
     """
     month_no = F.months_between("month_start", F.lit(first_month)).cast("int")
-    monthly = monthly_purchases(registrations).withColumn("month_no", month_no)
-    monthly = checkpoint(monthly)
-    training = monthly.where(F.col("month_no").between(0, training_months - 1))
+    monthly = checkpoint(monthly_purchases(registrations).withColumn("month_no", month_no))
+    training = _with_demand(monthly.where(F.col("month_no").between(0, training_months - 1)), training_months - 1)
 
     national = np.zeros(training_months)
-    for number, purchases in training.groupBy("month_no").sum("registrations").collect():
+    for number, purchases in training.groupBy("month_no").sum("demand").collect():
         national[number] = purchases
     weights = 0.5 ** (np.arange(training_months)[::-1] / SHARE_HALF_LIFE_MONTHS)
     per_weighted_purchase = seasonal_trend(national, horizon) / (weights @ national or 1.0)
 
-    weighted = F.col("registrations") * F.get(F.lit(weights.tolist()), "month_no")
+    weighted = F.col("demand") * F.get(F.lit(weights.tolist()), "month_no")
     states = training.groupBy("state").agg(
         (F.sum("registrations") / training_months).alias("baseline"), F.sum(weighted).alias("recent")
     )
@@ -57,6 +60,19 @@ def forecast_purchases(
     )
 
 
+def _with_demand(training: DataFrame, last_month_no: int) -> DataFrame:
+    """Add the ``demand`` to learn from. A burst, such as a feed sent many times, counts as the months around it.
+
+    A state that begins in the last month has nothing to be compared with, and is taken as it is.
+    """
+    state = Window.partitionBy("state")
+    sides = (state.orderBy("month_no").rangeBetween(*months) for months in ((-2, -1), (1, 2)))
+    around = F.zeroifnull(F.greatest(*(F.max("registrations").over(side) for side in sides)))
+    is_burst = F.col("registrations") > BURST_FACTOR * around + BURST_MARGIN
+    has_history = F.min("month_no").over(state) < last_month_no
+    return training.withColumn("demand", F.when(is_burst & has_history, around).otherwise(F.col("registrations")))
+
+
 def seasonal_trend(counts: np.ndarray, horizon: int) -> np.ndarray:
     """Fit ``log mean = level + growth * years + season`` to monthly counts and continue it."""
     if not counts.any():

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +51,18 @@ class JdbcTable:
         return spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
 
     def write(self, rows: DataFrame, mode: str) -> None:
+        """Each task commits on its own, so one that is retried can add its rows twice. That fails the load."""
+        expected = rows.count() + (self._count(rows.sparkSession) if mode == "append" else 0)
         # Truncating keeps the table's definition and grants, which dropping it would lose.
         options = {"truncate": "true", "batchsize": "10000", "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, self.name, mode, {**options, **self.properties})
+        stored = self._count(rows.sparkSession)
+        if stored != expected:
+            raise RuntimeError(f"{self.name} has {stored} rows after the load, but should have {expected}")
+
+    def _count(self, spark: SparkSession) -> int:
+        counting = replace(self, name=f"(SELECT COUNT(*) AS n FROM {self.name}) counted")
+        return int(counting.read(spark).first()[0])
 
 
 Warehouse = CatalogTable | JdbcTable

@@ -23,6 +23,7 @@ from registry_mart.sources.datasets import write_table
 from registry_mart.sources.tables import read_registrations, read_table
 from tests.support.brute_force import usable_rows
 from tests.support.results import assert_same_table, rows, run_sql
+from tests.support.runs import physical_plan
 from tests.support.tables import at, frame, registration, stored_rows
 
 
@@ -71,10 +72,14 @@ def test_a_stored_model_scores_new_records_and_ignores_copies(spark, tmp_path):
     new = frame(spark, [registration(make="UNSEEN", electric_range="240", electric_vehicle_type=None)])
     predicted = vehicle_type.predict(vehicle_type.examples(new), write_table(learned, str(tmp_path)))
     assert rows(predicted, "data_split", "predicted_type") == [("unlabelled", BATTERY)]
+    assert "NestedLoop" not in physical_plan(predicted)
 
 
-def test_the_forecast_beats_the_training_mean(spark, training_dir):
-    found = queries.adoption_forecast(spark, training_dir).toPandas()
+@pytest.mark.parametrize("copies", [0, 10_000])
+def test_the_forecast_beats_the_training_mean_even_after_a_flood_of_copies(spark, training_dir, copies):
+    flood = frame(spark, [registration(registered_at=at("2019-10-15"))] * copies)
+    registrations = read_registrations(spark, training_dir).unionByName(flood)
+    found = forecast_purchases(registrations, date(2018, 1, 1), training_months=30).toPandas()
     assert (found.forecast - found.actual).abs().sum() < 0.8 * (found.baseline - found.actual).abs().sum()
 
 

@@ -1,5 +1,7 @@
 """Values survive every format, and stored data is replaced exactly as far as it should be."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -168,15 +170,35 @@ def test_a_load_matches_columns_by_name(spark):
     assert rows(target.read(spark), "state") == [("BB",)]
 
 
-def test_a_database_table_is_truncated_and_written_over_few_connections(spark, monkeypatch):
-    writes = []
-    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, **__: local_frame(spark, [], "FUEL string, STATE string"))
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *call: writes.append((rows(writer._df), *call)))
-    # The address and the password are made up, and no database is contacted.
-    target = JdbcTable("jdbc:example://warehouse.invalid/db", "vehicles", {"password": "made-up"}, connections=4)
-    warehouse_load(warehouse_rows(spark, "01"), target, "overwrite")
+@pytest.fixture
+def database(spark, monkeypatch):
+    """Stands in for a database whose table has one row. The address and the password are made up."""
+    table = JdbcTable("jdbc:example://warehouse.invalid/db", "vehicles", {"password": "made-up"}, connections=4)
+    fake = SimpleNamespace(table=table, rows=[("Hybrid", "AA")], options={}, commits_per_task=1)
+
+    def read(reader, url, name, properties):
+        if "COUNT(*)" in name:
+            return local_frame(spark, [(len(fake.rows),)], "N bigint")
+        return local_frame(spark, fake.rows, "FUEL string, STATE string")
+
+    def write(writer, url, name, mode, properties):
+        fake.rows = (fake.rows if mode == "append" else []) + rows(writer._df) * fake.commits_per_task
+        fake.options = properties
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    return fake
+
+
+@pytest.mark.parametrize("mode, kept", [("append", [("Hybrid", "AA")]), ("overwrite", [])])
+def test_a_database_table_is_never_dropped_and_gets_few_connections(spark, database, mode, kept):
+    warehouse_load(warehouse_rows(spark, "01"), database.table, mode)
+    assert database.rows == [*kept, ("Electric", "01")]
+    assert database.options.items() >= {"truncate": "true", "numPartitions": "4", "password": "made-up"}.items()
+    assert "made-up" not in repr(database.table)
+
 
-    [(written, url, name, mode, options)] = writes
-    assert (written, url, name, mode) == ([("Electric", "01")], target.url, "vehicles", "overwrite")
-    assert options.items() >= {"truncate": "true", "numPartitions": "4", "password": "made-up"}.items()
-    assert "made-up" not in repr(target)
+def test_rows_that_a_retried_task_commits_twice_fail_the_load(spark, database):
+    database.commits_per_task = 2
+    with pytest.raises(RuntimeError, match="has 2 rows after the load, but should have 1"):
+        warehouse_load(warehouse_rows(spark, "01"), database.table, "overwrite")
