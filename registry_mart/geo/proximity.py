@@ -7,13 +7,12 @@ registration meets only the few places around it.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_mart.functions.coordinates import LATITUDE, LONGITUDE, chord_of, km_of, squared_distance, unit_vector
 from registry_mart.functions.text import matches_fully
 from registry_mart.geo.points import CELL, located
-from registry_mart.operators.groups import with_group_totals
 from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.quantiles import exact_quantiles
 from registry_mart.operators.relational import require_not_null
@@ -110,7 +109,7 @@ def _candidate_map(sites: DataFrame) -> DataFrame:
         extents = size, size
         middle = unit_vector((F.col("cell_x") + 0.5) * size - 180, (F.col("cell_y") + 0.5) * size - 90)
         cells = cells.select(*sites.columns, *CELL, squared_distance(_axes("site"), middle).alias("gap"))
-        cells = with_group_totals(cells, CELL, F.min(F.struct("gap", *sites.columns)).alias("best"))
+        cells = cells.withColumn("best", F.min(F.struct("gap", *sites.columns)).over(Window.partitionBy(*CELL)))
         apart = F.sqrt(squared_distance(_axes("site"), _axes("best.site")))
         diagonal = math.radians(size) * math.sqrt(2)
         cells = cells.where(F.col("gap") - F.col("best.gap") <= diagonal * apart + 1e-12)

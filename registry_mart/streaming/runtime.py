@@ -22,6 +22,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The stores of one executor share a memory budget, however many partitions it inherits from lost ones.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     # Counting the rows in the state would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
