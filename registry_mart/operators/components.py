@@ -31,11 +31,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = label_blocks(edges)
     for leaders in reversed(contractions):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), ["block", "leader"], "left")
-        labels = labels.select("block", "node", F.coalesce("component", "leader").alias("component"))
+        labels = _expand(labels, leaders)
     return labels
 
 
+def star_components(edges: DataFrame) -> DataFrame:
+    """Label a graph in which most nodes are next to the smallest node of their component.
+
+    One contraction settles those. Only the edges left after it go through :func:`connected_components`.
+    """
+    edges = checkpoint(edges)
+    leaders = checkpoint(_leaders(edges, seed=None))
+    return _expand(connected_components(_contract(edges, leaders)), leaders)
+
+
 def label_blocks(edges: DataFrame) -> DataFrame:
     """Label the components of blocks that are known to fit in a task."""
 
@@ -53,8 +62,10 @@ def _largest_block(edges: DataFrame) -> int:
     return edges.groupBy("block").count().agg(F.max("count")).first()[0] or 0
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("src", "dst")]
+def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
+    """The first of each node and its neighbours: by a hash with this seed, or without one by value."""
+    ranks = {end: F.col(end) if seed is None else F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()]
     offers = edges.select("block", F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("to"))
     return offers.groupBy("block", "node").agg(F.min("to")["node"].alias("leader"))
 
@@ -66,3 +77,8 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     apart = edges.where(F.col("src") != F.col("dst"))
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return apart.select("block", *ends).distinct()
+
+
+def _expand(labels: DataFrame, leaders: DataFrame) -> DataFrame:
+    labels = leaders.join(labels.withColumnRenamed("node", "leader"), ["block", "leader"], "left")
+    return labels.select("block", "node", F.coalesce("component", "leader").alias("component"))

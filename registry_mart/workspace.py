@@ -41,3 +41,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller, and later steps read only the columns they need."""
+    folder = f"{scratch_folder(df.sparkSession, 'table')}/rows"
+    numbered = df.toDF(*(f"c{place}" for place in range(len(df.columns))))
+    numbered.write.parquet(folder)
+    return df.sparkSession.read.schema(numbered.schema).parquet(folder).toDF(*df.columns)
