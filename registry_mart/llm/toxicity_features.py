@@ -1,6 +1,7 @@
 """The dense features from which toxicity is judged. They depend on the text alone."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ SECOND_PERSON = (
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
 WORD_BYTES = byte_class(rb"[0-9a-z@$*\x80-\xff]")
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 5, 6)
 NEAR_WORDS = 5
 PASSAGE_WORDS = 100
 
@@ -55,7 +56,7 @@ class Reading:
     counts: np.ndarray
     tokens: np.ndarray
     words: pa.Array
-    stems: pa.Array
+    stems: list[pa.Array]
     obfuscated: pa.Array
 
     @classmethod
@@ -67,7 +68,7 @@ class Reading:
         obfuscated = pc.match_substring_regex(words, "[a-z][0-9@$*]+[a-z]")
         for lookalike, letter in LOOKALIKES.items():
             words = pc.replace_substring(words, lookalike, letter)
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "", "-")
+        stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "", "-") for n in STEM_LETTERS]
         return cls(split.counts, encoded.indices.to_numpy(), words, stems, obfuscated)
 
     def places(self, flags: pa.Array) -> np.ndarray:
@@ -78,8 +79,8 @@ class Reading:
 def terms_used(texts: pa.Array) -> pa.Array:
     """For each text, its distinct words and stems as ``(term, uses)``."""
     reading = Reading.of(texts)
-    terms = pa.concat_arrays([reading.words, reading.stems]).dictionary_encode()
-    numbers = terms.indices.to_numpy().reshape(2, -1)[:, reading.tokens]
+    terms = pa.concat_arrays([reading.words, *reading.stems]).dictionary_encode()
+    numbers = terms.indices.to_numpy().reshape(1 + len(STEM_LETTERS), -1)[:, reading.tokens]
     pairs, uses = np.unique((owners_of(reading.counts) << 32) + numbers, return_counts=True)
     return lists_by_row(pairs >> 32, len(texts), term=terms.dictionary.take(pairs & 0xFFFFFFFF), uses=uses)
 
@@ -89,8 +90,8 @@ def dense_features(texts: pa.Array, lexicons: list[list[str]]) -> np.ndarray:
     reading, raw = Reading.of(texts), Words.split(texts)
     rows, n_words = owners_of(reading.counts), np.maximum(reading.counts, 1)
 
-    def among(terms: pa.Array, listed: list[str]) -> np.ndarray:
-        return reading.places(pc.is_in(terms, pa.array(listed, pa.string())))
+    def among(listed: list[str], *forms: pa.Array) -> np.ndarray:
+        return reading.places(reduce(pc.or_, (pc.is_in(form, pa.array(listed, pa.string())) for form in forms)))
 
     def count(places: np.ndarray) -> np.ndarray:
         return np.bincount(rows[places], minlength=len(texts))
@@ -100,7 +101,7 @@ def dense_features(texts: pa.Array, lexicons: list[list[str]]) -> np.ndarray:
         here, there = ((rows[positions] << 32) + positions for positions in (places, others))
         return np.searchsorted(there, here + after, "right") - np.searchsorted(there, here - before)
 
-    insults, addresses = among(reading.words, INSULTS), among(reading.words, SECOND_PERSON)
+    insults, addresses = among(INSULTS, reading.words), among(SECOND_PERSON, reading.words)
     features = {
         "insult_density": count(insults) / n_words,
         "second_person_density": count(addresses) / n_words,
@@ -112,7 +113,7 @@ def dense_features(texts: pa.Array, lexicons: list[list[str]]) -> np.ndarray:
 
     tables = []
     for lexicon in lexicons:
-        words, stems = among(reading.words, lexicon), among(reading.stems, lexicon)
+        words, stems = among(lexicon, reading.words), among(lexicon, *reading.stems)
         hits = np.unique(np.concatenate([insults, words, stems]))
         peaks = np.zeros(len(texts), np.int64)
         np.maximum.at(peaks, rows[hits], within(hits, hits, 0, PASSAGE_WORDS - 1))
