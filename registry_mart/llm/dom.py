@@ -18,8 +18,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre li dt dd caption figcaption summary address".split())
 BLOCKS = PARAGRAPHS | frozenset(
-    "article aside blockquote center details dialog div dl fieldset figure footer form header hgroup main menu nav "
-    "ol section table tbody td tfoot th thead tr ul".split()
+    "article aside blockquote br center details dialog div dl fieldset figure footer form header hgroup hr main menu "
+    "nav ol section table tbody td tfoot th thead tr ul".split()
 )
 UNREAD = frozenset("audio button canvas datalist iframe object select svg title video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -66,7 +66,9 @@ class TreeBuilder:
     def start(self, tag: str, source: str) -> None:
         attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(source)}
         if tag in VOID or (tag in UNREAD and source.endswith("/")):
-            self.add_text(" " if tag in ("br", "hr") else "")
+            if tag in BLOCKS:
+                self.end_stretch()
+                self.nodes.append(Node(self.path[-1], tag, {}))
         elif tag == "a":
             self.in_link = "href" in attributes
             self.links += self.in_link
@@ -83,7 +85,7 @@ class TreeBuilder:
             self.in_link = False
         elif depth := self._depth(HEADINGS if tag in HEADINGS else (tag,)):
             self._leave(depth)
-        elif tag in BLOCKS or tag == "br":
+        elif tag in BLOCKS:
             self.add_text(" ")
 
     def end_stretch(self) -> None:

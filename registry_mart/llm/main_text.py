@@ -26,6 +26,11 @@ SURROUNDING_NAMES = frozenset(
 DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# An unmarked list is a menu if it has this many links and they make up this share of its text.
+LISTS = ("ul", "ol")
+MENU_LINKS = 3
+MENU_SHARE = 0.9
+
 # What a further subtree needs, next to the densest one, to be taken for more of the article.
 LEAST_DENSITY_RATIO = 0.5
 LEAST_SUM_RATIO = 0.25
@@ -56,11 +61,11 @@ class Page:
 
         own_chars = [len(" ".join(node.text.split())) for node in nodes]
         self.chars = self._totals(own_chars)
-        self.surrounding = self._surrounding()
-        link_chars = self._totals([n if out else node.link_chars for node, n, out in zip(nodes, own_chars, self.surrounding)])
-        self.prose = [chars - linked for chars, linked in zip(self.chars, link_chars)]
-        tags = self._totals([bool(node.tag) + node.links for node in nodes])
         links = self._totals([node.links for node in nodes])
+        tags = self._totals([bool(node.tag) + node.links for node in nodes])
+        self.surrounding = outside = self._surrounding(links)
+        link_chars = self._totals([n if out else node.link_chars for node, n, out in zip(nodes, own_chars, outside)])
+        self.prose = [chars - linked for chars, linked in zip(self.chars, link_chars)]
 
         link_share = link_chars[0] / max(self.chars[0], 1)
         self.density = [composite_density(*counts, link_share) for counts in zip(self.chars, link_chars, tags, links)]
@@ -134,8 +139,9 @@ class Page:
 
         return [place for place in self.children[outer] if belongs(place) and 2 * self.prose[place] > self.chars[place]]
 
-    def _surrounding(self) -> list[bool]:
-        """Which nodes are hidden or marked as not the article. A wrapper of the article is spared its mark."""
+    def _surrounding(self, links: list[int]) -> list[bool]:
+        """Which nodes are hidden, menus, or marked as not the article. A wrapper of the article is spared its mark."""
+        linked = self._totals([node.link_chars for node in self.nodes])
         marks = [_marks(node) for node in self.nodes]
         cores = self._totals([node.tag in ("h1", "main", "article") and not own for node, own in zip(self.nodes, marks)])
         outside, in_article = [False], [False]
@@ -143,7 +149,8 @@ class Page:
             in_article.append(in_article[node.parent] or node.tag == "article")
             own = marks[place] - {"header"} if in_article[node.parent] else marks[place]
             wrapper = cores[place] == cores[0] > 0 and 2 * self.chars[place] > self.chars[0]
-            outside.append(outside[node.parent] or node.hidden or bool(own and not wrapper))
+            menu = node.tag in LISTS and links[place] >= MENU_LINKS and linked[place] >= MENU_SHARE * self.chars[place]
+            outside.append(outside[node.parent] or node.hidden or bool((own or menu) and not wrapper))
         return outside
 
     def _follows_block(self, place: int) -> bool:
