@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Scores and logits are cut off here, which is cheaper than subtracting each row's maximum.
-LARGEST_EXPONENT = 40.0
+# With scores and output weights kept within these, no exponential overflows, and no softmax needs its maximum.
+LARGEST_SCORE = 30.0
+LARGEST_LOGIT = 96.0
 
 
 @dataclass(frozen=True)
@@ -22,16 +23,16 @@ class Shape:
     width: int = 16
     hidden: int = 32
 
-    def layout(self) -> dict[str, tuple[int, int]]:
+    def layout(self) -> dict[str, tuple[int, ...]]:
         return {
             "embedding": (self.inputs, self.width),
             "query": (self.width, self.width),
             "key": (self.width, self.width),
-            "distance_bias": (self.window, 1),
-            "value": (self.hidden, self.width),
-            "current": (self.hidden, self.width),
-            "output": (self.classes, self.hidden),
-            "output_bias": (self.classes, 1),
+            "distance_bias": (self.window,),
+            "value": (self.width, self.hidden),
+            "current": (self.width, self.hidden),
+            "output": (self.hidden, self.classes),
+            "output_bias": (self.classes,),
         }
 
     def split(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -45,96 +46,124 @@ class Shape:
         vector = np.random.default_rng(0).standard_normal(sum(map(math.prod, self.layout().values())), np.float32)
         vector /= math.sqrt(self.width)
         weights = self.split(vector)
-        weights["distance_bias"][:, 0] = -np.log(1 + np.abs(np.arange(self.window) - 1))
+        weights["distance_bias"][:] = -np.log(1 + np.abs(np.arange(self.window) - 1))
         weights["output"][:] = 0
-        weights["output_bias"][:, 0] = np.log(class_shares)
+        weights["output_bias"][:] = np.log2(class_shares)
         return vector
 
 
-class Forward:
-    """The network applied to a batch of windows. Per-class and hidden values have one column per position."""
-
-    def __init__(self, shape: Shape, vector: np.ndarray, inputs: np.ndarray) -> None:
-        self.shape, self.inputs = shape, inputs.ravel()
-        self.weights = weights = shape.split(vector)
-        self.by_window = (*inputs.shape, -1)
-        self.distances = np.subtract.outer(np.arange(shape.window), np.arange(shape.window))
-
-        self.embedded = weights["embedding"].take(self.inputs, axis=0)
-        self.windows = self.embedded.reshape(self.by_window)
-        # With one head, applying both projections to the queries gives the same scores for half the work.
-        self.queries = (self.embedded @ (weights["query"] @ weights["key"].T)).reshape(self.by_window)
-        self.attention = _exp(self.queries @ self.windows.transpose(0, 2, 1).copy())
-        self.attention *= np.tril(np.exp(weights["distance_bias"][self.distances, 0]))
-        self.spread = 1 / (self.attention.reshape(-1, shape.window) @ np.ones(shape.window, vector.dtype))
-        self.gathered = (self.attention @ self.windows).reshape(self.embedded.shape)
-
-        self.hidden = weights["value"] @ self.gathered.T
-        self.hidden *= self.spread
-        self.hidden += weights["current"] @ self.embedded.T
-        np.tanh(self.hidden, out=self.hidden)
-        self.odds = _exp(weights["output"] @ self.hidden)
-        self.priors = np.exp(weights["output_bias"])
-        self.totals = self.priors[:, 0] @ self.odds
-
-    def log_chances(self, classes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each position's class."""
-        flat = classes.ravel()
-        return np.log(self.odds.take(self._cells(flat)) * self.priors.take(flat) / self.totals).reshape(classes.shape)
-
-    def gradient(self, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log-likelihood of the ``counted`` positions, laid out like the weights."""
-        weights, flat, slopes = self.weights, classes.ravel(), {}
-        share = (counted.ravel() / counted.sum()).astype(self.odds.dtype)
-        d_logits = self.odds * (share / self.totals)
-        d_logits.ravel()[self._cells(flat)] -= share / self.priors.take(flat)
-        slopes["output"] = d_logits @ self.hidden.T * self.priors
-        slopes["output_bias"] = d_logits @ np.ones_like(share) * self.priors[:, 0]
-
-        d_hidden = (weights["output"] * self.priors).T @ d_logits
-        d_hidden *= 1 - self.hidden**2
-        slopes["current"] = d_hidden @ self.embedded
-        d_embedded = d_hidden.T @ weights["current"]
-        d_hidden *= self.spread
-        slopes["value"] = d_hidden @ self.gathered
-        d_gathered = d_hidden.T @ weights["value"]
-
-        mean_effect = np.einsum("ij,ij->i", d_gathered, self.gathered) * self.spread
-        d_gathered = d_gathered.reshape(self.by_window)
-        d_scores = d_gathered @ self.windows.transpose(0, 2, 1).copy()
-        d_scores -= mean_effect.reshape(self.by_window)
+class Network:
+    """The network with the weights in ``vector``, which may change between calls.
+
+    Arrays are laid out by window, position and feature. Each product is thus a stack of small matrices,
+    which BLAS multiplies in cache without packing them. Logits are in bits.
+    """
+
+    def __init__(self, shape: Shape, vector: np.ndarray) -> None:
+        self.shape, self.weights = shape, shape.split(vector)
+        self.slope_vector = np.zeros_like(vector)
+        self.slopes = shape.split(self.slope_vector)
+        self.distances = np.abs(np.subtract.outer(np.arange(shape.window), np.arange(shape.window)))
+        self.causal_mask = np.tri(shape.window, dtype=vector.dtype)
+        self.embedding_cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, -1)
+
+    def log2_chances(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The log probability of the ``classes`` that follow the last positions of each window of ``inputs``."""
+        self._forward(inputs, first=inputs.shape[1] - classes.shape[1])
+        logits = np.log2(self.odds.take(self._cells(classes))) + self.weights["output_bias"][classes]
+        return logits - np.log2(self.totals)
+
+    def gradient(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """The gradient of the mean bits per ``counted`` position, laid out like the weights."""
+        self._forward(inputs, first=0)
+        weights, slopes = self.weights, self.slopes
+
+        # The logits' gradient is ``scale * errors * priors``. Both factors are cheaper to apply to its neighbours.
+        errors, scale = self.odds, (counted / (self.totals * int(counted.sum())))[..., None]
+        errors.ravel()[self._cells(classes)] -= self.totals / self.priors[classes]
+        scaled = self.hidden * scale
+        slopes["output"][:] = _summed_products(scaled, errors) * self.priors
+        slopes["output_bias"][:] = scale.ravel() @ errors.reshape(scale.size, -1) * self.priors
+
+        d_hidden = errors @ (self.output * self.priors).T.copy()
+        scaled *= self.hidden
+        d_hidden *= np.subtract(scale, scaled, out=scaled)
+        slopes["current"][:] = _summed_products(self.embedded, d_hidden)
+        slopes["value"][:] = _summed_products(self.gathered, d_hidden)
+
+        d_gathered = d_hidden @ weights["value"].T.copy()
+        d_gathered *= self.spread
+        d_scores = d_gathered @ self.keys
+        d_scores -= np.einsum("wpf,wpf->wp", d_gathered, self.gathered)[..., None]
         d_scores *= self.attention
-        slopes["distance_bias"] = np.bincount(np.abs(self.distances).ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ self.windows).reshape(self.embedded.shape)
-        d_product = self.embedded.T @ d_queries
-        slopes["query"], slopes["key"] = d_product @ weights["key"], d_product.T @ weights["query"]
-
-        d_embedded += d_queries @ (weights["key"] @ weights["query"].T)
-        d_embedded += (self.attention.transpose(0, 2, 1) @ d_gathered).reshape(d_embedded.shape)
-        d_embedded += (d_scores.transpose(0, 2, 1) @ self.queries).reshape(d_embedded.shape)
-        slopes["embedding"] = np.column_stack([np.bincount(self.inputs, d, self.shape.inputs) for d in d_embedded.T])
-        return np.concatenate([slopes[name].ravel() for name in weights], dtype=self.odds.dtype)
+        slopes["distance_bias"][:] = np.bincount(self.distances.ravel(), d_scores.sum(axis=0).ravel())
+        d_queries = d_scores @ self.embedded
+        d_product = _summed_products(self.embedded, d_queries) / self.shape.width
+        slopes["query"][:], slopes["key"][:] = d_product @ weights["key"], d_product.T @ weights["query"]
+
+        d_embedded = d_hidden @ weights["current"].T.copy()
+        d_embedded += d_queries @ self.product.T.copy()
+        d_embedded += self.attention.mT @ d_gathered
+        d_embedded += d_scores.mT @ self.queries
+        slopes["embedding"][:] = 0
+        np.add.at(slopes["embedding"].ravel(), self.embedding_cells.take(inputs, axis=0).ravel(), d_embedded.ravel())
+        return self.slope_vector
+
+    def _forward(self, inputs: np.ndarray, first: int) -> None:
+        """The positions before ``first`` are only attended to."""
+        weights, largest = self.weights, LARGEST_LOGIT / self.shape.hidden
+        self.embedded = weights["embedding"].take(inputs, axis=0)
+        # With one head, applying both projections to the queries gives the same scores for half the work.
+        # Dividing by the width, not its root, keeps the scores from saturating before the values have been learned.
+        self.product = weights["query"] @ weights["key"].T / self.shape.width
+        self.queries = self.embedded[:, first:] @ self.product
+        self.keys = self.embedded.mT.copy()
+        scores = self.queries @ self.keys
+        self.attention = np.exp(scores.clip(-LARGEST_SCORE, LARGEST_SCORE, out=scores), out=scores)
+        self.attention *= np.exp(weights["distance_bias"])[self.distances[first:]] * self.causal_mask[first:]
+        self.spread = 1 / _weighted_sums(self.attention, self.causal_mask[-1])[..., None]
+        self.gathered = self.attention @ self.embedded
+        self.gathered *= self.spread
+
+        hidden = self.gathered @ weights["value"]
+        hidden += self.embedded[:, first:] @ weights["current"]
+        self.hidden = np.tanh(hidden, out=hidden)
+        self.output, self.priors = weights["output"].clip(-largest, largest), np.exp2(weights["output_bias"])
+        logits = self.hidden @ self.output
+        self.odds = np.exp2(logits, out=logits)
+        self.totals = _weighted_sums(self.odds, self.priors)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
-        return classes * len(classes) + np.arange(len(classes))
+        return classes + np.arange(0, self.odds.size, self.shape.classes).reshape(classes.shape)
 
 
 class Adam:
-    """The optimizer of Kingma and Ba (2015), which changes ``weights`` in place."""
+    """The optimizer of Kingma and Ba (2015), with decays of 0.9 and 0.99. It changes ``weights`` in place."""
 
     def __init__(self, weights: np.ndarray) -> None:
         self.weights, self.steps = weights, 0
-        self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
+        self.sums, self.squares = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self.steps += 1
         # The small constant keeps the averages of unused weights from decaying into slow subnormal numbers.
-        gradient = gradient + 1e-12
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.01 * (gradient**2 - self.square)
-        corrected = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        self.weights -= corrected * self.mean / (np.sqrt(self.square) + 1e-6)
-
-
-def _exp(values: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(values, -LARGEST_EXPONENT, LARGEST_EXPONENT, out=values), out=values)
+        work = gradient + 1e-12
+        self.sums *= 0.9
+        self.sums += work
+        self.squares *= 0.99
+        self.squares += np.square(work, out=work)
+        np.sqrt(self.squares, out=work)
+        work += 1e-5
+        np.divide(self.sums, work, out=work)
+        work *= rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        self.weights -= work
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum over all positions of the outer product of their features."""
+    tiles = len(left) // math.gcd(len(left), 8)
+    return (left.reshape(tiles, -1, left.shape[-1]).mT @ right.reshape(tiles, -1, right.shape[-1])).sum(axis=0)
+
+
+def _weighted_sums(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (values.reshape(-1, len(weights)) @ weights).reshape(values.shape[:-1])

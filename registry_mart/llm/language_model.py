@@ -16,17 +16,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_mart.llm.attention import Adam, Forward, Shape
-from registry_mart.llm.frames import over_texts, readable, share
-from registry_mart.llm.subwords import Subwords
-from registry_mart.llm.unigram import CHUNK_BYTES, END
+from registry_mart.llm.attention import Adam, Network, Shape
+from registry_mart.llm.frames import over_texts, share
+from registry_mart.llm.subwords import Subwords, unpack
+from registry_mart.llm.unigram import CHUNK_BYTES
 from registry_mart.llm.words import chunks, offsets_of, owners_of, ranges
 
 WINDOWS_AT_ONCE = 64
+SHUFFLED_BYTES = 4 << 20
+VECTOR_SCHEMA = "place bigint, value double"
 
 
 @dataclass(frozen=True)
@@ -46,95 +47,101 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each subword id: its row of the embedding, its class, and its log share of that class."""
+    """For each id, of which the last ends a text: its row of the embedding, its class, and its share of that class."""
 
-    subwords: Broadcast
     shape: Shape
     input_of: np.ndarray
     class_of: np.ndarray
-    log_share: np.ndarray
+    log2_share: np.ndarray
     weights: np.ndarray
 
-    def windows(self, texts: pa.Array, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, encoded: pa.Array, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each window its text, its ids with the one before them, and which of the ids it is to predict.
 
         Each id is predicted in exactly one window, after at least ``overlap`` others or all that its text has.
         """
-        subwords, size = self.subwords.value, self.shape.window
-        ids, lengths = subwords.encode(texts)
+        end, size = len(self.class_of) - 1, self.shape.window
+        ids, lengths = unpack(encoded, end)
         counts = np.maximum(-((overlap - lengths) // (size - overlap)), 1)
         rows, starts = owners_of(counts), ranges(0, counts) * (size - overlap)
         # The end of one text stands for the beginning of the next.
-        padded = np.pad(ids, (1, size), constant_values=subwords.end)
+        padded = np.pad(ids, (1, size), constant_values=end)
         places = np.arange(size)
         predicted = (places < (lengths[rows] - starts)[:, None]) & ((places >= overlap) | (starts == 0)[:, None])
         return rows, sliding_window_view(padded, size + 1)[offsets_of(lengths)[rows] + starts], predicted
 
-    def log10_probabilities(self, texts: pa.Array, overlap: int) -> pa.Array:
-        rows, windows, predicted = self.windows(texts, overlap)
-        sums = np.zeros(len(rows))
-        for start in range(0, len(rows), WINDOWS_AT_ONCE):
-            batch = slice(start, start + WINDOWS_AT_ONCE)
-            inputs, targets = self.input_of.take(windows[batch, :-1]), windows[batch, 1:]
-            logs = Forward(self.shape, self.weights, inputs).log_chances(self.class_of.take(targets))
-            sums[batch] = ((logs + self.log_share.take(targets)) * predicted[batch]).sum(axis=1)
-        return pa.array(np.bincount(rows, sums) / math.log(10))
+    def log10_probabilities(self, encoded: pa.Array, overlap: int) -> np.ndarray:
+        rows, windows, predicted = self.windows(encoded, overlap)
+        network, bits = Network(self.shape, self.weights), np.zeros(len(rows))
+        opens_text = np.diff(rows, prepend=-1) > 0
+        for chosen, first in ((opens_text, 0), (~opens_text, overlap)):
+            for batch in _batches(np.flatnonzero(chosen)):
+                inputs, targets = self.input_of.take(windows[batch, :-1]), windows[batch, first + 1 :]
+                logs = network.log2_chances(inputs, self.class_of.take(targets)) + self.log2_share.take(targets)
+                bits[batch] = logs.sum(axis=1, where=predicted[batch, first:])
+        return np.bincount(rows, bits) * math.log10(2)
 
 
-def train_language_model(
-    docs: DataFrame, word_counts: DataFrame, subwords: Subwords, training: Training = Training()
-) -> LanguageModel:
-    """Learn from every token of ``docs (doc_id, text)``, whose :func:`~.unigram.count_words` are ``word_counts``.
+def encode_texts(docs: DataFrame, subwords: Subwords) -> DataFrame:
+    """Replace each whole ``text`` by its packed ``ids``: those of its words, with A to Z in lower case, and its end.
 
-    A null text is empty and repeated rows count again. Without documents, all subwords are equally likely.
-    The weights depend on how the documents are partitioned, but on nothing else that varies between runs.
+    A null text is empty. Other columns stay, unless named ``ids``. Store the result if it is to be trained on.
     """
     shared = share(docs.sparkSession, subwords)
-    counts = _subword_counts(word_counts, shared)
-    model, steps = _untrained(shared, counts, training.shape), 0.0
+    ids = over_texts(lambda texts: shared.value.encode(texts), "binary", chunk_bytes=CHUNK_BYTES)
+    return docs.withColumn("ids", ids).drop("text")
+
+
+def train_language_model(encoded: DataFrame, subwords: Subwords, training: Training = Training()) -> LanguageModel:
+    """Learn from every token of the documents ``(doc_id, ids)`` from :func:`encode_texts`.
+
+    Repeated rows count again. Without documents, all subwords are equally likely. The weights depend on how
+    the documents are partitioned, but on nothing else that varies between runs.
+    """
+    counts = _id_counts(encoded, subwords.end)
+    model, steps = _untrained(counts, subwords.alphabetical, training.shape), 0.0
     for epoch in range(training.epochs):
         draw = F.pmod(F.xxhash64(F.lit(epoch), "doc_id"), F.lit(2**20)) / 2**20
         for low, high in pairwise((0, *training.phase_ends)):
             tasks = max(int(counts.sum() * (high - low) / training.least_task_tokens), 1)
-            texts = docs.where((draw >= low) & (draw < high)).select(readable()).coalesce(tasks)
-            model, steps = _train_phase(texts, model, steps, training)
+            phase = encoded.where((draw >= low) & (draw < high)).select("ids").coalesce(tasks)
+            model, steps = _train_phase(phase, model, steps, training)
     return model
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, overlap: int = 8) -> DataFrame:
-    """Add ``score``, the log10 probability of each whole ``text``: its words with A to Z in lower case, and its end.
+def score_encoded(encoded: DataFrame, model: LanguageModel, overlap: int = 8) -> DataFrame:
+    """Replace the ``ids`` from :func:`encode_texts` by ``score``, the log10 probability of the whole text.
 
-    Windows share ``overlap`` subwords, which only serve as context in the later one. A null text is empty.
-    Each row is scored on its own, whatever its other columns hold; a column named ``score`` is replaced.
+    Windows share ``overlap`` subwords, which only serve as context in the later one. Each row is scored on
+    its own, whatever its other columns hold; a column named ``score`` is replaced.
     """
     if not 0 <= overlap < model.shape.window:
         raise ValueError(f"Windows of {model.shape.window} subwords cannot overlap by {overlap}")
-    scores = over_texts(lambda texts: model.log10_probabilities(texts, overlap), "double", chunk_bytes=CHUNK_BYTES)
-    return docs.withColumn("score", scores)
 
+    @F.arrow_udf("double")
+    def scores(ids: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([[], *(model.log10_probabilities(chunk, overlap) for chunk in chunks(ids))]))
+
+    return encoded.withColumn("score", scores("ids")).drop("ids")
 
-def _subword_counts(word_counts: DataFrame, subwords: Broadcast) -> np.ndarray:
-    size = subwords.value.end + 1
 
+def _id_counts(encoded: DataFrame, end: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size)
-        for batch in batches:
-            ids, lengths = subwords.value.spell(batch["token"].cast(pa.string()))
-            totals += np.bincount(ids, batch["count"].to_numpy().repeat(lengths), size)
+        totals = np.zeros(end + 1)
+        for chunk in _chunks(batches):
+            totals += np.bincount(unpack(chunk, end)[0], minlength=end + 1)
         yield _as_rows(totals)
 
-    is_end = F.col("token") == END
-    ends = word_counts.where(is_end).select(F.lit(subwords.value.end), "count")
-    return _summed(word_counts.where(~is_end).mapInArrow(tally, "place bigint, value double").union(ends), size)
+    return _summed(encoded.select("ids").mapInArrow(tally, VECTOR_SCHEMA), end + 1)
 
 
-def _untrained(subwords: Broadcast, counts: np.ndarray, shape: Shape) -> LanguageModel:
-    smoothed, order = counts + 0.1, subwords.value.alphabetical
-    class_of, mass, start = np.zeros(len(counts), np.int64), offsets_of(10 * counts[order].astype(np.int64) + 1), 0
+def _untrained(counts: np.ndarray, order: np.ndarray, shape: Shape) -> LanguageModel:
+    smoothed = counts + 0.1
+    class_of, mass, start = np.zeros(len(counts), np.int64), np.append(0, smoothed[order].cumsum()), 0
     for number in range(1, shape.classes):
         remaining = shape.classes - number
         even_end = np.searchsorted(mass, mass[start] + (mass[-1] - mass[start]) / (remaining + 1))
-        start = min(even_end, len(order) - remaining)
+        start = np.clip(even_end, start + 1, len(order) - remaining)
         class_of[order[start:]] = number
     class_sizes = np.bincount(class_of, smoothed)
 
@@ -143,31 +150,40 @@ def _untrained(subwords: Broadcast, counts: np.ndarray, shape: Shape) -> Languag
     input_of = class_of.copy()
     input_of[frequent] = shape.classes + np.arange(len(frequent))
     weights = shape.initial_weights(class_sizes / class_sizes.sum())
-    return LanguageModel(subwords, shape, input_of, class_of, np.log(smoothed / class_sizes[class_of]), weights)
+    return LanguageModel(shape, input_of, class_of, np.log2(smoothed / class_sizes[class_of]), weights)
 
 
 def _train_phase(
-    texts: DataFrame, model: LanguageModel, steps_before: float, training: Training
+    phase: DataFrame, model: LanguageModel, steps_before: float, training: Training
 ) -> tuple[LanguageModel, float]:
-    """The model after one pass over ``texts``, and the number of steps that lead up to it."""
+    """The model after one pass over the phase's documents, and the number of steps that lead up to it."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimizer, random = Adam(model.weights.copy()), np.random.default_rng(0)
-        for chunk in (chunk for batch in batches for chunk in chunks(batch[0], CHUNK_BYTES)):
+        network = Network(model.shape, optimizer.weights)
+        for chunk in _chunks(batches):
             _, windows, predicted = model.windows(chunk, overlap=0)
-            for batch in np.array_split(random.permutation(len(windows)), math.ceil(len(windows) / WINDOWS_AT_ONCE)):
-                forward = Forward(model.shape, optimizer.weights, model.input_of.take(windows[batch, :-1]))
-                gradient = forward.gradient(model.class_of.take(windows[batch, 1:]), predicted[batch])
+            for batch in _batches(random.permutation(len(windows))):
+                inputs, classes = model.input_of.take(windows[batch, :-1]), model.class_of.take(windows[batch, 1:])
+                gradient = network.gradient(inputs, classes, predicted[batch])
                 optimizer.step(gradient, training.rate(steps_before + optimizer.steps))
         yield _as_rows(optimizer.steps * np.append(optimizer.weights, [optimizer.steps, 1.0]))
 
-    sums = _summed(texts.mapInArrow(learn, "place bigint, value double"), len(model.weights) + 2)
+    sums = _summed(phase.mapInArrow(learn, VECTOR_SCHEMA), len(model.weights) + 2)
     if not sums[-1]:
         return model, steps_before
     means = sums / sums[-1]
     return replace(model, weights=means[:-2].astype(np.float32)), steps_before + means[-2]
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return (chunk for batch in batches for chunk in chunks(batch["ids"], SHUFFLED_BYTES))
+
+
+def _batches(windows: np.ndarray) -> Iterator[np.ndarray]:
+    return (windows[start : start + WINDOWS_AT_ONCE] for start in range(0, len(windows), WINDOWS_AT_ONCE))
+
+
 def _as_rows(vector: np.ndarray) -> pa.RecordBatch:
     places = np.flatnonzero(vector)
     return pa.record_batch({"place": places, "value": vector[places]})

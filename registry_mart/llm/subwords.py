@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import tiktoken
 
 from registry_mart.llm.unigram import words_of
-from registry_mart.llm.words import offsets_of, ranges
+from registry_mart.llm.words import offsets_of
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,14 +53,21 @@ class Subwords:
         """The ids of all the words in a row, and how many each word has."""
         spaced = pc.binary_join_element_wise("", words, " ")
         line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], spaced), "")[0].as_py()
-        ids = self.encoding.encode_to_numpy(line, disallowed_special=()).astype(np.int32)
+        ids = self.encoding.encode_to_numpy(line, disallowed_special=())
         return ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text's lower-cased words and its end, and how many each text has."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """For each text, the ids of its lower-cased words and its end, packed as bytes."""
         n_words, indices, spellings = words_of(texts)
         ids, lengths = self.spell(spellings)
-        ids, lengths = np.append(ids, np.int32(self.end)), np.append(lengths, 1)
-        indices = np.insert(indices, np.cumsum(n_words), len(spellings))
-        per_text = np.add.reduceat(lengths[indices], offsets_of(n_words + 1)[:-1])
-        return ids[ranges(offsets_of(lengths)[indices], lengths[indices])], per_text
+        ids, lengths = np.append(ids, self.end).astype(np.min_scalar_type(self.end)), np.append(lengths, 1)
+        offsets = pa.py_buffer((offsets_of(lengths) * ids.itemsize).astype(np.int32))
+        packed = pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids)])
+        in_order = packed.take(np.insert(indices, np.cumsum(n_words), len(spellings)))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_words + 1).astype(np.int32), in_order), b"")
+
+
+def unpack(encoded: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some encoded texts in a row, and how many each text has."""
+    ids = np.frombuffer(b"".join(encoded.to_pylist()), np.min_scalar_type(end))
+    return ids, pc.binary_length(encoded).to_numpy() // ids.itemsize

@@ -19,7 +19,7 @@ from registry_mart.workspace import store
 END = "\n"
 
 # Work that is done once per distinct word of a chunk shrinks as chunks grow.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 
 BYTES_PER_ENTRY = 16
 
@@ -71,7 +71,8 @@ def score_unigram(docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, he
         seen = head.value["count"].take(pc.index_in(spellings, head.value["token"])).fill_null(0).to_numpy()
         rare = np.flatnonzero((seen == 0)[indices])
         tail = lists_by_row(rows[rare], len(texts), token=spellings.take(indices[rare]))
-        return struct_of(n_tokens=lengths + 1, gain=np.bincount(rows, np.log10(1 + seen / smoothing)[indices]), tail=tail)
+        gain = np.bincount(rows, np.log10(1 + seen / smoothing)[indices])
+        return struct_of(n_tokens=lengths + 1, gain=gain, tail=tail)
 
     row, first, second = (free_name(docs, name) for name in ("_row", "_head", "_tail"))
     result = "struct<n_tokens: bigint, gain: double, tail: array<struct<token: string>>>"

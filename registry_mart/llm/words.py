@@ -31,7 +31,7 @@ def chunks(texts: pa.Array, most_bytes: int = CHUNK_BYTES, most_rows: int = CHUN
     while start < len(texts):
         fitting = np.searchsorted(offsets, offsets[start] + most_bytes, "right") - 1 - start
         rows = int(np.clip(fitting, 1, most_rows))
-        yield texts.slice(start, rows).cast(pa.string())
+        yield texts.slice(start, rows)
         start += rows
 
 
@@ -81,7 +81,7 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, alphabet: np.ndarray = NOT_SPACE) -> "Words":
         """The longest runs of bytes in ``alphabet``, which must leave out the line feed."""
-        _, offsets, data = pc.binary_join_element_wise(texts, "", "\n").buffers()
+        _, offsets, data = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n").buffers()
         text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
         data = np.frombuffer(data, np.uint8, text_starts[-1])
         starts, ends = np.flatnonzero(np.diff(alphabet.take(data), prepend=False)).reshape(-1, 2).T.copy()
