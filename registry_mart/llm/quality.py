@@ -26,6 +26,8 @@ CHARACTER_BINS = len(MARK_CLASSES) + 3
 LETTERS_AND_SPACE = r"[\x20\p{Ll}\p{Lo}\p{M}\x09-\x0D]+"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+PLACE_MASK = 0xFFFFFFFF
+
 # Shares are counted in this many steps, which bounds the state of an exact median.
 SHARE_STEPS = 10_000
 
@@ -128,14 +130,16 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
             "n_words": F.size("tokens").cast("long"),
             "word_chars": F.length(F.concat_ws("", "tokens")).cast("long"),
             "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-            "triples": _sorted_triples(F.col("tokens")),
+            "hashed": _hashed_triples(F.col("tokens")),
             "bins": F.filter(bins, lambda place: place > 0),
             **{
                 name: F.length(F.regexp_replace("marks", f"[^{members}]+", "")).cast("long")
                 for name, members in MARK_CLASSES.items()
             },
         }
-    ).withColumn("n_repeat_words", _words_in_repeats(F.col("triples")))
+    )
+    counted = counted.withColumn("triples", _suspect_triples(F.col("tokens"), F.col("hashed")))
+    counted = counted.withColumn("n_repeat_words", _words_in_repeats(F.col("triples")))
 
     n_characters, n_words, word_chars = F.col("n_characters"), F.col("n_words"), F.col("word_chars")
     marks, n_marks = [F.col(name) for name in MARK_CLASSES], F.length("marks")
@@ -153,11 +157,27 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
     )
 
 
-def _sorted_triples(words: Column) -> Column:
-    def triple(word: Column, place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[place + 1], words[place + 2]).alias("words"), place.alias("place"))
+def _hashed_triples(words: Column) -> Column:
+    """A sorted number for each run of three words, with a hash in its high bits and its place in the low ones."""
+
+    def number(word: Column, place: Column) -> Column:
+        return F.shiftleft(F.hash(word, F.get(words, place + 1), F.get(words, place + 2)).cast("long"), 32) + place
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), number))
+
+
+def _suspect_triples(words: Column, hashed: Column) -> Column:
+    """The runs whose hash comes twice, spelled out and sorted. Numbers sort far faster, and most runs are unique."""
+
+    def shares_hash(number: Column, rank: Column) -> Column:
+        before, after = (F.shiftright(F.get(hashed, rank + step).bitwiseXOR(number), 32) for step in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND(PLACE_MASK).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, place + 1, 3)).alias("words"), place.alias("place"))
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), triple))
+    return F.sort_array(F.transform(F.filter(hashed, shares_hash), spelled))
 
 
 def _words_in_repeats(triples: Column) -> Column:
