@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from registry_mart.operators.groups import with_group_totals
-from registry_mart.session import overridden
-from registry_mart.workspace import checkpoint
+from registry_mart.session import session_with
+from registry_mart.workspace import checkpoint, store
 
 EDGES_PER_TASK = 1_000_000
 STEPS_PER_PASS = 8
+MOST_PASSES = 200
 
 # The columns of a node's score at the start of a pass and after each of its steps.
 TRAIL = [f"score_{step}" for step in range(STEPS_PER_PASS + 1)]
@@ -35,16 +36,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(2 + edges.count() // EDGES_PER_TASK),
     }
-    with overridden(edges.sparkSession, fixed_plans):
-        flows = checkpoint(_flows(edges, damping).repartition("src").sortWithinPartitions("src"))
-        return _iterate(flows.hint("merge"), damping, tolerance)
+    flows = store(_flows(edges, damping), session_with(edges.sparkSession, fixed_plans))
+    flows = checkpoint(flows.repartition("src").sortWithinPartitions("src"))
+    return store(_iterate(flows.hint("merge"), damping, tolerance), edges.sparkSession)
 
 
 def _iterate(flows: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Run passes of steps. Each is extrapolated, as long as that does better than the steps alone are sure to."""
     trail = flows.select(F.col("src").alias("node"), F.lit(1.0).alias(TRAIL[0])).distinct()
     assured_change = np.inf
-    while True:
+    for _ in range(MOST_PASSES):
         for step in range(1, len(TRAIL)):
             trail = _step(trail, flows, step)
         trail = checkpoint(trail)
@@ -55,6 +56,7 @@ def _iterate(flows: DataFrame, damping: float, tolerance: float) -> DataFrame:
         weights = _extrapolation(products) if change <= assured_change else {TRAIL[-1]: 1.0}
         trail = trail.select("node", sum(F.col(name) * weight for name, weight in weights.items()).alias(TRAIL[0]))
         assured_change = min(assured_change, change) * damping**STEPS_PER_PASS
+    raise RuntimeError(f"PageRank has not come within {tolerance} after {MOST_PASSES * STEPS_PER_PASS} steps")
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:

@@ -36,9 +36,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which thus reach no other query."""
+    private = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - private.conf.getAll.items())
+    for name, value in (changed | dict(settings)).items():
+        private.conf.set(name, value)
+    return private
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
+    """Apply settings for the length of a block. Queries in other threads see them too, so they must be harmless."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

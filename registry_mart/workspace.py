@@ -43,9 +43,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: smaller, and later steps read only the columns they need."""
+def store(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller, and later steps read only the columns they need.
+
+    The result belongs to the session ``reader``, by default that of ``df``.
+    """
     folder = f"{scratch_folder(df.sparkSession, 'table')}/rows"
     numbered = df.toDF(*(f"c{place}" for place in range(len(df.columns))))
     numbered.write.parquet(folder)
-    return df.sparkSession.read.schema(numbered.schema).parquet(folder).toDF(*df.columns)
+    return (reader or df.sparkSession).read.schema(numbered.schema).parquet(folder).toDF(*df.columns)

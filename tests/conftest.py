@@ -25,15 +25,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
     """Tables with enough rows to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registry_mart import limits
 from registry_mart.operators import relational
-from registry_mart.operators.components import connected_components
+from registry_mart.operators.components import connected_components, star_components
 from registry_mart.operators.edit_distance import join_within_edits
 from registry_mart.operators.groups import leaders_with_share, most_frequent, with_group_totals
 from registry_mart.operators.joins import as_lookup
@@ -121,7 +121,8 @@ def test_walking_gives_the_same_whether_or_not_a_key_is_sliced(spark, hot_key_ro
 
 
 @pytest.mark.parametrize("task_edges", [1_000_000, 8])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_edges):
+@pytest.mark.parametrize("components", [connected_components, star_components])
+def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_edges, components):
     random = Random(0)
     graphs = {
         "chain": [(node, node + 1) for node in range(120)],
@@ -130,7 +131,7 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_edges):
     }
     data = [(block, *edge) for block, edges in graphs.items() for edge in edges]
     with overridden(spark, {limits.TASK_GRAPH_EDGES.setting: str(task_edges)}):
-        labels = connected_components(local_frame(spark, data, "block string, src int, dst int")).collect()
+        labels = components(local_frame(spark, data, "block string, src int, dst int")).collect()
     members = defaultdict(list)
     for label in labels:
         members[label.block, label.component].append(label.node)

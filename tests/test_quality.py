@@ -68,3 +68,15 @@ def test_the_audit_sample_is_even_and_ignores_order_and_copies(spark):
     assert bag(audit_sample(frame(spark, records[::-1] + records[:500] * 3)), "record_id") == drawn
     assert bag(audit_sample(frame(spark, records), seed=1), "record_id") != drawn
     assert all(abs(place / 100 - number / 2000) < 0.2 for place, (number,) in enumerate(sorted(drawn)))
+
+
+def test_the_summary_has_a_row_of_findings_per_stored_dataset(spark, tmp_path):
+    sound = local_frame(spark, [SOUND], CORE_SCHEMA)
+    faulty = local_frame(spark, [SOUND, (None, None, *SOUND[2:])], CORE_SCHEMA).drop("model_year", "ratio")
+    paths = {"sound": str(tmp_path / "sound"), "faulty": str(tmp_path / "faulty")}
+    for dataset, path in zip((sound, faulty), paths.values()):
+        parquet_sink(dataset, path)
+    assert rows(gate.gate_summary(spark, paths)) == [
+        ("faulty", "model_year,ratio", 2, 1, 1, None, 0, 1, False),
+        ("sound", None, 1, 0, 0, 0, 0, 0, True),
+    ]

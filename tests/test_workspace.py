@@ -5,8 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from registry_mart.session import overridden, run_together
-from registry_mart.workspace import checkpoint, scratch_folder, shared_folder
+from registry_mart.session import overridden, run_together, session_with
+from registry_mart.workspace import checkpoint, scratch_folder, shared_folder, store
 from tests.support.runs import data_files
 
 
@@ -44,3 +44,15 @@ def test_an_action_finishes_even_if_another_fails(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_a_private_session_inherits_settings_and_leaks_none(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
+        private = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    assert private.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert [session.conf.get("spark.sql.adaptive.enabled") for session in (private, spark)] == ["false", "true"]
+
+
+def test_a_stored_table_keeps_any_column_names(spark):
+    stored = store(spark.sql("SELECT 1 AS `a.b`, 2 AS same, 3 AS same"))
+    assert (stored.columns, stored.collect()) == (["a.b", "same", "same"], [(1, 2, 3)])
