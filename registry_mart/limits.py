@@ -20,9 +20,6 @@ class Limit:
 # A lookup measured at more bytes than this is joined by shuffle instead of broadcast.
 BROADCAST_BYTES = Limit("spark.registry_mart.broadcastBytes", 64 * 1024 * 1024)
 
-# A CSV file of more bytes than this is split between tasks, if that is needed and safe.
-WHOLE_FILE_BYTES = Limit("spark.registry_mart.wholeFileBytes", 256 * 1024 * 1024)
-
 # An input of more bytes per core than this is clustered for writing without sampling it first.
 SAMPLED_BYTES_PER_CORE = Limit("spark.registry_mart.sampledBytesPerCore", 512 * 1024 * 1024)
 

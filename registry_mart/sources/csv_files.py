@@ -1,17 +1,13 @@
 """CSV in the usual dialect: commas, double quotes, inner quotes doubled, an empty field for null."""
 
-import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from registry_mart.limits import WHOLE_FILE_BYTES
+from registry_mart.functions.text import matches_fully, null_if_empty
 from registry_mart.operators.relational import select_rename
-from registry_mart.session import estimated_bytes
-
-logger = logging.getLogger(__name__)
 
 # Spark's defaults would escape quotes with a backslash and trim values when writing.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,41 +15,62 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhite
 # A file with line breaks inside fields cannot be split, so no written file gets very large.
 ROWS_PER_FILE = 1_000_000
 
+# The quantifiers never backtrack, so long fields are safe. A quote opens a field only at the field's start.
+INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'("{INSIDE_QUOTES}"|[^,]*+),'
+OPEN_AT_END = rf'(?:(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{INSIDE_QUOTES}'
+
 
-def csv_scan(spark: SparkSession, path: str, headers: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, headers: Mapping[str, str], optional: Collection[str] = (), multiline: bool = False
+) -> DataFrame:
     """Read headered CSV as text, with one column for each ``{column: header}`` entry.
 
     Headers match in any order and case. A missing one is an error, unless its column is
     ``optional``, which is then left out. All files under ``path`` must share one layout; the read
     fails on one that does not, where Spark would by default put its values under the wrong names.
+
+    Each line that is not blank is a row, so a stray quote harms no other line and a large file is split
+    between tasks. With ``multiline``, quoted fields may hold line breaks. A task then reads a whole file,
+    and a quote that is not closed properly is an error, since it would swallow the lines after it.
     """
-    raw = _read_headered(spark, path)
-    in_file = {header.lower(): header for header in raw.columns}
-    found = {column: in_file.get(header.lower()) for column, header in headers.items()}
-    missing = [headers[column] for column, header in found.items() if not header and column not in optional]
-    if missing:
-        raise ValueError(f"{path} lacks the headers {missing}")
-    return select_rename(raw, {column: header for column, header in found.items() if header})
+    reader = spark.read.options(**DIALECT, header=True, enforceSchema=False)
+    if multiline:
+        _require_closed_quotes(spark, path)
+        reader = reader.options(multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+    raw = reader.csv(path)
+    places = _find_headers(path, raw.columns, headers, optional)
+    return select_rename(raw, {column: raw.columns[place] for column, place in places.items()})
 
 
-def _read_headered(spark: SparkSession, path: str) -> DataFrame:
-    """A field may hold line breaks, so a task reads a whole file.
+def csv_lines(spark: SparkSession, path: str, headers: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
+    """Like :func:`csv_scan`, but with a row for every ``line`` of every ``file``, so that all can be accounted for.
 
-    That will not do for files larger than one core's share of the input. They are searched for
-    lines that leave a quote open, and split between tasks if they have none.
+    A line's ``kind`` is ``header``, ``blank``, ``broken`` if it leaves a quoted field open, or else ``data``.
     """
-    reader = spark.read.options(**DIALECT, header=True, enforceSchema=False)
-    whole_files = reader.csv(path, multiLine=True)
-    total, limit = estimated_bytes(whole_files), WHOLE_FILE_BYTES.of(spark)
-    if total <= limit:
-        return whole_files
+    line = F.col("line")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    is_blank = matches_fully(line, r"[\x00-\x20]*+")
+    header, names = lines.where(~is_blank).select(line, F.transform(split_fields(line), unquoted)).first() or ("", [])
+    places = _find_headers(path, names, headers, optional)
+    kind = F.when(is_blank, "blank").when(line == header, "header").when(_leaves_quote_open(line), "broken")
+    return lines.withColumn("fields", split_fields(line)).select(
+        "file",
+        "line",
+        kind.otherwise("data").alias("kind"),
+        *(null_if_empty(unquoted(F.get("fields", place))).alias(column) for column, place in places.items()),
+    )
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a line, still in their quotes."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
 
-    is_oversized = F.col("_metadata.file_size") > max(limit, total // spark.sparkContext.defaultParallelism)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    if not spark.read.text(path).where(is_oversized & (quotes % 2 == 1)).isEmpty():
-        logger.warning("%s has line breaks inside fields, so its large files cannot be split", path)
-        return whole_files
-    return whole_files.where(~is_oversized).union(reader.csv(path, multiLine=False).where(is_oversized))
+def unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def csv_sink(df: DataFrame, path: str, header: bool = False) -> None:
@@ -62,7 +79,43 @@ def csv_sink(df: DataFrame, path: str, header: bool = False) -> None:
     writer.csv(path, header=header, lineSep="\n")
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back a headerless folder written by :func:`csv_sink`."""
+def read_report(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
+    """Read back a folder written by :func:`csv_sink`."""
     # Left to guess the line end, Spark would take a carriage return inside the first value for it.
-    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return spark.read.options(**DIALECT).csv(path, schema, header=header, multiLine=True, lineSep="\n", mode="FAILFAST")
+
+
+def _find_headers(
+    path: str, in_file: Sequence[str], headers: Mapping[str, str], optional: Collection[str]
+) -> dict[str, int]:
+    places = {header.lower(): place for place, header in enumerate(in_file)}
+    found = {column: places[header.lower()] for column, header in headers.items() if header.lower() in places}
+    missing = [header for column, header in headers.items() if column not in found and column not in optional]
+    if missing:
+        raise ValueError(f"{path} lacks the headers {missing}")
+    return found
+
+
+def _leaves_quote_open(line: Column) -> Column:
+    return line.contains('"') & matches_fully(line, OPEN_AT_END)
+
+
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """Raise if a file ends inside a quoted field, which Spark's parser lets pass.
+
+    Most lines with a quote end inside or outside a field however they began. The few others, such as a
+    lone quote, swap the two. So a file's last line of the first sort decides, with the swaps after it.
+    """
+    line = F.col("value")
+    from_outside, from_inside = _leaves_quote_open(line), _leaves_quote_open(F.concat(F.lit('"'), line))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    quoted = spark.read.text(path).where(line.contains('"')).select("value", "_metadata")
+    effects = quoted.withColumns({"place": place, "opens": from_outside, "settles": from_outside == from_inside})
+    files = effects.groupBy("_metadata.file_path").agg(
+        F.max(F.when(F.col("settles"), F.struct("place", "opens"))).alias("last"),
+        F.collect_list(F.when(F.col("opens") & ~F.col("settles"), F.col("place"))).alias("swaps"),
+    )
+    swaps = F.size(F.filter("swaps", lambda swap: F.isnull("last") | (swap > F.col("last.place"))))
+    unclosed = files.where((swaps + F.zeroifnull(F.col("last.opens").cast("int"))) % 2 == 1).first()
+    if unclosed:
+        raise ValueError(f"{unclosed.file_path} ends inside a quoted field")

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from registry_mart.functions.text import quoted
 from registry_mart.limits import SAMPLED_BYTES_PER_CORE
 from registry_mart.session import estimated_bytes, local_frame, overridden
 from registry_mart.sources import filesystem
+from registry_mart.workspace import checkpoint
+
+# Rebalancing cannot split what one task has sent under one key, so each task deals a value's rows over this many.
+SALTS = 16
 
 
 def clustered(df: DataFrame, partition_by: str = "state") -> DataFrame:
@@ -17,16 +22,20 @@ def clustered(df: DataFrame, partition_by: str = "state") -> DataFrame:
 
     A hot value is split over as many tasks as its size calls for. Rebalancing does that by shuffled
     bytes, and these rows compress so well that only a large input is split at all. A smaller one is
-    cut into ranges of equally many rows instead, which is worth the sampling pass.
+    numbered, stored and cut into ranges of equally many rows. So it is computed only once, a retried
+    task sees the same numbers, and even copies of one row from one input partition are spread.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not df.isStreaming and estimated_bytes(df) > cores * SAMPLED_BYTES_PER_CORE.of(spark):
-        together = df.hint("rebalance", partition_by)
+    cores, content = spark.sparkContext.defaultParallelism, F.xxhash64(*map(quoted, df.columns))
+    if df.isStreaming:
+        return df.repartitionByRange(cores, partition_by, F.spark_partition_id(), content)
+    if estimated_bytes(df) > cores * SAMPLED_BYTES_PER_CORE.of(spark):
+        together = df.withColumn("_salt", F.pmod(content, F.lit(SALTS))).hint("rebalance", partition_by, "_salt")
     else:
-        together = df.repartitionByRange(cores, partition_by, F.spark_partition_id())
+        numbered = checkpoint(df.withColumn("_salt", F.monotonically_increasing_id()))
+        together = numbered.repartitionByRange(cores, partition_by, "_salt")
     # Sorted now, the rows need not be sorted by the writer after joins have made them wider.
-    return together if df.isStreaming else together.sortWithinPartitions(partition_by)
+    return together.drop("_salt").sortWithinPartitions(partition_by)
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: str = "state", cluster: bool = True) -> None:

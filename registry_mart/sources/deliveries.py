@@ -12,29 +12,36 @@ from pyspark.sql.streaming import DataStreamReader
 from registry_mart.functions.text import names_where, null_if_empty
 from registry_mart.operators.partitioning import on_all_cores
 from registry_mart.schemas import CSV_HEADERS, DESCRIPTION_SCHEMA, REGISTRATION_REQUIRED
+from registry_mart.sources.csv_files import split_fields, unquoted
 from registry_mart.sources.tables import arriving_files
 
 HEADERS = CSV_HEADERS["registrations"]
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 DELIVERED_ROW_SCHEMA = f"file_id bigint, {DESCRIPTION_SCHEMA}"
-
-# A quoted or bare field and its comma. The quantifiers never backtrack, so long fields are safe.
-FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 FIRST_LINE = r"\A(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
 
+# A task holds a whole delivery and all its lines. A larger file belongs with the jobs that split CSV.
+LARGEST_DELIVERY_BYTES = 256 * 1024 * 1024
+
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under ``folder`` as deliveries, identified by a hash of their path and time."""
-    return _deliveries(spark.read, folder)
+    files = _csv_files(spark.read, folder)
+    if oversized := files.where(F.col("length") > LARGEST_DELIVERY_BYTES).select("path").first():
+        raise ValueError(f"{oversized.path} is too large to be read as one delivery; split it, or use the intake job")
+    return _deliveries(files)
 
 
 def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_delivery_folder`, as a stream of the files that appear."""
-    return _deliveries(arriving_files(spark), folder)
+    return _deliveries(_csv_files(arriving_files(spark), folder))
+
+
+def _csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.csv")
 
 
-def _deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.csv")
+def _deliveries(files: DataFrame) -> DataFrame:
     without_byte_order_mark = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
@@ -51,23 +58,12 @@ def split_lines(deliveries: DataFrame) -> DataFrame:
     header_line = F.get(F.regexp_extract_all("content", F.lit(FIRST_LINE)), 0)
     return on_all_cores(deliveries, "file_id").withColumn("lines", all_lines).withColumns(
         {
-            "headers": F.transform(split_fields(header_line), lambda name: F.lower(_unquoted(name))),
+            "headers": F.transform(split_fields(header_line), lambda name: F.lower(unquoted(name))),
             "lines": F.slice("lines", 2, F.size("lines")),
         }
     )
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
 def missing_headers() -> Column:
     """The required headers that a delivery from :func:`split_lines` lacks; null if it has them all."""
     headers = F.coalesce("headers", F.array())
@@ -93,7 +89,7 @@ def delivered_rows(split: DataFrame) -> DataFrame:
         .where(F.isnotnull("line"))
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
     )
-    values = (null_if_empty(_unquoted(F.get("fields", name))).alias(name) for name in HEADERS)
+    values = (null_if_empty(unquoted(F.get("fields", name))).alias(name) for name in HEADERS)
     return lines.select("file_id", *values)
 
 

@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from registry_mart.operators.relational import empty_as_null
 from registry_mart.plans.cleaning import registrations_all
 from registry_mart.plans.demographics import county_table
-from registry_mart.schemas import DESCRIPTION
+from registry_mart.schemas import CSV_HEADERS, DESCRIPTION
 from registry_mart.sources import csv_files, datasets, warehouse
 from registry_mart.sources.deliveries import ingest_deliveries
-from registry_mart.sources.tables import CsvInputs, export_table, read_inputs, read_registrations, read_table
+from registry_mart.sources.tables import export_table, read_inputs, read_registrations, read_table
 from registry_mart.workspace import scratch_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registrations' descriptions, read by header name from a CSV export."""
-    files = CsvInputs.in_folder(scratch_folder(spark, "csv-scan"))
-    export_table(read_registrations(spark, data_dir), "registrations", files.registrations)
-    return files.scan(spark, "registrations")
+    path = f"{scratch_folder(spark, 'csv-scan')}/rows"
+    multiline = export_table(read_registrations(spark, data_dir), "registrations", path)
+    return csv_files.csv_scan(spark, path, CSV_HEADERS["registrations"], multiline=multiline)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The raw inputs, either as Parquet tables in one folder or as the CSV files they begin as."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from itertools import compress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -62,29 +64,36 @@ def read_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
 
 @dataclass(frozen=True)
 class CsvInputs:
-    """Where the four inputs lie as headered CSV: a file, a folder or a glob pattern each."""
+    """Where the four inputs lie as headered CSV: a file, a folder or a glob pattern each.
+
+    ``multiline`` names those whose quoted fields may hold line breaks, as the catalog's notes do.
+    """
 
     registrations: str
     vehicle_specs: str
     state_population: str
     state_codes: str
+    multiline: Collection[str] = ("vehicle_specs",)
 
     @classmethod
     def in_folder(cls, folder: str) -> "CsvInputs":
         return cls(**{name: f"{folder}/{name}.csv" for name in CSV_HEADERS})
 
     def scan(self, spark: SparkSession, name: str) -> DataFrame:
-        return csv_scan(spark, getattr(self, name), CSV_HEADERS[name], PLACE_DETAILS)
+        return csv_scan(spark, getattr(self, name), CSV_HEADERS[name], PLACE_DETAILS, name in self.multiline)
 
     def read(self, spark: SparkSession) -> RawInputs:
         scans = run_together(spark, *(partial(self.scan, spark, name) for name in CSV_HEADERS))
         return RawInputs(**dict(zip(CSV_HEADERS, scans)))
 
 
-def export_table(table: DataFrame, name: str, path: str) -> None:
-    """Write a raw table as CSV under the headers that its source uses."""
-    headed = select_rename(table, {header: column for column, header in CSV_HEADERS[name].items()})
+def export_table(table: DataFrame, name: str, path: str) -> bool:
+    """Write a raw table as CSV under the headers that its source uses. Return whether a value has a line break."""
+    line, seen = F.concat_ws("", *CSV_HEADERS[name]), Observation()
+    observed = table.observe(seen, F.count_if(line.contains("\n") | line.contains("\r")).alias("line_breaks"))
+    headed = select_rename(observed, {header: column for column, header in CSV_HEADERS[name].items()})
     csv_sink(headed, path, header=True)
+    return bool(seen.get.get("line_breaks"))
 
 
 def export_inputs(inputs: RawInputs, folder: str) -> CsvInputs:
@@ -93,5 +102,5 @@ def export_inputs(inputs: RawInputs, folder: str) -> CsvInputs:
     exports = (
         partial(export_table, getattr(inputs, name), name, getattr(files, name)) for name in CSV_HEADERS
     )
-    run_together(inputs.registrations.sparkSession, *exports)
-    return files
+    has_line_breaks = run_together(inputs.registrations.sparkSession, *exports)
+    return replace(files, multiline=tuple(compress(CSV_HEADERS, has_line_breaks)))

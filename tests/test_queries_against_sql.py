@@ -15,7 +15,6 @@ STATED = sorted(QUERIES.keys() & portable_sql.statement_names())
 # With these, small tables take the paths that are meant for large and skewed ones.
 AS_IF_LARGE = {
     limits.BROADCAST_BYTES.setting: "0",
-    limits.WHOLE_FILE_BYTES.setting: "0",
     limits.SAMPLED_BYTES_PER_CORE.setting: "0",
     limits.HOT_KEY_ROWS.setting: "10",
     limits.TASK_GRAPH_EDGES.setting: "5",

@@ -10,7 +10,7 @@ from registry_mart import limits
 from registry_mart.schemas import WAREHOUSE_SCHEMA, column_names
 from registry_mart.session import local_frame, overridden
 from registry_mart.sources import datasets, filesystem
-from registry_mart.sources.csv_files import csv_scan, csv_sink, read_report
+from registry_mart.sources.csv_files import csv_lines, csv_scan, csv_sink, read_report
 from registry_mart.sources.deliveries import ingest_deliveries, read_delivery_folder
 from registry_mart.sources.versioned import BucketedTable, VersionedTable
 from registry_mart.sources.warehouse import JdbcTable, scratch_warehouse, warehouse_load
@@ -34,21 +34,57 @@ def by_state(spark, *data):
     ],
     ids=["plain", "crlf", "reordered", "ragged"],
 )
-@pytest.mark.parametrize("whole_file_bytes", ["0", "1000"])
-def test_csv_columns_are_chosen_by_header(spark, tmp_path, content, whole_file_bytes):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_csv_columns_are_chosen_by_header(spark, tmp_path, content, multiline):
     (tmp_path / "in.csv").write_bytes(content.encode())
-    with overridden(spark, {limits.WHOLE_FILE_BYTES.setting: whole_file_bytes}):
-        assert rows(csv_scan(spark, str(tmp_path), HEADERS)) == [(" ", None), ("01", 'A, "B"')]
+    assert rows(csv_scan(spark, str(tmp_path), HEADERS, multiline=multiline)) == [(" ", None), ("01", 'A, "B"')]
+    data_lines = csv_lines(spark, str(tmp_path), HEADERS).where("kind = 'data'")
+    assert rows(data_lines, *HEADERS) == [(" ", None), ("01", 'A, "B"')]
 
 
-@pytest.mark.parametrize("model, is_split", [("on one, quoted line", True), ("on two\nlines", False)])
-def test_an_oversized_file_is_split_only_if_no_row_can_be_cut(spark, tmp_path, model, is_split):
-    (tmp_path / "large.csv").write_text("State,Model\n" + f'AA,"{model}"\n' * 2000)
-    (tmp_path / "small.csv").write_text('State,Model\nBB,"on two\nlines"\n')
-    with overridden(spark, {limits.WHOLE_FILE_BYTES.setting: "4000", "spark.sql.files.maxPartitionBytes": "4000"}):
-        scanned = csv_scan(spark, str(tmp_path), HEADERS)
-        assert bag(scanned) == {("AA", model): 2000, ("BB", "on two\nlines"): 1}
-        assert (max(bag(scanned.select(F.spark_partition_id())).values()) < 2000) == is_split
+def thousand_lines(folder, tenth: str) -> list[tuple]:
+    """Write a file whose tenth data line is made odd for the test, and return the 999 other rows."""
+    sound = [("AA", f"model {number}") for number in range(999)]
+    lines = [",".join(row) for row in sound]
+    (folder / "in.csv").write_text("\n".join(["State,Model", *lines[:9], tenth, *lines[9:]]))
+    return sound
+
+
+@pytest.mark.parametrize("tenth", ['ZZ,"BOLT', 'ZZ,19" rims,"BOLT', "   ", 'ZZ,19" rims'])
+def test_an_odd_line_harms_no_other_at_any_size(spark, tmp_path, tenth):
+    sound = thousand_lines(tmp_path, tenth)
+    whole = bag(csv_scan(spark, str(tmp_path), HEADERS))
+    assert sorted(row for row in whole.elements() if row[0] != "ZZ") == sorted(sound)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        split = csv_scan(spark, str(tmp_path), HEADERS)
+        assert physical_plan(split).count(") Scan") == 1
+        assert bag(split) == whole
+        assert len(bag(split.select(F.spark_partition_id()))) > 4
+
+
+@pytest.mark.parametrize(
+    "model", ["on two\nlines", "comma,\n", '\n"quoted"\n,\n', 'a,\n,"\n\nb', "\r\n", 'on one, "quoted" line']
+)
+def test_multiline_values_stay_whole_at_any_size(spark, tmp_path, model):
+    field = model.replace('"', '""')
+    (tmp_path / "in.csv").write_bytes(("State,Model\n" + f'AA,"{field}"\nBB,19" rims\n' * 501).encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        scanned = csv_scan(spark, str(tmp_path), HEADERS, multiline=True)
+        assert bag(scanned) == {("AA", model): 501, ("BB", '19" rims'): 501}
+
+
+@pytest.mark.parametrize("tenth", ['ZZ,"BOLT', 'ZZ,19" rims,"BOLT', 'ZZ,"', 'ZZ,"BOLT\nZZ,"ARC"'])
+def test_an_unclosed_quote_in_a_multiline_file_is_an_error(spark, tmp_path, tenth):
+    thousand_lines(tmp_path, tenth)
+    with pytest.raises(Exception, match="ends inside a quoted field|Unescaped quote"):
+        csv_scan(spark, str(tmp_path), HEADERS, multiline=True).collect()
+
+
+def test_an_oversized_delivery_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("registry_mart.sources.deliveries.LARGEST_DELIVERY_BYTES", 1000)
+    thousand_lines(tmp_path, "")
+    with pytest.raises(ValueError, match="too large"):
+        read_delivery_folder(spark, str(tmp_path))
 
 
 def test_only_an_optional_header_may_be_missing(spark, tmp_path):
@@ -118,6 +154,15 @@ def test_a_hot_state_is_written_by_several_tasks_and_a_small_one_by_few(spark, t
     assert len(data_files(tmp_path)) < 101 + cores
 
 
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different", "copies"])
+def test_a_hot_state_from_one_input_partition_is_spread(spark, value):
+    given = spark.range(0, 40_000, 1, 1).selectExpr("if(id % 10 = 0, 'small', 'hot') AS state", f"{value} AS n")
+    spread = datasets.clustered(given)
+    per_task = bag(spread.select(F.spark_partition_id()))
+    assert max(per_task.values()) < 2 * 40_000 / spark.sparkContext.defaultParallelism
+    assert bag(spread) == bag(given)
+
+
 def test_a_large_input_is_clustered_without_being_sampled(spark):
     with overridden(spark, {limits.SAMPLED_BYTES_PER_CORE.setting: "0"}):
         assert "REBALANCE_PARTITIONS_BY_COL" in physical_plan(datasets.clustered(by_state(spark, ("AA", 1))))
