@@ -1,7 +1,5 @@
 """Bringing a stored county-level table up to date with catalog entries that arrived after it was built."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,8 @@ from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.relational import group_count
 from registry_mart.plans.cleaning import vehicle_catalog
 from registry_mart.schemas import CATALOG_KEY, SPECIFICATION
-from registry_mart.session import run_together
-from registry_mart.sources.datasets import one_file_per_task, overwrite_partitions, parquet_scan, scan_states, states_of
-from registry_mart.sources.journal import RewriteJournal
+from registry_mart.sources.datasets import parquet_scan, scan_states, states_of
+from registry_mart.sources.rewrites import finish_replacing, replace_states
 from registry_mart.workspace import checkpoint
 
 KEY = list(CATALOG_KEY)
@@ -22,10 +19,11 @@ def backfill_catalog(spark: SparkSession, path: str, vehicle_specs: DataFrame) -
     """Add the specifications that the stored table lacks, and report on each model that gained one.
 
     ``vehicle_specs`` may be the late rows or the whole catalog. What is new is judged state by state
-    against the stored rows themselves, so a run that was stopped is completed by the next, a further
-    one finds nothing to do, and no raw registration is read. Only states with an affected model are
-    rewritten, and their rows are not shuffled.
+    against the stored rows themselves, so a further run finds nothing to do and no raw registration is
+    read. Only states with an affected model are rewritten, and their rows are not shuffled. A run that
+    was stopped, even while it swapped their files, is completed by the next.
     """
+    finish_replacing(spark, path)
     stored = parquet_scan(spark, path)
     spec = F.struct(*SPECIFICATION)
     census = group_count(stored, [*STATE_KEY, *SPECIFICATION, "catalog_matched"])
@@ -33,18 +31,10 @@ def backfill_catalog(spark: SparkSession, path: str, vehicle_specs: DataFrame) -
 
     templates = census.groupBy(*STATE_KEY).agg(F.min("spec").alias("template"), F.max("catalog_matched").alias("stays"))
     offered = templates.join(vehicle_catalog(vehicle_specs).select(*KEY, spec.alias("spec")), KEY)
-    gains, state_rows = run_together(
-        spark,
-        lambda: checkpoint(offered.join(census.where("catalog_matched"), [*STATE_KEY, "spec"], "left_anti")),
-        lambda: dict(census.groupBy("state").sum("count").collect()),
-    )
-
-    journal = RewriteJournal(spark, path)
-    _check_interrupted(journal, state_rows)
+    gains = checkpoint(offered.join(census.where("catalog_matched"), [*STATE_KEY, "spec"], "left_anti"))
     states = sorted(states_of(gains))
     if states:
-        with journal.rewriting({state: state_rows[state] for state in states}), one_file_per_task(spark):
-            overwrite_partitions(_with_gains(stored.where(F.col("state").isin(states)), gains), path, "state")
+        replace_states(_with_gains(stored.where(F.col("state").isin(states)), gains), path)
 
     before = _per_model(census.where(F.col("state").isin(states)), "before")
     rewritten = group_count(scan_states(spark, path, states), [*KEY, *SPECIFICATION, "catalog_matched"])
@@ -60,16 +50,6 @@ def _per_model(census: DataFrame, suffix: str) -> DataFrame:
     )
 
 
-def _check_interrupted(journal: RewriteJournal, state_rows: Mapping[str, int]) -> None:
-    """A backfill never takes rows away, so a state that has fewer than before lost them to the stop."""
-    earlier_rows = journal.interrupted()
-    if earlier_rows is not None:
-        damaged = [state for state, rows in earlier_rows.items() if state_rows.get(state, 0) < rows]
-        if damaged:
-            raise RuntimeError(f"A stopped backfill left {damaged} incomplete; rebuild {journal.dataset}")
-        journal.close()
-
-
 def _with_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
     """The stored rows, plus a row per registration for each specification that its model gains.
 

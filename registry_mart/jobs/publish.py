@@ -1,10 +1,11 @@
 """Moving wide tables into the warehouse."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from registry_mart.quality.checksums import compare_states
 from registry_mart.quality.gate import GateReport, QualityError, enforce
 from registry_mart.session import local_frame
 from registry_mart.sources.datasets import one_file_per_task, parquet_scan, parquet_sink
@@ -19,25 +20,15 @@ def load_dataset(spark: SparkSession, path: str, target: Warehouse, mode: str =
         warehouse_load(parquet_scan(spark, path), target, mode)
 
 
-def reconcile_load(spark: SparkSession, path: str, target: Warehouse) -> DataFrame:
-    """Per state, the rows of a stored wide table and of the warehouse, and whether they are ``identical``.
+def reconcile_load(spark: SparkSession, paths: str | Sequence[str], target: Warehouse) -> DataFrame:
+    """Per state, the rows of the loaded wide tables and of the warehouse, and whether they are ``identical``.
 
-    A load that dies leaves rows out, and a database task that is retried can add its rows twice. Both
-    sides are reduced to sums of row hashes as they are read, so no row is shuffled to find out.
+    ``paths`` names every stored table that the warehouse should hold: the last that overwrote it, and all
+    appended since. A load that dies leaves rows out, and one that is repeated adds its rows twice.
     """
-    loaded = target.read(spark)
-    # The names keep a null from shifting the other values.
-    digest = F.xxhash64(*(part for name in loaded.columns for part in (F.lit(name), name))).cast("decimal(20, 0)")
-    staged = conformed(parquet_scan(spark, path), target).withColumn("side", F.lit(1))
-    return (
-        staged.unionByName(loaded.withColumn("side", F.lit(-1)))
-        .groupBy("state")
-        .agg(
-            F.count_if(F.col("side") > 0).alias("staged_rows"),
-            F.count_if(F.col("side") < 0).alias("loaded_rows"),
-            (F.sum(F.when(F.col("side") > 0, digest).otherwise(-digest)) == 0).alias("identical"),
-        )
-    )
+    datasets = [paths] if isinstance(paths, str) else paths
+    staged = reduce(DataFrame.union, (conformed(parquet_scan(spark, path), target) for path in datasets))
+    return compare_states(staged, target.read(spark)).toDF("state", "staged_rows", "loaded_rows", "identical")
 
 
 def gated_publish(snapshot: DataFrame, staging_path: str, target: Warehouse) -> GateReport:

@@ -2,22 +2,27 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registry_mart.functions.calendar import utc_month
 from registry_mart.jobs import build, publish
 from registry_mart.jobs.backfill import backfill_catalog
 from registry_mart.jobs.branches import BranchedBuild
+from registry_mart.jobs.compaction import TARGET_FILE_BYTES, compact_dataset
 from registry_mart.jobs.monthly_load import MonthlyLoad
 from registry_mart.jobs.refresh import refresh_warehouse
+from registry_mart.operators.relational import group_count
 from registry_mart.plans import reports
-from registry_mart.plans.demographics import Dimensions, city_table
+from registry_mart.plans.cleaning import registrations_all
+from registry_mart.plans.demographics import Dimensions, city_table, demographics_all
 from registry_mart.plans.states import most_populous, state_dimension
-from registry_mart.session import run_together
-from registry_mart.sources.datasets import scan_states
+from registry_mart.session import estimated_bytes, run_together
+from registry_mart.sources.datasets import parquet_scan, parquet_sink, scan_states
 from registry_mart.sources.tables import CsvInputs, RawInputs, export_inputs, read_inputs, received_before
-from registry_mart.sources.warehouse import scratch_warehouse
+from registry_mart.sources.warehouse import Warehouse, scratch_warehouse
 from registry_mart.workspace import scratch_folder
 
 JULY_2020 = datetime(2020, 7, 1, tzinfo=UTC)
@@ -81,26 +86,31 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark)
 
 
+def _append_in_two_loads(spark: SparkSession, data_dir: str, target: Warehouse) -> list[str]:
+    """Load what was received before July 2020 and then the rest; return the two stored tables."""
+    inputs, paths = read_inputs(spark, data_dir), [_output(spark, "earlier"), _output(spark, "later")]
+    dimensions, is_earlier = Dimensions.from_raw(inputs), received_before(JULY_2020)
+
+    def write(part: Column, path: str) -> None:
+        parquet_sink(build.county_rows_by_state(inputs.registrations.where(part), dimensions), path, cluster=False)
+
+    run_together(spark, *(partial(write, part, path) for part, path in zip((is_earlier, ~is_earlier), paths)))
+    for path in paths:
+        publish.load_dataset(spark, path, target)
+    return paths
+
+
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after two appends: what was received before July 2020, then the rest."""
-    inputs, target = read_inputs(spark, data_dir), scratch_warehouse(spark)
-    earlier, later = _output(spark, "earlier"), _output(spark, "later")
-    run_together(
-        spark,
-        lambda: build.write_county_table(inputs.registrations_where(received_before(JULY_2020)), earlier),
-        lambda: build.write_county_table(inputs.registrations_where(~received_before(JULY_2020)), later),
-    )
-    for path in (earlier, later):
-        publish.load_dataset(spark, path, target)
+    target = scratch_warehouse(spark)
+    _append_in_two_loads(spark, data_dir, target)
     return target.read(spark)
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, whether the warehouse holds exactly the rows of the stored table that was loaded into it."""
-    path, target = _output(spark, "county_table"), scratch_warehouse(spark)
-    build.write_county_table(read_inputs(spark, data_dir), path)
-    publish.load_dataset(spark, path, target)
-    return publish.reconcile_load(spark, path, target)
+    """Per state, whether the warehouse holds exactly the rows of the two stored tables that were appended to it."""
+    target = scratch_warehouse(spark)
+    return publish.reconcile_load(spark, _append_in_two_loads(spark, data_dir, target), target)
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +150,25 @@ def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     is_late = F.isnotnull("listed_at") & (F.col("listed_at") >= F.lit(JULY_2020))
     build.write_county_table(replace(inputs, vehicle_specs=inputs.vehicle_specs.where(~is_late)), path)
     return backfill_catalog(spark, path, inputs.vehicle_specs.where(is_late))
+
+
+def _write_month_by_month(inputs: RawInputs, path: str) -> None:
+    """Store the county-level table as monthly appends leave it, with no file holding two months of receipt."""
+    registrations = registrations_all(inputs.registrations, keep=["record_id", "received_at"])
+    rows, month = demographics_all(registrations, Dimensions.from_raw(inputs)), utc_month("received_at")
+    months = sorted(row[0] for row in registrations.select(month).distinct().collect())
+    if months:
+        tasks = 1 + estimated_bytes(inputs.registrations) // (len(months) * TARGET_FILE_BYTES)
+        task = (F.array_position(F.lit(months), month) - 1) * tasks + F.pmod(F.hash("record_id"), F.lit(tasks))
+        rows = rows.repartitionById(len(months) * tasks, task.cast("int"))
+    parquet_sink(rows.drop("record_id", "received_at"), path, cluster=False)
+
+
+def wide_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the files before and after compacting a table of monthly loads, and the rows it then holds."""
+    path = _output(spark, "county_table")
+    _write_month_by_month(read_inputs(spark, data_dir), path)
+    files = compact_dataset(spark, path)
+    stored = parquet_scan(spark, path)
+    rows = group_count(stored, stored.columns).groupBy("state")
+    return files.join(rows.agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")), "state")

@@ -6,18 +6,23 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from registry_mart.jobs import build, refresh
+from registry_mart.jobs import build, queries, refresh
 from registry_mart.jobs.backfill import backfill_catalog
 from registry_mart.jobs.branches import BranchedBuild
+from registry_mart.jobs.compaction import compact_dataset
+from registry_mart.jobs.intake import CsvIntake
 from registry_mart.jobs.monthly_load import MonthlyLoad
 from registry_mart.jobs.publish import load_dataset, offer_snapshots, reconcile_load
 from registry_mart.plans.demographics import Dimensions, county_table
+from registry_mart.portable_sql import with_dependencies
 from registry_mart.quality.gate import QualityError
-from registry_mart.schemas import COUNTY_TABLE_SCHEMA
+from registry_mart.schemas import COUNTY_TABLE_SCHEMA, CSV_HEADERS
+from registry_mart.session import local_frame
 from registry_mart.sources.datasets import overwrite_partitions, parquet_scan, parquet_sink
+from registry_mart.sources.rewrites import replace_states
 from registry_mart.sources.tables import export_inputs, received_before
 from registry_mart.sources.warehouse import scratch_warehouse, warehouse_load
-from tests.support.results import bag, rows
+from tests.support.results import assert_same_table, bag, rows, run_sql
 from tests.support.runs import data_files, stopped_at, stored_states
 from tests.support.tables import at, frame, listing, raw_inputs, registration
 
@@ -103,6 +108,16 @@ def test_reconciling_finds_lost_doubled_and_altered_rows(spark, tmp_path):
     ]
 
 
+def test_reconciling_accepts_several_appends_but_not_a_repeated_one(spark, tmp_path):
+    target, paths = scratch_warehouse(spark), [str(tmp_path / "may"), str(tmp_path / "june")]
+    for path, states in zip(paths, (["AA", "BB"], ["BB"])):
+        parquet_sink(county_table(raw_inputs(spark, [registration(state=state) for state in states])), path)
+        load_dataset(spark, path, target)
+    assert rows(reconcile_load(spark, paths, target)) == [("AA", 1, 1, True), ("BB", 2, 2, True)]
+    load_dataset(spark, paths[1], target)
+    assert rows(reconcile_load(spark, paths, target)) == [("AA", 1, 1, True), ("BB", 2, 3, False)]
+
+
 def test_a_finished_branch_is_not_run_again(spark, tmp_path):
     registrations = [registration(), registration(), registration(make=None)]
     inputs = raw_inputs(spark, registrations, vehicle_specs=[listing(), listing(fuel="Hybrid")])
@@ -159,7 +174,10 @@ def test_a_backfill_equals_a_rebuild_and_leaves_other_states(spark, tmp_path, ou
     assert data_files(tmp_path) == backfilled
 
 
-@pytest.mark.parametrize("point", ["jobs.backfill.overwrite_partitions", "sources.journal.RewriteJournal.close"])
+STOPPING_POINTS = ["sources.rewrites.overwrite_partitions", "sources.journal.RewriteJournal.close"]
+
+
+@pytest.mark.parametrize("point", STOPPING_POINTS)
 def test_a_stopped_backfill_is_completed_by_the_next(spark, tmp_path, outdated, point):
     with stopped_at(f"registry_mart.{point}"):
         backfill_catalog(spark, str(tmp_path), outdated.vehicle_specs)
@@ -167,9 +185,110 @@ def test_a_stopped_backfill_is_completed_by_the_next(spark, tmp_path, outdated,
     assert bag(parquet_scan(spark, str(tmp_path), COUNTY_TABLE_SCHEMA)) == bag(county_table(outdated))
 
 
-def test_rows_lost_while_partitions_were_swapped_are_noticed(spark, tmp_path, outdated):
-    with stopped_at("registry_mart.jobs.backfill.overwrite_partitions"):
+def test_rows_lost_while_partitions_were_swapped_are_restored(spark, tmp_path, outdated):
+    with stopped_at("registry_mart.sources.rewrites.overwrite_partitions"):
         backfill_catalog(spark, str(tmp_path), outdated.vehicle_specs)
     overwrite_partitions(county_table(outdated).limit(0), str(tmp_path), "state", emptied=["AA"])
-    with pytest.raises(RuntimeError, match="AA"):
-        backfill_catalog(spark, str(tmp_path), outdated.vehicle_specs)
+    backfill_catalog(spark, str(tmp_path), outdated.vehicle_specs)
+    assert bag(parquet_scan(spark, str(tmp_path), COUNTY_TABLE_SCHEMA)) == bag(county_table(outdated))
+
+
+@pytest.fixture
+def fragmented(spark, tmp_path):
+    """The rows of a dataset in ``tmp_path`` in which the state BB has one file and each of the others six."""
+    scattered = spark.range(0, 3000, 1, 6).selectExpr("id % 7 AS n", "array('01', 'N/A', NULL)[int(id % 3)] AS state")
+    scattered.union(spark.sql("SELECT 1L, 'BB'")).write.partitionBy("state").parquet(str(tmp_path), mode="append")
+    return bag(parquet_scan(spark, str(tmp_path)))
+
+
+def test_compacting_rewrites_only_the_states_beyond_their_allowance(spark, tmp_path, fragmented):
+    untouched = data_files(tmp_path / "state=BB")
+    size = sum(path.stat().st_size for path in data_files(tmp_path / "state=01"))
+    report = compact_dataset(spark, str(tmp_path), target_bytes=int(size * 0.6))
+    files = rows(report, "state", "files_before", "files_after")
+    assert files == [("01", 6, 2), ("BB", 1, 1), ("N/A", 6, 2), (None, 6, 2)]
+    assert rows(report.where("state = '01'"), "bytes_before") == [(size,)]
+    assert bag(parquet_scan(spark, str(tmp_path))) == fragmented
+    assert data_files(tmp_path / "state=BB") == untouched
+    assert len(data_files(tmp_path)) == 7
+
+
+@pytest.mark.parametrize("point", STOPPING_POINTS)
+def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tmp_path, fragmented, point):
+    with stopped_at(f"registry_mart.{point}"):
+        compact_dataset(spark, str(tmp_path))
+    overwrite_partitions(local_frame(spark, [], "n bigint, state string"), str(tmp_path), "state", emptied=["01"])
+    assert set(bag(compact_dataset(spark, str(tmp_path)), "files_after")) == {(1,)}
+    assert bag(parquet_scan(spark, str(tmp_path))) == fragmented
+
+
+def test_rewritten_rows_that_differ_never_replace_the_old_files(spark, tmp_path, fragmented, monkeypatch):
+    def losing_rows(new_rows, path, check):
+        replace_states(new_rows.where("n > 0"), path, check)
+
+    monkeypatch.setattr("registry_mart.jobs.compaction.replace_states", losing_rows)
+    before = data_files(tmp_path)
+    with pytest.raises(RuntimeError, match="would change the rows"):
+        compact_dataset(spark, str(tmp_path))
+    assert data_files(tmp_path) == before
+
+
+def test_monthly_loads_are_compacted_to_a_file_per_state(spark, data_dir):
+    wanted = """-- uses: county_rows, demographics_all
+        SELECT state, count(DISTINCT date_trunc('month', received_at)) AS files_before, 1::BIGINT AS files_after,
+               count(*) AS row_count, distinct_rows
+        FROM county_rows
+        JOIN (SELECT state, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM demographics_all) GROUP BY state)
+        USING (state) GROUP BY state, distinct_rows"""
+    found = queries.wide_table_compaction(spark, data_dir).drop("bytes_before")
+    assert_same_table(found.toArrow(), run_sql(with_dependencies(wanted), data_dir))
+
+
+# Three of these lines are damaged on purpose.
+DAMAGED_REGISTRATIONS = """Record ID,County,State,Model Year,Make,Electric Vehicle Type,Model
+1,Elm,AA,2020,Acme,,Bolt
+2,Elm,AA,2020,Acme,,"Bolt
+3,Elm,AA,2020,Acme,,19" rims
+\x20\x20
+4,Elm,,2020,Acme,,Bolt
+1,Elm,AA,2020,Acme,,Bolt
+"""
+
+
+@pytest.fixture
+def damaged(spark, tmp_path):
+    inputs = raw_inputs(spark, [], vehicle_specs=[listing(), listing(fuel="two\nlines")])
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged/a.csv").write_text(DAMAGED_REGISTRATIONS)
+    return replace(export_inputs(inputs, str(tmp_path / "in")), registrations=str(tmp_path / "damaged"))
+
+
+def test_a_refresh_never_publishes_a_cut_off_file(spark, tmp_path, damaged):
+    target = scratch_warehouse(spark)
+    refresh.refresh_warehouse(spark, damaged, str(tmp_path / "by_line"), target)
+    published = bag(target.read(spark))
+    assert bag(target.read(spark), "model_name") == {("bolt",): 6, ('19" rims',): 1}
+    with pytest.raises(Exception, match="quote"):
+        refresh.refresh_warehouse(spark, replace(damaged, multiline=CSV_HEADERS), str(tmp_path / "multiline"), target)
+    assert bag(target.read(spark)) == published
+
+
+def test_the_intake_quarantines_bad_lines_with_their_text(spark, tmp_path, damaged):
+    intake = CsvIntake(spark, damaged, str(tmp_path / "run"))
+    assert intake.run_branch("catalog") == 2
+    intake.run()
+    assert rows(intake.stored("quarantine"), "reason", "line") == [
+        ("broken", '2,Elm,AA,2020,Acme,,"Bolt'),
+        ("incomplete", "4,Elm,,2020,Acme,,Bolt"),
+    ]
+    assert bag(intake.stored("wide"), "record_id", "fuel") == {(1, "Electric"): 2, (1, "two\nlines"): 2, (3, None): 1}
+
+
+@pytest.mark.parametrize("late_file, error", [(DAMAGED_REGISTRATIONS, "Of 10 data lines"), ("Model\nBolt", "header")])
+def test_the_intake_publishes_nothing_unless_every_line_is_accounted_for(spark, tmp_path, damaged, late_file, error):
+    intake = CsvIntake(spark, damaged, str(tmp_path / "run"))
+    intake.run_branch("registrations")
+    (tmp_path / "damaged/b.csv").write_text(late_file)
+    with pytest.raises(Exception, match=error):
+        intake.run()
+    assert not (tmp_path / "run/wide").exists()
