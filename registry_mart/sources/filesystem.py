@@ -23,6 +23,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def last_number(spark: SparkSession, folder: str) -> int:
     """The last of a folder's files named 1, 2, 3 and so on, or 0. It is found without listing them all."""
     bound = 1

@@ -9,19 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between, utc_date
-from registry_mart.operators.partitioning import on_all_cores
-from registry_mart.operators.relational import empty_as_null
+from registry_mart.functions.calendar import MICROS_PER_HOUR, micros_between
+from registry_mart.operators.joins import as_lookup
+from registry_mart.operators.relational import empty_as_null, group_count
 from registry_mart.plans.cleaning import dated_purchases
 from registry_mart.schemas import REGISTRATION_REQUIRED, column_names
 from registry_mart.session import run_together
-from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, spans
+from registry_mart.streaming.periods import PeriodFolders, periods_in
+from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions
 
-PURCHASE_SCHEMA = """
-    record_id bigint, vehicle_id bigint, period bigint, received_on date, state string, registered_at timestamp"""
+KEY = ["vehicle_id", "period"]
+PURCHASES_PER_SALT = 64
+
+PURCHASE_SCHEMA = "record_id bigint, vehicle_id bigint, period bigint, state string, registered_at timestamp"
 CHANGE_SCHEMA = """
-    update_id bigint, vehicle_id bigint, period bigint, received_on date, new_state string, change_kind string,
-    changed_at timestamp"""
+    update_id bigint, vehicle_id bigint, period bigint, new_state string, change_kind string, changed_at timestamp"""
 DEPARTURE_SCHEMA = """
     record_id bigint, update_id bigint, vehicle_id bigint, state string, new_state string, change_kind string,
     registered_at timestamp, changed_at timestamp"""
@@ -31,25 +33,25 @@ class EarlyDepartureStream:
     """Appends a row for each purchase and each removal or move out of state ``within_hours`` after it."""
 
     FEEDS = {
-        "registrations": ("record_id", "vehicle_id", *REGISTRATION_REQUIRED, "registered_at", "received_at"),
-        "registration_updates": ("update_id", "vehicle_id", "change_kind", "state", "changed_at", "received_at"),
+        "registrations": ("record_id", "vehicle_id", *REGISTRATION_REQUIRED, "registered_at"),
+        "registration_updates": ("update_id", "vehicle_id", "change_kind", "state", "changed_at"),
     }
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = 720):
         self.spark = spark
         self.folder = folder
         self.within_hours = within_hours
-        self._purchases = BatchFolders(spark, f"{folder}/purchases", PURCHASE_SCHEMA)
-        self._changes = BatchFolders(spark, f"{folder}/changes", CHANGE_SCHEMA)
+        self._purchases = PeriodFolders(spark, f"{folder}/purchases", PURCHASE_SCHEMA)
+        self._changes = PeriodFolders(spark, f"{folder}/changes", CHANGE_SCHEMA)
         self._departures = BatchFolders(spark, f"{folder}/departures", DEPARTURE_SCHEMA)
 
     def start(self, registrations: DataFrame, updates: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        purchases = dated_purchases(registrations).withColumns(self._filing("registered_at"))
+        purchases = dated_purchases(registrations).withColumn("period", self._period("registered_at"))
         is_removal = F.col("change_kind").eqNullSafe("remove")
         changes = (
             empty_as_null(updates)
             .where(is_removal | F.isnotnull("state"))
-            .withColumns({**self._filing("changed_at"), "new_state": F.when(~is_removal, F.col("state"))})
+            .withColumns({"period": self._period("changed_at"), "new_state": F.when(~is_removal, F.col("state"))})
         )
         both = purchases.select(*column_names(PURCHASE_SCHEMA)).unionByName(
             changes.select(*column_names(CHANGE_SCHEMA)), allowMissingColumns=True
@@ -59,30 +61,45 @@ class EarlyDepartureStream:
     def result(self) -> DataFrame:
         return self._departures.read()
 
-    def _filing(self, instant: str) -> dict[str, Column]:
-        period = F.floor(F.unix_seconds(instant) / (self.within_hours * 3600))
-        return {"period": period, "received_on": utc_date("received_at")}
+    def _period(self, instant: str) -> Column:
+        return F.floor(F.unix_seconds(instant) / (self.within_hours * 3600))
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Each row is stored once and meets the other side's rows so far, so every pair is found once."""
-        receipt, (first, last) = spans(batch, "received_on", "period")
+        periods = periods_in(batch)
         purchases, changes = run_together(
             self.spark,
-            lambda: self._purchases.write_unseen(batch_id, batch.where(F.isnotnull("record_id")), "record_id", receipt),
-            lambda: self._changes.write_unseen(batch_id, batch.where(F.isnotnull("update_id")), "update_id", receipt),
+            lambda: self._purchases.write_unseen(batch_id, batch.where(F.isnotnull("record_id")), "record_id", periods),
+            lambda: self._changes.write_unseen(batch_id, batch.where(F.isnotnull("update_id")), "update_id", periods),
+        )
+        old_purchases = self._purchases.earlier(batch_id, periods | {period - 1 for period in periods})
+        old_changes = self._changes.earlier(batch_id, periods | {period + 1 for period in periods})
+        found = run_together(
+            self.spark,
+            lambda: departures(purchases, changes.unionByName(old_changes), self.within_hours),
+            lambda: departures(old_purchases, changes, self.within_hours),
         )
-        near = F.col("period").between(F.lit(first) - 1, F.lit(last) + 1)
-        old_purchases, old_changes = (side.earlier(batch_id).where(near) for side in (self._purchases, self._changes))
-        purchases = on_all_cores(purchases, "record_id")
-        found = self._pairs(purchases, changes.unionByName(old_changes)).union(self._pairs(old_purchases, changes))
-        self._departures.write(batch_id, found)
-
-    def _pairs(self, purchases: DataFrame, changes: DataFrame) -> DataFrame:
-        """A change's purchases lie in its own period or the one before.
-
-        Joining on the period spreads a vehicle with very many events over tasks, and keeps its distant ones apart.
-        """
-        offered = changes.withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
-        is_soon = micros_between("registered_at", "changed_at").between(0, self.within_hours * MICROS_PER_HOUR)
-        pairs = purchases.join(offered, ["vehicle_id", "period"]).where(is_soon & ~F.equal_null("state", "new_state"))
-        return pairs.select(*column_names(DEPARTURE_SCHEMA))
+        self._departures.write(batch_id, found[0].union(found[1]))
+
+
+def departures(purchases: DataFrame, changes: DataFrame, within_hours: int) -> DataFrame:
+    """Pair each change with the purchases it follows, which lie in its own period or the one before.
+
+    One vehicle's pairs can be many where its rows are few, which adaptive execution does not notice. So a
+    vehicle with many purchases in a period has them salted, and its changes are copied to each salt.
+    """
+    offered = changes.withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
+    crowded = group_count(purchases, KEY).where(F.col("count") > PURCHASES_PER_SALT)
+    pairs = purchases.join(offered, KEY) if crowded.isEmpty() else _salted_join(purchases, offered, crowded)
+    is_soon = micros_between("registered_at", "changed_at").between(0, within_hours * MICROS_PER_HOUR)
+    return pairs.where(is_soon & ~F.equal_null("state", "new_state")).select(*column_names(DEPARTURE_SCHEMA))
+
+
+def _salted_join(purchases: DataFrame, changes: DataFrame, crowded: DataFrame) -> DataFrame:
+    hot = as_lookup(crowded.select(*KEY, F.ceil(F.col("count") / PURCHASES_PER_SALT).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+    copied = changes.join(hot, KEY, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = purchases.join(hot, KEY, "left").withColumn("salt", F.pmod(F.xxhash64("record_id"), salts))
+    # A stated number of partitions is not merged again for being small in bytes.
+    tasks = purchases.sparkSession.sparkContext.defaultParallelism
+    return salted.repartition(tasks, *KEY, "salt").join(copied, [*KEY, "salt"])

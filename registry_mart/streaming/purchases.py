@@ -1,6 +1,6 @@
 """Counting purchases by the time they were made, whenever they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,15 +10,17 @@ from registry_mart.operators.relational import group_count, require_not_null
 from registry_mart.plans.cleaning import dated_purchases
 from registry_mart.schemas import MODEL, REGISTRATION_REQUIRED, TABLE_SCHEMAS, table_columns
 from registry_mart.session import run_together
-from registry_mart.sources.versioned import VersionedTable
-from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, add_to_totals, cached, spans
-
-DAY = ("state", "registered_on")
-COUNTED_SCHEMA = "record_id bigint, received_on date, state string, registered_on date, is_late boolean"
-LATE_SCHEMA = f"{TABLE_SCHEMAS['registrations']}, received_on date"
-DAILY_SCHEMA = "state string, registered_on date, on_time_records bigint, late_records bigint"
+from registry_mart.streaming.periods import PERIOD_DAYS, PeriodFolders, period_of, periods_in
+from registry_mart.streaming.runtime import CATCH_UP, BatchFolders, StreamOptions, cached
+
+DAY = ("period", "state", "registered_on")
+TALLIES = ("on_time_records", "late_records")
+COUNTED_SCHEMA = "record_id bigint, period bigint, state string, registered_on date, is_late boolean"
+DAILY_SCHEMA = "period bigint, state string, registered_on date, on_time_records bigint, late_records bigint"
+WEEKLY_SCHEMA = "period bigint, week date, manufacturer string, model_name string, count bigint"
 TRENDING_SCHEMA = """
     period_start date, rank_no int, manufacturer string, model_name string, registrations bigint, share double"""
+TRENDING_WEEKS = 4
 
 
 class DailyCountStream:
@@ -30,36 +32,39 @@ class DailyCountStream:
         self.spark = spark
         self.folder = folder
         self.late_after_hours = late_after_hours
-        self.late_records = BatchFolders(spark, f"{folder}/late", LATE_SCHEMA)
-        self._counted = BatchFolders(spark, f"{folder}/counted", COUNTED_SCHEMA)
-        self._counts = VersionedTable(spark, f"{folder}/counts", DAILY_SCHEMA)
+        self.late_records = BatchFolders(spark, f"{folder}/late", TABLE_SCHEMAS["registrations"])
+        self._counted = PeriodFolders(spark, f"{folder}/counted", COUNTED_SCHEMA)
+        self._counts = PeriodFolders(spark, f"{folder}/counts", DAILY_SCHEMA)
 
     def start(self, registrations: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         is_late = micros_between("registered_at", "received_at") > self.late_after_hours * MICROS_PER_HOUR
+        day = utc_date("registered_at")
         records = require_not_null(registrations, [*REGISTRATION_REQUIRED, "registered_at"]).select(
             "record_id",
-            utc_date("received_at").alias("received_on"),
+            period_of(day).alias("period"),
             "state",
-            utc_date("registered_at").alias("registered_on"),
+            day.alias("registered_on"),
             is_late.alias("is_late"),
             F.when(is_late, F.struct(*registrations.columns)).alias("late_record"),
         )
         return options.start(self.spark, records.writeStream.foreachBatch(self._take_in), self.folder)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.latest().drop("period")
 
     def _take_in(self, records: DataFrame, batch_id: int) -> None:
-        late = records.where("is_late").select("late_record.*", "received_on")
         with cached(records):
-            [receipt] = spans(records, "received_on")
-            new, _ = run_together(
+            periods = periods_in(records)
+            new = self._counted.write_unseen(batch_id, records, "record_id", periods)
+            late = records.where("is_late").select("late_record.*").distinct()
+            added = new.selectExpr(*DAY, "bigint(NOT is_late) AS on_time_records", "bigint(is_late) AS late_records")
+            days = self._counts.latest(batch_id, periods).unionByName(added).groupBy(*DAY)
+            counts = days.agg(*(F.sum(name).alias(name) for name in TALLIES))
+            run_together(
                 self.spark,
-                lambda: self._counted.write_unseen(batch_id, records, "record_id", receipt),
-                lambda: self.late_records.write_unseen(batch_id, late, "record_id", receipt),
+                lambda: self._counts.write(batch_id, counts, periods),
+                lambda: self.late_records.write(batch_id, late.join(new.where("is_late"), "record_id", "left_semi")),
             )
-        counts = new.selectExpr(*DAY, "bigint(NOT is_late) AS on_time_records", "bigint(is_late) AS late_records")
-        add_to_totals(self._counts, batch_id, counts, DAY)
 
 
 def weekly_sales(registrations: DataFrame) -> DataFrame:
@@ -67,31 +72,41 @@ def weekly_sales(registrations: DataFrame) -> DataFrame:
     return group_count(dated_purchases(registrations), [utc_week("registered_at").alias("week"), *MODEL])
 
 
-def trending_models(weekly: DataFrame, weeks: int = 4, limit: int = 5) -> DataFrame:
-    """The best sellers of every period of ``weeks`` weeks, from :func:`weekly_sales`."""
-    starts = F.array(*(F.date_sub("week", 7 * earlier) for earlier in range(weeks)))
-    periods = weekly.withColumn("period_start", F.explode(starts)).groupBy("period_start", *MODEL)
-    counts = periods.agg(F.sum("count").alias("registrations"))
+def trending_models(weekly: DataFrame, wanted: Column | None = None, limit: int = 5) -> DataFrame:
+    """The best sellers of the four weeks from each ``period_start``, or each ``wanted``, from :func:`weekly_sales`."""
+    starts = F.array(*(F.date_sub("week", 7 * earlier) for earlier in range(TRENDING_WEEKS)))
+    periods = weekly.withColumn("period_start", F.explode(starts)).where(F.lit(True) if wanted is None else wanted)
+    counts = periods.groupBy("period_start", *MODEL).agg(F.sum("count").alias("registrations"))
     return leaders_with_share(counts, ["period_start"], MODEL, "registrations", limit)
 
 
 class TrendingModelStream:
-    """Keeps :func:`trending_models` current. The state counts weeks, so a purchase updates one row of it."""
+    """Keeps :func:`trending_models` current. A batch adds to the sales of its weeks and ranks only around those."""
 
     FEEDS = {"registrations": (*REGISTRATION_REQUIRED, "registered_at")}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._leaders = VersionedTable(spark, f"{folder}/leaders", TRENDING_SCHEMA)
+        self.rankings = BatchFolders(spark, f"{folder}/rankings", TRENDING_SCHEMA)
+        self._sales = PeriodFolders(spark, f"{folder}/sales", WEEKLY_SCHEMA)
 
     def start(self, registrations: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        writer = weekly_sales(registrations).writeStream.outputMode("complete").foreachBatch(self._rank)
-        return options.start(self.spark, writer, self.folder)
+        return options.start(self.spark, registrations.writeStream.foreachBatch(self._take_in), self.folder)
 
     def result(self) -> DataFrame:
-        return self._leaders.read()
-
-    def _rank(self, weekly: DataFrame, batch_id: int) -> None:
-        with cached(weekly):
-            self._leaders.write(trending_models(weekly))
+        age = F.rank().over(Window.partitionBy("period_start").orderBy(F.desc("batch_id")))
+        return self.rankings.numbered().withColumn("age", age).where("age = 1").drop("age", "batch_id")
+
+    def _take_in(self, registrations: DataFrame, batch_id: int) -> None:
+        with cached(weekly_sales(registrations).withColumn("period", period_of("week"))) as added:
+            mondays = {row[0] for row in added.select(F.unix_date("week")).distinct().collect()}
+            periods = {monday // PERIOD_DAYS for monday in mondays}
+            weeks = self._sales.latest(batch_id, periods).unionByName(added).groupBy("period", "week", *MODEL)
+            self._sales.write(batch_id, weeks.agg(F.sum("count").alias("count")), periods)
+
+        offsets = range(0, 7 * TRENDING_WEEKS, 7)
+        starts = {monday - offset for monday in mondays for offset in offsets}
+        around = {(start + offset) // PERIOD_DAYS for start in starts for offset in offsets}
+        has_changed = F.unix_date("period_start").isin(starts)
+        self.rankings.write(batch_id, trending_models(self._sales.latest(batch_id + 1, around), has_changed))

@@ -3,14 +3,13 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any, ClassVar, Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from registry_mart.operators.relational import distinct_rows
-from registry_mart.schemas import TABLE_SCHEMAS, column_names
+from registry_mart.schemas import TABLE_SCHEMAS
 from registry_mart.session import local_frame, overridden
 from registry_mart.sources import filesystem
 from registry_mart.sources.datasets import parquet_scan, write_table
@@ -28,8 +27,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Span = tuple[Any, Any]
-
 
 class StreamJob(Protocol):
     """What every streaming job offers.
@@ -89,27 +86,12 @@ class BatchFolders:
         """Store a batch's rows and return them as stored."""
         return write_table(rows, f"{self.path}/batch_id={batch_id}")
 
-    def write_unseen(self, batch_id: int, rows: DataFrame, row_id: str, receipt: Span) -> DataFrame:
-        """Like :meth:`write`, for one copy of each row that no earlier batch has stored.
-
-        Copies share their day of receipt, so only the rows ``received_on`` one of the batch's own days
-        are read back. Feeds arrive roughly in that order, which lets the scan skip nearly all files.
-        """
-        seen = self.earlier(batch_id).where(F.col("received_on").between(*receipt))
-        return self.write(batch_id, distinct_rows(rows, column_names(self.schema)).join(seen, row_id, "left_anti"))
-
     def read(self) -> DataFrame:
         return read_appended(self.spark, self.path, self.schema)
 
-    def earlier(self, batch_id: int) -> DataFrame:
-        """The rows of the batches before this one."""
-        stored = read_appended(self.spark, self.path, f"{self.schema}, batch_id bigint")
-        return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def spans(batch: DataFrame, *columns: str) -> Sequence[Span]:
-    """The least and the greatest value of each column."""
-    return batch.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
+    def numbered(self) -> DataFrame:
+        """The rows with the ``batch_id`` that wrote them."""
+        return read_appended(self.spark, self.path, f"{self.schema}, batch_id bigint")
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -7,17 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from registry_mart import portable_sql
+from registry_mart import limits, portable_sql
 from registry_mart.plans.demographics import Dimensions
+from registry_mart.session import overridden
 from registry_mart.sources.tables import read_inputs, read_registrations
 from registry_mart.sources.versioned import VersionedTable
 from registry_mart.streaming.demographics import StateReportStream, WideTableStream
-from registry_mart.streaming.departures import EarlyDepartureStream
+from registry_mart.streaming.departures import EarlyDepartureStream, departures
 from registry_mart.streaming.fleet import LiveFleetStream
 from registry_mart.streaming.intake import DeliveryGateStream
 from registry_mart.streaming.purchases import DailyCountStream, TrendingModelStream
 from registry_mart.streaming.runtime import StreamOptions, add_to_totals, open_feeds
+from registry_mart.workspace import checkpoint
 from tests.support.results import assert_same_table, rows, run_sql
+from tests.support.runs import data_files
 from tests.support.tables import arrow_table, at, delivery, raw_inputs, registration, stored_rows, update
 
 
@@ -132,6 +135,40 @@ def test_a_departure_is_found_when_its_purchase_arrives_last(spark, tmp_path):
     assert rows(job.result(), "update_id", "state", "new_state") == [(1, "AA", "BB"), (2, "AA", "BB")]
 
 
+def test_the_pairs_of_one_vehicle_in_one_period_are_made_by_several_tasks(spark):
+    same = "1L AS vehicle_id", "0L AS period"
+    purchases = spark.range(600).selectExpr("id AS record_id", *same, "'AA' AS state", "timestamp(id) AS registered_at")
+    changes = spark.range(300).selectExpr(
+        "id AS update_id", *same, "'BB' AS new_state", "'change' AS change_kind", "timestamp(1000) AS changed_at"
+    )
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", limits.BROADCAST_BYTES.setting: "0"}):
+        pairs = departures(checkpoint(purchases), checkpoint(changes), within_hours=720)
+        found = pairs.select("record_id", "update_id", F.spark_partition_id().alias("task")).toPandas()
+    assert len(found) == len(found.drop_duplicates(["record_id", "update_id"])) == 600 * 300
+    assert found.task.nunique() >= min(spark.sparkContext.defaultParallelism, 3)
+
+
+@pytest.mark.parametrize(
+    "job_type, output, later_rows",
+    [
+        (DailyCountStream, "counts/period=653", 1),
+        (TrendingModelStream, "rankings", 4),
+        (EarlyDepartureStream, "departures", 1),
+    ],
+)
+def test_a_batch_opens_and_ranks_nothing_of_unrelated_periods(spark, tmp_path, job_type, output, later_rows):
+    def events(day: str) -> dict:
+        purchase = registration(registered_at=at(day))
+        return {"registrations": [purchase], "registration_updates": [update(purchase["vehicle_id"], day, state="BB")]}
+
+    job = job_type(spark, str(tmp_path))
+    take_in(job, **events("2018-01-10"))
+    for path in data_files(tmp_path):
+        path.write_text("corrupted on purpose for this test")
+    take_in(job, **events("2020-02-10"))
+    assert spark.read.parquet(str(tmp_path / output / "batch_id=1")).count() == later_rows
+
+
 def test_totals_that_lag_behind_their_checkpoint_are_refused(spark, tmp_path):
     totals = VersionedTable(spark, str(tmp_path), "id bigint, count bigint")
     with pytest.raises(RuntimeError, match="holds 0 steps"):
