@@ -1,16 +1,21 @@
 """Forecasting each state's monthly purchases.
 
-Most states have too few purchases to show their own seasons, so growth and seasons are learned from
-the national series by Poisson regression. A state's forecast is its recent share of that series.
+Most states have too few purchases to show their own seasons, so each is taken for a share of one
+national pattern, whose growth and seasons are learned by Poisson regression. Shares and pattern are
+fitted to all rows under a robust loss. A flood in one state, such as a feed sent many times, then moves
+neither much, while a rush that the states have in common becomes part of the pattern.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_mart.analytics.trends import monthly_purchases
+from registry_mart.ml.curves import robust_shares
 from registry_mart.workspace import checkpoint
 
 # A month's weight in a state's share halves every this many months, so the share follows a drift.
@@ -20,9 +25,11 @@ SHARE_HALF_LIFE_MONTHS = 12
 GROWTH_PRIOR = 0.5
 SEASON_PRIOR = 0.3
 
-# A month with over this many times the rows of those around it, plus a margin for chance, is a burst.
-BURST_FACTOR = 4
-BURST_MARGIN = 50
+# Shares and pattern are fitted in turn, until the pattern changes by less than this or for this many turns.
+PATTERN_TOLERANCE = 0.01
+MOST_TURNS = 12
+
+FIT_COLUMNS = "baseline double, share double, weights array<double>"
 
 
 def forecast_purchases(
@@ -34,20 +41,15 @@ def forecast_purchases(
     """
     month_no = F.months_between("month_start", F.lit(first_month)).cast("int")
     monthly = checkpoint(monthly_purchases(registrations).withColumn("month_no", month_no))
-    training = _with_demand(monthly.where(F.col("month_no").between(0, training_months - 1)), training_months - 1)
-
-    national = np.zeros(training_months)
-    for number, purchases in training.groupBy("month_no").sum("demand").collect():
-        national[number] = purchases
-    weights = 0.5 ** (np.arange(training_months)[::-1] / SHARE_HALF_LIFE_MONTHS)
-    per_weighted_purchase = seasonal_trend(national, horizon) / (weights @ national or 1.0)
+    training = monthly.where(F.col("month_no").between(0, training_months - 1))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_no", "registrations")))
+    counts = F.transform(F.lit(list(range(training_months))), lambda number: F.zeroifnull(by_month[number]))
+    series = checkpoint(training.groupBy("state").agg(counts.alias("counts")))
 
-    weighted = F.col("demand") * F.get(F.lit(weights.tolist()), "month_no")
-    states = training.groupBy("state").agg(
-        (F.sum("registrations") / training_months).alias("baseline"), F.sum(weighted).alias("recent")
-    )
+    pattern = _national_pattern(series, training_months)
+    states = _with_shares(series, pattern)
     return (
-        states.select("*", F.posexplode(F.lit(per_weighted_purchase.tolist())).alias("ahead", "factor"))
+        states.select("*", F.posexplode(F.lit(seasonal_trend(pattern, horizon).tolist())).alias("ahead", "national"))
         .withColumn("month_start", F.add_months(F.lit(first_month), F.col("ahead") + training_months))
         .join(monthly, ["state", "month_start"], "left")
         .select(
@@ -55,22 +57,36 @@ def forecast_purchases(
             "month_start",
             F.zeroifnull("registrations").alias("actual"),
             "baseline",
-            (F.col("recent") * F.col("factor")).alias("forecast"),
+            (F.col("share") * F.col("national")).alias("forecast"),
         )
     )
 
 
-def _with_demand(training: DataFrame, last_month_no: int) -> DataFrame:
-    """Add the ``demand`` to learn from. A burst, such as a feed sent many times, counts as the months around it.
+def _with_shares(series: DataFrame, pattern: np.ndarray) -> DataFrame:
+    """Add each state's ``baseline``, its ``share`` of the pattern, and the ``weights`` of its months in that fit."""
+    recency = 0.5 ** (np.arange(len(pattern))[::-1] / SHARE_HALF_LIFE_MONTHS)
 
-    A state that begins in the last month has nothing to be compared with, and is taken as it is.
-    """
-    state = Window.partitionBy("state")
-    sides = (state.orderBy("month_no").rangeBetween(*months) for months in ((-2, -1), (1, 2)))
-    around = F.zeroifnull(F.greatest(*(F.max("registrations").over(side) for side in sides)))
-    is_burst = F.col("registrations") > BURST_FACTOR * around + BURST_MARGIN
-    has_history = F.min("month_no").over(state) < last_month_no
-    return training.withColumn("demand", F.when(is_burst & has_history, around).otherwise(F.col("registrations")))
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for states in batches:
+            counts = np.stack(states["counts"])
+            shares, weights = robust_shares(counts, pattern, recency)
+            yield states.assign(baseline=counts.mean(axis=1), share=shares, weights=list(weights))
+
+    return series.mapInPandas(fit, f"{series.schema.toNullable().toDDL()}, {FIT_COLUMNS}")
+
+
+def _national_pattern(series: DataFrame, months: int) -> np.ndarray:
+    """The purchases per month that all the states together would have had, if none had strayed or begun late."""
+    pattern = np.ones(months)
+    for _ in range(MOST_TURNS):
+        cells = _with_shares(series, pattern).select("share", F.posexplode(F.arrays_zip("counts", "weights")))
+        weighted = (F.sum(F.col("col.weights") * F.col(name)) for name in ("col.counts", "share"))
+        earlier, pattern = pattern, np.zeros(months)
+        for number, purchases, shares, all_shares in cells.groupBy("pos").agg(*weighted, F.sum("share")).collect():
+            pattern[number] = purchases and purchases / shares * all_shares
+        if np.allclose(pattern, earlier, rtol=PATTERN_TOLERANCE):
+            break
+    return pattern
 
 
 def seasonal_trend(counts: np.ndarray, horizon: int) -> np.ndarray:

@@ -1,15 +1,17 @@
 """Each county's most similar counties, by the cosine of their mixes of models.
 
 Nearly every county has the popular models, so joining counties on a shared model would emit every
-pair many times over. Instead, counties are hashed into blocks of bounded size, a task multiplies
-two blocks as matrices, and only each county's best peers leave the task. The result is exact.
+pair many times over. Instead, counties with the same favourite models are put into blocks of bounded
+size. Its own block tells a county how similar its last peer is at least. A block's *envelope*, the
+largest entry per model of its unit vectors, tells how similar any member is at most. A county visits
+only the blocks that can beat what it has, and only its best peers leave a task. The result is exact.
 """
 
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_mart.ml.counties import COUNTY, county_vectors
@@ -25,6 +27,7 @@ PAIR_SCHEMA = "state string, county string, peer_state string, peer_county strin
 
 MIN_BLOCKS = 4
 ENTRIES_PER_BLOCK = 2_000_000
+FAVOURITES = 3
 
 # Similarities that agree to nine decimals tie, so that floating-point noise cannot decide a rank.
 TIE_SCALE = 1e9
@@ -34,34 +37,24 @@ def similar_counties(
     registrations: DataFrame, peers: int = 5, min_registrations: int = 20, counties_per_block: int = 2048
 ) -> DataFrame:
     """Per county, up to ``peers`` others that share a model with it, the most similar first."""
-    vectors = _packed(county_vectors(registrations, MODEL, min_registrations))
-    counties, entries = vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("models")))).first()
-    blocks = math.ceil(max(MIN_BLOCKS, counties / counties_per_block, entries / ENTRIES_PER_BLOCK))
 
-    def best_of(similarity: np.ndarray, own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    def best_of(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        hosts = hosts.sort_values(COUNTY)
+        similarity = sparse_products(*((list(side["models"]), list(side["weights"])) for side in (guests, hosts)))
+        similarity[np.equal.outer(guests["number"].to_numpy(), hosts["number"].to_numpy())] = 0
         order = np.argsort(-np.rint(similarity * TIE_SCALE) + (similarity == 0), kind="stable")[:, :peers]
-        rows, columns = np.repeat(np.arange(len(own)), order.shape[1]), order.ravel()
-        names = np.hstack([own[COUNTY].to_numpy()[rows], others[COUNTY].to_numpy()[columns]])
+        rows, columns = np.repeat(np.arange(len(guests)), order.shape[1]), order.ravel()
+        names = np.hstack([guests[COUNTY].to_numpy()[rows], hosts[COUNTY].to_numpy()[columns]])
         return pd.DataFrame(names, columns=COUNTY + PEER).assign(similarity=similarity[rows, columns])
 
-    def compare(pair: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values(COUNTY)
-        left, right = (members[members["block"] == block] for block in pair)
-        if left.empty or right.empty:
-            return pd.DataFrame()
-        products = sparse_products(*((list(side["models"]), list(side["counts"])) for side in (left, right)))
-        similarity = products / np.outer(left["length"], right["length"])
-        if pair[0] == pair[1]:
-            np.fill_diagonal(similarity, 0)
-            return best_of(similarity, left, right)
-        return pd.concat([best_of(similarity, left, right), best_of(similarity.T, right, left)])
-
+    blocks = county_blocks(county_vectors(registrations, MODEL, min_registrations), counties_per_block)
+    visits = checkpoint(promising_visits(blocks, peers))
+    guests = blocks.drop("block").join(visits, "number")
+    hosts = blocks.withColumnRenamed("block", "host").join(visits.select("block", "host").distinct(), "host")
     candidates = (
-        vectors.withColumn("block", F.pmod(F.xxhash64(*COUNTY), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("low", "high")
-        .applyInPandas(compare, PAIR_SCHEMA)
+        guests.groupBy("block", "host")
+        .cogroup(hosts.toDF(*hosts.columns).groupBy("block", "host"))
+        .applyInPandas(best_of, PAIR_SCHEMA)
         .where(F.col("similarity") > 0)
         .withColumn("grade", F.rint(F.col("similarity") * TIE_SCALE))
     )
@@ -69,14 +62,45 @@ def similar_counties(
     return ranked.select(*COUNTY, "rank_no", *PEER, "similarity")
 
 
-def _packed(vectors: DataFrame) -> DataFrame:
-    """One row per county, with arrays of model numbers and counts.
+def county_blocks(vectors: DataFrame, counties_per_block: int) -> DataFrame:
+    """One row per county, with its ``number``, its ``block``, and its unit vector as ``models`` and ``weights``.
 
     A model that only one county has, such as a pasted remark, is part of that county's length but of
     no product, so it is left out of the arrays.
     """
     shared = checkpoint(group_count(vectors, MODEL, "counties").where(F.col("counties") > 1))
-    numbered = as_lookup(shared.select(*MODEL, F.monotonically_increasing_id().alias("model_no")))
-    entries = F.collect_list(F.struct("model_no", "count")).alias("entries")
-    packed = vectors.join(numbered, list(MODEL)).groupBy(*COUNTY, "length").agg(entries)
-    return checkpoint(packed.selectExpr(*COUNTY, "length", "entries.model_no AS models", "entries.count AS counts"))
+    numbered = as_lookup(shared.select(*MODEL, F.monotonically_increasing_id().alias("models")))
+    entries = vectors.join(numbered, list(MODEL)).withColumn("weights", F.col("count") / F.col("length"))
+    packed = entries.groupBy(*COUNTY).agg(*_as_arrays())
+    packed = checkpoint(packed.withColumn("number", F.monotonically_increasing_id()))
+
+    counties, size = packed.agg(F.count("*"), F.zeroifnull(F.sum(F.size("models")))).first()
+    blocks = math.ceil(max(MIN_BLOCKS, counties / counties_per_block, size / ENTRIES_PER_BLOCK))
+    alike = packed.repartitionByRange(blocks, F.slice("models", 1, FAVOURITES), "number")
+    return checkpoint(alike.withColumn("block", F.spark_partition_id()))
+
+
+def promising_visits(blocks: DataFrame, peers: int) -> DataFrame:
+    """``(number, block, host)`` for each county and each block that may hold one of its peers, ties included."""
+
+    def plan(own: pd.DataFrame, envelopes: pd.DataFrame) -> pd.DataFrame:
+        vectors = list(own["models"]), list(own["weights"])
+        inside = sparse_products(vectors, vectors)
+        np.fill_diagonal(inside, 0)
+        at_least = np.sort(inside)[:, -peers] if len(own) > peers else np.zeros(len(own))
+        at_most = sparse_products(vectors, (list(envelopes["models"]), list(envelopes["weights"])))
+        rows, columns = np.nonzero((at_most > 0) & (at_most >= at_least[:, None] - 2 / TIE_SCALE))
+        return own[["number", "block"]].iloc[rows].assign(host=envelopes["host"].to_numpy()[columns])
+
+    entries = blocks.select(F.col("block").alias("host"), F.inline(F.arrays_zip("models", "weights")))
+    largest = entries.groupBy("host", "models").agg(F.max("weights").alias("weights"))
+    every_block = F.explode(blocks.agg(F.collect_set("block")).scalar())
+    envelopes = largest.groupBy("host").agg(*_as_arrays()).withColumn("block", every_block)
+    grouped = blocks.groupBy("block").cogroup(envelopes.groupBy("block"))
+    return grouped.applyInPandas(plan, "number bigint, block int, host int")
+
+
+def _as_arrays() -> list[Column]:
+    """Aggregates: a group's ``models`` and ``weights``, the heaviest first."""
+    entries = F.sort_array(F.collect_list(F.struct("weights", "models")), asc=False)
+    return [entries[name].alias(name) for name in ("models", "weights")]

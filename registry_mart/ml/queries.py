@@ -9,6 +9,7 @@ from registry_mart.ml.forecast import forecast_purchases
 from registry_mart.ml.linkage import link_to_catalog
 from registry_mart.ml.saturation import saturation_fit
 from registry_mart.ml.segments import market_segments
+from registry_mart.plans.cleaning import usable_registrations
 from registry_mart.plans.queries import state_dimension
 from registry_mart.sources.tables import read_registrations, read_table
 
@@ -31,8 +32,14 @@ def adoption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adoption_saturation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, where an S-shaped adoption curve levels off and when it grows fastest."""
-    return saturation_fit(read_registrations(spark, data_dir), state_dimension(spark, data_dir))
+    """Per state, the registry's growth and least eventual fleet, and where the data shows it, the ceiling and peak."""
+    return saturation_fit(usable_registrations(read_registrations(spark, data_dir)), state_dimension(spark, data_dir))
+
+
+def long_run_saturation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fit to the purchase history, whose twelve years show many states levelling off."""
+    history = read_table(spark, data_dir, "purchase_history")
+    return saturation_fit(history, state_dimension(spark, data_dir), vehicle="purchase_id")
 
 
 def similar_counties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,33 @@
-"""Fitting an S-shaped curve to each state's fleet."""
+"""Fitting an S-shaped curve to each state's fleet, and reporting only what the data determines."""
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_mart.analytics.trends import unbroken_months
 from registry_mart.functions.calendar import utc_month
-from registry_mart.operators.kernels import fit_logistic
-from registry_mart.operators.relational import group_count
-from registry_mart.plans.cleaning import dated_purchases
+from registry_mart.ml.curves import fit_logistic
+from registry_mart.operators.relational import group_count, require_not_null
 from registry_mart.plans.states import greatest_estimates
 
 FIT_SCHEMA = """
-    state string, first_month date, months int, vehicles bigint, population bigint, ceiling double,
-    growth_rate double, midpoint double, relative_error double, slowdown_seen boolean"""
+    state string, first_month date, months int, vehicles bigint, status string, least_ceiling double,
+    growth_rate double, relative_error double, ceiling double, midpoint double"""
 
-# A shorter series cannot tell a season from a trend.
-MIN_MONTHS = 12
 
+def saturation_fit(purchases: DataFrame, states: DataFrame, vehicle: str = "vehicle_id") -> DataFrame:
+    """Per state, what the months in which each ``vehicle`` was first bought there say about its eventual fleet.
 
-def saturation_fit(registrations: DataFrame, states: DataFrame) -> DataFrame:
-    """Per state, the logistic curve that best explains when its vehicles were first registered there.
+    Every state gets the ``least_vehicles`` that its fleet will reach, with 99% confidence, and a ``status``:
 
-    The curve levels off at ``saturation_vehicles``, at most one per head, and grows fastest in
-    ``peak_month``. Until growth slows, any high ceiling fits as well as another: trust those two
-    only where ``slowdown_seen`` is true. A state with under a year of data gets no curve.
+    - ``determined``: growth has visibly slowed. The curve levels off at ``saturation_vehicles`` and grows
+      fastest in ``peak_month``; ``growth_rate`` is its monthly rate before slowing.
+    - ``undetermined``: steady change at ``growth_rate`` fits as well as any curve, so there is no estimate.
+    - ``one_month``: not even a rate can be told.
     """
     first_seen = (
-        dated_purchases(registrations)
-        .groupBy("state", "vehicle_id")
+        require_not_null(purchases, ["state", "registered_at"])
+        .groupBy("state", vehicle)
         .agg(utc_month(F.min("registered_at")).alias("month_start"))
     )
     series = unbroken_months(group_count(first_seen, ["state", "month_start"], "added"), "added")
@@ -37,26 +35,25 @@ def saturation_fit(registrations: DataFrame, states: DataFrame) -> DataFrame:
     def fit(months: pd.DataFrame) -> pd.DataFrame:
         months = months.sort_values("month_start")
         first, added = months.iloc[0], months["added"].to_numpy()
-        limit = first["population"] if first["population"] > added.sum() else np.inf
-        curve = fit_logistic(added, limit) if len(added) >= MIN_MONTHS else (None, None, None, None, False)
-        facts = first["state"], first["month_start"], len(added), added.sum(), first["population"]
-        return pd.DataFrame([(*facts, *curve)])
+        return pd.DataFrame([(first["state"], first["month_start"], len(added), added.sum(), *fit_logistic(added))])
 
-    per_head = F.when(F.col("population") > 0, F.col("ceiling") / F.col("population"))
+    people = F.when(F.col("population") > 0, F.col("population"))
     return (
-        series.join(greatest_estimates(states), "state", "left")
-        .groupBy("state")
+        series.groupBy("state")
         .applyInPandas(fit, FIT_SCHEMA)
+        .join(greatest_estimates(states), "state", "left")
         .select(
             "state",
             "months",
             "vehicles",
             "population",
-            F.col("ceiling").alias("saturation_vehicles"),
-            per_head.alias("saturation_per_head"),
+            "status",
             "growth_rate",
+            F.col("least_ceiling").alias("least_vehicles"),
+            (F.col("least_ceiling") / people).alias("least_per_head"),
+            F.col("ceiling").alias("saturation_vehicles"),
+            (F.col("ceiling") / people).alias("saturation_per_head"),
             F.add_months("first_month", F.floor("midpoint").cast("int")).alias("peak_month"),
             "relative_error",
-            "slowdown_seen",
         )
     )

@@ -49,44 +49,6 @@ def weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, iterations:
     return centres
 
 
-def fit_logistic(added: np.ndarray, limit: float) -> tuple[float, float, float, float, bool]:
-    """Fit ``ceiling / (1 + exp(-rate * (t - midpoint)))`` to counts added per period.
-
-    Returns the ceiling (at most ``limit``), rate, midpoint, the absolute error as a part of all
-    counts, and whether the curve fits significantly better than growth that has not begun to slow.
-    The Poisson likelihood gives the ceiling outright; rate and midpoint come from a narrowing grid.
-    """
-    periods, total = len(added), added.sum()
-    bounds = np.arange(periods + 1)
-
-    def curves(log_rates: np.ndarray, stages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # A stage is the logit of the part of the ceiling reached by the end of the series.
-        logits = stages[..., None] + np.exp(log_rates)[..., None] * (bounds - periods)
-        steps = np.maximum(np.diff(np.exp(-np.logaddexp(0, -logits))), 1e-300)
-        ceilings = total / steps.sum(axis=-1)
-        expected = steps * ceilings[..., None]
-        return ceilings, expected, np.log(expected) @ added
-
-    def best_fit(stage_range: tuple[float, float], most: float) -> tuple[np.ndarray, np.ndarray]:
-        box = np.array([np.log([0.005, 1.0]), stage_range])
-        for _ in range(6):
-            axes = np.linspace(box[:, 0], box[:, 1], 25, axis=1)
-            ceilings, _, likelihood = curves(*np.meshgrid(*axes, indexing="ij"))
-            likelihood[ceilings > max(most, ceilings.min())] = -np.inf
-            best = np.unravel_index(likelihood.argmax(), likelihood.shape)
-            box = np.array([[axis[max(at - 4, 0)], axis[min(at + 4, 24)]] for axis, at in zip(axes, best)])
-        return axes[0][best[0]], axes[1][best[1]]
-
-    log_rate, stage = best_fit((-8.0, 16.0), limit)
-    ceiling, expected, likelihood = curves(log_rate, stage)
-    _, _, unslowed = curves(*best_fit((-20.0, -20.0), np.inf))
-    # A likelihood-ratio test at the 1% level, allowing for the scatter that seasons add.
-    dispersion = max(1.0, ((added - expected) ** 2 / np.maximum(expected, 1)).sum() / (periods - 3))
-    slowed = 2 * (likelihood - unslowed) / dispersion > 6.63
-    rate = np.exp(log_rate)
-    return float(ceiling), rate, periods - stage / rate, np.abs(added - expected).sum() / total, bool(slowed)
-
-
 def sparse_products(left: tuple, right: tuple, columns_at_once: int = 2048) -> np.ndarray:
     """All dot products between two sets of sparse vectors, each given as (index arrays, value arrays)."""
     shared = np.intersect1d(np.concatenate(left[0]), np.concatenate(right[0]))

@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
         listed_at timestamp""",
     "state_population": "state_name string, popestimate2019 string, lat string, lon string",
     "state_codes": "state_name string, abbrev string, code string",
+    "purchase_history": "purchase_id bigint, county string, state string, registered_at timestamp",
 }
 
 # The CSV header of every column that the wide tables are built from.

@@ -11,20 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from registry_mart import portable_sql
+from registry_mart.functions.calendar import utc_month
 from registry_mart.ml import electric_range, queries, vehicle_type
+from registry_mart.ml.counties import county_vectors
+from registry_mart.ml.curves import fit_logistic
 from registry_mart.ml.forecast import forecast_purchases
 from registry_mart.ml.linkage import link_to_catalog
-from registry_mart.ml.peers import similar_counties
+from registry_mart.ml.peers import county_blocks, promising_visits, similar_counties
 from registry_mart.ml.saturation import saturation_fit
 from registry_mart.ml.segments import market_segments
-from registry_mart.schemas import BATTERY, PLUG_IN
+from registry_mart.schemas import BATTERY, MODEL, PLUG_IN
 from registry_mart.session import local_frame
 from registry_mart.sources.datasets import write_table
 from registry_mart.sources.tables import read_registrations, read_table
 from tests.support.brute_force import usable_rows
-from tests.support.results import assert_same_table, rows, run_sql
+from tests.support.results import assert_same_table, bag, rows, run_sql
 from tests.support.runs import physical_plan
-from tests.support.tables import at, frame, registration, stored_rows
+from tests.support.tables import at, frame, registration, stored_rows, write_tables
 
 
 def test_the_classifier_makes_under_half_the_errors_of_guessing(spark, training_dir):
@@ -83,6 +86,23 @@ def test_the_forecast_beats_the_training_mean_even_after_a_flood_of_copies(spark
     assert (found.forecast - found.actual).abs().sum() < 0.8 * (found.baseline - found.actual).abs().sum()
 
 
+def test_one_more_purchase_barely_moves_the_forecast(spark, training_dir):
+    def half_year(purchases: int) -> float:
+        rush = frame(spark, [registration(state="new", registered_at=at("2020-05-15")) for _ in range(purchases)])
+        found = forecast_purchases(read_registrations(spark, training_dir).unionByName(rush), date(2018, 1, 1), 30)
+        return found.where("state = 'new'").agg(F.sum("forecast")).first()[0]
+
+    fifty = half_year(50)
+    assert 10 < fifty < half_year(51) < 1.05 * fifty
+
+
+def test_a_season_that_all_states_share_is_learned_however_strong(spark, training_dir):
+    copies = F.when(F.month(utc_month("registered_at")) == 12, 6).otherwise(1)
+    sixfold = read_registrations(spark, training_dir).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    found = forecast_purchases(sixfold, date(2018, 1, 1), training_months=30).toPandas()
+    assert (found.forecast - found.actual).abs().sum() < 0.5 * (found.baseline - found.actual).abs().sum()
+
+
 def test_the_forecast_covers_every_state_and_never_sees_its_months(spark, odd_dir):
     dated = (row for row in usable_rows(odd_dir) if row["registered_at"])
     monthly = Counter((row["state"], row["registered_at"].date().replace(day=1)) for row in dated)
@@ -111,8 +131,24 @@ def test_the_saturation_fit_recovers_a_known_curve(spark):
 
     levelled, unslowed, short = sorted(saturation_fit(registrations, states).collect())
     assert (levelled.saturation_per_head, levelled.growth_rate) == pytest.approx((0.05, 0.2), rel=0.02)
-    assert (levelled.peak_month, levelled.slowdown_seen) == (date(2019, 3, 1), True)
-    assert (unslowed.slowdown_seen, unslowed.saturation_per_head, short.saturation_vehicles) == (False, None, None)
+    assert (levelled.peak_month, levelled.status) == (date(2019, 3, 1), "determined")
+    assert levelled.vehicles < levelled.least_vehicles <= levelled.saturation_vehicles
+    for fit in (unslowed, short):
+        assert (fit.status, fit.saturation_vehicles, fit.peak_month) == ("undetermined", None, None)
+    assert unslowed.growth_rate == pytest.approx(0.06, rel=0.02) and unslowed.least_vehicles > 2 * unslowed.vehicles
+    assert (short.months, short.growth_rate < 0, short.least_vehicles) == (2, True, 1)
+
+
+def test_a_series_of_any_length_is_fitted_as_far_as_it_can_be():
+    steep = np.diff(np.rint(90_000 / (1 + np.exp(-0.8 * (np.arange(9) - 4.5)))))
+    assert fit_logistic(steep).midpoint == pytest.approx(4.5, abs=0.1)
+    assert fit_logistic(np.array([7]))[:3] == ("one_month", 7, None)
+
+
+def test_a_long_history_determines_the_ceiling_of_many_states(spark, training_dir):
+    determined = queries.long_run_saturation_fit(spark, training_dir).where("status = 'determined'").collect()
+    assert len(determined) >= 20
+    assert all(row.vehicles <= row.least_vehicles <= row.saturation_vehicles for row in determined)
 
 
 @pytest.mark.parametrize("tables, hashed_length", [("training_dir", 4096), ("odd_dir", 2)])
@@ -146,6 +182,21 @@ def test_peers_do_not_depend_on_the_blocks(spark, training_dir):
     assert_same_table(peers.toArrow(), run_sql(portable_sql.statement("similar_counties"), training_dir))
 
 
+def test_clustered_counties_skip_most_blocks_and_still_get_their_exact_peers(spark, tmp_path):
+    def purchases(number: int) -> list[dict]:
+        taste = number % 20
+        models = {f"favourite {taste}": 14 + number % 3, f"second {taste}": 5, "everywhere": 1 + number % 7 // 4}
+        return [registration(county=f"county {number}", model=name) for name in Counter(models).elements()]
+
+    data_dir = write_tables(tmp_path, registrations=[row for number in range(600) for row in purchases(number)])
+    registrations = read_registrations(spark, data_dir)
+    peers = similar_counties(registrations, counties_per_block=25)
+    assert_same_table(peers.toArrow(), run_sql(portable_sql.statement("similar_counties"), data_dir))
+    visits = promising_visits(county_blocks(county_vectors(registrations, MODEL, 20), counties_per_block=25), peers=5)
+    assert visits.count() < 0.2 * 600 * 24
+    assert len(bag(visits, "block", "host")) < 0.5 * 24 * 24
+
+
 def test_damaged_names_are_linked_to_the_model_that_was_meant(spark, training_dir):
     specs = read_table(spark, training_dir, "vehicle_specs")
     listed = set(rows(specs.dropna(subset=["model_year"]).select(F.lower("manufacturer"), F.lower("model"))))
@@ -168,7 +219,8 @@ def test_damaged_names_are_linked_to_the_model_that_was_meant(spark, training_di
 
 @pytest.mark.parametrize("query", [queries.catalog_record_linkage, queries.adoption_saturation_fit])
 def test_odd_rows_give_finite_numbers(spark, odd_dir, query):
-    numbers = [value for row in query(spark, odd_dir).collect() for value in row if isinstance(value, float)]
+    values = [item for row in query(spark, odd_dir).collect() for item in row.asDict().items()]
+    numbers = [abs(value) if name == "growth_rate" else value for name, value in values if isinstance(value, float)]
     assert numbers and all(0 <= number < math.inf for number in numbers)
 
 
@@ -179,6 +231,7 @@ def test_odd_rows_give_finite_numbers(spark, odd_dir, query):
         queries.electric_range_imputation,
         queries.adoption_forecast,
         queries.adoption_saturation_fit,
+        queries.long_run_saturation_fit,
         queries.county_market_segments,
         queries.catalog_record_linkage,
     ],
