@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from registry_mart.functions.text import names_where
 from registry_mart.operators.joins import as_lookup, join_null_safe
-from registry_mart.operators.relational import any_null_rows, group_count, require_not_null
-from registry_mart.plans.cleaning import standard_names, usable_registrations
-from registry_mart.repair.names import model_suggestions, plain_city, standard_cities
-from registry_mart.repair.states import state_suggestions
+from registry_mart.operators.relational import any_null_rows, has_values, require_not_null
+from registry_mart.plans.cleaning import standard_names
+from registry_mart.repair.names import closest_listed_models, commonest_spellings, plain_city
+from registry_mart.repair.states import majority_states
 from registry_mart.repair.vin import RECOVERABLE, complete_from_vin
 from registry_mart.schemas import CATALOG_KEY, MODEL
 from registry_mart.session import run_together
 from registry_mart.sources.tables import RawInputs
+from registry_mart.workspace import store
 
 CORRECTABLE = ("city", "state", *CATALOG_KEY)
 HAS_MAJORITY = "2 * support > donors"
@@ -27,20 +28,24 @@ def corrected_registrations(inputs: RawInputs) -> DataFrame:
     """The registrations row for row in their raw layout, with the names of the ``corrected_columns``.
 
     Makes and models come out in lower case. Only incomplete rows are joined by record, so while the
-    other corrections fit in a broadcast, the complete ones are not shuffled.
+    other corrections fit in a broadcast, the complete ones are not shuffled. The table is read four
+    times: to count, to set the incomplete rows aside, to find their donors, and to correct the rest.
     """
     raw = inputs.registrations
+    counts, lacking = run_together(
+        raw.sparkSession, lambda: store(_counts(raw)), lambda: store(any_null_rows(raw, RECOVERABLE))
+    )
     completions, *by_value = run_together(
         raw.sparkSession,
-        lambda: _completions(raw),
-        lambda: _typos(raw, inputs.vehicle_specs),
-        lambda: _states(raw, inputs.state_codes),
-        lambda: _cities(raw),
+        lambda: _completions(lacking, raw),
+        lambda: _typos(_counts_by(counts, "model"), inputs.vehicle_specs),
+        lambda: _states(_counts_by(counts, "postal_area"), inputs.state_codes),
+        lambda: _cities(_counts_by(counts, "place")),
     )
     as_filed = F.struct(*CORRECTABLE).alias("as_filed")
     complete, incomplete = (
-        standard_names(choose(raw, RECOVERABLE)).select("*", as_filed, plain_city())
-        for choose in (require_not_null, any_null_rows)
+        standard_names(part).select("*", as_filed, plain_city())
+        for part in (require_not_null(raw, RECOVERABLE), lacking)
     )
     rows = reduce(_amend, by_value, complete.unionByName(_amend(incomplete, completions)))
 
@@ -50,26 +55,41 @@ def corrected_registrations(inputs: RawInputs) -> DataFrame:
     return corrected.select(*raw.columns, "corrected_columns")
 
 
-def _completions(registrations: DataFrame) -> DataFrame:
-    agreed = complete_from_vin(registrations).where(HAS_MAJORITY)
+def _counts(raw: DataFrame) -> DataFrame:
+    """From one pass, the ``registrations`` per usable model, per postal area and per place."""
+    named = standard_names(raw)
+    keys = {
+        "model": F.when(has_values(named, ["state", *CATALOG_KEY]), F.struct(*MODEL)),
+        "postal_area": F.struct("state", "postal_code"),
+        "place": F.struct("state", "city"),
+    }
+    return named.withColumns(keys).groupingSets([[key] for key in keys], *keys).agg(F.count("*").alias("registrations"))
+
+
+def _counts_by(counts: DataFrame, key: str) -> DataFrame:
+    return counts.where(F.isnotnull(key)).select(f"{key}.*", "registrations")
+
+
+def _completions(incomplete: DataFrame, donors: DataFrame) -> DataFrame:
+    agreed = complete_from_vin(incomplete, donors).where(HAS_MAJORITY)
     return as_lookup(agreed.select("record_id", F.struct(*CATALOG_KEY).alias("new")))
 
 
-def _typos(registrations: DataFrame, vehicle_specs: DataFrame) -> DataFrame:
+def _typos(models: DataFrame, vehicle_specs: DataFrame) -> DataFrame:
     """The unlisted spellings that are close to exactly one listed model, and much rarer than it."""
-    sizes = group_count(usable_registrations(registrations), MODEL).withColumnRenamed("model_name", "suggested_model")
-    compared = model_suggestions(registrations, vehicle_specs).join(sizes, ["manufacturer", "suggested_model"])
+    sizes = models.withColumnsRenamed({"model_name": "suggested_model", "registrations": "count"})
+    compared = closest_listed_models(models, vehicle_specs).join(sizes, ["manufacturer", "suggested_model"])
     typos = compared.where((F.col("candidates") == 1) & (F.col("registrations") * ROWS_PER_TYPO <= F.col("count")))
     return as_lookup(typos.selectExpr(*MODEL, "struct(suggested_model AS model_name) AS new"))
 
 
-def _states(registrations: DataFrame, state_codes: DataFrame) -> DataFrame:
-    agreed = state_suggestions(registrations, state_codes).where(HAS_MAJORITY)
+def _states(postal_areas: DataFrame, state_codes: DataFrame) -> DataFrame:
+    agreed = majority_states(postal_areas, state_codes).where(HAS_MAJORITY)
     return as_lookup(agreed.selectExpr("state", "postal_code", "struct(suggested_state AS state) AS new"))
 
 
-def _cities(registrations: DataFrame) -> DataFrame:
-    standards = standard_cities(registrations).where(F.col("city") == F.col("standard_city"))
+def _cities(places: DataFrame) -> DataFrame:
+    standards = commonest_spellings(places).where(F.col("city") == F.col("standard_city"))
     return as_lookup(standards.select("state", plain_city(), F.struct("city").alias("new")))
 
 

@@ -14,8 +14,13 @@ from registry_mart.workspace import checkpoint
 
 def model_suggestions(registrations: DataFrame, vehicle_specs: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each registered model that the catalog lacks, the closest name of the same manufacturer."""
-    listed = distinct_rows(vehicle_catalog(vehicle_specs), MODEL)
     registered = group_count(usable_registrations(registrations), MODEL, "registrations")
+    return closest_listed_models(registered, vehicle_specs, max_edits)
+
+
+def closest_listed_models(registered: DataFrame, vehicle_specs: DataFrame, max_edits: int = 2) -> DataFrame:
+    """:func:`model_suggestions` from the ``registrations`` per model."""
+    listed = distinct_rows(vehicle_catalog(vehicle_specs), MODEL)
     unlisted = checkpoint(registered.join(listed, list(MODEL), "left_anti"))
 
     spellings = listed.withColumnRenamed("model_name", "spelling")
@@ -35,9 +40,13 @@ def plain_city() -> Column:
 
 def standard_cities(registrations: DataFrame) -> DataFrame:
     """Map each spelling of a city to the commonest in its state that differs only in case and spacing."""
-    spellings = group_count(require_not_null(registrations, ["state", "city"]), ["state", "city"], "registrations")
+    return commonest_spellings(group_count(registrations, ["state", "city"], "registrations"))
+
+
+def commonest_spellings(spellings: DataFrame) -> DataFrame:
+    """:func:`standard_cities` from the ``registrations`` per state and city."""
     return with_group_totals(
-        spellings.select("*", plain_city()),
+        require_not_null(spellings, ["state", "city"]).select("*", plain_city()),
         ["state", "plain_city"],
         most_frequent("city", "registrations").alias("standard_city"),
         F.sum("registrations").alias("group_registrations"),

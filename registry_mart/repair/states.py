@@ -16,10 +16,15 @@ def state_suggestions(registrations: DataFrame, state_codes: DataFrame) -> DataF
     ``donors`` counts the postal code's rows that have a state, and ``support`` those with the suggested
     one. Unknown states vote too, so one that the code table merely lacks is not taken for its neighbour.
     """
-    with_postal_code = empty_as_null(registrations.where(matches_fully("postal_code", POSTAL_CODE)))
+    counts = group_count(empty_as_null(registrations), ["state", "postal_code"], "registrations")
+    return majority_states(checkpoint(counts), state_codes)
+
+
+def majority_states(counts: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """:func:`state_suggestions` from the stored ``registrations`` per state and postal code."""
     votes = F.when(F.isnotnull("state"), F.col("registrations"))
     judged = with_group_totals(
-        checkpoint(group_count(with_postal_code, ["state", "postal_code"], "registrations")),
+        counts.where(matches_fully("postal_code", POSTAL_CODE)),
         ["postal_code"],
         most_frequent("state", "registrations").alias("suggested_state"),
         F.max(votes).alias("support"),

@@ -16,16 +16,17 @@ RECOVERABLE = ("make", "model", "model_year")
 PATTERN = ("vin_prefix", *CATALOG_KEY)
 
 
-def complete_from_vin(registrations: DataFrame) -> DataFrame:
+def complete_from_vin(registrations: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """For records that lack make, model or year, the values that most agreeing complete records have.
 
     Records are never paired with their donors. Donors are counted, and each count is filed under
     every subset of its three values; an incomplete record then looks up the subset it has.
+    The complete records are taken from ``donors`` if given, or else from the registrations themselves.
     """
-    with_vin = require_not_null(registrations, ["vin_prefix"])
-    incomplete = checkpoint(_records(any_null_rows(with_vin, RECOVERABLE)))
+    incomplete = checkpoint(_records(any_null_rows(require_not_null(registrations, ["vin_prefix"]), RECOVERABLE)))
     wanted = as_lookup(distinct_rows(incomplete, ["vin_prefix"]))
-    complete = require_not_null(with_vin, RECOVERABLE).join(wanted, "vin_prefix", "left_semi")
+    offered = require_not_null(registrations if donors is None else donors, ["vin_prefix", *RECOVERABLE])
+    complete = offered.join(wanted, "vin_prefix", "left_semi")
 
     subsets = [("vin_prefix", *known) for size in range(3) for known in combinations(CATALOG_KEY, size)]
     proposals = (
