@@ -16,7 +16,7 @@ from registry_mart.geo.points import CELL, located
 from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.quantiles import exact_quantiles
 from registry_mart.operators.relational import require_not_null
-from registry_mart.workspace import checkpoint
+from registry_mart.workspace import checkpoint, store
 
 AXES = ("x", "y", "z")
 CUBE = [f"cube_{axis}" for axis in AXES]
@@ -37,7 +37,7 @@ def city_centres(points: DataFrame) -> DataFrame:
 
 def city_catchments(registrations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """Per city, the registrations within ``radius_km`` of its centre, and how many of them are its own."""
-    points = located(registrations)
+    points = store(located(registrations).select("state", "city", "lon", "lat"))
     centres = checkpoint(city_centres(points).withColumn("centre_id", F.monotonically_increasing_id()))
 
     # Space is cut into cubes as wide as the radius; a centre is filed under all that it reaches into.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registry_mart.geo import centres, grid, proximity, regions
+from registry_mart.geo import centres, grid, neighbours, proximity, regions
 from registry_mart.sources.tables import read_registrations, read_table
 
 
@@ -40,3 +40,8 @@ def postal_market_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five centres of demand per state."""
     return centres.demand_centres(read_registrations(spark, data_dir))
+
+
+def place_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing state, county or city of each record, as its five nearest complete records have it."""
+    return neighbours.places_from_location(read_registrations(spark, data_dir))

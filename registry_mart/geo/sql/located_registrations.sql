@@ -4,7 +4,8 @@ WITH parts AS (
                              ['lon', 'lat']) AS point
     FROM named_registrations
 )
-SELECT state, city, manufacturer, try_cast(point.lon AS DOUBLE) AS lon, try_cast(point.lat AS DOUBLE) AS lat,
+SELECT record_id, state, county, city, manufacturer,
+       try_cast(point.lon AS DOUBLE) AS lon, try_cast(point.lat AS DOUBLE) AS lat,
        try_cast(point.lon AS DECIMAL(34, 30)) AS exact_lon, try_cast(point.lat AS DECIMAL(34, 30)) AS exact_lat
 FROM parts
 WHERE abs(lon) <= 180 AND abs(lat) <= 90

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from itertools import product
+from random import Random
 
 import numpy as np
 
@@ -14,7 +15,7 @@ from registry_mart.geo.regions import hotspot_regions, postal_market_areas
 from registry_mart.sources.tables import read_registrations
 from tests.support.brute_force import located_rows
 from tests.support.results import assert_same_table, rows, run_sql
-from tests.support.tables import frame, registration
+from tests.support.tables import frame, registration, write_tables
 
 
 def test_sites_equal_a_greedy_choice_among_all_cells(spark, data_dir):
@@ -73,3 +74,17 @@ def test_postal_codes_link_cities_in_chains_but_not_across_states(spark):
     apart = [registration(city="C00", postal_code="00001", state="BB"), registration(city="Cut", postal_code="0001")]
     areas = rows(postal_market_areas(frame(spark, chain + apart)), "state", "area_city", "area_cities")
     assert set(areas) == {("AA", "C00", 40), ("BB", "C00", 1), ("AA", "Cut", 1)}
+
+
+def test_places_are_recovered_exactly_in_a_crowded_city_and_across_the_date_line(spark, tmp_path):
+    random = Random(0)
+
+    def resident() -> dict:
+        spread = random.choice([0.0002, 0.0002, 0.003, 0.08])
+        lon, lat = random.gauss(0, spread) % 360 - 180, random.gauss(50, spread)
+        place = {name: random.choice(["A"] * 12 + ["B", "B", None]) for name in ("state", "county", "city")}
+        return registration(vehicle_location=f"POINT ({lon:.5f} {lat:.5f})", **place)
+
+    data_dir = write_tables(tmp_path, registrations=[resident() for _ in range(3000)])
+    wanted = run_sql(portable_sql.statement("place_from_location"), data_dir)
+    assert_same_table(queries.place_from_location(spark, data_dir).toArrow(), wanted)
