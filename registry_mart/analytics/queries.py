@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registry_mart.analytics import estimates, market, places, trends
+from registry_mart.analytics import disclosure, estimates, market, places, trends
 from registry_mart.plans.queries import state_dimension
 from registry_mart.sources.datasets import write_table
 from registry_mart.sources.tables import read_registrations, read_table
@@ -81,3 +81,8 @@ def approx_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of city and model that hold a thousandth of all registrations."""
     return estimates.frequent_city_models(read_registrations(spark, data_dir))
+
+
+def public_counts_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles by place and model, each description coarsened until ten share it, as written to CSV."""
+    return disclosure.write_release(read_registrations(spark, data_dir), f"{scratch_folder(spark, 'release')}/counts")

@@ -10,9 +10,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registry_mart.analytics.disclosure import write_release
 from registry_mart.jobs import build
 from registry_mart.jobs.backfill import backfill_catalog
 from registry_mart.jobs.branches import BRANCHES, BranchedBuild
+from registry_mart.jobs.compaction import TARGET_FILE_BYTES, compact_dataset
+from registry_mart.jobs.intake import CsvIntake
 from registry_mart.jobs.monthly_load import MonthlyLoad
 from registry_mart.jobs.publish import load_dataset, reconcile_load
 from registry_mart.jobs.refresh import STEPS, refresh_warehouse
@@ -75,11 +78,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
-    """Compare the warehouse with a stored wide table, and end with an error if a state differs."""
+    """Compare the warehouse with all the wide tables loaded into it, and end with an error if a state differs."""
     differing = checkpoint(reconcile_load(spark, args.dataset, _warehouse(spark, args)).where("NOT identical"))
     if not differing.isEmpty():
         differing.show()
-        sys.exit(f"{args.table} differs from {args.dataset} in {differing.count()} states")
+        sys.exit(f"{args.table} differs from {', '.join(args.dataset)} in {differing.count()} states")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +99,27 @@ def branches(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return job.run()
 
 
+def intake(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Build the county-level table from CSV files that may be damaged, quarantining bad lines; or run one branch."""
+    job = CsvIntake(spark, _csv_inputs(args), args.output)
+    if args.only:
+        logger.info("The %s branch has %d rows", args.only, job.run_branch(args.only))
+        return None
+    job.run()
+    return job.stored("quarantine").groupBy("reason").count()
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of a stored wide table."""
+    return compact_dataset(spark, args.dataset, args.target_bytes)
+
+
+def release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write vehicle counts for publication as CSV, coarsened so that they single out no owner."""
+    counts = write_release(read_registrations(spark, args.tables), args.output, args.least_vehicles)
+    return counts.groupBy("detail_level").sum("vehicles").orderBy("detail_level")
+
+
 def load_months(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the finished months of receipt that are not yet in the load log."""
     job = MonthlyLoad(spark, args.output, _dimensions(spark, args))
@@ -162,7 +186,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _csv_inputs(args: Namespace) -> CsvInputs:
-    return CsvInputs(**{name: getattr(args, name) for name in CSV_HEADERS})
+    return CsvInputs(**{name: getattr(args, name) for name in CSV_HEADERS}, multiline=args.multiline)
 
 
 def _dimensions(spark: SparkSession, args: Namespace) -> Dimensions:
@@ -210,7 +234,10 @@ def _option(flag: str, **details) -> ArgumentParser:
     return holder
 
 
-CSV_FILES = [_option(f"--{name.replace('_', '-')}", help="CSV file, folder or pattern") for name in CSV_HEADERS]
+CSV_FILES = [
+    *(_option(f"--{name.replace('_', '-')}", help="CSV file, folder or pattern") for name in CSV_HEADERS),
+    _option("--multiline", nargs="*", choices=CSV_HEADERS, default=CsvInputs.multiline, help="inputs with line breaks"),
+]
 TABLES = _option("--tables", help="folder of raw tables named <table>.parquet")
 OUTPUT = _option("--output", help="folder that the job writes to")
 DATASET = _option("--dataset", help="stored wide table")
@@ -242,6 +269,7 @@ def argument_parser() -> ArgumentParser:
         return added
 
     until = _option("--until", choices=STEPS, default="load", help="last step to run")
+    only = _option("--only", choices=BRANCHES, default=None, help="run this branch alone")
     this_month = f"{datetime.now(UTC):%Y-%m}"
     before = _option("--before", type=_month, default=this_month, help="first month to leave out, as YYYY-MM")
 
@@ -250,11 +278,14 @@ def argument_parser() -> ArgumentParser:
     command(build_city, *CSV_FILES, OUTPUT)
     command(check, DATASET)
     command(load, DATASET, *WAREHOUSE, _option("--mode", choices=LOAD_MODES, default="append"))
-    command(reconcile, DATASET, *WAREHOUSE)
+    command(reconcile, _option("--dataset", nargs="+", help="every stored wide table that was loaded"), *WAREHOUSE)
     command(report, DATASET, OUTPUT)
     command(analyse, *CSV_FILES, OUTPUT)
     command(extract, DATASET, OUTPUT, _option("--states", nargs="+", help="state codes"))
-    command(branches, TABLES, OUTPUT, _option("--only", choices=BRANCHES, default=None))
+    command(branches, TABLES, OUTPUT, only)
+    command(intake, *CSV_FILES, OUTPUT, only)
+    command(compact, DATASET, _option("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a file"))
+    command(release, TABLES, OUTPUT, _option("--least-vehicles", type=int, default=10, help="smallest group shown"))
     command(load_months, TABLES, OUTPUT, before)
     command(backfill, TABLES, DATASET)
     command(ingest, DELIVERIES, OUTPUT)

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,10 @@ def named_queries() -> dict[str, Query]:
     """The public functions of every package's ``queries`` module."""
     found = {}
     for package in PACKAGES:
-        module = import_module(f"registry_mart.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
+        found |= queries_in(import_module(f"registry_mart.{package}.queries"))
     return found
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}

@@ -12,7 +12,7 @@ from registry_mart.sources.tables import table_path
 from registry_mart.streaming.fleet import LiveFleetStream
 from registry_mart.streaming.intake import DeliveryGateStream
 from tests.support.results import rows
-from tests.support.runs import stored_states
+from tests.support.runs import data_files, stored_states
 from tests.support.tables import CODES, POPULATION, listing, registration, update, write_tables
 
 # Made-up files in the layouts that the sources use.
@@ -73,6 +73,22 @@ def test_build_check_load_and_reconcile_as_separate_commands(spark, tmp_path, cs
         run(f"reconcile --dataset {tmp_path}/wide {warehouse}")
 
 
+def test_intake_then_compact(spark, tmp_path, csv_options):
+    lines = CSV_FILES["registrations"].splitlines()
+    (tmp_path / "registrations.csv").write_text("".join(f"{n or 'Record ID'},{line}\n" for n, line in enumerate(lines)))
+    assert run(f"intake {csv_options} --output {tmp_path}/run --only states") == 0
+    assert run(f"intake {csv_options} --output {tmp_path}/run") == 0
+    assert run(f"compact --dataset {tmp_path}/run/wide") == 0
+    assert rows(parquet_scan(spark, f"{tmp_path}/run/wide"), "record_id", "state") == [(1, "AA"), (2, "01")]
+
+
+def test_a_release_is_replaced_by_the_next(tmp_path, tables):
+    for least in (1, 2):
+        assert run(f"release --tables {tables} --output {tmp_path}/out --least-vehicles {least}") == 0
+    lines = [line for path in data_files(tmp_path / "out") for line in path.read_text().splitlines()[1:]]
+    assert lines == ["7,,,,,,,1"]
+
+
 def test_a_failed_check_ends_with_an_error(spark, tmp_path, caplog):
     parquet_sink(spark.sql("SELECT 'AA' AS state, 'bolt' AS model_name"), str(tmp_path))
     assert run(f"check --dataset {tmp_path}") == 1
