@@ -134,7 +134,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 def _leaks_of(items: DataFrame, rules: LeakRules) -> Column:
     benchmark = share(items.sparkSession, Benchmark.of(items.toArrow(), rules))
-    fields = f"item_id: {dict(items.dtypes)['item_id']}, score: double, question_overlap: double, answer_overlap: double"
+    id_type = dict(items.dtypes)["item_id"]
+    fields = f"item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double"
     return over_texts(lambda texts: benchmark.value.leaks(texts), f"array<struct<{fields}>>")
 
 

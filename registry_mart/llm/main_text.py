@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from registry_mart.llm.dom import BLOCKS, HEADINGS, PARAGRAPHS, Node, parse
 from registry_mart.llm.frames import over_texts
 
+DECLARED = ("article", "main")
+
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 SURROUNDING_NAMES = frozenset(
@@ -116,7 +118,7 @@ class Page:
 
     def _scope(self) -> int:
         """The article or main element that holds the headline, or else the body."""
-        declared = [place for place, node in enumerate(self.nodes) if node.tag in ("article", "main")]
+        declared = [place for place, node in enumerate(self.nodes) if node.tag in DECLARED]
         headlines = self._totals([node.tag == "h1" and not out for node, out in zip(self.nodes, self.surrounding)])
         return max((place for place in declared if headlines[place]), key=self.prose.__getitem__, default=0)
 
@@ -143,10 +145,10 @@ class Page:
         """Which nodes are hidden, menus, or marked as not the article. A wrapper of the article is spared its mark."""
         linked = self._totals([node.link_chars for node in self.nodes])
         marks = [_marks(node) for node in self.nodes]
-        cores = self._totals([node.tag in ("h1", "main", "article") and not own for node, own in zip(self.nodes, marks)])
+        cores = self._totals([node.tag in ("h1", *DECLARED) and not own for node, own in zip(self.nodes, marks)])
         outside, in_article = [False], [False]
         for place, node in enumerate(self.nodes[1:], 1):
-            in_article.append(in_article[node.parent] or node.tag == "article")
+            in_article.append(in_article[node.parent] or node.tag in DECLARED)
             own = marks[place] - {"header"} if in_article[node.parent] else marks[place]
             wrapper = cores[place] == cores[0] > 0 and 2 * self.chars[place] > self.chars[0]
             menu = node.tag in LISTS and links[place] >= MENU_LINKS and linked[place] >= MENU_SHARE * self.chars[place]

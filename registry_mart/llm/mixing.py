@@ -60,7 +60,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
     offset = (F.pmod(F.xxhash64(F.lit(budget.seed), "source"), F.lit(10**9)) / 10**9).cast(EXACT)
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("before", F.zeroifnull(F.sum("documents").over(earlier)))
-    lookup = as_lookup(join_null_safe(slices, sources.withColumns({"expected": expected, "offset": offset}), ["source"]))
+    sources = sources.withColumns({"expected": expected, "offset": offset})
+    lookup = as_lookup(join_null_safe(slices, sources, ["source"]))
 
     start = F.col("offset") + (F.col("before") + F.col("place") - F.col("first_place")) * F.col("expected")
     copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")

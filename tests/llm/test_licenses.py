@@ -42,7 +42,8 @@ def words_of(text: str | None) -> list[str]:
 def test_the_automaton_accepts_what_a_regular_expression_does(spark, markup, pattern):
     random = Random(0)
     strings = ["".join(random.choices("abcd", k=random.randrange(25))) for _ in range(300)]
-    found = find_licenses(documents(spark, [", ".join(letters) for letters in strings]), [Template("x", "text", markup)])
+    docs = documents(spark, [", ".join(letters) for letters in strings])
+    found = find_licenses(docs, [Template("x", "text", markup)])
     for letters, row in zip(strings, found.collect(), strict=True):
         spans = [(i, j) for j in range(len(letters) + 1) for i in range(j) if re.fullmatch(pattern, letters[i:j])]
         outermost = [(i, j) for i, j in spans if sum(low <= i and j <= high for low, high in spans) == 1]
@@ -77,7 +78,7 @@ def test_faulty_markup_is_refused(markup):
 
 def test_odd_and_empty_tables(spark):
     found = find_licenses(odd_documents(spark)).collect()
-    assert [(row.n_words, row.licenses, row.key) for row in found] == [(len(words_of(r.text)), [], "mine") for r in found]
+    assert all((row.n_words, row.licenses, row.key) == (len(words_of(row.text)), [], "mine") for row in found)
     assert len(found) == odd_documents(spark).count()
     assert find_licenses(documents(spark, [])).collect() == []
 
@@ -85,7 +86,8 @@ def test_odd_and_empty_tables(spark):
 def test_the_report_lists_every_mention(spark, training_dir):
     def mentions(document: dict) -> tuple:
         words = words_of(document["text"])
-        found = [(i, label) for i in range(len(words)) for p, label in PHRASES.items() if tuple(words[i : i + len(p)]) == p]
+        runs = {(start, tuple(words[start : start + length])) for start in range(len(words)) for length in (2, 3)}
+        found = [(start, PHRASES[run]) for start, run in runs if run in PHRASES]
         places, labels = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
         return document["doc_id"], len(words), len(found), min(places, default=None), max(places, default=None), labels
 

@@ -64,7 +64,8 @@ def test_only_the_seed_changes_the_choice(spark, corpus):
 def test_a_source_without_weight_is_left_out(spark):
     docs = documents(spark, ["one two"] * 3, source=["a", "b", "c"])
     weights = local_frame(spark, [("a", 1), ("a", 2), ("b", 0), ("z", 5)], "source string, weight int")
-    assert rows(mix_sources(docs, weights, Budget(share=1, most_copies=5)), "doc_id", "copy") == [(0, 1), (0, 2), (0, 3)]
+    mixed = mix_sources(docs, weights, Budget(share=1, most_copies=5))
+    assert rows(mixed, "doc_id", "copy") == [(0, 1), (0, 2), (0, 3)]
 
 
 def test_odd_rows_are_emitted_as_planned(spark):

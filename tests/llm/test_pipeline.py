@@ -37,7 +37,8 @@ def test_each_stage_removes_its_own_cases(spark, tables):
         assert kept.dtypes == docs.dtypes
         removed[name] = [doc_id for (doc_id,) in rows(docs.exceptAll(kept), "doc_id")]
         docs = kept
-    assert removed == {"toxicity": list(range(60, 90)), "near_duplicates": [90, 91], "decontamination": [92], "secrets": [93]}
+    assert removed.pop("toxicity") == list(range(60, 90))
+    assert removed == {"near_duplicates": [90, 91], "decontamination": [92], "secrets": [93]}
     redacted = f"{prose(402)} [REDACTED]"
     assert rows(docs.where("doc_id = 93"), "text", "n_chars") == [(redacted, len(redacted))]
 

@@ -54,7 +54,7 @@ def test_the_patterns_find_what_regular_expressions_find(spark, model):
 
 def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     random = Random(1)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789ABCDEF"]
+    alphabets = [string.digits + letters for letters in (string.ascii_letters + "+/", string.ascii_uppercase, "ABCDEF")]
     keys = ["".join(random.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
     found = spans_of(spark, [f"é {key}." for key in keys], model)
     assert found.count([("random", 2, 34)]) >= 0.97 * len(keys)
