@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_mart.llm.decontamination import drop_contaminated
+from registry_mart.llm.frames import free_name
 from registry_mart.llm.mixing import cycled_weights, mix_sources
 from registry_mart.llm.near_duplicates import drop_near_duplicates
 from registry_mart.llm.secret_scan import labelled_samples, redact_secrets, train_secret_model
@@ -38,9 +39,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker and count the characters anew. All rows stay, and a null text stays null."""
-    redacted = redact_secrets(docs, train_secret_model(labelled_samples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace each secret by a marker and correct ``n_chars``. Rows without one, or without a text, are untouched."""
+    length, before = F.length("text"), free_name(docs, "_length")
+    redacted = redact_secrets(docs.withColumn(before, length), train_secret_model(labelled_samples(docs)))
+    return redacted.withColumn("n_chars", F.coalesce(F.nullif(length, before), "n_chars")).drop(before)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
