@@ -1,64 +1,28 @@
 """Grouping exact and near copies with ProbMinHash sketches, banding and exact verification.
 
-Equal texts are merged first. The others meet in buckets, one for each band of their sketches, and are
-compared in *tiles* of bounded size: first by whole sketches, and then, only where that leaves a pair open,
-by their shingles. Pairs are never rows. A tile returns one link for each text that it connects.
-
-An ordinary bucket is one tile. A crowded one is cut into cells, whose own tiles gather most of a large
-family into one group. After that every cell meets every other, except where both lie within that group.
-So nothing is capped, and a family of any size costs little unless many of its members stay unlinked.
+Equal texts are merged first. The others meet in buckets, one for each band of their sketches, and are compared
+there in :mod:`~registry_mart.llm.tiles` of bounded size. An ordinary bucket is one tile. A crowded one is cut
+into cells, whose own tiles gather most of a large family into one group; the links that remain to be found
+in it are the work of :mod:`~registry_mart.llm.crowded_buckets`. No bucket and no text's partners are capped.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registry_mart.llm.crowded_buckets import cell_pair_tiles
 from registry_mart.llm.frames import digest, free_name, over_texts, readable
 from registry_mart.llm.prob_minhash import Shingles
+from registry_mart.llm.tiles import SLOT_BYTES, Similarity, cell_among, narrow, verify
 from registry_mart.operators.components import star_components
 from registry_mart.operators.joins import as_lookup
 from registry_mart.workspace import checkpoint, store
 
-TILE = "bucket", "low_cell", "high_cell"
-
-# A text takes one slot of a cell for each so many bytes, which bounds a tile's memory as well as its pairs.
-SLOT_BYTES = 16 * 1024
-
 # In how many of its crowded buckets a text first looks for its family.
 GATHERING_BUCKETS = 3
-
-# A pair stays open unless its sketches agree by this many standard deviations less than the threshold promises.
-DEVIATIONS = 4
-ROUNDING = 1e-9
 SKETCHED_AT_ONCE = 64
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """By default a pair right at the threshold is missed once in 10,000 times, and one at 0.85 once in 3 million."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    registers: int = 512
-    bands: int = 32
-    band_registers: int = 6
-    cell_slots: int = 256
-
-    def __post_init__(self) -> None:
-        if self.bands * self.band_registers > self.registers or self.bands * 256**self.band_registers > 2**63:
-            raise ValueError("The bands must fit into the sketch, and a band with its number into 63 bits")
-
-    @property
-    def least_agreement(self) -> float:
-        deviation = math.sqrt(self.registers * self.threshold * (1 - self.threshold))
-        return self.registers * self.threshold - DEVIATIONS * deviation
-
-
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, class_id, kept)`` for each row of ``docs (doc_id, text)``.
 
@@ -118,29 +82,29 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _groups(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, group)`` for each distinct text that is linked to another."""
-    members = store(_shared_buckets(texts, similarity))
-    crowded = members.where(F.col("cells") > 1)
-    first_tiles = store(_narrow(_single_cell_tiles(members), texts, similarity))
+    candidates = store(texts.join(_shared_buckets(texts, similarity), "node"))
+    first_tiles = store(narrow(_single_cell_tiles(candidates), similarity))
+    crowded = candidates.where(F.size("crowded") > 0)
 
-    needed = first_tiles.select("node").union(crowded.select("node"))
-    rows = texts.join(needed, "node", "left_semi").select("node", "first.row_key")
-    found = docs.select(_row_key().alias("row_key"), readable().alias("text")).join(as_lookup(rows), "row_key")
+    needed = candidates.join(first_tiles.select("node").union(crowded.select("node")), "node", "left_semi")
+    rows = as_lookup(needed.select("node", "first.row_key"))
+    found = docs.select(_row_key().alias("row_key"), readable().alias("text")).join(rows, "row_key")
     bodies = store(found.select("node", "text").dropDuplicates(["node"]))
 
-    groups = _connect(_verify(first_tiles, bodies, similarity))
+    groups = _connect(verify(first_tiles, bodies, similarity))
     if crowded.isEmpty():
         return groups
     crowded = crowded.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    other_tiles = store(_narrow(_cell_pair_tiles(checkpoint(crowded), similarity), texts, similarity))
+    other_tiles = store(narrow(cell_pair_tiles(crowded, bodies, similarity), similarity))
     if other_tiles.isEmpty():
         return groups
-    merges = _connect(_verify(other_tiles, bodies, similarity))
+    merges = _connect(verify(other_tiles, bodies, similarity))
     moved = groups.join(merges.toDF("group", "merged"), "group", "left")
     return checkpoint(merges.union(moved.select("node", F.coalesce("merged", "group"))).distinct())
 
 
 def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(bucket, node, slots, cells)`` for the buckets of several texts. A bucket is a band's number and bytes."""
+    """The ``ordinary`` and the ``crowded`` buckets that each text shares. A bucket is a band's number and bytes."""
     width = similarity.band_registers
 
     def bucket(band: Column) -> Column:
@@ -148,92 +112,20 @@ def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     bands = texts.select("node", "slots", "sketch", F.explode(F.lit(list(range(similarity.bands)))).alias("band"))
     members = bands.select(bucket(F.col("band").cast("long")).alias("bucket"), "node", "slots")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("texts"), _cells(F.sum("slots"), similarity).alias("cells"))
-    return members.join(store(sizes.where(F.col("texts") > 1).drop("texts")), "bucket")
-
-
-def _single_cell_tiles(members: DataFrame) -> DataFrame:
-    crowded, cell = F.col("cells") > 1, _cell_among("cells")
-    turn = F.count_if(crowded).over(Window.partitionBy("node").orderBy("bucket"))
-    chosen = members.withColumn("turn", turn).where(~crowded | (F.col("turn") <= GATHERING_BUCKETS))
-    return chosen.withColumns({"cell": cell, "low_cell": cell, "high_cell": cell, "group": F.col("node")})
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("texts"), similarity.cells_needed())
+    shared = sizes.where(F.col("texts") > 1).drop("texts")
 
+    def listed(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct("bucket", "cells"))))
 
-def _cell_pair_tiles(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """The cells of a bucket's largest group are numbered after the mixed ones, and meet only those."""
-    groups = crowded.groupBy("bucket", "group").agg(F.sum("slots").alias("slots"))
-    layouts = groups.groupBy("bucket").agg(
-        F.max(F.struct("slots", "group"))["group"].alias("largest"),
-        _cells(F.max("slots"), similarity).alias("pure"),
-        _cells(F.sum("slots") - F.max("slots"), similarity).alias("mixed"),
-    )
-    in_largest, mixed = F.col("group") == F.col("largest"), F.col("mixed")
-    met = F.when(in_largest, mixed).otherwise(mixed + F.col("pure"))
-    return (
-        crowded.join(as_lookup(layouts.where(mixed > 0)), "bucket")
-        .withColumn("cell", F.when(in_largest, mixed + _cell_among("pure")).otherwise(_cell_among("mixed")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
-        .withColumns({"low_cell": F.least("cell", "other"), "high_cell": F.greatest("cell", "other")})
-    )
-
+    by_text = members.join(store(shared), "bucket").groupBy("node")
+    return by_text.agg(listed(F.col("cells") == 1).alias("ordinary"), listed(F.col("cells") > 1).alias("crowded"))
 
-def _cells(slots: Column, similarity: Similarity) -> Column:
-    return F.ceil(slots / similarity.cell_slots)
 
-
-def _cell_among(cells: str) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node"), cells)
-
-
-def _narrow(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the members of each tile that their sketches leave in an open pair."""
-
-    def open_members(tile: pa.Table) -> pa.Table:
-        is_open = np.zeros(len(tile), bool)
-        for member, partners in _open_pairs(tile, similarity):
-            is_open[member] = is_open[partners] = True
-        return tile.filter(is_open)
-
-    sketched = tiles.select(*TILE, "cell", "node", "group").join(texts.select("node", "sketch"), "node")
-    return sketched.groupBy(*TILE).applyInArrow(open_members, sketched.schema.toNullable())
-
-
-def _verify(tiles: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(src, dst)`` from each group to the smallest that its tile proves it connected with."""
-
-    def links(tile: pa.Table) -> pa.Table:
-        shingles = Shingles.of(tile["text"].combine_chunks().cast(pa.string()), similarity.shingle_words)
-        groups, least = tile["group"].to_numpy(), similarity.threshold - ROUNDING
-        roots = groups.copy()
-        for member, partners in _open_pairs(tile, similarity, roots):
-            for partner in partners[shingles.upper_bounds(member, partners) >= least]:
-                low, high = sorted(roots[[member, partner]])
-                if low != high and shingles.similarity(member, partner) >= least:
-                    roots[roots == high] = low
-        return pa.table({"src": groups, "dst": roots}).filter(groups != roots)
-
-    return tiles.join(bodies, "node").groupBy(*TILE).applyInArrow(links, "src bigint, dst bigint")
-
-
-def _open_pairs(
-    tile: pa.Table, similarity: Similarity, groups: np.ndarray | None = None
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each member with the later ones that may be linked to it. The caller may merge ``groups`` meanwhile.
-
-    A pair belongs to the bucket of the first band it agrees in, so no other bucket fetches its texts.
-    """
-    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    bucket, low_cell, high_cell = (tile[name][0].as_py() for name in TILE)
-    width = similarity.band_registers
-    earlier_bands = sketches[:, : similarity.bands * width].copy().view(f"S{width}")[:, : bucket // 256**width]
-    groups = tile["group"].to_numpy() if groups is None else groups
-    sides = np.arange(len(tile)) if low_cell == high_cell else tile["cell"].to_numpy()
-    for member in range(len(tile) - 1):
-        later = member + np.flatnonzero((groups[member:] != groups[member]) & (sides[member:] != sides[member]))
-        later = later[(sketches[later] == sketches[member]).sum(axis=1, dtype=np.int32) >= similarity.least_agreement]
-        later = later[~(earlier_bands[later] == earlier_bands[member]).any(axis=1)]
-        if len(later):
-            yield member, later
+def _single_cell_tiles(candidates: DataFrame) -> DataFrame:
+    buckets, cell = F.concat("ordinary", F.slice("crowded", 1, GATHERING_BUCKETS)), cell_among("cells")
+    members = candidates.select("node", "sketch", F.inline(buckets))
+    return members.withColumns({"cell": cell, "low_cell": cell, "high_cell": cell, "group": F.col("node")})
 
 
 def _connect(links: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from registry_mart.llm.words import GOLDEN, Words, gram_hashes, offsets_of, owne
 class Shingles:
     """Text ``t`` has the distinct, ascending ``hashes`` from ``bounds[t]`` to ``bounds[t + 1]``.
 
-    A shingle's weight is its share of the text's shingles, so each text's weights sum to 1.
+    A shingle's weight is its ``uses`` as a share of all in the text, so each text's weights sum to 1.
     """
 
     hashes: np.ndarray
+    uses: np.ndarray
     weights: np.ndarray
     bounds: np.ndarray
 
@@ -38,8 +39,8 @@ class Shingles:
         is_new = np.append(True, grams[1:] != grams[:-1])
         is_new[bounds[:-1]] = True
         firsts = np.flatnonzero(is_new)
-        weights = np.diff(firsts, append=len(grams)) / counts.repeat(counts)[firsts]
-        return cls(grams[firsts], weights, np.searchsorted(firsts, bounds))
+        uses = np.diff(firsts, append=len(grams))
+        return cls(grams[firsts], uses, uses / counts.repeat(counts)[firsts], np.searchsorted(firsts, bounds))
 
     def sketches(self, size: int) -> np.ndarray:
         """``size`` bytes per text. Two texts' bytes stem from the same arrival with a chance of their similarity.

@@ -10,8 +10,9 @@ import pytest
 
 from registry_mart import limits
 from registry_mart.llm import queries
-from registry_mart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from registry_mart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from registry_mart.llm.prob_minhash import Shingles
+from registry_mart.llm.tiles import Similarity, narrow
 from registry_mart.session import overridden
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support.brute_force import components
@@ -73,9 +74,11 @@ def test_classes_equal_brute_force(spark, cell_slots):
     for _ in range(15):
         chain.append(edited(chain[-1], 2, random))
     near_misses = [f"{prose(3, 130)} {prose(100 + number, 15 + number % 4)}" for number in range(25)]
+    near_misses += [f"{prose(30, 104)} {prose(200 + number, number and 20 + number % 8)}" for number in range(40)]
     at_the_threshold = [" ".join(prose(4, 104).split()[:length]) for length in (104, 84)]
     repetitive = ["la " * 300 + prose(5, 20), "la " * 200 + prose(6, 20), prose(7).upper(), prose(7).replace(" ", "\n")]
-    texts = family + chain + near_misses + at_the_threshold + repetitive + [prose(8)] * 20 + list(map(prose, range(9, 30)))
+    texts = family + chain + near_misses + at_the_threshold + repetitive
+    texts += [prose(8)] * 20 + list(map(prose, range(9, 30)))
     random.shuffle(texts)
 
     without_broadcasts = {limits.BROADCAST_BYTES.setting: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -84,10 +87,26 @@ def test_classes_equal_brute_force(spark, cell_slots):
     assert found == [(number, leader, number == leader) for number, leader in brute_force_classes(texts)]
 
 
+@pytest.mark.parametrize("shared_words, classes", [(195, 1), (174, 600), (150, 600)])
+def test_the_work_on_a_crowd_is_linear_whether_or_not_it_is_linked(spark, monkeypatch, shared_words, classes):
+    members = []
+
+    def counting(tiles, similarity):
+        members.append(tiles.count())
+        return narrow(tiles, similarity)
+
+    monkeypatch.setattr("registry_mart.llm.near_duplicates.narrow", counting)
+    texts = [f"{prose(0, shared_words)} {prose(number + 1, 200 - shared_words)}" for number in range(600)]
+    found = near_duplicate_classes(documents(spark, texts), Similarity(cell_slots=16))
+    assert found.where("kept").count() == classes
+    in_single_cells, in_pairs_of_cells = members
+    assert in_single_cells < 8 * len(texts) and in_pairs_of_cells == 0
+
+
 def test_odd_rows_leave_one_of_each_class(spark):
     docs = odd_documents(spark)
-    classes = {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, None: None}
-    assert bag(near_duplicate_classes(docs), "doc_id", "class_id") == Counter([*classes.items(), (None, 0), *[(100, 100)] * 2])
+    classes = [*enumerate([0, 0, 0, 3, 4, 5, 6, 7]), (100, 100), (100, 100), (None, None), (None, 0)]
+    assert bag(near_duplicate_classes(docs), "doc_id", "class_id") == Counter(classes)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id", "_key") == [(number, "mine") for number in (0, 3, 4, 5, 6, 7, 100, None)]
