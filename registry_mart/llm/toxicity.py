@@ -5,6 +5,7 @@ gets its features from a lexicon learned without its fold; so that the calibrati
 trees, it is fitted to margins from trees grown without that fold.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from registry_mart.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
 from registry_mart.llm.frames import bounded_sample, over_texts, readable
 from registry_mart.llm.toxicity_features import FEATURES, dense_features, terms_used
+from registry_mart.llm.words import row_chunks
 from registry_mart.workspace import store
 
 FOLDS = 5
@@ -86,17 +88,18 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 def _lexicons(examples: DataFrame) -> list[list[str]]:
     """The words and stems learned without each fold in turn, and last those learned from all folds."""
-    used = F.inline(over_texts(terms_used, "array<struct<term: string, uses: bigint>>"))
-    toxic, fold, left_out = F.col("toxic"), F.col("fold"), F.col("left_out")
+    used = examples.where("toxic").mapInArrow(_uses, "term string, key bigint, fold int, uses bigint")
+    suspects = used.groupBy("term").agg(F.collect_list(F.struct("key", "fold", "uses")).alias("texts"))
+    holders = examples.where("NOT toxic").mapInArrow(_holders, "term string, by_fold array<bigint>")
+    in_fold = [F.sum(F.col("by_fold")[fold]) for fold in range(FOLDS)]
+    clean = holders.groupBy("term").agg(sum(in_fold).alias("clean"), F.array(*in_fold, F.lit(0)).alias("by_fold"))
+
+    left_out = F.col("left_out")
     terms = (
-        examples.select("key", "fold", "toxic", used)
-        .groupBy("term")
-        .agg(
-            F.collect_list(F.when(toxic, F.struct("key", "fold", "uses"))).alias("texts"),
-            F.array(*(F.count_if(~toxic & (fold != number)) for number in range(FOLDS + 1))).alias("clean"),
-        )
-        .where(F.size("texts") >= LEAST_NOMINATIONS)
-        .select("term", "texts", F.posexplode("clean").alias("left_out", "n_clean"))
+        suspects.where(F.size("texts") >= LEAST_NOMINATIONS)
+        .join(clean, "term", "left")
+        .withColumn("left_out", F.explode(F.lit(list(range(FOLDS + 1)))))
+        .withColumn("n_clean", F.zeroifnull(F.col("clean") - F.col("by_fold")[left_out]))
         .withColumn("texts", F.filter("texts", lambda text: text["fold"] != left_out))
     )
     n_toxic, n_texts = F.size("texts"), F.size("texts") + F.col("n_clean")
@@ -109,3 +112,19 @@ def _lexicons(examples: DataFrame) -> list[list[str]]:
     counted = nominated.where(F.col("rank") <= NOMINEES_PER_TEXT).groupBy("left_out", "term").count()
     chosen = counted.where(F.col("count") >= LEAST_NOMINATIONS).collect()
     return [sorted(row.term for row in chosen if row.left_out == number) for number in range(FOLDS + 1)]
+
+
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for examples in row_chunks(batches):
+        terms, rows, numbers, uses = terms_used(examples["text"])
+        text = {name: examples[name].take(rows) for name in ("key", "fold")}
+        yield pa.record_batch({"term": terms.take(numbers), **text, "uses": uses})
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a chunk's texts in each fold have each term."""
+    for examples in row_chunks(batches):
+        terms, rows, numbers, _ = terms_used(examples["text"])
+        counts = np.bincount(numbers * FOLDS + examples["fold"].to_numpy()[rows], minlength=len(terms) * FOLDS)
+        by_fold = pa.FixedSizeListArray.from_arrays(counts, FOLDS).cast(pa.list_(pa.int64()))
+        yield pa.record_batch({"term": terms, "by_fold": by_fold})

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from registry_mart.llm.words import Words, byte_class, lists_by_row, owners_of
+from registry_mart.llm.words import Words, byte_class, owners_of
 
 # Common English terms of abuse. Those of other languages, and newer ones, are learned from labels.
 INSULTS = (
@@ -76,13 +76,13 @@ class Reading:
         return np.flatnonzero(flags.to_numpy(zero_copy_only=False)[self.tokens])
 
 
-def terms_used(texts: pa.Array) -> pa.Array:
-    """For each text, its distinct words and stems as ``(term, uses)``."""
+def terms_used(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """All the words and stems; then for each that a text has, the text, the term's number and its uses there."""
     reading = Reading.of(texts)
     terms = pa.concat_arrays([reading.words, *reading.stems]).dictionary_encode()
     numbers = terms.indices.to_numpy().reshape(1 + len(STEM_LETTERS), -1)[:, reading.tokens]
     pairs, uses = np.unique((owners_of(reading.counts) << 32) + numbers, return_counts=True)
-    return lists_by_row(pairs >> 32, len(texts), term=terms.dictionary.take(pairs & 0xFFFFFFFF), uses=uses)
+    return terms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, uses
 
 
 def dense_features(texts: pa.Array, lexicons: list[list[str]]) -> np.ndarray:

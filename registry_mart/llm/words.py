@@ -35,6 +35,14 @@ def chunks(texts: pa.Array, most_bytes: int = CHUNK_BYTES, most_rows: int = CHUN
         start += rows
 
 
+def row_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, cut where :func:`chunks` cuts their ``text``."""
+    for batch in batches:
+        for texts in chunks(batch["text"]):
+            yield batch.slice(0, len(texts))
+            batch = batch.slice(len(texts))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -84,7 +92,8 @@ class Words:
         _, offsets, data = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n").buffers()
         text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
         data = np.frombuffer(data, np.uint8, text_starts[-1])
-        starts, ends = np.flatnonzero(np.diff(alphabet.take(data), prepend=False)).reshape(-1, 2).T.copy()
+        inside = np.frombuffer(data.tobytes().translate(alphabet.tobytes()), bool)
+        starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
         return cls(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
     @property
