@@ -94,7 +94,7 @@ class Network:
         d_gathered = d_hidden @ weights["value"].T.copy()
         d_gathered *= self.spread
         d_scores = d_gathered @ self.keys
-        d_scores -= np.einsum("wpf,wpf->wp", d_gathered, self.gathered)[..., None]
+        d_scores -= _weighted_sums(d_gathered * self.gathered, np.ones_like(self.product[0]))[..., None]
         d_scores *= self.attention
         slopes["distance_bias"][:] = np.bincount(self.distances.ravel(), d_scores.sum(axis=0).ravel())
         d_queries = d_scores @ self.embedded

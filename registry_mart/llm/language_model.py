@@ -20,9 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_mart.llm.attention import Adam, Network, Shape
-from registry_mart.llm.frames import over_texts, share
 from registry_mart.llm.subwords import Subwords, unpack
-from registry_mart.llm.unigram import CHUNK_BYTES
 from registry_mart.llm.words import chunks, offsets_of, owners_of, ranges
 
 WINDOWS_AT_ONCE = 64
@@ -78,22 +76,12 @@ class LanguageModel:
             for batch in _batches(np.flatnonzero(chosen)):
                 inputs, targets = self.input_of.take(windows[batch, :-1]), windows[batch, first + 1 :]
                 logs = network.log2_chances(inputs, self.class_of.take(targets)) + self.log2_share.take(targets)
-                bits[batch] = logs.sum(axis=1, where=predicted[batch, first:])
+                bits[batch] = np.einsum("wp->w", logs * predicted[batch, first:])
         return np.bincount(rows, bits) * math.log10(2)
 
 
-def encode_texts(docs: DataFrame, subwords: Subwords) -> DataFrame:
-    """Replace each whole ``text`` by its packed ``ids``: those of its words, with A to Z in lower case, and its end.
-
-    A null text is empty. Other columns stay, unless named ``ids``. Store the result if it is to be trained on.
-    """
-    shared = share(docs.sparkSession, subwords)
-    ids = over_texts(lambda texts: shared.value.encode(texts), "binary", chunk_bytes=CHUNK_BYTES)
-    return docs.withColumn("ids", ids).drop("text")
-
-
 def train_language_model(encoded: DataFrame, subwords: Subwords, training: Training = Training()) -> LanguageModel:
-    """Learn from every token of the documents ``(doc_id, ids)`` from :func:`encode_texts`.
+    """Learn from every token of the documents ``(doc_id, ids)`` from :func:`~.encoding.encode_texts`.
 
     Repeated rows count again. Without documents, all subwords are equally likely. The weights depend on how
     the documents are partitioned, but on nothing else that varies between runs.
@@ -110,7 +98,7 @@ def train_language_model(encoded: DataFrame, subwords: Subwords, training: Train
 
 
 def score_encoded(encoded: DataFrame, model: LanguageModel, overlap: int = 8) -> DataFrame:
-    """Replace the ``ids`` from :func:`encode_texts` by ``score``, the log10 probability of the whole text.
+    """Replace the ``ids`` from :func:`~.encoding.encode_texts` by ``score``, the log10 probability of the whole text.
 
     Windows share ``overlap`` subwords, which only serve as context in the later one. Each row is scored on
     its own, whatever its other columns hold; a column named ``score`` is replaced.
@@ -150,7 +138,8 @@ def _untrained(counts: np.ndarray, order: np.ndarray, shape: Shape) -> LanguageM
     input_of = class_of.copy()
     input_of[frequent] = shape.classes + np.arange(len(frequent))
     weights = shape.initial_weights(class_sizes / class_sizes.sum())
-    return LanguageModel(shape, input_of, class_of, np.log2(smoothed / class_sizes[class_of]), weights)
+    log2_share = np.log2(smoothed / class_sizes[class_of]).astype(weights.dtype)
+    return LanguageModel(shape, input_of, class_of, log2_share, weights)
 
 
 def _train_phase(

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_mart.llm.decontamination import find_leaks
-from registry_mart.llm.language_model import encode_texts, score_encoded, train_language_model
+from registry_mart.llm.encoding import encode_texts
+from registry_mart.llm.language_model import score_encoded, train_language_model
 from registry_mart.llm.licenses import find_licenses
 from registry_mart.llm.main_text import extract_main_text
 from registry_mart.llm.mixing import cycled_weights, plan_mix
@@ -14,9 +15,7 @@ from registry_mart.llm.secret_scan import PATTERNS, find_secrets, labelled_sampl
 from registry_mart.llm.subwords import Subwords
 from registry_mart.llm.tables import read_benchmark, read_spread, read_table
 from registry_mart.llm.toxicity import REJECTED_FROM, score_toxicity, train_toxicity
-from registry_mart.llm.unigram import count_words, score_unigram
-from registry_mart.operators.joins import join_null_safe
-from registry_mart.workspace import store
+from registry_mart.llm.unigram import fit_unigram, score_unigram
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +99,11 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under word counts and under the attention model, with a tenth held out."""
     held_out, subwords = _id_remainder(10) == 0, Subwords.load()
-    docs = read_spread(spark, data_dir, "documents").select("doc_id", F.xxhash64("text").alias("checksum"), "text")
-    encoded = store(encode_texts(docs, subwords))
+    docs = read_spread(spark, data_dir, "documents").select("doc_id", "text")
+    unigram = fit_unigram(docs.where(~held_out))
+    encoded = encode_texts(docs, subwords, unigram)
     model = train_language_model(encoded.where(~held_out), subwords)
-    baseline = score_unigram(docs, count_words(docs.where(~held_out)))
-    document = ["doc_id", "checksum"]
-    scored = join_null_safe(baseline, score_encoded(encoded, model).dropDuplicates(document), document)
+    scored = score_unigram(score_encoded(encoded, model), unigram)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -10,9 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from registry_mart.llm.unigram import words_of
-from registry_mart.llm.words import offsets_of
-
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Each word is merged on its own, with the space before it. Merging is quadratic, so long words go in pieces.
@@ -49,22 +46,16 @@ class Subwords:
     def end(self) -> int:
         return len(self.opens_word) - 1
 
-    def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the words in a row, and how many each word has."""
+    def pack(self, ids: np.ndarray | int) -> np.ndarray:
+        return np.asarray(ids).astype(np.min_scalar_type(self.end))
+
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed as bytes. All the words go through the tokenizer in one call."""
         spaced = pc.binary_join_element_wise("", words, " ")
         line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], spaced), "")[0].as_py()
-        ids = self.encoding.encode_to_numpy(line, disallowed_special=())
-        return ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """For each text, the ids of its lower-cased words and its end, packed as bytes."""
-        n_words, indices, spellings = words_of(texts)
-        ids, lengths = self.spell(spellings)
-        ids, lengths = np.append(ids, self.end).astype(np.min_scalar_type(self.end)), np.append(lengths, 1)
-        offsets = pa.py_buffer((offsets_of(lengths) * ids.itemsize).astype(np.int32))
-        packed = pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids)])
-        in_order = packed.take(np.insert(indices, np.cumsum(n_words), len(spellings)))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_words + 1).astype(np.int32), in_order), b"")
+        ids = self.pack(self.encoding.encode_to_numpy(line, disallowed_special=()))
+        offsets = (np.append(np.flatnonzero(self.opens_word[ids]), len(ids)) * ids.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 def unpack(encoded: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:

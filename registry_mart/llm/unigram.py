@@ -1,92 +1,86 @@
-"""Word counts of a corpus, and the smoothed unigram model that serves as a baseline for language models.
+"""The smoothed unigram model of a corpus, which serves as a baseline for language models.
 
-A text's tokens are its words, with A to Z in lower case, and then one end token.
+A text's tokens are its words, with A to Z in lower case, and then one end token. The most frequent words,
+the *head*, travel to the texts. All the others are joined by shuffle, where none is a hot key.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_mart.llm.frames import free_name, over_texts, readable, share
-from registry_mart.llm.words import Words, chunks, lists_by_row, owners_of, struct_of
+from registry_mart.llm.frames import free_name, readable
+from registry_mart.llm.words import Words, chunks
 from registry_mart.workspace import store
 
 # No word can be this, as it is white space.
 END = "\n"
 
-# Work that is done once per distinct word of a chunk shrinks as chunks grow.
-CHUNK_BYTES = 8 << 20
-
 BYTES_PER_ENTRY = 16
+GRADES_PER_DOUBLING = 8
 
 
-def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """How many words each text has, and all the words in order, as indices and their distinct spellings."""
-    words = Words.split(pc.ascii_lower(texts))
-    encoded = words.strings().dictionary_encode()
-    return words.counts, encoded.indices.to_numpy(), encoded.dictionary
+@dataclass(frozen=True)
+class Unigram:
+    """Rows ``(token, count)`` of the ``head`` and of the ``tail``, and the numbers of all and of distinct tokens."""
 
+    head: pa.Table
+    tail: DataFrame
+    tokens: int
+    distinct: int
+    smoothing: float
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``(token, count)`` over every whole ``text``, stored. A null text is empty, and repeated rows count again."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"token": [END], "count": [len(batch)]})
-            for texts in chunks(batch[0], CHUNK_BYTES):
-                _, indices, spellings = words_of(texts)
-                yield pa.record_batch({"token": spellings, "count": np.bincount(indices)})
+def fit_unigram(docs: DataFrame, smoothing: float = 0.1, head_bytes: int = 8 << 20) -> Unigram:
+    """Count the tokens of every whole ``text``. A null text is empty, and repeated rows count again."""
+    partial = docs.select(readable()).mapInArrow(_tally, "token string, count bigint")
+    counts = store(partial.groupBy("token").agg(F.sum("count").alias("count")))
 
-    partial = docs.select(readable()).mapInArrow(tally, "token string, count bigint")
-    return store(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    grade, entry_bytes = F.floor(F.log2("count") * GRADES_PER_DOUBLING), F.octet_length("token") + BYTES_PER_ENTRY
+    summary = counts.groupBy(grade.alias("grade")).agg(
+        F.count("*").alias("words"), F.sum("count").alias("tokens"), F.sum(entry_bytes).alias("size")
+    )
+    grades = sorted(summary.collect(), reverse=True)
+    fitting = [row.grade for row, size in zip(grades, accumulate(row.size for row in grades)) if size <= head_bytes]
+    in_head = (grade >= min(fitting, default=math.inf)) | (F.col("token") == END)
+    totals = sum(row.tokens for row in grades), sum(row.words for row in grades)
+    return Unigram(counts.where(in_head).toArrow(), counts.where(~in_head), *totals, smoothing)
 
 
-def score_unigram(docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, head_bytes: int = 8 << 20) -> DataFrame:
-    """Score each whole ``text`` under the word ``counts``, with one more word standing for all unknown ones.
+def score_unigram(encoded: DataFrame, model: Unigram) -> DataFrame:
+    """Finish the ``baseline`` that :func:`~.encoding.encode_texts` began under the same model.
 
-    The text gives way to ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, its log10 probability.
-    The most frequent words, up to ``head_bytes``, are broadcast. All the others are joined by shuffle, where
-    none is frequent enough to be a hot key. A null text is empty. Each row is scored on its own, and keeps
-    its other columns unless they have one of the names above.
+    It gives way to ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, the text's log10 probability
+    with one more word standing for all unknown ones. Each row is scored on its own, and keeps its other
+    columns unless they have one of those names.
     """
-    entry_bytes = F.octet_length("token") + BYTES_PER_ENTRY
-    octaves = counts.groupBy(F.floor(F.log2("count")).alias("octave")).agg(
-        F.count("*").alias("words"), F.sum("count").alias("tokens"), F.sum(entry_bytes).alias("size")
+    begun, rest = F.col("baseline"), free_name(encoded, "_tail")
+    rare = encoded.select("baseline.row", F.explode(F.split("baseline.tail", " ")).alias("token"))
+    gain = F.sum(F.log10(1 + F.col("count") / model.smoothing)).alias("gain")
+    found = rare.join(model.tail, "token").groupBy("row").agg(F.count("*").alias("n_known"), gain)
+    joined = encoded.withColumn("baseline", begun.dropFields("tail")).join(
+        found.select(F.struct("*").alias(rest)), begun["row"] == F.col(rest)["row"], "left"
     )
-    octaves = sorted(octaves.collect(), reverse=True)
-    total, distinct = sum(octave.tokens for octave in octaves), sum(octave.words for octave in octaves)
-    sizes = np.cumsum([octave.size for octave in octaves])
-    fitting = [octave.octave for octave, size in zip(octaves, sizes) if size <= head_bytes]
-    in_head = F.floor(F.log2("count")).isin(fitting) | (F.col("token") == END)
-    head = share(docs.sparkSession, counts.where(in_head).toArrow().combine_chunks())
-
-    def against_head(texts: pa.Array) -> pa.Array:
-        lengths, indices, spellings = words_of(texts)
-        indices, rows = np.insert(indices, np.cumsum(lengths), len(spellings)), owners_of(lengths + 1)
-        spellings = pa.concat_arrays([spellings, pa.array([END])])
-        seen = head.value["count"].take(pc.index_in(spellings, head.value["token"])).fill_null(0).to_numpy()
-        rare = np.flatnonzero((seen == 0)[indices])
-        tail = lists_by_row(rows[rare], len(texts), token=spellings.take(indices[rare]))
-        gain = np.bincount(rows, np.log10(1 + seen / smoothing)[indices])
-        return struct_of(n_tokens=lengths + 1, gain=gain, tail=tail)
-
-    row, first, second = (free_name(docs, name) for name in ("_row", "_head", "_tail"))
-    result = "struct<n_tokens: bigint, gain: double, tail: array<struct<token: string>>>"
-    begun = {row: F.monotonically_increasing_id(), first: over_texts(against_head, result, chunk_bytes=CHUNK_BYTES)}
-    rows = store(docs.withColumns(begun).drop("text"))
-
-    found = F.struct(F.count("*").alias("n_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("gain"))
-    tails = rows.select(row, F.inline(f"{first}.tail")).join(counts.where(~in_head), "token")
-    n_tokens, unknown = F.col(f"{first}.n_tokens"), float(np.log10(smoothing / (total + smoothing * (distinct + 1))))
+
+    n_known, gain = (begun[name] + F.zeroifnull(F.col(rest)[name]) for name in ("n_known", "gain"))
+    unknown = math.log10(model.smoothing / (model.tokens + model.smoothing * (model.distinct + 1)))
     scores = {
-        "n_tokens": n_tokens,
-        "n_known": n_tokens - F.size(f"{first}.tail") + F.zeroifnull(f"{second}.n_known"),
-        "train_tokens": F.lit(total).cast("long"),
-        "base_score": n_tokens * unknown + F.col(f"{first}.gain") + F.zeroifnull(f"{second}.gain"),
+        "n_tokens": begun["n_tokens"],
+        "n_known": n_known,
+        "train_tokens": F.lit(model.tokens).cast("long"),
+        "base_score": begun["n_tokens"] * unknown + gain,
     }
-    joined = rows.join(tails.groupBy(row).agg(found.alias(second)), row, "left")
-    return joined.withColumns(scores).drop(row, first, second)
+    return joined.withColumns(scores).drop("baseline", rest)
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = pa.chunked_array([Words.split(pc.ascii_lower(texts)).strings() for texts in chunks(batch[0])], "string")
+        counted = pa.table({"token": words}).group_by("token", use_threads=False).aggregate([([], "count_all")])
+        yield from counted.rename_columns(["token", "count"]).to_batches()
+        yield pa.record_batch({"token": [END], "count": [len(batch)]})

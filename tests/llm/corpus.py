@@ -15,7 +15,7 @@ SYLLABLES = "ba ke mi no ru sa te vi lo pen dar gul".split()
 # Names that the operators give to their results and working columns.
 CLASHING_NAMES = """
     key _key size weight copies _copies copy node group bucket count score toxicity toxic secrets licenses n_words
-    leaks _leaks _fields _row _head _tail token n_tokens kept class_id row_key words common rank odd.name
+    leaks _leaks _fields ids baseline _tail token n_tokens kept class_id row_key words common rank odd.name
 """.split()
 
 

@@ -12,10 +12,12 @@ import pytest
 
 from registry_mart.llm import queries
 from registry_mart.llm.attention import Network, Shape
-from registry_mart.llm.language_model import Training, encode_texts, score_encoded, train_language_model
+from registry_mart.llm.encoding import encode_texts
+from registry_mart.llm.language_model import Training, score_encoded, train_language_model
 from registry_mart.llm.subwords import Subwords, unpack
-from registry_mart.llm.unigram import count_words, score_unigram
+from registry_mart.llm.unigram import fit_unigram, score_unigram
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
+from tests.support.results import rows
 from tests.support.tables import stored_rows
 
 SMALL = Shape(inputs=7, classes=5, window=6, width=4, hidden=3)
@@ -51,6 +53,21 @@ def subwords():
     return Subwords.load()
 
 
+@pytest.fixture(scope="module")
+def encode(spark, subwords):
+    """Encodes documents with some of their words known as frequent."""
+    unigram = fit_unigram(documents(spark, [prose(1)]))
+    return lambda docs: encode_texts(docs, subwords, unigram)
+
+
+def ids_of(row, subwords: Subwords) -> np.ndarray:
+    return unpack(pa.array([bytes(row.ids)]), subwords.end)[0]
+
+
+def scores_by_id(encoded, model, **options) -> list[float]:
+    return [score for _, score in rows(score_encoded(encoded, model, **options), "doc_id", "score")]
+
+
 def test_the_gradient_matches_finite_differences():
     random, vector = np.random.default_rng(1), random_weights(SMALL)
     inputs, classes, counted = random.integers(0, 7, (4, 6)), random.integers(0, 5, (4, 6)), random.random((4, 6)) < 0.8
@@ -62,25 +79,24 @@ def test_the_gradient_matches_finite_differences():
     assert Network(SMALL, vector).gradient(inputs, classes, counted) == pytest.approx(numeric, abs=1e-6)
 
 
-def test_subwords_spell_the_lower_cased_words(subwords):
-    texts = [text or "" for text in ODD_TEXTS] + ["Two\tWORDS <|endoftext|>"]
-    ids, lengths = unpack(subwords.encode(pa.array(texts)), subwords.end)
-    for text, own in zip(texts, np.split(ids, lengths.cumsum()[:-1])):
-        assert own[-1] == subwords.end
-        assert subwords.encoding.decode_bytes(own[:-1].tolist()).split(b" ")[1:] == tokens_of(text)[:-1]
+def test_subwords_spell_the_lower_cased_words(spark, subwords, encode):
+    texts = [*ODD_TEXTS, "Two\tWORDS <|endoftext|>"]
+    for row in encode(documents(spark, texts)).collect():
+        *ids, last = ids_of(row, subwords).tolist()
+        assert last == subwords.end
+        assert subwords.encoding.decode_bytes(ids).split(b" ")[1:] == tokens_of(texts[row.doc_id])[:-1]
 
 
 @pytest.mark.parametrize("overlap", [0, 2, 5])
-def test_windows_score_each_token_once_from_its_past_alone(spark, subwords, overlap):
+def test_windows_score_each_token_once_from_its_past_alone(spark, subwords, encode, overlap):
     texts = [prose(number, number) for number in range(9)]
-    encoded = encode_texts(documents(spark, texts), subwords)
+    encoded = encode(documents(spark, texts))
     untrained = train_language_model(encoded, subwords, Training(SMALL, epochs=0))
     model = replace(untrained, weights=random_weights(SMALL))
     assert np.bincount(model.class_of, 2**model.log2_share) == pytest.approx(np.ones(SMALL.classes))
 
-    def token_by_token(text: str) -> float:
-        ids, _ = unpack(subwords.encode(pa.array([text])), subwords.end)
-        stride, total = SMALL.window - overlap, 0.0
+    def token_by_token(row) -> float:
+        ids, stride, total = ids_of(row, subwords), SMALL.window - overlap, 0.0
         inputs = model.input_of[[subwords.end, *ids]]
         for place, token in enumerate(ids):
             start = max(place - overlap, 0) // stride * stride
@@ -88,46 +104,47 @@ def test_windows_score_each_token_once_from_its_past_alone(spark, subwords, over
             total += math.log10(chances[model.class_of[token]] * 2 ** model.log2_share[token])
         return total
 
-    scores = [row.score for row in score_encoded(encoded, model, overlap).collect()]
-    assert scores == pytest.approx(list(map(token_by_token, texts)))
+    wanted = [token_by_token(row) for row in encoded.orderBy("doc_id").collect()]
+    assert scores_by_id(encoded, model, overlap=overlap) == pytest.approx(wanted)
 
 
-def test_attention_learns_what_the_previous_word_cannot_tell(spark, subwords):
+def test_attention_learns_what_the_previous_word_cannot_tell(spark, subwords, encode):
     homes = {"cat": "house", "dog": "yard", "fish": "sea", "bird": "tree"}
 
     def text(seed: int, echo: bool = True) -> str:
         animals, others = (Random(f"{seed} {part}").choices(list(homes), k=100) for part in "ab")
         return " ".join(f"{animal} in the {homes[animal if echo else other]}" for animal, other in zip(animals, others))
 
-    encoded = encode_texts(documents(spark, [text(seed) for seed in range(2500)]), subwords)
+    encoded = encode(documents(spark, [text(seed) for seed in range(2500)]))
     model = train_language_model(encoded, subwords, Training(least_task_tokens=250_000))
-    unseen = encode_texts(documents(spark, [text(-1), text(-1, echo=False)]), subwords)
-    echoing, unrelated = (row.score for row in score_encoded(unseen, model).collect())
+    echoing, unrelated = scores_by_id(encode(documents(spark, [text(-1), text(-1, echo=False)])), model)
     assert unrelated < 200 * math.log10(1 / 4) < 130 * math.log10(1 / 4) < echoing
 
 
 @pytest.mark.parametrize("head_bytes", [0, 300, 1 << 20])
-def test_the_baseline_does_not_depend_on_what_is_broadcast(spark, head_bytes):
+def test_the_baseline_does_not_depend_on_what_is_broadcast(spark, subwords, head_bytes):
     training = ["İ one ONE again", None, prose(1), prose(3, 3000)]
     counts = Counter(token for text in training for token in tokens_of(text))
     docs = odd_documents(spark).selectExpr("*", "text AS original")
-    found = score_unigram(docs, count_words(documents(spark, training)), head_bytes=head_bytes).collect()
+    model = fit_unigram(documents(spark, training), head_bytes=head_bytes)
+    found = score_unigram(encode_texts(docs, subwords, model), model).collect()
     assert len(found) == docs.count()
     for row in found:
         assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == unigram_scores(row.original, counts)
-        assert row["_row"] == "mine"
+        assert row["_tail"] == "mine"
 
 
 @pytest.mark.parametrize("keep", ["true", "false"], ids=["odd", "empty"])
 def test_any_corpus_gives_finite_scores(spark, subwords, keep):
     docs = odd_documents(spark)
-    encoded = encode_texts(docs.withColumn("ids", docs["key"]), subwords)
+    unigram = fit_unigram(docs.where(keep))
+    encoded = encode_texts(docs, subwords, unigram)
     model = train_language_model(encoded.where(keep), subwords)
-    scores = [row.score for row in score_encoded(encoded, model).collect()]
+    scores = scores_by_id(encoded, model)
     assert len(scores) == docs.count() and all(-math.inf < score < 0 for score in scores)
     assert scores[:3] == pytest.approx([scores[0]] * 3)
-    assert score_encoded(encoded.limit(0), model).collect() == []
-    assert score_unigram(docs.where(keep), count_words(docs.limit(0))).where("base_score != 0").collect() == []
+    assert all(-math.inf < row.base_score <= 0 for row in score_unigram(encoded, unigram).collect())
+    assert score_unigram(score_encoded(encode_texts(docs.limit(0), subwords, unigram), model), unigram).collect() == []
 
 
 def test_the_report_scores_every_document(spark, sample_dir):
