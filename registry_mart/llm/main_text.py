@@ -7,6 +7,7 @@ never returned.
 
 import math
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,8 +15,6 @@ from pyspark.sql import DataFrame
 from registry_mart.llm.dom import BLOCKS, HEADINGS, PARAGRAPHS, Node, parse
 from registry_mart.llm.frames import over_texts
 
-DECLARED = ("article", "main")
-
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 SURROUNDING_NAMES = frozenset(
@@ -86,24 +85,23 @@ class Page:
         return " ".join("".join(pieces).split())
 
     def _content(self) -> set[int]:
-        """The subtree with the highest density sum, and whatever above the threshold continues it."""
+        """The subtree with the highest density sum: its whole article, or whatever above the threshold continues it."""
         densest = self._densest_subtrees()
-        scope = self._scope()
-        path = self._path_up(densest[scope])
+        path = self._path_up(densest[0])
         if articles := [place for place in path if self.nodes[place].tag == "article"]:
             return {articles[0]}
         best, threshold = path[0], min(self.density[place] for place in path)
         if self.prose[best] <= 0:
             return set()
 
-        content, pending = {best}, [scope]
+        content, pending = {best}, [0]
         while pending:
             place = pending.pop()
             if self.density[place] >= threshold:
                 pending += self.children[place]
                 if self._continues(densest[place], best):
                     content.add(densest[place])
-        for inner, outer in zip(path, path[1 : path.index(scope) + 1]):
+        for inner, outer in pairwise(path):
             content.update(self._loose_blocks(outer, inner))
         return content
 
@@ -116,21 +114,15 @@ class Page:
             densest[parent] = min(densest[parent], densest[place], key=lambda other: (-sums[other], other))
         return densest
 
-    def _scope(self) -> int:
-        """The article or main element that holds the headline, or else the body."""
-        declared = [place for place, node in enumerate(self.nodes) if node.tag in DECLARED]
-        headlines = self._totals([node.tag == "h1" and not out for node, out in zip(self.nodes, self.surrounding)])
-        return max((place for place in declared if headlines[place]), key=self.prose.__getitem__, default=0)
-
     def _continues(self, place: int, best: int) -> bool:
         node, model = self.nodes[place], self.nodes[best]
         if node.tag in PARAGRAPHS or place <= best < self.ends[place]:
             return False
         kind = node.attributes.get("class")
-        return ((kind or node.tag == "section") and (node.tag, kind) == (model.tag, model.attributes.get("class"))) or (
-            self.density[place] >= LEAST_DENSITY_RATIO * self.density[best]
-            and self.sums[place] >= LEAST_SUM_RATIO * self.sums[best]
-        )
+        if (kind or node.tag == "section") and (node.tag, kind) == (model.tag, model.attributes.get("class")):
+            return True
+        is_dense = self.density[place] >= LEAST_DENSITY_RATIO * self.density[best]
+        return is_dense and self.sums[place] >= LEAST_SUM_RATIO * self.sums[best]
 
     def _loose_blocks(self, outer: int, inner: int) -> list[int]:
         """Headings before the content, and unless they lie in the body itself, paragraphs beside it."""
@@ -145,12 +137,12 @@ class Page:
         """Which nodes are hidden, menus, or marked as not the article. A wrapper of the article is spared its mark."""
         linked = self._totals([node.link_chars for node in self.nodes])
         marks = [_marks(node) for node in self.nodes]
-        cores = self._totals([node.tag in ("h1", *DECLARED) and not own for node, own in zip(self.nodes, marks)])
+        cores = self._totals([node.tag in ("h1", "main") for node in self.nodes])
         outside, in_article = [False], [False]
         for place, node in enumerate(self.nodes[1:], 1):
-            in_article.append(in_article[node.parent] or node.tag in DECLARED)
+            in_article.append(in_article[node.parent] or node.tag in ("article", "main"))
             own = marks[place] - {"header"} if in_article[node.parent] else marks[place]
-            wrapper = cores[place] == cores[0] > 0 and 2 * self.chars[place] > self.chars[0]
+            wrapper = cores[place] and 2 * self.chars[place] > self.chars[0]
             menu = node.tag in LISTS and links[place] >= MENU_LINKS and linked[place] >= MENU_SHARE * self.chars[place]
             outside.append(outside[node.parent] or node.hidden or bool((own or menu) and not wrapper))
         return outside

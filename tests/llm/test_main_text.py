@@ -31,6 +31,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{ASIDE}</p></div><div class="comment-list">{REMARKS * 5}</div></div>""",
     "nameless": f"<div><ul>{LINKS}</ul></div><div>{ASIDE}</div><div>{STORY}</div><div>{REMARKS}</div><p>{ASIDE}</p>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>{ASIDE}<tr><td>{ASIDE}</table>",
+    "in a misleading wrapper": f"""<header><h1>Site</h1></header>
+        <div class="content-sidebar-wrap"><main><article>{STORY}</article><div>{REMARKS}</div></main></div>""",
     "inside a form": f"<form><div class='nav'>{LINKS}</div><div>{STORY}</div></form>",
     "split by an advert": f"""<ul>{LINKS}</ul><div><h1>{HEADLINE}</h1><div class="text"><p>{FIRST}<p>{SECOND}</div>
         <div class="ad">{ASIDE}</div><div class="text"><p>{THIRD}<p>{FOURTH}</div></div>""",
@@ -87,6 +89,13 @@ def test_odd_and_empty_tables(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_density_alone_finds_the_stored_articles(training_dir):
+    pages = [page["html"] for page in stored_rows(training_dir, "pages")]
+    nameless = [re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in pages]
+    same = [Page(page).article() == Page(bare).article() for page, bare in zip(pages, nameless)]
+    assert sum(same) >= 0.9 * len(pages)
+
+
 def test_every_stored_page_gives_its_article(spark, training_dir):
     def article(page: dict) -> tuple:
         inner = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
