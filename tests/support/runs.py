@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 
@@ -15,6 +16,18 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def with_read_counter(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many have been read, however often."""
+    counter = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), counter
+
+
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The data files anywhere under ``folder``, in order of name, with the time each was written."""
     return {path: path.stat().st_mtime_ns for path in sorted(Path(folder).rglob("part-*"))}

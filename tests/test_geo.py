@@ -15,6 +15,7 @@ from registry_mart.geo.regions import hotspot_regions, postal_market_areas
 from registry_mart.sources.tables import read_registrations
 from tests.support.brute_force import located_rows
 from tests.support.results import assert_same_table, rows, run_sql
+from tests.support.runs import with_read_counter
 from tests.support.tables import frame, registration, write_tables
 
 
@@ -88,3 +89,9 @@ def test_places_are_recovered_exactly_in_a_crowded_city_and_across_the_date_line
     data_dir = write_tables(tmp_path, registrations=[resident() for _ in range(3000)])
     wanted = run_sql(portable_sql.statement("place_from_location"), data_dir)
     assert_same_table(queries.place_from_location(spark, data_dir).toArrow(), wanted)
+
+
+def test_catchments_read_each_point_once(spark, sample_dir):
+    registrations, read = with_read_counter(read_registrations(spark, sample_dir))
+    city_catchments(registrations).collect()
+    assert read.value == read_registrations(spark, sample_dir).count()

@@ -1,7 +1,11 @@
 """Which corrections are applied, and which are left to a person."""
 
+from dataclasses import replace
+
 from registry_mart.repair.corrections import corrected_registrations
+from registry_mart.sources.tables import read_inputs
 from tests.support.results import rows
+from tests.support.runs import with_read_counter
 from tests.support.tables import raw_inputs, registration
 
 CORRECTABLE = ("city", "state", "make", "model", "model_year")
@@ -28,3 +32,10 @@ def test_doubtful_cases_are_left_alone(spark):
     uncoded_state = [registration(state=state, postal_code="20002", vin_prefix=None) for state in ("ZZ", "ZZ", "AA")]
     corrected = corrected_registrations(raw_inputs(spark, [*common_but_unlisted, no_majority, *uncoded_state]))
     assert set(rows(corrected, "corrected_columns")) == {(None,)}
+
+
+def test_the_registrations_are_read_at_most_four_times(spark, sample_dir):
+    inputs = read_inputs(spark, sample_dir)
+    registrations, read = with_read_counter(inputs.registrations)
+    corrected = corrected_registrations(replace(inputs, registrations=registrations)).collect()
+    assert read.value <= 4 * len(corrected)
