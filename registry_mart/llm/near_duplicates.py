@@ -112,13 +112,15 @@ def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     bands = texts.select("node", "slots", "sketch", F.explode(F.lit(list(range(similarity.bands)))).alias("band"))
     members = bands.select(bucket(F.col("band").cast("long")).alias("bucket"), "node", "slots")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("texts"), similarity.cells_needed())
-    shared = sizes.where(F.col("texts") > 1).drop("texts")
+    company = F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("checksum")
+    buckets = members.groupBy("bucket").agg(*company, similarity.cells_needed()).where(F.col("texts") > 1)
+    # Of buckets with the same members, only that of the first band has pairs to look at.
+    shared = buckets.groupBy("texts", "checksum", "cells").agg(F.min("bucket").alias("bucket"))
 
     def listed(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct("bucket", "cells"))))
 
-    by_text = members.join(store(shared), "bucket").groupBy("node")
+    by_text = members.join(as_lookup(shared.select("bucket", "cells")), "bucket").groupBy("node")
     return by_text.agg(listed(F.col("cells") == 1).alias("ordinary"), listed(F.col("cells") > 1).alias("crowded"))
 
 
