@@ -27,9 +27,9 @@ ITEM_OVERHEAD_BYTES = 16
 @dataclass(frozen=True)
 class LeakRules:
     # A term is a run of this many words. Single words would retrieve every item in the passage's language.
-    term_words: int = 2
+    term_words: int = 3
     # An item is retrieved by a passage that scores this share of what the item scores against itself.
-    least_score: float = 0.3
+    least_score: float = 0.2
     # An item's word is repeated if it lies in a run of this many words that the document also has.
     run_words: int = 5
     least_question_overlap: float = 0.5
