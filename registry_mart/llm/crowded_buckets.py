@@ -1,9 +1,10 @@
-"""Choosing which cells of a crowded bucket must meet, without losing a link.
+"""Choosing which texts of a crowded bucket must meet, without losing a link.
 
-A bucket is crowded by a family of near copies, or by texts that merely share a template. The first kind
-is mostly one group already, whose members need not meet again. For the second, a shingle that no other
-group has can be in no overlap, which bounds how similar a text can be to any other. The bucket is divided
-into parts by that bound, and a text goes only to the cells of parts in which it could have a partner.
+A bucket is crowded by a family of near copies, or by texts that merely share a template. Those that are
+one group already need not meet again. Two others either share a rare shingle, and then meet in that
+shingle's own small tile, or their overlap lies in common shingles, which bounds how similar they can be.
+The bucket is divided into parts by that bound, and a text goes only to the cells of parts in which it
+could have a partner.
 """
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from registry_mart.llm.frames import over_texts
 from registry_mart.llm.prob_minhash import Shingles
-from registry_mart.llm.tiles import ROUNDING, Similarity, cell_among
+from registry_mart.llm.tiles import ROUNDING, Similarity, cell_among, company
 from registry_mart.llm.words import struct_of
 from registry_mart.operators.joins import as_lookup
 from registry_mart.workspace import store
@@ -21,26 +22,37 @@ from registry_mart.workspace import store
 TIERS = 8
 
 
-def cell_pair_tiles(crowded: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+def remaining_tiles(crowded: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles that bring together every pair of different groups in a ``crowded`` bucket that could be linked."""
     most_excess = 1 / (similarity.threshold - 2 * ROUNDING) - 1
-    hopeful = _exposure(crowded, bodies, similarity).where(F.col("excess") <= most_excess)
-    members = store(crowded.join(hopeful, "node")).withColumn("bucket", F.explode("crowded.bucket"))
+    hopeful = _exposure(crowded, bodies, similarity).where(F.col("shared_weight") >= similarity.threshold - ROUNDING)
+    texts = store(crowded.join(hopeful, "node"))
 
+    # These buckets pass for the first band, so that no pair is left to an earlier one.
+    rare = texts.withColumn("bucket", F.explode("rare")).withColumns(
+        {"bucket": F.pmod("bucket", F.lit(256**similarity.band_registers)), "cell": F.lit(-1), "other": F.lit(-1)}
+    )
+    members = texts.where(F.col("excess") <= most_excess).withColumn("bucket", F.explode("crowded.bucket"))
+    tiles = rare.unionByName(_cell_pairs(members, most_excess, similarity).select(*rare.columns))
+    return tiles.withColumns({"low_cell": F.least("cell", "other"), "high_cell": F.greatest("cell", "other")})
+
+
+def _cell_pairs(members: DataFrame, most_excess: float, similarity: Similarity) -> DataFrame:
+    """Each member of a bucket with its own ``cell``, once for every ``other`` cell that it must meet."""
     groups = members.groupBy("bucket", "group").count()
     largest = groups.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     settled = F.col("group") == F.col("largest")
     number = 2 * F.floor(F.col("excess") / most_excess * TIERS) + settled.cast("int")
     members = members.join(as_lookup(largest), "bucket").withColumns({"settled": settled, "part": number})
 
-    extremes = {"excess": F.min, "shared": F.max, "distinct": F.min, "repeats": F.max}
+    extremes = {"excess": F.min, "common": F.max, "distinct": F.min, "repeats": F.max}
     parts = members.groupBy("bucket", "part", "settled").agg(
         similarity.cells_needed(), *(best(name).alias(name) for name, best in extremes.items())
     )
     layouts = parts.groupBy("bucket").agg(F.collect_list(F.struct(*parts.columns[1:])).alias("parts"))
 
     def worth_meeting(part: Column) -> Column:
-        overlap = F.least("shared", part["shared"])
+        overlap = F.least("common", part["common"])
         ours, theirs = (_least_excess(side, overlap) for side in (F.struct(*extremes), part))
         return (ours + theirs <= most_excess) & ~(F.col("settled") & part["settled"])
 
@@ -51,15 +63,15 @@ def cell_pair_tiles(crowded: DataFrame, bodies: DataFrame, similarity: Similarit
         .withColumn("cell", F.shiftleft("part", 32) + cell_among(own["cells"]))
         .withColumn("met", F.explode(F.filter("parts", worth_meeting)))
         .withColumn("other", F.explode(F.sequence(first_met, first_met + F.col("met.cells") - 1)))
-        .withColumns({"low_cell": F.least("cell", "other"), "high_cell": F.greatest("cell", "other")})
     )
 
 
 def _exposure(crowded: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per text: its ``distinct`` shingles, their ``repeats``, and how many are ``shared`` with another group.
+    """Per text: its ``distinct`` shingles and their ``repeats``, and which of them other groups have too.
 
-    Its ``excess`` is its weight outside those per weight inside. A pair's similarity is at most one over
-    one plus both excesses.
+    Of these, ``common`` counts those whose holders fill more than a cell, and ``rare`` lists one of the others for
+    each set of holders. A text's ``excess`` is its weight outside the common shingles per weight inside.
+    Unless a pair shares a rare shingle, its similarity is at most one over one plus both excesses.
     """
 
     def shingles_of(texts: pa.Array) -> pa.Array:
@@ -68,17 +80,25 @@ def _exposure(crowded: DataFrame, bodies: DataFrame, similarity: Similarity) ->
         return pa.ListArray.from_arrays(shingles.bounds.astype(np.int32), entries)
 
     listed = F.inline(over_texts(shingles_of, "array<struct<shingle: bigint, uses: bigint>>"))
-    used = crowded.select("node", "group").join(bodies, "node").select("node", "group", listed)
-    holders = used.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
-    inside = F.sum(F.when(F.col("is_shared"), F.col("uses")))
+    used = crowded.select("node", "group", "slots").join(bodies, "node").select("node", "group", "slots", listed)
+    holders = used.groupBy("shingle").agg(
+        (F.min("group") < F.max("group")).alias("is_shared"), similarity.cells_needed(), company()
+    )
+    shared, is_common = store(holders.where("is_shared")), F.col("cells") > 1
+    leading = shared.where(~is_common).groupBy("company").agg(F.min("shingle").alias("shingle"))
+    roles = as_lookup(shared.select("shingle", "cells").join(leading, "shingle", "left"))
+
+    uses = F.col("uses")
     return (
-        used.join(as_lookup(holders.where("is_shared")), "shingle", "left")
+        used.join(roles, "shingle", "left")
         .groupBy("node")
         .agg(
             F.count("*").alias("distinct"),
-            (F.sum("uses") - F.count("*")).alias("repeats"),
-            F.count("is_shared").alias("shared"),
-            (F.sum("uses") / inside - 1).alias("excess"),
+            (F.sum(uses) - F.count("*")).alias("repeats"),
+            (F.sum(F.when(F.isnotnull("cells"), uses)) / F.sum(uses)).alias("shared_weight"),
+            F.count_if(is_common).alias("common"),
+            F.collect_list(F.when(F.isnotnull("company"), F.col("shingle"))).alias("rare"),
+            (F.sum(uses) / F.sum(F.when(is_common, uses)) - 1).alias("excess"),
         )
     )
 

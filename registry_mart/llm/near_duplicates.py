@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_mart.llm.crowded_buckets import cell_pair_tiles
+from registry_mart.llm.crowded_buckets import remaining_tiles
 from registry_mart.llm.frames import digest, free_name, over_texts, readable
 from registry_mart.llm.prob_minhash import Shingles
-from registry_mart.llm.tiles import SLOT_BYTES, Similarity, cell_among, narrow, verify
+from registry_mart.llm.tiles import SLOT_BYTES, Similarity, cell_among, company, narrow, verify
 from registry_mart.operators.components import star_components
 from registry_mart.operators.joins import as_lookup
 from registry_mart.workspace import checkpoint, store
@@ -95,7 +95,7 @@ def _groups(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     if crowded.isEmpty():
         return groups
     crowded = crowded.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    other_tiles = store(narrow(cell_pair_tiles(crowded, bodies, similarity), similarity))
+    other_tiles = store(narrow(remaining_tiles(crowded, bodies, similarity), similarity))
     if other_tiles.isEmpty():
         return groups
     merges = _connect(verify(other_tiles, bodies, similarity))
@@ -112,10 +112,9 @@ def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     bands = texts.select("node", "slots", "sketch", F.explode(F.lit(list(range(similarity.bands)))).alias("band"))
     members = bands.select(bucket(F.col("band").cast("long")).alias("bucket"), "node", "slots")
-    company = F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("checksum")
-    buckets = members.groupBy("bucket").agg(*company, similarity.cells_needed()).where(F.col("texts") > 1)
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"), company(), similarity.cells_needed())
     # Of buckets with the same members, only that of the first band has pairs to look at.
-    shared = buckets.groupBy("texts", "checksum", "cells").agg(F.min("bucket").alias("bucket"))
+    shared = buckets.where(F.col("texts") > 1).groupBy("company", "cells").agg(F.min("bucket").alias("bucket"))
 
     def listed(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct("bucket", "cells"))))

@@ -50,6 +50,11 @@ class Similarity:
         return F.ceil(F.sum("slots") / self.cell_slots).alias("cells")
 
 
+def company() -> Column:
+    """Aggregate: a checksum of a group's texts, by which buckets with the same members are told."""
+    return F.bit_xor(F.xxhash64("node")).alias("company")
+
+
 def cell_among(cells: Column | str) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), cells)
 

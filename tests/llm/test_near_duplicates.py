@@ -1,7 +1,7 @@
 """Sketches, similarities and classes against their definitions."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 from random import Random
 
 import numpy as np
@@ -87,8 +87,24 @@ def test_classes_equal_brute_force(spark, cell_slots):
     assert found == [(number, leader, number == leader) for number, leader in brute_force_classes(texts)]
 
 
-@pytest.mark.parametrize("shared_words, classes", [(195, 1), (174, 600), (150, 600)])
-def test_the_work_on_a_crowd_is_linear_whether_or_not_it_is_linked(spark, monkeypatch, shared_words, classes):
+def variant(number: int) -> str:
+    """One text with every twelfth word, from some place on, replaced by one of a few that other variants use too."""
+    words, random = prose(0).split(), Random(number)
+    for place in range(random.randrange(10, 100), 200, 12)[:6]:
+        words[place] = random.choice("wxyz")
+    return " ".join(words)
+
+
+CROWDS = {
+    "linked": lambda number: f"{prose(0, 195)} {prose(number + 1, 5)}",
+    "near misses": lambda number: f"{prose(0, 174)} {prose(number + 1, 26)}",
+    "template": lambda number: f"{prose(0, 150)} {prose(number + 1, 50)}",
+    "recurring edits": variant,
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_the_work_on_a_crowd_is_linear_whether_or_not_it_is_linked(spark, monkeypatch, crowd):
     members = []
 
     def counting(tiles, similarity):
@@ -96,11 +112,15 @@ def test_the_work_on_a_crowd_is_linear_whether_or_not_it_is_linked(spark, monkey
         return narrow(tiles, similarity)
 
     monkeypatch.setattr("registry_mart.llm.near_duplicates.narrow", counting)
-    texts = [f"{prose(0, shared_words)} {prose(number + 1, 200 - shared_words)}" for number in range(600)]
-    found = near_duplicate_classes(documents(spark, texts), Similarity(cell_slots=16))
-    assert found.where("kept").count() == classes
-    in_single_cells, in_pairs_of_cells = members
-    assert in_single_cells < 8 * len(texts) and in_pairs_of_cells == 0
+    texts = [CROWDS[crowd](number) for number in range(600)]
+    found = near_duplicate_classes(documents(spark, texts), Similarity(cell_slots=24))
+
+    sets = [set(map(hash, shingle_counts(text))) for text in texts]
+    pairs = combinations_with_replacement(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    assert found.where("kept").count() == len(components(links))
+    in_single_cells, in_remaining_tiles = members
+    assert in_single_cells <= Similarity.bands * len(texts) and in_remaining_tiles < 4 * len(texts)
 
 
 def test_odd_rows_leave_one_of_each_class(spark):
