@@ -89,7 +89,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 def _lexicons(examples: DataFrame) -> list[list[str]]:
     """The words and stems learned without each fold in turn, and last those learned from all folds."""
     used = examples.where("toxic").mapInArrow(_uses, "term string, key bigint, fold int, uses bigint")
-    suspects = used.groupBy("term").agg(F.collect_list(F.struct("key", "fold", "uses")).alias("texts"))
+    suspects = used.groupBy("term").agg(F.sort_array(F.collect_list(F.struct("uses", "key", "fold"))).alias("texts"))
     holders = examples.where("NOT toxic").mapInArrow(_holders, "term string, by_fold array<bigint>")
     in_fold = [F.sum(F.col("by_fold")[fold]) for fold in range(FOLDS)]
     clean = holders.groupBy("term").agg(sum(in_fold).alias("clean"), F.array(*in_fold, F.lit(0)).alias("by_fold"))

@@ -64,7 +64,7 @@ class Reading:
         """Words lose their case, outer symbols and lookalikes. A stem is a word's beginning and a hyphen."""
         split = Words.split(pc.utf8_lower(texts), WORD_BYTES)
         encoded = split.strings().dictionary_encode()
-        words = pc.utf8_trim(encoded.dictionary, "@$*¡¿«»‘’“”„–—… ")
+        words = pc.utf8_trim(encoded.dictionary, "@$*¡¿«»‘’“”„–—…\u00a0")
         obfuscated = pc.match_substring_regex(words, "[a-z][0-9@$*]+[a-z]")
         for lookalike, letter in LOOKALIKES.items():
             words = pc.replace_substring(words, lookalike, letter)

@@ -35,7 +35,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "İ ẞ K 😀   \x00 é",
+    "İ ẞ K 😀\u00a0\u2028 \x00 é",
     "x" * 300_000,
     "again " * 30_000,
     prose(999_999, 60_000),

@@ -57,7 +57,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("a<!-- <p>no</p> -->b<span hidden>c<span>d</span>e</span>f<svg/>g", "abfg"),
         ("<div>before<p>inside</p>after</div>end", "before inside after end"),
         ("<P CLASS=x>upper</P></div></span>stray", "upper stray"),
-        (f"&#{'9' * 5000};", "�"),
+        (f"&#{'9' * 5000};", "\ufffd"),
     ],
 )
 def test_markup_goes_and_references_are_decoded(inner, text):

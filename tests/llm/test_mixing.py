@@ -43,7 +43,7 @@ def assert_follows_targets(plan: list) -> None:
 @pytest.fixture(scope="module")
 def corpus(spark):
     random = Random(0)
-    sources = random.choices(["hot", "Z", "a", "é", "😀", "￿", "", None], [40, 1, 9, 20, 3, 12, 6, 9], k=3000)
+    sources = random.choices(["hot", "Z", "a", "é", "😀", "\uffff", "", None], [40, 1, 9, 20, 3, 12, 6, 9], k=3000)
     return documents(spark, ["word " * int(random.lognormvariate(3, 1)) for _ in sources], source=sources)
 
 

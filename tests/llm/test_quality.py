@@ -30,7 +30,7 @@ def measures(text: str | None) -> tuple:
 
 def test_the_measures_of_awkward_texts_and_rows(spark):
     random = Random(0)
-    pieces = ["a", "B", "😀", "#", "<|", " ", " ", " ", "\n", "\n", "\r", "\x0b", " ", ","]
+    pieces = ["a", "B", "😀", "#", "<|", " ", " ", " ", "\n", "\n", "\r", "\x0b", "\u00a0", ","]
     texts = ["".join(random.choices(pieces, k=random.randrange(400))) for _ in range(300)]
     docs = odd_documents(spark).unionByName(documents(spark, texts), allowMissingColumns=True)
     wanted = Counter((row.doc_id, *measures(row.text)) for row in docs.collect())

@@ -11,7 +11,7 @@ from registry_mart.llm.frames import bounded_sample, digest, over_texts
 from registry_mart.llm.words import Words, chunks
 from tests.support.results import rows
 
-TEXTS = st.lists(st.text("ab \n\t\x00é😀 ", max_size=30), min_size=2, max_size=6)
+TEXTS = st.lists(st.text("ab \n\t\x00é😀\u00a0", max_size=30), min_size=2, max_size=6)
 
 
 @given(TEXTS)
@@ -37,7 +37,7 @@ def test_chunks_hold_every_text_whole_within_their_bounds(texts):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert rows(broken.select(over_texts(lambda texts: texts, "string").alias("text"))) == [("a�b",)]
+    assert rows(broken.select(over_texts(lambda texts: texts, "string").alias("text"))) == [("a\ufffdb",)]
 
 
 def test_a_digest_tells_nulls_and_borders_apart(spark):
