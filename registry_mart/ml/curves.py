@@ -14,6 +14,9 @@ ORDINARY_SCATTER = 0.1
 # The pseudo-Huber loss turns from quadratic to linear around this many standard deviations.
 HUBER_SCALE = 3.0
 
+# The empty months before a series begins fade by this factor. Together they outweigh one busy month, not three.
+WEIGHT_BEFORE_START = 0.7
+
 # The 99% point of the chi-squared distribution with one degree of freedom.
 SIGNIFICANT = 6.63
 
@@ -22,12 +25,13 @@ STAGES = np.sinh(np.linspace(-3.2, 4.5, 309))
 
 
 def robust_shares(counts: np.ndarray, pattern: np.ndarray, recency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit each row of ``counts`` as a share of ``pattern``, from its first purchase on, under a pseudo-Huber loss.
+    """Fit each row of ``counts`` as a share of ``pattern`` under a pseudo-Huber loss.
 
     Returns the shares and the weight that each count has in the fit. Every count pulls the fit its way,
     but however large it is, it pulls no harder than one a few deviations off.
     """
-    weights = begun = (counts.cumsum(axis=1) > 0).astype(float)
+    months_early = (counts > 0).argmax(axis=1)[:, None] - np.arange(counts.shape[1])
+    weights = begun = WEIGHT_BEFORE_START ** np.maximum(months_early, 0)
     for _ in range(60):
         shares = (weights * counts) @ recency / np.maximum(weights @ (pattern * recency), 1e-300)
         expected = np.outer(shares, pattern)

@@ -78,9 +78,9 @@ def test_a_stored_model_scores_new_records_and_ignores_copies(spark, tmp_path):
     assert "NestedLoop" not in physical_plan(predicted)
 
 
-@pytest.mark.parametrize("copies", [0, 10_000])
-def test_the_forecast_beats_the_training_mean_even_after_a_flood_of_copies(spark, training_dir, copies):
-    flood = frame(spark, [registration(registered_at=at("2019-10-15"))] * copies)
+@pytest.mark.parametrize("copies, day", [(0, "2019-10-15"), (10_000, "2019-10-15"), (10_000, "2020-06-15")])
+def test_the_forecast_beats_the_training_mean_even_after_a_flood_of_copies(spark, training_dir, copies, day):
+    flood = frame(spark, [registration(registered_at=at(day))] * copies)
     registrations = read_registrations(spark, training_dir).unionByName(flood)
     found = forecast_purchases(registrations, date(2018, 1, 1), training_months=30).toPandas()
     assert (found.forecast - found.actual).abs().sum() < 0.8 * (found.baseline - found.actual).abs().sum()
