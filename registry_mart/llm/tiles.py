@@ -34,7 +34,7 @@ class Similarity:
     registers: int = 512
     bands: int = 32
     band_registers: int = 6
-    cell_slots: int = 256
+    cell_slots: int = 128
 
     def __post_init__(self) -> None:
         if self.bands * self.band_registers > self.registers or self.bands * 256**self.band_registers > 2**63:
