@@ -111,7 +111,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     and the list is sorted. Case, punctuation and white space do not matter. An item without an answer, or without
     a question, is judged by the other part and has a null overlap; one shorter than a term is never found.
     Repeated items count once. A null or empty text has no leaks. Each row is searched on its own, whatever
-    its other columns hold; a column already named ``leaks`` is replaced.
+    its other columns hold; a column already named ``leaks`` is replaced. Repeated rows get the same leaks.
+    An empty table gives an empty result, and an empty benchmark leaks nowhere.
     """
     parts = [readable(name).alias(name) for name in ("question", "answer")]
     items = checkpoint(items.select("item_id", *parts).distinct())

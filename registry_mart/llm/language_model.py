@@ -101,7 +101,8 @@ def score_encoded(encoded: DataFrame, model: LanguageModel, overlap: int = 8) ->
     """Replace the ``ids`` from :func:`~.encoding.encode_texts` by ``score``, the log10 probability of the whole text.
 
     Windows share ``overlap`` subwords, which only serve as context in the later one. Each row is scored on
-    its own, whatever its other columns hold; a column named ``score`` is replaced.
+    its own, whatever its other columns hold; a column named ``score`` is replaced. A null or empty text scores
+    its end alone, and repeated rows score alike. An empty table gives an empty result.
     """
     if not 0 <= overlap < model.shape.window:
         raise ValueError(f"Windows of {model.shape.window} subwords cannot overlap by {overlap}")

@@ -110,6 +110,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     and exclusive ``end`` in code points. One that lies inside another of the same template is left out.
     Matches are in order of position, and then of template. A null or empty text has none. Each row is
     scanned on its own, whatever its other columns hold; columns with the names above are replaced.
+    Repeated rows get the same matches. An empty table gives an empty result.
     """
     automaton = compile_templates(templates)
     labels = pa.array([template.label for template in templates], pa.string())

@@ -42,6 +42,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page, or one without an article, gives the empty text. Of equally dense subtrees the first
     wins. Each row is read on its own, whatever its other columns hold; a column named ``text`` is replaced.
+    Repeated rows get the same text. An empty table gives an empty result.
     """
 
     def articles(htmls: pa.Array) -> pa.Array:

@@ -44,7 +44,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
     Rows equal in ``doc_id``, ``source`` and ``text``, with nulls equal, are one document. A null text has no
     words and a null source is a source. Weights given twice add up; a source with none above 0 is not taken.
     Documents of one size lie in order of key, so the plan does not depend on how rows are stored.
-    Other columns are ignored.
+    Other columns are ignored. An empty table gives an empty result.
     """
     size = F.regexp_count(readable(), F.lit(WORD)).cast("long")
     sized = store(docs.select(_document_key().alias("key"), "doc_id", "source", size.alias("size")).distinct())

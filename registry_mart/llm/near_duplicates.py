@@ -32,7 +32,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Case and the kind of white space do not matter. A text shorter than a shingle matches only the same words,
     and null and empty texts form one class. Repeated rows get the same answer. A null id comes last, so it names
-    only a class that has no other. Other columns are ignored.
+    only a class that has no other. Texts of any length are compared whole, and other columns are ignored.
+    An empty table gives an empty result.
     """
     rows = docs.select("doc_id", _text_key().alias("text_key"), _row_key().alias("own_row"))
     classes = rows.join(_classes(docs, similarity), "text_key")

@@ -63,7 +63,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), trusted
     - ``kept``, whether the text passes the basic rules and no distance is beyond its limit.
 
     A null text is empty and so fails. A null ``lang`` is a language of its own, equally common words rank
-    by code point, and other columns are ignored.
+    by code point, and other columns are ignored. An empty table gives an empty result.
     """
     common = as_lookup(_common_words(docs if trusted is None else trusted, rules.common_words))
     profiles = store(_profiles(docs, common, rules))

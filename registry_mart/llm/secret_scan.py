@@ -96,6 +96,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     spans of different patterns may overlap. The models add a ``random`` span for each token they accuse
     that does not lie inside a pattern's span. A null or empty text has no spans. Each row is scanned on
     its own, whatever its other columns hold; a column already named ``secrets`` is replaced.
+    Repeated rows get the same spans. An empty table gives an empty result.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

@@ -33,6 +33,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     document of no tokens. Tokens after a file's last separator are an unterminated document, in which a token
     that the file cuts short counts. Empty files and rows with a null have no documents, a file that is listed
     twice is read once, and other columns are ignored. Tasks open the files with Arrow's file systems.
+    A document may be longer than any block. An empty table gives an empty result.
     """
     width = np.dtype(dtype).itemsize
     if not 0 <= separator <= np.iinfo(dtype).max:

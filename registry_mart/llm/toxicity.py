@@ -67,7 +67,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the probability that the whole ``text`` would be labelled toxic.
 
     A null text scores like an empty one. Equal texts score alike, whatever their other columns hold;
-    a column already named ``toxicity`` is replaced.
+    a column already named ``toxicity`` is replaced. An empty table gives an empty result.
     """
     return docs.withColumn("toxicity", over_texts(model.scores, "double"))
 
