@@ -4,6 +4,10 @@
 
 ``TABLES`` is the folder with ``documents``, ``labels`` and ``benchmark``. Each stage is stored as Parquet in the
 shared checkpoint folder and read again by the next, so a lost executor never repeats an earlier stage.
+
+Every stage reads texts of any length whole, passes on extra columns whatever their names, and makes an empty
+table of an empty one. A row with a null id, language or source is treated like any other. Repeated rows share
+their fate, until the stage for near copies leaves one of them.
 """
 
 import argparse
@@ -60,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mix that all stages make of the ``documents`` in ``sf_dir``. Every stage passes on extra columns."""
+    """The mix that all stages make of the ``documents`` in ``sf_dir``."""
     docs = read_spread(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
