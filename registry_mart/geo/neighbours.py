@@ -1,34 +1,37 @@
 """Filling in a registration's missing place from the registrations nearest to it.
 
 In a city, the points within any fixed distance grow with the data, so pairing them would be quadratic.
-Instead each record descends through ever finer cubes, keeping only those that can still hold one of its
-nearest points. It meets single points only once no cube it has kept is crowded.
+Instead crowded cubes are cut into ever finer ones, and each record keeps only those that can still hold
+one of its nearest points. That takes only summaries of the cubes. The points themselves are filed under
+one cube each, and meet the records that have kept it inside a task, so that no pairs are shuffled.
 """
 
+from functools import reduce
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_mart.functions.coordinates import chord_of, km_of, squared_distance, unit_vector
+from registry_mart.functions.coordinates import EARTH_RADIUS_KM, chord_of, km_of, unit_vector
 from registry_mart.geo.points import located
+from registry_mart.geo.tile_search import AXES, PLACE, TIE_DECIMALS, nearest_in_tiles
+from registry_mart.limits import CUBE_POINTS
 from registry_mart.operators.groups import most_frequent, top_per_group
 from registry_mart.operators.joins import as_lookup
 from registry_mart.operators.relational import any_null_rows, distinct_rows, require_not_null
-from registry_mart.workspace import checkpoint, store
+from registry_mart.workspace import store
 
-PLACE = ("state", "county", "city")
-AXES = ("x", "y", "z")
-CUBE = [f"cube_{axis}" for axis in AXES]
+# The first cubes are four times as wide as the search radius, and each level cuts an edge into four.
+# The last is finer than a millimetre.
+LEVELS = 13
 
-# Each level cuts a cube's edge into four. The last is finer than a millimetre.
-LEVELS = 12
-FEW_POINTS = 64
-
-# Distances that agree to this many decimals of a kilometre tie. SLACK is more than that, on the unit sphere.
-TIE_DECIMALS = 8
+# More than the distances that tie can differ by, on the unit sphere.
 SLACK = 1e-11
 
+# Tiles are searched in bundles of about this many rows.
+BUNDLE_ROWS = 20_000
+
 
 def places_from_location(registrations: DataFrame, neighbours: int = 5, radius_km: float = 10.0) -> DataFrame:
     """For each located record that lacks a state, county or city, the commonest place of its nearest donors.
@@ -37,17 +40,9 @@ def places_from_location(registrations: DataFrame, neighbours: int = 5, radius_k
     donors rank by ``record_id``, and equally common places by name. The point at zero is taken for unknown.
     """
     real = located(registrations).where((F.col("lon") != 0) | (F.col("lat") != 0))
-    position = dict(zip(AXES, unit_vector("lon", "lat")))
-    points = store(distinct_rows(real, ["record_id", *PLACE, "lon", "lat"]).withColumns(position).drop("lon", "lat"))
-    seekers = any_null_rows(points, PLACE).select("record_id", _only(PLACE).alias("known"), *AXES)
-
-    # A donor is filed under each part of its place that some record knows.
-    parts = F.array(*(_only(names) for size in range(len(PLACE)) for names in combinations(PLACE, size)))
-    donors = require_not_null(points, PLACE).select(
-        F.col("record_id").alias("donor_id"), _only(PLACE).alias("place"), F.explode(parts).alias("known"), *AXES
-    )
-    wanted = donors.join(as_lookup(seekers.select("known").distinct()), "known", "left_semi")
-    donors = store(top_per_group(wanted, ["known", *AXES], ["donor_id"], neighbours).drop("rank_no"))
+    points, position = real.select("record_id", *PLACE, "lon", "lat"), dict(zip(AXES, unit_vector("lon", "lat")))
+    seekers = store(distinct_rows(any_null_rows(points, PLACE))).withColumns(position)
+    donors = store(_first_at_each_point(require_not_null(points, PLACE), neighbours)).withColumns(position)
 
     pairs = _close_pairs(seekers, donors, neighbours, chord_of(radius_km)).where(F.col("km") <= radius_km)
     nearest = top_per_group(pairs, ["record_id"], [F.rint(F.col("km") * 10**TIE_DECIMALS), "donor_id"], neighbours)
@@ -61,48 +56,116 @@ def places_from_location(registrations: DataFrame, neighbours: int = 5, radius_k
     return chosen.select("record_id", "place.*", "support", "neighbours", "nearest_km")
 
 
+def _first_at_each_point(donors: DataFrame, neighbours: int) -> DataFrame:
+    """Each donor once, without those that lose every tie to others of the same point and place."""
+    alike = Window.partitionBy("lon", "lat", *PLACE).orderBy("record_id")
+    first = donors.withColumn("turn", F.dense_rank().over(alike)).where(F.col("turn") <= neighbours)
+    is_new = F.col("turn") > F.lag("turn", default=0).over(alike)
+    return first.withColumn("is_new", is_new).where("is_new").select(*donors.columns)
+
+
 def _close_pairs(seekers: DataFrame, donors: DataFrame, neighbours: int, reach: float) -> DataFrame:
     """Seekers beside donors and their distance in ``km``. Each seeker's nearest within ``reach`` are among them."""
-    frontier = seekers
-    for name, own in _cubes(reach, 0).items():
-        frontier = frontier.withColumn(name, F.explode(F.sequence(own - 1, own + 1)))
+    few = CUBE_POINTS.of(seekers.sparkSession)
+    visits, filed = _assign_cubes(seekers, donors, neighbours, reach, few)
+    cubes = as_lookup(visits.groupBy("cube").agg(F.count("*").alias("seekers"), F.max("total").alias("donors")))
+    seeker_shares, donor_shares = (F.ceil(F.col(side) / few) for side in ("seekers", "donors"))
+    rows = F.col("seekers") * donor_shares + F.col("donors") * seeker_shares
+    bundles = 1 + cubes.agg(F.zeroifnull(F.sum(rows))).first()[0] // BUNDLE_ROWS
+
+    def in_tiles(points: DataFrame, own: str, own_shares: Column, other: str, other_shares: Column) -> DataFrame:
+        """A tile is a share of a cube's seekers with a share of its donors, so it is small whatever the cube holds."""
+        shares = (
+            points.join(cubes, "cube")
+            .withColumn(own, F.pmod(F.xxhash64("record_id"), own_shares))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_shares - 1)))
+        )
+        tile = F.xxhash64("cube", "seeker_share", "donor_share")
+        bundle = F.pmod(tile, F.lit(bundles))
+        return shares.select(bundle.alias("bundle"), tile.alias("tile"), "record_id", *PLACE, *AXES)
+
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        return nearest_in_tiles(visitors, residents, neighbours, EARTH_RADIUS_KM, SLACK)
+
+    left = in_tiles(visits.select("*", "known.*"), "seeker_share", seeker_shares, "donor_share", donor_shares)
+    right = in_tiles(filed, "donor_share", donor_shares, "seeker_share", seeker_shares)
+    schema = right.select("record_id", F.col("record_id").alias("donor_id"), *PLACE, F.lit(0.0).alias("gap")).schema
+    pairs = left.groupBy("bundle").cogroup(right.groupBy("bundle")).applyInArrow(search, schema.toNullable())
+    return pairs.select("record_id", "donor_id", _only(PLACE).alias("place"), km_of(F.col("gap")).alias("km"))
+
+
+def _assign_cubes(
+    seekers: DataFrame, donors: DataFrame, neighbours: int, reach: float, few: int
+) -> tuple[DataFrame, DataFrame]:
+    """The seekers with each ``cube`` they must search and its ``total`` of donors, and the donors with their own."""
+    frontier = seekers.select("record_id", _only(PLACE).alias("known"), *AXES, F.lit(reach).alias("bound"))
+    wanted = as_lookup(frontier.select("known").distinct())
+    for axis in AXES:
+        ends = (_index(F.col(axis) + side * (reach + SLACK), reach, 0) for side in (-1, 1))
+        frontier = frontier.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
+    frontier = frontier.withColumn("cube", F.xxhash64(F.lit(0), *(f"cube_{axis}" for axis in AXES)))
+    filed = donors.withColumns({"cube": _cube(reach, 0), "crowded": F.lit(True)})
+
+    settled, is_crowded = [], F.col("total") > few
     for level in range(1, LEVELS + 1):
-        frontier = checkpoint(_descend(frontier, donors, neighbours, reach, level))
-        if frontier.where(F.col("points") > FEW_POINTS).isEmpty():
+        finer = F.when(F.col("crowded"), _cube(reach, level)).otherwise(F.col("cube"))
+        filed = filed.withColumn("parent", F.col("cube")).withColumn("cube", finer)
+        parts = _summarize(filed.where("crowded"), wanted)
+        kept = store(_descend(frontier, parts, neighbours))
+        frontier = kept.where(is_crowded)
+        if level == LEVELS or frontier.isEmpty():
             break
-    filed = donors.withColumns(_cubes(reach, level)).withColumnsRenamed({axis: f"donor_{axis}" for axis in AXES})
-    gap = squared_distance([F.col(axis) for axis in AXES], [F.col(f"donor_{axis}") for axis in AXES])
-    return frontier.join(filed, ["known", *CUBE]).select("record_id", "donor_id", "place", km_of(gap).alias("km"))
+        settled.append(kept.where(~is_crowded))
+        crowded = as_lookup(frontier.select("cube", F.lit(True).alias("crowded")).distinct())
+        filed = filed.drop("crowded").join(crowded, "cube", "left")
+    return store(_within_bound(reduce(DataFrame.unionByName, settled, kept))) if settled else kept, filed
+
+
+def _summarize(donors: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per cube and ``known`` part of a place that is wanted, the number of agreeing ``points`` and their extent."""
+    limits = {f"{end}_{axis}": (limit, axis) for axis in AXES for end, limit in (("low", F.min), ("high", F.max))}
+    places = store(
+        donors.groupBy("parent", "cube", *PLACE).agg(
+            F.count("*").alias("points"), *(limit(axis).alias(name) for name, (limit, axis) in limits.items())
+        )
+    )
+    known = F.array(*(_only(names) for size in range(len(PLACE)) for names in combinations(PLACE, size)))
+    return store(
+        places.join(as_lookup(places.groupBy("cube").agg(F.sum("points").alias("total"))), "cube")
+        .withColumn("known", F.explode(known))
+        .join(wanted, "known", "left_semi")
+        .groupBy("known", "parent", "cube", "total")
+        .agg(F.sum("points").alias("points"), *(limit(name).alias(name) for name, (limit, _) in limits.items()))
+    )
 
 
-def _descend(frontier: DataFrame, donors: DataFrame, neighbours: int, reach: float, level: int) -> DataFrame:
+def _descend(frontier: DataFrame, parts: DataFrame, neighbours: int) -> DataFrame:
     """Replace each cube by its parts, and drop those farther off than enough other points are sure to be."""
-    extremes = (limit(axis).alias(f"{end}_{axis}") for axis in AXES for end, limit in (("low", F.min), ("high", F.max)))
-    parts = (
-        donors.withColumns(_cubes(reach, level - 1))
-        .groupBy("known", *CUBE, F.struct(*(at.alias(name) for name, at in _cubes(reach, level).items())).alias("part"))
-        .agg(F.count("*").alias("points"), *extremes)
-    )
     sides = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
     near = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in sides))
     far = F.sqrt(sum(F.least(below, above) ** 2 for below, above in sides))
     by_far = Window.partitionBy("record_id").orderBy("far")
-    suffices = F.when(F.sum("points").over(by_far) >= neighbours, F.col("far")).otherwise(reach)
-    return (
-        frontier.drop("points")
-        .join(as_lookup(parts), ["known", *CUBE])
-        .select("record_id", "known", *AXES, "part.*", "points", near.alias("near"), far.alias("far"))
-        .where(F.col("near") <= reach + SLACK)
-        .withColumn("bound", suffices)
-        .withColumn("bound", F.min("bound").over(Window.partitionBy("record_id")))
+    suffices = F.when(F.sum("points").over(by_far) >= neighbours, F.col("far"))
+    reached = (
+        frontier.select("record_id", "known", *AXES, "bound", F.col("cube").alias("parent"))
+        .join(parts, ["parent", "known"])
+        .select("record_id", "known", *AXES, "bound", "cube", "total", "points", near.alias("near"), far.alias("far"))
         .where(F.col("near") <= F.col("bound") + SLACK)
-        .drop("near", "far", "bound")
     )
+    return _within_bound(reached.withColumn("bound", F.least("bound", suffices))).drop("points", "far")
+
+
+def _within_bound(visits: DataFrame) -> DataFrame:
+    tightest = F.min("bound").over(Window.partitionBy("record_id"))
+    return visits.withColumn("bound", tightest).where(F.col("near") <= F.col("bound") + SLACK)
+
+
+def _cube(reach: float, level: int) -> Column:
+    return F.xxhash64(F.lit(level), *(_index(F.col(axis), reach, level) for axis in AXES))
 
 
-def _cubes(width: float, level: int) -> dict[str, Column]:
-    finest = (F.floor(F.col(axis) * (4**LEVELS / width)) for axis in AXES)
-    return {name: F.shiftright(index, 2 * (LEVELS - level)) for name, index in zip(CUBE, finest)}
+def _index(coordinate: Column, reach: float, level: int) -> Column:
+    return F.shiftright(F.floor(coordinate * (4 ** (LEVELS - 1) / reach)), 2 * (LEVELS - level))
 
 
 def _only(names: tuple[str, ...]) -> Column:

@@ -28,3 +28,6 @@ HOT_KEY_ROWS = Limit("spark.registry_mart.hotKeyRows", 200_000)
 
 # A part of a graph with more edges than this is contracted by joins before a task labels it.
 TASK_GRAPH_EDGES = Limit("spark.registry_mart.taskGraphEdges", 1_000_000)
+
+# A cube of space with more points than this is cut into finer ones before it is searched for neighbours.
+CUBE_POINTS = Limit("spark.registry_mart.cubePoints", 2048)

@@ -6,16 +6,19 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pytest
 
-from registry_mart import portable_sql
+from registry_mart import limits, portable_sql
 from registry_mart.geo import queries
 from registry_mart.geo.centres import demand_centres
 from registry_mart.geo.proximity import city_catchments
 from registry_mart.geo.regions import hotspot_regions, postal_market_areas
+from registry_mart.session import overridden
 from registry_mart.sources.tables import read_registrations
+from registry_mart.workspace import shared_folder
 from tests.support.brute_force import located_rows
 from tests.support.results import assert_same_table, rows, run_sql
-from tests.support.runs import with_read_counter
+from tests.support.runs import data_files, with_read_counter
 from tests.support.tables import frame, registration, write_tables
 
 
@@ -91,6 +94,47 @@ def test_places_are_recovered_exactly_in_a_crowded_city_and_across_the_date_line
     assert_same_table(queries.place_from_location(spark, data_dir).toArrow(), wanted)
 
 
+def test_places_are_recovered_exactly_from_split_cubes_with_ties_and_copies(spark, tmp_path):
+    random = Random(1)
+
+    def resident() -> dict:
+        spread = random.choice([0, 0.0002, 0.003, 0.08])
+        lon, lat = random.gauss(10, spread), random.gauss(0, spread)
+        place = {name: random.choice(["A", "A", "B", "B", None]) for name in ("state", "county", "city")}
+        return registration(vehicle_location=f"POINT ({lon:.4f} {lat:.4f})", **place)
+
+    residents = [resident() for _ in range(1200)]
+    data_dir = write_tables(tmp_path, registrations=residents + residents[::3])
+    with overridden(spark, {limits.CUBE_POINTS.setting: "64"}):
+        found = queries.place_from_location(spark, data_dir).toArrow()
+    assert_same_table(found, run_sql(portable_sql.statement("place_from_location"), data_dir))
+
+
+@pytest.fixture
+def scratch(spark, tmp_path, monkeypatch):
+    """A folder that gets all the intermediate data of one test, and no other."""
+    earlier, folder = shared_folder(spark), tmp_path / "scratch"
+    monkeypatch.setattr("registry_mart.workspace.shared_folder", lambda session: str(folder))
+    spark.sparkContext.setCheckpointDir(str(folder))
+    yield folder
+    spark.sparkContext.setCheckpointDir(earlier)
+
+
+def test_recovering_places_stores_a_donor_once_whichever_columns_are_missing(spark, tmp_path, scratch):
+    random = Random(2)
+
+    def resident(**place) -> dict:
+        lon, lat = random.gauss(10, 0.02), random.gauss(50, 0.02)
+        return registration(vehicle_location=f"POINT ({lon:.5f} {lat:.5f})", **place)
+
+    places = product(["AA", None], ["Elm", None], ["Oakton", None])
+    residents = [resident(state=state, county=county, city=city) for state, county, city in places]
+    residents += [resident() for _ in range(20_000)]
+    data_dir = write_tables(tmp_path, registrations=residents)
+    assert queries.place_from_location(spark, data_dir).count() == 7
+    assert 0 < sum(file.stat().st_size for file in data_files(scratch)) < 40 * len(residents)
+
+
 def test_catchments_read_each_point_once(spark, sample_dir):
     registrations, read = with_read_counter(read_registrations(spark, sample_dir))
     city_catchments(registrations).collect()
