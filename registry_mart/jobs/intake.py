@@ -87,14 +87,14 @@ class CsvIntake:
         return state_dimension(*(self.files.scan(self.spark, name) for name in ("state_population", "state_codes")))
 
     def _publish(self) -> int:
-        self._account_for_lines()
+        loaded = self._account_for_lines()
         registrations, catalog, states = map(self.stored, BRANCHES)
-        rows = clustered(registrations_all(registrations, keep=["record_id"]))
+        rows = clustered(registrations_all(registrations, keep=["record_id"]), row_count=loaded)
         parquet_sink(demographics_all(rows, Dimensions.of(states, catalog)), f"{self.folder}/wide", cluster=False)
         return check_dataset(self.spark, f"{self.folder}/wide").row_count
 
-    def _account_for_lines(self) -> None:
-        """Count the files' lines anew, and hold them against what is really stored."""
+    def _account_for_lines(self) -> int:
+        """Count the files' lines anew, hold them against what is really stored, and return how many are loaded."""
         kind = F.col("kind")
         files = self._lines().groupBy("file").agg(
             F.count_if(kind.isin("data", "broken")).alias("lines"), F.bool_or(kind == "header").alias("has_header")
@@ -106,3 +106,4 @@ class CsvIntake:
         loaded, quarantined = (self.stored(name).count() for name in ("registrations", "quarantine"))
         if delivered != loaded + quarantined:
             raise RuntimeError(f"Of {delivered} data lines, {loaded} are loaded and {quarantined} quarantined")
+        return loaded

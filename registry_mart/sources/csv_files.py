@@ -54,12 +54,11 @@ def csv_lines(spark: SparkSession, path: str, headers: Mapping[str, str], option
     header, names = lines.where(~is_blank).select(line, F.transform(split_fields(line), unquoted)).first() or ("", [])
     places = _find_headers(path, names, headers, optional)
     kind = F.when(is_blank, "blank").when(line == header, "header").when(_leaves_quote_open(line), "broken")
-    return lines.withColumn("fields", split_fields(line)).select(
-        "file",
-        "line",
-        kind.otherwise("data").alias("kind"),
-        *(null_if_empty(unquoted(F.get("fields", place))).alias(column) for column, place in places.items()),
-    )
+    values = F.when(line.contains('"'), F.transform(split_fields(line), unquoted)).otherwise(F.split(line, ","))
+    # A generator keeps Spark from copying the parsing into every use of a column in the caller's filters.
+    parsed = F.inline(F.array(F.struct(kind.otherwise("data").alias("kind"), values.alias("values"))))
+    columns = (null_if_empty(F.get("values", place)).alias(column) for column, place in places.items())
+    return lines.select("file", "line", parsed).select("file", "line", "kind", *columns)
 
 
 def split_fields(line: Column) -> Column:

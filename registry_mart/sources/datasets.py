@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from registry_mart.functions.text import quoted
-from registry_mart.limits import SAMPLED_BYTES_PER_CORE
+from registry_mart.limits import SAMPLED_BYTES_PER_CORE, TASK_SORT_ROWS
 from registry_mart.session import estimated_bytes, local_frame, overridden
 from registry_mart.sources import filesystem
 from registry_mart.workspace import checkpoint
@@ -17,13 +17,14 @@ from registry_mart.workspace import checkpoint
 SALTS = 16
 
 
-def clustered(df: DataFrame, partition_by: str = "state") -> DataFrame:
+def clustered(df: DataFrame, partition_by: str = "state", row_count: int = 0) -> DataFrame:
     """Bring each partition's rows together, so that writing them gives few, large files.
 
     A hot value is split over as many tasks as its size calls for. Rebalancing does that by shuffled
     bytes, and these rows compress so well that only a large input is split at all. A smaller one is
     numbered, stored and cut into ranges of equally many rows. So it is computed only once, a retried
     task sees the same numbers, and even copies of one row from one input partition are spread.
+    There is a range per core, or more if the caller knows a ``row_count`` that is too large for that.
     """
     spark = df.sparkSession
     cores, content = spark.sparkContext.defaultParallelism, F.xxhash64(*map(quoted, df.columns))
@@ -33,7 +34,8 @@ def clustered(df: DataFrame, partition_by: str = "state") -> DataFrame:
         together = df.withColumn("_salt", F.pmod(content, F.lit(SALTS))).hint("rebalance", partition_by, "_salt")
     else:
         numbered = checkpoint(df.withColumn("_salt", F.monotonically_increasing_id()))
-        together = numbered.repartitionByRange(cores, partition_by, "_salt")
+        ranges = max(cores, 1 + row_count // TASK_SORT_ROWS.of(spark))
+        together = numbered.repartitionByRange(ranges, partition_by, "_salt")
     # Sorted now, the rows need not be sorted by the writer after joins have made them wider.
     return together.drop("_salt").sortWithinPartitions(partition_by)
 

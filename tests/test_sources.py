@@ -163,6 +163,22 @@ def test_a_hot_state_from_one_input_partition_is_spread(spark, value):
     assert bag(spread) == bag(given)
 
 
+def test_many_rows_are_clustered_in_more_ranges_than_there_are_cores(spark):
+    given = spark.range(40_000).selectExpr("string(id % 3) AS state", "id")
+    with overridden(spark, {limits.TASK_SORT_ROWS.setting: "1000"}):
+        spread = datasets.clustered(given, row_count=40_000)
+    assert max(bag(spread.select(F.spark_partition_id())).values()) < 2000
+    assert bag(spread) == bag(given)
+
+
+def test_a_line_is_parsed_once_however_many_columns_a_filter_uses(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('A,B,C\n1,"x,""y""",z\n2,"",z\n3,x,z\n4,x\n')
+    lines = csv_lines(spark, str(tmp_path), {"a": "A", "b": "B", "c": "C"})
+    complete = lines.where("kind = 'data'").dropna().select("a", "b", "c")
+    assert physical_plan(complete).count("regexp_extract_all(") == 1
+    assert rows(complete) == [("1", 'x,"y"', "z"), ("3", "x", "z")]
+
+
 def test_a_large_input_is_clustered_without_being_sampled(spark):
     with overridden(spark, {limits.SAMPLED_BYTES_PER_CORE.setting: "0"}):
         assert "REBALANCE_PARTITIONS_BY_COL" in physical_plan(datasets.clustered(by_state(spark, ("AA", 1))))
