@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from registry_mart.jobs.branches import BranchedBuild
 from registry_mart.jobs.compaction import TARGET_FILE_BYTES, compact_dataset
 from registry_mart.jobs.monthly_load import MonthlyLoad
 from registry_mart.jobs.refresh import refresh_warehouse
+from registry_mart.limits import TASK_SORT_ROWS
 from registry_mart.operators.relational import group_count
 from registry_mart.plans import reports
 from registry_mart.plans.cleaning import registrations_all
@@ -153,14 +155,21 @@ def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_month_by_month(inputs: RawInputs, path: str) -> None:
-    """Store the county-level table as monthly appends leave it, with no file holding two months of receipt."""
+    """Store the county-level table as monthly appends leave it, with no file holding two months of receipt.
+
+    A task sorts what it writes, so the states of a large month are dealt over several lanes of tasks.
+    """
     registrations = registrations_all(inputs.registrations, keep=["record_id", "received_at"])
     rows, month = demographics_all(registrations, Dimensions.from_raw(inputs)), utc_month("received_at")
-    months = sorted(row[0] for row in registrations.select(month).distinct().collect())
-    if months:
-        tasks = 1 + estimated_bytes(inputs.registrations) // (len(months) * TARGET_FILE_BYTES)
-        task = (F.array_position(F.lit(months), month) - 1) * tasks + F.pmod(F.hash("record_id"), F.lit(tasks))
-        rows = rows.repartitionById(len(months) * tasks, task.cast("int"))
+    sizes = dict(sorted(group_count(registrations, [month]).collect()))
+    if sizes:
+        files = 1 + estimated_bytes(inputs.registrations) // (len(sizes) * TARGET_FILE_BYTES)
+        lane_rows = files * TASK_SORT_ROWS.of(rows.sparkSession)
+        lanes = [1 + size // lane_rows for size in sizes.values()]
+        place = F.array_position(F.lit(list(sizes)), month).cast("int")
+        first_lane = F.element_at(F.lit(list(accumulate(lanes, initial=0))), place)
+        lane = first_lane + F.pmod(F.hash("state"), F.element_at(F.lit(lanes), place))
+        rows = rows.repartitionById(sum(lanes) * files, lane * files + F.pmod(F.hash("record_id"), F.lit(files)))
     parquet_sink(rows.drop("record_id", "received_at"), path, cluster=False)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registry_mart.session import session_with
+from registry_mart.session import overridden, session_with
 from registry_mart.sources import filesystem
 from registry_mart.sources.datasets import overwrite_partitions, parquet_scan
 from registry_mart.sources.journal import RewriteJournal
@@ -17,13 +17,18 @@ from registry_mart.sources.journal import RewriteJournal
 # With these, a task reads exactly one whole file, so a copy has the files of its original.
 FILE_FOR_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
+# Spark would sort a task's rows by state before writing any, and a file's rows are far larger in memory than
+# on disk. With this, a task writes them as they come, and sorts the rest only if it meets a second state.
+WRITE_AS_READ = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def replace_states(rows: DataFrame, dataset: str, check: Callable[[DataFrame], None] | None = None) -> None:
     """Replace the states that ``rows`` has. ``check`` sees the staged rows, and can raise to keep the old ones."""
     spark, name = rows.sparkSession, uuid.uuid4().hex
     staging = _staging(dataset, name)
     try:
-        rows.write.partitionBy("state").parquet(staging)
+        with overridden(spark, WRITE_AS_READ):
+            rows.write.partitionBy("state").parquet(staging)
         if check:
             check(parquet_scan(spark, staging, rows.schema))
     except Exception:
@@ -53,7 +58,8 @@ def _staging(dataset: str, name: str) -> str:
 
 
 def _swap_in(spark: SparkSession, dataset: str, name: str) -> None:
-    overwrite_partitions(parquet_scan(session_with(spark, FILE_FOR_FILE), _staging(dataset, name)), dataset, "state")
+    copier = session_with(spark, FILE_FOR_FILE | WRITE_AS_READ)
+    overwrite_partitions(parquet_scan(copier, _staging(dataset, name)), dataset, "state")
 
 
 def _discard(spark: SparkSession, staging: str) -> None:

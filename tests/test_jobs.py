@@ -1,9 +1,11 @@
 """What the batch jobs leave behind, also when they are run again or stopped half-way."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from registry_mart.jobs import build, queries, refresh
@@ -13,11 +15,12 @@ from registry_mart.jobs.compaction import compact_dataset
 from registry_mart.jobs.intake import CsvIntake
 from registry_mart.jobs.monthly_load import MonthlyLoad
 from registry_mart.jobs.publish import load_dataset, offer_snapshots, reconcile_load
+from registry_mart.limits import TASK_SORT_ROWS
 from registry_mart.plans.demographics import Dimensions, county_table
 from registry_mart.portable_sql import with_dependencies
 from registry_mart.quality.gate import QualityError
 from registry_mart.schemas import COUNTY_TABLE_SCHEMA, CSV_HEADERS
-from registry_mart.session import local_frame
+from registry_mart.session import local_frame, overridden
 from registry_mart.sources.datasets import overwrite_partitions, parquet_scan, parquet_sink
 from registry_mart.sources.rewrites import replace_states
 from registry_mart.sources.tables import export_inputs, received_before
@@ -233,6 +236,32 @@ def test_rewritten_rows_that_differ_never_replace_the_old_files(spark, tmp_path,
     assert data_files(tmp_path) == before
 
 
+def test_compacting_sorts_no_state_in_order_to_write_it(spark, tmp_path, fragmented, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining(writer, *args, **kwargs):
+        session = writer._df.sparkSession
+        frames = {"stored": session.read.parquet(str(tmp_path)), "new_rows": writer._df}
+        plans.append(session.sql("EXPLAIN INSERT INTO {stored} SELECT * FROM {new_rows}", **frames).first()[0])
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    compact_dataset(spark, str(tmp_path))
+    assert [("WriteFiles" in plan, "Sort [" in plan) for plan in plans] == [(True, False)] * 2
+    assert bag(parquet_scan(spark, str(tmp_path))) == fragmented
+
+
+def test_a_large_month_is_written_by_several_tasks_into_a_file_per_state(spark, tmp_path):
+    months = [at("2020-01-11")] * 400 + [at("2020-02-11")] * 2
+    given = [registration(state=f"S{n % 40}", received_at=month) for n, month in enumerate(months)]
+    with overridden(spark, {TASK_SORT_ROWS.setting: "50"}):
+        queries._write_month_by_month(raw_inputs(spark, given), str(tmp_path))
+    files_per_task = Counter(path.name.split("-")[1] for path in data_files(tmp_path))
+    assert files_per_task.total() == 42
+    assert max(files_per_task.values()) <= 10
+    assert parquet_scan(spark, str(tmp_path)).count() == 402
+
+
 def test_monthly_loads_are_compacted_to_a_file_per_state(spark, data_dir):
     wanted = """-- uses: county_rows, demographics_all
         SELECT state, count(DISTINCT date_trunc('month', received_at)) AS files_before, 1::BIGINT AS files_after,
