@@ -27,6 +27,7 @@ class RegistryTable:
     def create(self, registrations: DataFrame) -> None:
         """Start the table from the purchases, unless it has been started before."""
         if self._base.version() == 0:
+            self._base.size_for(registrations)
             self._base.write(last_events(purchase_events(registrations)))
 
     def current(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables that can be replaced in one step, even by rows computed from themselves."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,11 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registry_mart.session import estimated_bytes, local_frame, overridden
+from registry_mart.limits import TASK_SORT_ROWS
+from registry_mart.session import local_frame, overridden
 from registry_mart.sources import filesystem
 
-BYTES_PER_BUCKET = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -57,12 +57,22 @@ class VersionedTable:
 class BucketedTable(VersionedTable):
     """A :class:`VersionedTable` that can be joined on ``key`` without being shuffled.
 
-    The size of the first write fixes the number of buckets, up to the session's shuffle partitions. The
+    The rows of the first write fix the number of buckets, unless :meth:`size_for` has done so. The
     rows to write should come out of a shuffle on ``key``, or every task writes a file for every bucket.
     """
 
     key: str
 
+    def size_for(self, rows: DataFrame) -> None:
+        """Fix the number of buckets for a table of as many rows as these, unless it is fixed already.
+
+        A task sorts a whole bucket. The rows are counted, since their compressed size says little about that.
+        """
+        if not filesystem.exists(self.spark, f"{self.path}/buckets"):
+            needed = math.ceil(rows.count() / TASK_SORT_ROWS.of(self.spark))
+            buckets = max(needed, self.spark.sparkContext.defaultParallelism)
+            filesystem.write_marker(self.spark, self.path, "buckets", str(buckets))
+
     def buckets(self) -> int:
         return int(filesystem.read_marker(self.spark, self.path, "buckets"))
 
@@ -74,12 +84,10 @@ class BucketedTable(VersionedTable):
             return self.spark.table(name)
 
     def _store(self, rows: DataFrame, folder: str) -> None:
-        if not filesystem.exists(self.spark, f"{self.path}/buckets"):
-            needed = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_BUCKET)
-            allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            filesystem.write_marker(self.spark, self.path, "buckets", str(min(needed, allowed)))
+        self.size_for(rows)
         buckets = self.buckets()
-        with self._catalog_entry() as name, overridden(self.spark, {"spark.sql.shuffle.partitions": buckets}):
+        task_each = {"spark.sql.shuffle.partitions": buckets, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with self._catalog_entry() as name, overridden(self.spark, task_each):
             writer = rows.write.bucketBy(buckets, self.key)
             writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(self.spark, folder))
 

@@ -3,14 +3,17 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
+from registry_mart.limits import TASK_SORT_ROWS
 from registry_mart.plans.demographics import Dimensions
 from registry_mart.registry import queries
 from registry_mart.registry.current import RegistryTable
 from registry_mart.registry.events import vehicle_events
 from registry_mart.registry.history import place_history
 from registry_mart.registry.incremental import LiveDemographics
+from registry_mart.session import overridden
 from tests.support import brute_force
 from tests.support.results import rows
 from tests.support.runs import data_files, stopped_at
@@ -39,6 +42,16 @@ def test_merging_depends_on_neither_order_nor_repeats(spark, tmp_path, compact_a
     assert rows(table.current(), "vehicle_id", "city") == [(1, "Newest"), (3, "Oakton"), (4, "Never bought")]
 
 
+@pytest.mark.parametrize("vehicles", [2000, 4000])
+def test_a_larger_register_gets_more_buckets_instead_of_larger_ones(spark, tmp_path, vehicles):
+    table = RegistryTable(spark, str(tmp_path))
+    with overridden(spark, {TASK_SORT_ROWS.setting: "100"}):
+        table.create(frame(spark, [registration(vehicle_id=number) for number in range(vehicles)]))
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) < 150
+    table.merge(updates(spark, update(1, "2020-06-01", change_kind="remove")))
+    assert table.current().count() == vehicles - 1
+
+
 def test_history_skips_renewals_and_keeps_versions_of_no_length(spark):
     changes = updates(
         spark,
