@@ -173,3 +173,14 @@ def test_totals_that_lag_behind_their_checkpoint_are_refused(spark, tmp_path):
     totals = VersionedTable(spark, str(tmp_path), "id bigint, count bigint")
     with pytest.raises(RuntimeError, match="holds 0 steps"):
         add_to_totals(totals, 1, spark.range(1).withColumn("count", F.lit(1)), ["id"])
+
+
+def test_a_large_fleet_is_kept_in_small_buckets_and_counted_across_them(spark, tmp_path):
+    job = LiveFleetStream(spark, str(tmp_path))
+    with overridden(spark, {limits.TASK_SORT_ROWS.setting: "100", limits.BROADCAST_BYTES.setting: "0"}):
+        job.create(raw_inputs(spark, [registration(vehicle_id=number) for number in range(3000)]).registrations)
+        moves = [update(number, "2020-05-01", city="Ash") for number in range(0, 3000, 2)]
+        inbox = deliver(job, registration_updates=[*moves, update(1, "2020-05-01", change_kind="remove")])
+        job.start(*open_feeds(job, inbox)).awaitTermination()
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "registry/base/odd")) < 150
+    assert rows(job.result(), "city", "vehicles") == [("Ash", 1500), ("Oakton", 1499)]
