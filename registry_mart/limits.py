@@ -23,7 +23,7 @@ BROADCAST_BYTES = Limit("spark.registry_mart.broadcastBytes", 64 * 1024 * 1024)
 # An input of more bytes per core than this is clustered for writing without sampling it first.
 SAMPLED_BYTES_PER_CORE = Limit("spark.registry_mart.sampledBytesPerCore", 512 * 1024 * 1024)
 
-# Rows that must be sorted to be stored are dealt over enough tasks for each to get about this many.
+# Rows that must be sorted to be stored or merged are dealt over enough tasks for each to get about this many.
 TASK_SORT_ROWS = Limit("spark.registry_mart.taskSortRows", 250_000)
 
 # A key with more rows than this is spread over several tasks when rows are scanned in order.

@@ -1,14 +1,33 @@
 """Spreading rows over tasks where their size in bytes understates the work they cause."""
 
-from pyspark.sql import DataFrame
+import math
+from contextlib import AbstractContextManager
 
-from registry_mart.session import estimated_bytes
+from pyspark.sql import DataFrame, SparkSession
+
+from registry_mart.limits import TASK_SORT_ROWS
+from registry_mart.session import estimated_bytes, overridden
 
 # An input with this much for every core is split well enough as it is read.
 BYTES_PER_CORE = 16 * 1024 * 1024
 
+# Sorting fewer rows than this is not worth another core.
+ROWS_PER_CORE = 10_000
+
 
 def on_all_cores(df: DataFrame, unique_key: str) -> DataFrame:
     """Deal a small input out evenly, ahead of a step that makes many rows of each. A large one is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, unique_key) if estimated_bytes(df) < cores * BYTES_PER_CORE else df
+
+
+def sort_tasks(spark: SparkSession, rows: int) -> int:
+    """The number of tasks to sort so many rows in. More rows make more tasks instead of larger ones."""
+    cores = min(spark.sparkContext.defaultParallelism, 1 + rows // ROWS_PER_CORE)
+    return max(cores, math.ceil(rows / TASK_SORT_ROWS.of(spark)))
+
+
+def shuffling_into(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """For the length of a block, give every shuffle so many tasks, however well its rows compress."""
+    settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return overridden(spark, settings)

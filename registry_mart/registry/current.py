@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_mart.operators.joins import as_lookup
-from registry_mart.registry.events import EVENT_SCHEMA, last_event, last_events, purchase_events, update_events
+from registry_mart.operators.partitioning import shuffling_into, sort_tasks
+from registry_mart.registry.events import (
+    EVENT_SCHEMA,
+    last_event,
+    last_events,
+    purchase_events,
+    settle_hot_vehicles,
+    update_events,
+)
 from registry_mart.schemas import DESCRIPTION
 from registry_mart.sources.versioned import BucketedTable, VersionedTable
 from registry_mart.workspace import checkpoint
@@ -16,10 +24,12 @@ class RegistryTable:
     Rewriting every vehicle for each batch would dwarf the batch. Changed vehicles go to a small
     ``recent`` table that overrides the ``base``, and are folded into it once they exceed
     ``compact_at`` times its size. The base is bucketed, so no batch is large enough to make it be
-    shuffled. Every write takes effect in one step, so a stop loses nothing.
+    shuffled. Events are counted and dealt out by vehicle before they are sorted, so a larger register or
+    batch makes more tasks instead of larger ones. Every write takes effect in one step, so a stop loses nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_at: float = 0.25):
+        self._spark = spark
         self._base = BucketedTable(spark, f"{path}/base", EVENT_SCHEMA, key="vehicle_id")
         self._recent = VersionedTable(spark, f"{path}/recent", EVENT_SCHEMA)
         self._compact_at = compact_at
@@ -28,7 +38,8 @@ class RegistryTable:
         """Start the table from the purchases, unless it has been started before."""
         if self._base.version() == 0:
             self._base.size_for(registrations)
-            self._base.write(last_events(purchase_events(registrations)))
+            purchases = settle_hot_vehicles(purchase_events(registrations))
+            self._base.write(last_events(purchases, self._base.buckets()))
 
     def current(self) -> DataFrame:
         """The vehicles on the register, as their last event describes them."""
@@ -44,20 +55,26 @@ class RegistryTable:
 
         ``before`` is null for a new vehicle. The result is stored, so it still holds once applied.
         """
-        touched = as_lookup(updates.select("vehicle_id").distinct())
-        base, recent = (part.read().join(touched, "vehicle_id", "left_semi") for part in (self._base, self._recent))
+        base, recent = self._base.read(), self._recent.read()
+        # Each update can bring one event of the base with it.
+        tasks = sort_tasks(self._spark, 2 * updates.count() + recent.count())
+        arrived = settle_hot_vehicles(update_events(updates))
+        touched = as_lookup(arrived.select("vehicle_id").repartition(tasks, "vehicle_id").distinct())
+        base, recent = (part.join(touched, "vehicle_id", "left_semi") for part in (base, recent))
         known = base.unionByName(recent).withColumn("stored", F.lit(True))
-        events = known.unionByName(update_events(updates), allowMissingColumns=True)
+        events = known.unionByName(arrived, allowMissingColumns=True).repartition(tasks, "vehicle_id")
         compared = events.groupBy("vehicle_id").agg(
             last_event(F.col("stored")).alias("before"), last_event().alias("after")
         )
-        return checkpoint(compared.where(~F.equal_null("before", "after")))
+        with shuffling_into(self._spark, tasks):
+            return checkpoint(compared.where(~F.equal_null("before", "after")))
 
     def apply(self, changes: DataFrame) -> None:
         """Store the result of :meth:`changes`."""
         if changes.isEmpty():
             return
-        self._recent.write(last_events(self._recent.read().unionByName(changes.select("vehicle_id", "after.*"))))
+        events = self._recent.read().unionByName(changes.select("vehicle_id", "after.*"))
+        self._recent.write(last_events(events, sort_tasks(self._spark, events.count())))
         if self._recent.size_in_bytes() > self._compact_at * self._base.size_in_bytes():
             self.compact()
 

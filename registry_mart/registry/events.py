@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from registry_mart.operators.groups import top_per_group
 from registry_mart.operators.relational import empty_as_null
+from registry_mart.operators.sequences import hot_keys
 from registry_mart.schemas import DESCRIPTION, DESCRIPTION_SCHEMA
 
 EVENT_ORDER = ("effective_at", "is_update", "event_id")
@@ -45,7 +46,23 @@ def last_event(among: Column | None = None) -> Column:
     return F.max(event if among is None else F.when(among, event))
 
 
-def last_events(events: DataFrame) -> DataFrame:
-    """Each vehicle's last event, removals included."""
+def last_events(events: DataFrame, tasks: int) -> DataFrame:
+    """Each vehicle's last event, removals included.
+
+    The vehicles are dealt over ``tasks`` first, or Spark would sort all that a task reads, which can be
+    millions of rows. Where a vehicle may have very many events, apply :func:`settle_hot_vehicles` before.
+    """
+    dealt = events.select("vehicle_id", *EVENT_FIELDS).repartition(tasks, "vehicle_id")
     latest_first = [F.desc_nulls_last(name) for name in EVENT_ORDER]
-    return top_per_group(events.select("vehicle_id", *EVENT_FIELDS), ["vehicle_id"], latest_first, 1).drop("rank_no")
+    return top_per_group(dealt, ["vehicle_id"], latest_first, 1).drop("rank_no")
+
+
+def settle_hot_vehicles(events: DataFrame) -> DataFrame:
+    """The events, but only the last one of a vehicle that has too many to be shuffled into one task."""
+    events = events.select("vehicle_id", *EVENT_FIELDS)
+    hot = hot_keys(events, "vehicle_id")
+    if not hot:
+        return events
+    is_hot = F.col("vehicle_id").isin(hot).eqNullSafe(True)
+    settled = events.where(is_hot).groupBy("vehicle_id").agg(last_event().alias("last"))
+    return events.where(~is_hot).unionByName(settled.select("vehicle_id", "last.*"))

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from registry_mart.limits import TASK_SORT_ROWS
-from registry_mart.session import local_frame, overridden
+from registry_mart.operators.partitioning import shuffling_into
+from registry_mart.session import local_frame
 from registry_mart.sources import filesystem
 
 
@@ -86,8 +87,7 @@ class BucketedTable(VersionedTable):
     def _store(self, rows: DataFrame, folder: str) -> None:
         self.size_for(rows)
         buckets = self.buckets()
-        task_each = {"spark.sql.shuffle.partitions": buckets, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-        with self._catalog_entry() as name, overridden(self.spark, task_each):
+        with self._catalog_entry() as name, shuffling_into(self.spark, buckets):
             writer = rows.write.bucketBy(buckets, self.key)
             writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(self.spark, folder))
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_mart.session import run_together
+from registry_mart.session import overridden, run_together
 from registry_mart.sources import filesystem
 from registry_mart.sources.tables import read_table
 from registry_mart.streaming.runtime import StreamJob, StreamOptions, open_feeds
@@ -29,7 +29,9 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
         numbered.select("delivery", *job.FEEDS[name]).write.partitionBy("delivery").parquet(f"{folder}/held/{name}")
         filesystem.make_folder(spark, f"{folder}/inbox/{name}")
 
-    run_together(spark, *(partial(hold, name) for name in job.FEEDS))
+    # With a file open for every delivery, a task need not sort all that it reads before writing any of it.
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
+        run_together(spark, *(partial(hold, name) for name in job.FEEDS))
     needed = math.ceil(filesystem.size_in_bytes(spark, folder) / INPUT_BYTES_PER_STATE_PARTITION)
     options = StreamOptions(state_partitions=max(needed, spark.sparkContext.defaultParallelism))
 

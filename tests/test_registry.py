@@ -5,18 +5,21 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from registry_mart.limits import TASK_SORT_ROWS
+from registry_mart.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_SORT_ROWS
 from registry_mart.plans.demographics import Dimensions
 from registry_mart.registry import queries
 from registry_mart.registry.current import RegistryTable
-from registry_mart.registry.events import vehicle_events
+from registry_mart.registry.events import settle_hot_vehicles, update_events, vehicle_events
 from registry_mart.registry.history import place_history
 from registry_mart.registry.incremental import LiveDemographics
 from registry_mart.session import overridden
+from registry_mart.sources.versioned import VersionedTable
+from registry_mart.workspace import checkpoint
 from tests.support import brute_force
 from tests.support.results import rows
-from tests.support.runs import data_files, stopped_at
+from tests.support.runs import data_files, physical_plan, stopped_at
 from tests.support.tables import at, frame, raw_inputs, registration, stored_rows, update
 
 
@@ -52,6 +55,49 @@ def test_a_larger_register_gets_more_buckets_instead_of_larger_ones(spark, tmp_p
     assert table.current().count() == vehicles - 1
 
 
+def test_the_register_deals_events_out_before_it_sorts_them(spark, tmp_path, monkeypatch):
+    trees, write = [], VersionedTable.write
+
+    def noted(df):
+        trees.append(physical_plan(df).split("\n\n")[0])
+        return df
+
+    monkeypatch.setattr(VersionedTable, "write", lambda table, df: write(table, noted(df)))
+    monkeypatch.setattr("registry_mart.registry.current.checkpoint", lambda df: checkpoint(noted(df)))
+    table = RegistryTable(spark, str(tmp_path), compact_at=100)
+    table.create(frame(spark, [registration(vehicle_id=number) for number in (1, 2)]))
+    table.merge(updates(spark, update(1, "2020-06-01", city="Ash")))
+
+    assert len(trees) == 3
+    assert [tree for tree in trees if "Sort" in tree.split("Exchange", 1)[1]] == []
+
+
+@pytest.mark.parametrize("vehicles, broadcast_bytes", [(1000, 10**6), (2000, 0)])
+def test_a_larger_batch_is_merged_by_more_tasks_instead_of_larger_ones(spark, tmp_path, vehicles, broadcast_bytes):
+    table = RegistryTable(spark, str(tmp_path), compact_at=100)
+    table.create(frame(spark, [registration(vehicle_id=number) for number in range(vehicles)]))
+    moves = updates(spark, *(update(number, "2020-06-01", city="Ash") for number in range(vehicles)))
+    with overridden(spark, {TASK_SORT_ROWS.setting: "100", BROADCAST_BYTES.setting: broadcast_bytes}):
+        changes = table.changes(moves)
+        table.apply(changes)
+    assert max(row["count"] for row in changes.groupBy(F.spark_partition_id()).count().collect()) < 150
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "recent")) < 150
+    assert rows(table.current(), "vehicle_id", "city") == [(number, "Ash") for number in range(vehicles)]
+
+
+def test_a_hot_vehicle_is_dealt_out_as_its_last_event_alone(spark, tmp_path):
+    resales = [registration(vehicle_id=1, registered_at=None) for _ in range(60)]
+    purchases = [registration(vehicle_id=1, city="Elm"), *resales, registration(vehicle_id=2)]
+    renewals = [update(2, "2020-03-01") for _ in range(60)]
+    batch = updates(spark, update(2, "2020-06-01", city="Ash"), *renewals, update(3, "2020-06-01"))
+    table = RegistryTable(spark, str(tmp_path))
+    with overridden(spark, {HOT_KEY_ROWS.setting: "50"}):
+        assert rows(settle_hot_vehicles(update_events(batch)), "vehicle_id", "city") == [(2, "Ash"), (3, "Oakton")]
+        table.create(frame(spark, purchases))
+        table.merge(batch)
+    assert rows(table.current(), "vehicle_id", "city") == [(1, "Elm"), (2, "Ash"), (3, "Oakton")]
+
+
 def test_history_skips_renewals_and_keeps_versions_of_no_length(spark):
     changes = updates(
         spark,

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from registry_mart import limits, portable_sql
@@ -17,11 +18,12 @@ from registry_mart.streaming.departures import EarlyDepartureStream, departures
 from registry_mart.streaming.fleet import LiveFleetStream
 from registry_mart.streaming.intake import DeliveryGateStream
 from registry_mart.streaming.purchases import DailyCountStream, TrendingModelStream
+from registry_mart.streaming.replay import replay
 from registry_mart.streaming.runtime import StreamOptions, add_to_totals, open_feeds
 from registry_mart.workspace import checkpoint
 from tests.support.results import assert_same_table, rows, run_sql
 from tests.support.runs import data_files
-from tests.support.tables import arrow_table, at, delivery, raw_inputs, registration, stored_rows, update
+from tests.support.tables import arrow_table, at, delivery, raw_inputs, registration, stored_rows, update, write_tables
 
 
 def with_dimensions(job):
@@ -184,3 +186,21 @@ def test_a_large_fleet_is_kept_in_small_buckets_and_counted_across_them(spark, t
         job.start(*open_feeds(job, inbox)).awaitTermination()
     assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "registry/base/odd")) < 150
     assert rows(job.result(), "city", "vehicles") == [("Ash", 1500), ("Oakton", 1499)]
+
+
+def test_a_replay_sorts_no_rows_in_order_to_split_them_into_deliveries(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining(writer, path, **options):
+        write(writer, path, **options)
+        if "/held/" in path:
+            stored = spark.read.parquet(path)
+            frames = {"stored": stored, "new_rows": writer._df.select(*stored.columns)}
+            plans.append(spark.sql("EXPLAIN INSERT INTO {stored} SELECT * FROM {new_rows}", **frames).first()[0])
+
+    moves = [update(1, "2020-03-01", city="Elm"), update(1, "2020-09-01", city="Ash")]
+    data_dir = write_tables(tmp_path / "tables", registration_updates=moves)
+    job = live_fleet(spark, str(tmp_path / "job"), data_dir)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    assert rows(replay(job, data_dir), "city", "vehicles") == [("Ash", 1)]
+    assert [("WriteFiles" in plan, "Sort [" in plan) for plan in plans] == [(True, False)]
