@@ -12,7 +12,14 @@ from registry_mart.registry.current import RegistryTable, registered
 from registry_mart.schemas import COUNTY_TABLE_SCHEMA
 from registry_mart.session import overridden, run_together
 from registry_mart.sources import filesystem
-from registry_mart.sources.datasets import clustered, overwrite_partitions, parquet_scan, parquet_sink, states_of
+from registry_mart.sources.datasets import (
+    clustered,
+    overwrite_partitions,
+    parquet_scan,
+    parquet_sink,
+    states_of,
+    writing_unsorted,
+)
 from registry_mart.sources.journal import RewriteJournal
 
 # A change to nothing but other fields, such as a renewal, leaves a vehicle's wide rows as they are.
@@ -37,14 +44,15 @@ class LiveDemographics:
         """Write the starting table from each vehicle's last purchase, unless that has been done before."""
         if not filesystem.exists(self._spark, f"{self.path}/_created"):
             self.registry.create(registrations)
-            parquet_sink(self._wide(_usable(self.registry.current())), self.path, cluster=False)
+            with writing_unsorted(self._spark):
+                parquet_sink(self._wide(_usable(self.registry.current())), self.path, cluster=False)
             filesystem.write_marker(self._spark, self.path, "_created")
 
     def apply(self, updates: DataFrame) -> list[str]:
         """Replace the rows of the vehicles that a batch changes, and return the states rewritten.
 
         Other states are not read, and while the changed vehicles fit in a broadcast, the rows that stay
-        are copied without a shuffle. A batch that has been applied before changes nothing.
+        are copied without a shuffle or a sort. A batch that has been applied before changes nothing.
         """
         self._recover()
         stored, changes = run_together(self._spark, self.read, lambda: self.registry.changes(updates))
@@ -63,7 +71,7 @@ class LiveDemographics:
             if states:
                 kept = _in_states(stored, states).join(outdated, "vehicle_id", "left_anti")
                 emptied = left - entered - states_of(_in_states(kept, sorted(left - entered)))
-                with overridden(self._spark, PACK_BY_SIZE):
+                with overridden(self._spark, PACK_BY_SIZE), writing_unsorted(self._spark):
                     overwrite_partitions(kept.unionByName(self._wide(entering)), self.path, "state", emptied)
             self.registry.apply(changes)
         return states
@@ -76,7 +84,8 @@ class LiveDemographics:
         states = self._journal.interrupted()
         if states is not None:
             vehicles = _in_states(_usable(self.registry.current()), states)
-            overwrite_partitions(self._wide(vehicles), self.path, "state", set(states) - states_of(vehicles))
+            with writing_unsorted(self._spark):
+                overwrite_partitions(self._wide(vehicles), self.path, "state", set(states) - states_of(vehicles))
             self._journal.close()
 
     def _wide(self, vehicles: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from registry_mart.workspace import checkpoint
 # Rebalancing cannot split what one task has sent under one key, so each task deals a value's rows over this many.
 SALTS = 16
 
+# A task may have a file open for every state code. Each reserves a buffer of one page, so the pages are kept small.
+OPEN_FILE_PER_STATE = {"spark.sql.maxConcurrentOutputFileWriters": 64, "parquet.page.size": 256 * 1024}
+
 
 def clustered(df: DataFrame, partition_by: str = "state", row_count: int = 0) -> DataFrame:
     """Bring each partition's rows together, so that writing them gives few, large files.
@@ -66,6 +69,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str, emptied: I
     _keep_schema(df, path, partition_by)
 
 
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager:
+    """For a block that writes wide rows by state, so that a task passes each row straight to its state's file.
+
+    Spark would first sort all of a task's rows, which are far larger in memory than in Parquet. Now it sorts
+    only what is left of them once the task has as many files open as it may.
+    """
+    return overridden(spark, OPEN_FILE_PER_STATE)
+
+
 def _keep_schema(df: DataFrame, path: str, partition_by: str) -> None:
     """Give a dataset without partitions one empty file, so that readers still find its columns."""
     if not filesystem.has_match(df.sparkSession, f"{path}/{partition_by}=*"):

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -16,6 +16,24 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def planned_writes(like: Path | str) -> Iterator[list[str]]:
+    """The plans of those Parquet writes in the block that have the columns of the stored dataset ``like``."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining(writer, *args, **kwargs):
+        session = writer._df.sparkSession
+        stored = session.read.parquet(str(like))
+        if set(stored.columns) == set(writer._df.columns):
+            frames = {"stored": stored, "new_rows": writer._df.select(*stored.columns)}
+            plans.append(session.sql("EXPLAIN INSERT INTO {stored} SELECT * FROM {new_rows}", **frames).first()[0])
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", explaining)
+        yield plans
+
+
 def with_read_counter(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a counter of how many have been read, however often."""
     counter = df.sparkSession.sparkContext.accumulator(0)

@@ -15,11 +15,12 @@ from registry_mart.registry.events import settle_hot_vehicles, update_events, ve
 from registry_mart.registry.history import place_history
 from registry_mart.registry.incremental import LiveDemographics
 from registry_mart.session import overridden
+from registry_mart.sources.datasets import OPEN_FILE_PER_STATE
 from registry_mart.sources.versioned import VersionedTable
 from registry_mart.workspace import checkpoint
 from tests.support import brute_force
-from tests.support.results import rows
-from tests.support.runs import data_files, physical_plan, stopped_at
+from tests.support.results import bag, rows
+from tests.support.runs import data_files, physical_plan, planned_writes, stopped_at
 from tests.support.tables import at, frame, raw_inputs, registration, stored_rows, update
 
 
@@ -152,6 +153,32 @@ def test_a_batch_is_applied_again_after_a_stop(spark, live, point):
     assert rows(live.read(), "vehicle_id", "state") == [(1, "BB"), (2, "BB")]
 
 
+def test_wide_rows_are_not_sorted_to_start_update_or_recover_the_table(spark, tmp_path, live):
+    inputs = raw_inputs(spark, [registration(vehicle_id=number) for number in (1, 2)])
+    table = LiveDemographics(spark, str(tmp_path / "other"), Dimensions.from_raw(inputs))
+    batch = updates(spark, update(2, "2020-05-01", state="BB"))
+    with planned_writes(like=live.path) as plans:
+        table.create(inputs.registrations)
+        with stopped_at("registry_mart.sources.journal.RewriteJournal.close"):
+            table.apply(batch)
+        table.apply(batch)
+    assert [("WriteFiles" in plan, "Sort [" in plan) for plan in plans] == [(True, False)] * 3
+    assert rows(table.read(), "vehicle_id", "state") == [(1, "AA"), (2, "BB")]
+
+
+def test_odd_rows_are_kept_by_a_task_that_meets_more_states_than_it_may_open_files_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(OPEN_FILE_PER_STATE, "spark.sql.maxConcurrentOutputFileWriters", 2)
+    states = [" ", "01", "N/A", *(f"S{number}" for number in range(37))] * 2
+    usable = [registration(vehicle_id=n, state=state, county="" if n % 2 else None) for n, state in enumerate(states)]
+    inputs = raw_inputs(spark, [*usable, *usable, registration(state=None), registration(state="")])
+    table = LiveDemographics(spark, str(tmp_path), Dimensions.from_raw(inputs))
+    table.create(inputs.registrations)
+    moves = [update(n, "2020-05-01", state=state) for n, state in enumerate(states[:40])]
+    table.apply(updates(spark, *moves, *moves))
+    wanted = Counter((n, state, "Elm" if n < 40 else None) for n, state in enumerate(states))
+    assert bag(table.read(), "vehicle_id", "state", "county") == wanted
+
+
 def test_the_wide_table_can_be_emptied_and_filled_again(spark, live):
     live.apply(updates(spark, *(update(number, "2020-05-01", change_kind="remove") for number in range(3))))
     assert live.read().isEmpty()
