Keep the staging tasks of monthly_refresh small

Symptom: Staging the county-level table spilled to disk once the registrations were many.
Evidence: The rows were cut into one range per core, and each task sorted its whole range after the joins had widened it. On 2 million registrations, 6 tasks held up to 185 MB each; a larger copy got the same 6 tasks.
Fix: The rows are counted while they are stored, so more rows make more ranges without another pass. Each range is written as it comes, without the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1003 -> 926 s, shuffle 1.55 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 4.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 839 -> 67 MB; at 6 GB of input CPU 4603 -> 4359 s, shuffle 8.52 -> 8.52 GB, spill 1.51 -> 0.00 GB, read 24.65 -> 24.66 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 839 -> 67 MB; with hot keys, at 1 GB of input CPU 1046 -> 990 s, shuffle 1.55 -> 1.48 GB, spill 0.16 -> 0.00 GB, read 4.10 -> 4.11 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 839 -> 67 MB.

@@ -9,7 +9,7 @@ from registry_mart.quality.gate import enforce
 from registry_mart.schemas import CITY_TABLE_SCHEMA, COUNTY_TABLE_SCHEMA, column_names
 from registry_mart.session import run_together
 from registry_mart.sources.csv_files import csv_sink, read_report
-from registry_mart.sources.datasets import clustered, parquet_scan, parquet_sink
+from registry_mart.sources.datasets import clustered, parquet_scan, parquet_sink, writing_unsorted
 from registry_mart.sources.tables import CsvInputs, RawInputs
 
 
@@ -23,7 +23,9 @@ def county_rows_by_state(registrations: DataFrame, dimensions: Dimensions) -> Da
 
 def write_county_table(inputs: RawInputs, path: str) -> None:
     """Write the county-level wide table, partitioned by state."""
-    parquet_sink(county_rows_by_state(inputs.registrations, Dimensions.from_raw(inputs)), path, cluster=False)
+    rows = county_rows_by_state(inputs.registrations, Dimensions.from_raw(inputs))
+    with writing_unsorted(rows.sparkSession):
+        parquet_sink(rows, path, cluster=False)
 
 
 def write_city_table(registrations: DataFrame, dimensions: Dimensions, path: str) -> None:

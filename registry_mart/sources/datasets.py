@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -27,7 +27,8 @@ def clustered(df: DataFrame, partition_by: str = "state", row_count: int = 0) ->
     bytes, and these rows compress so well that only a large input is split at all. A smaller one is
     numbered, stored and cut into ranges of equally many rows. So it is computed only once, a retried
     task sees the same numbers, and even copies of one row from one input partition are spread.
-    There is a range per core, or more if the caller knows a ``row_count`` that is too large for that.
+    There is a range per core, or more if the rows are too many for that. They are counted as they are
+    stored, and that count is used unless the caller gives a ``row_count``.
     """
     spark = df.sparkSession
     cores, content = spark.sparkContext.defaultParallelism, F.xxhash64(*map(quoted, df.columns))
@@ -36,7 +37,10 @@ def clustered(df: DataFrame, partition_by: str = "state", row_count: int = 0) ->
     if estimated_bytes(df) > cores * SAMPLED_BYTES_PER_CORE.of(spark):
         together = df.withColumn("_salt", F.pmod(content, F.lit(SALTS))).hint("rebalance", partition_by, "_salt")
     else:
-        numbered = checkpoint(df.withColumn("_salt", F.monotonically_increasing_id()))
+        seen = Observation()
+        counted = df.observe(seen, F.count("*").alias("rows"))
+        numbered = checkpoint(counted.withColumn("_salt", F.monotonically_increasing_id()))
+        row_count = row_count or seen.get.get("rows", 0)
         ranges = max(cores, 1 + row_count // TASK_SORT_ROWS.of(spark))
         together = numbered.repartitionByRange(ranges, partition_by, "_salt")
     # Sorted now, the rows need not be sorted by the writer after joins have made them wider.

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from registry_mart.jobs.compaction import compact_dataset
 from registry_mart.jobs.intake import CsvIntake
 from registry_mart.jobs.monthly_load import MonthlyLoad
 from registry_mart.jobs.publish import load_dataset, offer_snapshots, reconcile_load
-from registry_mart.limits import TASK_SORT_ROWS
+from registry_mart.limits import SAMPLED_BYTES_PER_CORE, TASK_SORT_ROWS
 from registry_mart.plans.demographics import Dimensions, county_table
 from registry_mart.portable_sql import with_dependencies
 from registry_mart.quality.gate import QualityError
@@ -26,7 +27,7 @@ from registry_mart.sources.rewrites import replace_states
 from registry_mart.sources.tables import export_inputs, received_before
 from registry_mart.sources.warehouse import scratch_warehouse, warehouse_load
 from tests.support.results import assert_same_table, bag, rows, run_sql
-from tests.support.runs import data_files, stopped_at, stored_states
+from tests.support.runs import data_files, planned_writes, stopped_at, stored_states
 from tests.support.tables import at, frame, listing, raw_inputs, registration
 
 
@@ -68,6 +69,27 @@ def test_a_stopped_refresh_goes_on_without_staging_again(spark, tmp_path, step):
     assert data_files(run) == staged
 
 
+def test_a_larger_refresh_is_staged_by_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    copies = 400 * spark.sparkContext.defaultParallelism
+    target, files = scratch_warehouse(spark), csv_files(spark, tmp_path / "in", *[registration()] * copies)
+    with overridden(spark, {TASK_SORT_ROWS.setting: "100"}):
+        refresh.refresh_warehouse(spark, files, str(tmp_path / "run"), target)
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "run")) < 200
+    assert target.read(spark).count() == copies
+
+
+@pytest.mark.parametrize("sampled_bytes", [SAMPLED_BYTES_PER_CORE.default, 0], ids=["ranges", "rebalanced"])
+def test_a_refresh_stages_odd_and_repeated_rows_without_sorting_them(spark, tmp_path, sampled_bytes):
+    given = [registration(state=state, electric_vehicle_type="") for state in ("01", " ", "N/A", "", None)] * 2
+    target, files = scratch_warehouse(spark), csv_files(spark, tmp_path / "in", *given)
+    parquet_sink(county_table(raw_inputs(spark, [registration()])), str(tmp_path / "earlier"), cluster=False)
+    settings = {SAMPLED_BYTES_PER_CORE.setting: sampled_bytes}
+    with overridden(spark, settings), planned_writes(like=tmp_path / "earlier") as plans:
+        refresh.refresh_warehouse(spark, files, str(tmp_path / "run"), target)
+    assert bag(target.read(spark), "state", "electric_vehicle_type") == {(s, None): 2 for s in ("01", " ", "N/A")}
+    assert [("WriteFiles" in plan, "Sort [" in plan) for plan in plans] == [(True, False)]
+
+
 def test_a_refresh_whose_check_fails_never_loads(spark, tmp_path):
     target, files = scratch_warehouse(spark), csv_files(spark, tmp_path / "in", registration())
     refresh.refresh_warehouse(spark, files, str(tmp_path / "may"), target)
