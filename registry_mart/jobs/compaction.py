@@ -1,13 +1,13 @@
 """Merging the small files that repeated loads leave in a dataset partitioned by state."""
 
-from itertools import accumulate
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_mart.operators.joins import as_lookup, join_null_safe
+from registry_mart.operators.joins import join_null_safe
 from registry_mart.quality.checksums import compare_states
-from registry_mart.session import local_frame
+from registry_mart.session import local_frame, session_with
 from registry_mart.sources import filesystem
 from registry_mart.sources.datasets import parquet_scan
 from registry_mart.sources.deliveries import BINARY_FILE_SCHEMA
@@ -16,6 +16,12 @@ from registry_mart.workspace import checkpoint
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# A new file is made of whole input splits. With this many to a file, a state's files come out about equal.
+SPLITS_PER_FILE = 8
+
+# Each state is a branch of the plan that rewrites it. Any further states wait for the next plan.
+STATES_PER_REWRITE = 100
+
 
 def compact_dataset(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each state that has more files than its bytes call for, and report every state's files.
@@ -26,31 +32,50 @@ def compact_dataset(spark: SparkSession, path: str, target_bytes: int = TARGET_F
     finish_replacing(spark, path)
     before = checkpoint(_files_by_state(spark, path, "before"))
     allowance = F.ceil(F.col("bytes_before") / target_bytes)
-    crowded = dict(before.where(F.col("files_before") > allowance).select("state", allowance).collect())
+    crowded = before.withColumn("allowance", allowance).where("files_before > allowance").collect()
     if crowded:
-        _merge_files(parquet_scan(spark, path), crowded, path)
-    after = _files_by_state(spark, path, "after").drop("bytes_after")
-    return checkpoint(join_null_safe(before, after, ["state"]))
+        merger = _merging_session(spark, target_bytes, max(row.largest_file for row in crowded))
+        stored = parquet_scan(merger, path)
+        for first in range(0, len(crowded), STATES_PER_REWRITE):
+            allowances = {row.state: row.allowance for row in crowded[first : first + STATES_PER_REWRITE]}
+            _merge_files(stored, allowances, path)
+    after = _files_by_state(spark, path, "after").select("state", "files_after")
+    return checkpoint(join_null_safe(before.drop("largest_file"), after, ["state"]))
 
 
 def _files_by_state(spark: SparkSession, path: str, moment: str) -> DataFrame:
     schema, has_states = f"{BINARY_FILE_SCHEMA}, state string", filesystem.has_match(spark, f"{path}/state=*/*.parquet")
     files = spark.read.load(path, "binaryFile", schema) if has_states else local_frame(spark, [], schema)
-    return files.groupBy("state").agg(F.count("*").alias(f"files_{moment}"), F.sum("length").alias(f"bytes_{moment}"))
+    return files.groupBy("state").agg(
+        F.count("*").alias(f"files_{moment}"),
+        F.sum("length").alias(f"bytes_{moment}"),
+        F.max("length").alias("largest_file"),
+    )
+
+
+def _merging_session(spark: SparkSession, target_bytes: int, largest_file: int) -> SparkSession:
+    """A session that packs old files into splits by their real size, however many cores there are.
+
+    No file within the target is cut, since one of its parts would get all of its rows.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": min(target_bytes, max(target_bytes // SPLITS_PER_FILE, largest_file)),
+        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.files.minPartitionNum": 1,
+        # Otherwise a union of states that have one partition each would run as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+    return session_with(spark, settings)
 
 
 def _merge_files(stored: DataFrame, allowances: dict[str | None, int], path: str) -> None:
-    """Each new file gets a task of its own. A row's place in its old file picks one, so copies spread too."""
+    """Each new file gets a task of its own, which reads its share of the state's old files. No row is shuffled."""
     is_crowded = F.col("state").isin(list(allowances)) | (F.isnull("state") & (None in allowances))
     old_rows = stored.where(is_crowded)
-    tasks = zip(allowances, allowances.values(), accumulate(allowances.values(), initial=0))
-    plan = as_lookup(local_frame(stored.sparkSession, list(tasks), "state string, _files int, _first_task int"))
-    placed = old_rows.withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
-    task = F.col("_first_task") + F.pmod("_place", "_files")
-    dealt = join_null_safe(placed, plan, ["state"]).repartitionById(sum(allowances.values()), task)
+    merged = [stored.where(F.col("state").eqNullSafe(state)).coalesce(files) for state, files in allowances.items()]
 
     def require_same_rows(staged: DataFrame) -> None:
         if differing := compare_states(old_rows, staged).where("NOT identical").first():
             raise RuntimeError(f"Compacting {path} would change the rows of state {differing.state}")
 
-    replace_states(dealt.select(*stored.columns), path, require_same_rows)
+    replace_states(reduce(DataFrame.union, merged), path, require_same_rows)

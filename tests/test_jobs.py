@@ -27,7 +27,7 @@ from registry_mart.sources.rewrites import replace_states
 from registry_mart.sources.tables import export_inputs, received_before
 from registry_mart.sources.warehouse import scratch_warehouse, warehouse_load
 from tests.support.results import assert_same_table, bag, rows, run_sql
-from tests.support.runs import data_files, planned_writes, stopped_at, stored_states
+from tests.support.runs import data_files, physical_plan, planned_writes, stopped_at, stored_states
 from tests.support.tables import at, frame, listing, raw_inputs, registration
 
 
@@ -273,6 +273,51 @@ def test_compacting_sorts_no_state_in_order_to_write_it(spark, tmp_path, fragmen
     assert bag(parquet_scan(spark, str(tmp_path))) == fragmented
 
 
+@pytest.fixture
+def rewrites(monkeypatch):
+    """For each rewrite that compacting makes, its number of tasks and whether it shuffles."""
+    seen = []
+
+    def noting(new_rows, path, check):
+        seen.append((new_rows.rdd.getNumPartitions(), "Exchange" in physical_plan(new_rows)))
+        replace_states(new_rows, path, check)
+
+    monkeypatch.setattr("registry_mart.jobs.compaction.replace_states", noting)
+    return seen
+
+
+def test_each_state_is_merged_by_its_own_task_without_a_shuffle(spark, tmp_path, fragmented, rewrites):
+    compact_dataset(spark, str(tmp_path))
+    assert rewrites == [(3, False)]
+    assert bag(parquet_scan(spark, str(tmp_path))) == fragmented
+
+
+def test_many_states_are_compacted_a_few_at_a_time(spark, tmp_path, fragmented, rewrites, monkeypatch):
+    monkeypatch.setattr("registry_mart.jobs.compaction.STATES_PER_REWRITE", 2)
+    assert bag(compact_dataset(spark, str(tmp_path)), "files_after") == {(1,): 4}
+    assert rewrites == [(2, False), (1, False)]
+    assert bag(parquet_scan(spark, str(tmp_path))) == fragmented
+
+
+def test_a_hot_state_with_uneven_files_is_merged_into_even_ones(spark, tmp_path):
+    for files in (8, 40):
+        load = spark.range(0, 400_000, 1, files).selectExpr(f"xxhash64(id, {files}) AS n", "'AA' AS state")
+        load.write.partitionBy("state").parquet(str(tmp_path), mode="append")
+    quarter = sum(path.stat().st_size for path in data_files(tmp_path)) // 4 + 1
+    compact_dataset(spark, str(tmp_path), target_bytes=quarter)
+    assert [path.stat().st_size for path in data_files(tmp_path)] == pytest.approx([quarter] * 4, rel=0.5)
+
+
+def test_compacting_keeps_nulls_empty_text_and_repeats_in_their_own_states(spark, tmp_path):
+    states = ("AA", "AA ", " ", "01", "1", "a=b%20", None)
+    given = [(county, state) for county in (None, "", " Elm") for state in states]
+    load = local_frame(spark, given, "county string, state string")
+    for _ in range(2):
+        load.write.partitionBy("state").parquet(str(tmp_path), mode="append")
+    assert bag(compact_dataset(spark, str(tmp_path)), "state", "files_after") == {(state, 1): 1 for state in states}
+    assert bag(parquet_scan(spark, str(tmp_path))) == Counter(given * 2)
+
+
 def test_a_large_month_is_written_by_several_tasks_into_a_file_per_state(spark, tmp_path):
     months = [at("2020-01-11")] * 400 + [at("2020-02-11")] * 2
     given = [registration(state=f"S{n % 40}", received_at=month) for n, month in enumerate(months)]
